@@ -1,0 +1,81 @@
+"""Boosting that needs no tuning, because noise columns tell it when to stop splitting and when to stop adding trees."""
+
+import math
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelkit.functions.draws import derive_seed
+from panelkit.learning.learners import MAX_DEPTH, Tree
+from panelkit.learning.matrix import VECTOR, Matrix
+from panelkit.learning.scoring import with_scores
+from panelkit.learning.trees import TreeModel
+from panelkit.operators.canaries import CANARY_PREFIX, choose_features
+from panelkit.runtime import materialize
+
+_TREES_PER_CHECKPOINT = 5
+_SPARE_LEVELS = 3
+_SMALLEST_CURVATURE = 1e-6
+
+
+@dataclass(frozen=True)
+class GuardedBoosting:
+    """Newton boosting on a matrix that includes canaries.
+
+    Each tree is an MLlib regression of (y - p) / p(1 - p) with weights p(1 - p), whose leaf means are Newton steps
+    (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). A node whose best split is a canary
+    stays a leaf, and training ends when that happens at a root. Leaf scores are bounded by ``leaf_bound``.
+    """
+
+    max_rounds: int = 9999
+    learning_rate: float = 1.0
+    leaf_bound: float = 0.1
+    min_leaf: int = 20
+    feature_share: float = 0.5
+    bins: int = 31
+
+    def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
+        """Add trees until a root prefers noise, cannot split, or ``max_rounds`` is reached."""
+        weight = F.lit(1.0) if weight is None else weight
+        rows = matrix.frame.select(VECTOR, target.cast("double").alias("y"), weight.alias("w")).dropna(subset="y")
+        rate = rows.agg(F.try_divide(F.sum(F.col("y") * F.col("w")), F.sum("w"))).first()[0] or 0.0
+        rate = min(max(rate, _SMALLEST_CURVATURE), 1 - _SMALLEST_CURVATURE)
+        offset = math.log(rate / (1 - rate))
+
+        trees: list[TreeModel] = []
+        state, cached = rows.withColumn("margin", F.lit(offset)), []
+        try:
+            while len(trees) < self.max_rounds:
+                features = choose_features(matrix.names, self.feature_share, derive_seed(seed, len(trees)))
+                depth = _SPARE_LEVELS + (int(trees[-1].nodes["depth"].max()) if trees else _SPARE_LEVELS)
+                tree = self._next_tree(replace(matrix, frame=state).select(features), depth)
+                if len(tree.nodes) == 1:
+                    break
+                trees.append(tree)
+                state = self._add_to_margin(replace(matrix, frame=state), tree)
+                if len(trees) % _TREES_PER_CHECKPOINT == 0:
+                    state = materialize(state)
+                cached.append(state.persist())
+                if len(cached) > 2:
+                    cached.pop(0).unpersist()
+        finally:
+            for frame in reversed(cached):
+                frame.unpersist()
+        return TreeModel.from_trees(matrix.names, trees, averaged=False, logistic=True, offset=offset)
+
+    def _next_tree(self, state: Matrix, depth: int) -> TreeModel:
+        """The guarded tree. Levels below canaries are wasted passes, so it grows deeper only when it has to."""
+        chance = 1 / (1 + F.exp(-F.col("margin")))
+        curvature = F.greatest(chance * (1 - chance), F.lit(_SMALLEST_CURVATURE))
+        learner = Tree(max_depth=depth, min_leaf=self.min_leaf, bins=self.bins)
+        grown = learner.fit(state, (F.col("y") - chance) / curvature, F.col("w") * curvature)
+        tree = grown.cut_at(grown.splits_on(CANARY_PREFIX))
+        if tree.nodes["depth"].max() == depth < MAX_DEPTH:
+            return self._next_tree(state, 2 * depth)
+        tree.nodes["value"] = (self.learning_rate * tree.nodes["value"]).clip(-self.leaf_bound, self.leaf_bound)
+        return tree
+
+    @staticmethod
+    def _add_to_margin(state: Matrix, tree: TreeModel) -> DataFrame:
+        return with_scores(state, [tree]).withColumn("margin", F.col("margin") + F.col("scores")[0]).drop("scores")

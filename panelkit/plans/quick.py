@@ -1,0 +1,61 @@
+"""Short runs of the jobs that take hours at their full budgets.
+
+They use all the data and go through every step, but with fewer trials, seeds and trees. Use them to try out new
+data or a new cluster before paying for a full run.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelkit.learning.guarded import GuardedBoosting
+from panelkit.learning.search import Budget
+from panelkit.plans import boosting, forests, production
+
+_SHORT_SEARCH = Budget(initial=4, guided=2, batch=2)
+
+
+def quick_ensemble_contact_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``ensemble_contact_list`` with 6 trials of up to 32 trees, and 3 seeds."""
+    experiment = replace(production.PRODUCTION, budget=_SHORT_SEARCH, max_rounds=32, seeds=3)
+    return production.ensemble_contact_list(spark, data_dir, output_dir=output_dir, experiment=experiment)
+
+
+def quick_replicated_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``replicated_backtest`` with 6 trials of up to 32 trees, and one model per replicate."""
+    experiment = replace(production.BACKTEST, budget=_SHORT_SEARCH, max_rounds=32, seeds=1)
+    return production.replicated_backtest(spark, data_dir, output_dir=output_dir, experiment=experiment)
+
+
+def quick_baseline_contact_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``baseline_contact_list`` with 6 trials of up to 32 trees, stopping after 16 without gain."""
+    return boosting.baseline_contact_list(
+        spark, data_dir, output_dir=output_dir, budget=_SHORT_SEARCH, max_rounds=32, patience=16
+    )
+
+
+def quick_tuned_boosting_cut_lists(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``tuned_boosting_cut_lists`` with 4 trials of up to 16 trees."""
+    budget = Budget(initial=3, guided=1)
+    return boosting.tuned_boosting_cut_lists(spark, data_dir, output_dir=output_dir, budget=budget, max_rounds=16)
+
+
+def quick_boosting_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``boosting_backtest`` with 300 trees."""
+    return boosting.boosting_backtest(spark, data_dir, output_dir=output_dir, rounds=300)
+
+
+def quick_guarded_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``guarded_backtest`` with at most 20 trees per setting."""
+    return boosting.guarded_backtest(spark, data_dir, output_dir=output_dir, learner=GuardedBoosting(max_rounds=20))
+
+
+def quick_forest_contact_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``forest_contact_list`` with 3 seeds of 50 trees."""
+    forest = replace(forests.SEEDED_FOREST, trees=50)
+    return forests.forest_contact_list(spark, data_dir, output_dir=output_dir, forest=forest, seeds=3)
+
+
+def quick_forest_adaptive_search(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``forest_adaptive_search`` with 2 guided trials after the 16 random ones."""
+    return forests.forest_adaptive_search(spark, data_dir, output_dir=output_dir, budget=Budget(16, guided=2, batch=4))
