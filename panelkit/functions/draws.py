@@ -4,7 +4,6 @@ Unlike ``rand()``, they do not change with partitioning, row order or a retried
 """
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +19,12 @@ def derive_seed(seed: int, *purpose: object) -> int:
     return int.from_bytes(digest, "big")
 
 
-def uniform(seed: Column | int, *salt: Column, keys: Sequence[str] = KEYS) -> Column:
-    """A uniform number in [0, 1) that depends only on the seed, the salt and the row's integer keys."""
-    bits = F.xxhash64(F.lit(seed).cast("long"), *salt, *(F.col(key).cast("long") for key in keys))
-    return F.shiftrightunsigned(bits, 11) / float(2**53)
+def uniform_sql(seed: int | str, *salt: str) -> str:
+    """SQL for a uniform number in [0, 1) that depends only on the seed, the salt and the row's keys."""
+    inputs = [f"bigint({seed})", *salt, *(f"bigint({key})" for key in KEYS)]
+    return f"(shiftrightunsigned(xxhash64({', '.join(inputs)}), 11) / {2**53}D)"
+
+
+def uniform(seed: int, *salt: str) -> Column:
+    """``uniform_sql`` as a column."""
+    return F.expr(uniform_sql(seed, *salt))

@@ -17,7 +17,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.draws import derive_seed, uniform
+from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.matrix import Matrix
 from panelkit.learning.mllib import fit_estimator
 from panelkit.learning.trees import TreeModel
@@ -113,18 +113,25 @@ class TraceableForest:
     feature_share: float = 0.3
     row_share: float = 0.7
 
-    def copies(self, tree_no: Column, seed: int) -> Column:
+    def unseen(self, seed: int) -> Column:
+        """An array that says for each tree whether its draw missed the row."""
+        misses = (f"{self._draw_sql(tree_no, seed)} < {math.exp(-self.row_share)}D" for tree_no in range(self.trees))
+        return F.expr(f"array({', '.join(misses)})")
+
+    def _draw_sql(self, tree_no: int, seed: int) -> str:
+        return uniform_sql(derive_seed(seed, "bag", tree_no))
+
+    def _copies(self, tree_no: int, seed: int) -> Column:
         """How often the tree draws the row: a Poisson number with mean ``row_share``."""
         chances = (math.exp(-self.row_share) * self.row_share**count / math.factorial(count) for count in range(10))
-        draw = uniform(derive_seed(seed, "bag"), tree_no)
-        return F.size(F.filter(F.lit(list(accumulate(chances))), lambda reached: draw >= reached))
+        return F.expr(" + ".join(f"int({self._draw_sql(tree_no, seed)} >= {upto}D)" for upto in accumulate(chances)))
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Fit each tree with its draws as row weights."""
         single = Forest(1, self.max_depth, min_leaf=self.min_leaf, features_per_split=self.feature_share, bootstrap=False)
 
         def fit_tree(tree_no: int) -> TreeModel:
-            copies = self.copies(F.lit(tree_no), seed)
+            copies = self._copies(tree_no, seed)
             return single.fit(matrix, target, copies if weight is None else copies * weight, derive_seed(seed, tree_no))
 
         return TreeModel.from_trees(matrix.names, in_parallel(matrix.spark, fit_tree, range(self.trees)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.arithmetic import double_array
 from panelkit.runtime import materialize
-from panelkit.schema import CLASS, KEYS
+from panelkit.schema import CLASS, KEYS, feature_columns
 
 VECTOR = "features"
 
@@ -45,9 +45,9 @@ class Matrix:
         frame = self.frame.where(condition)
         return Matrix(frame, self.names, frame.count())
 
-    def transform(self, add_columns: Callable[..., DataFrame], *arguments, **options) -> Matrix:
-        """The same rows with the helper columns, such as folds, that ``add_columns`` gives the frame."""
-        return replace(self, frame=add_columns(self.frame, *arguments, **options))
+    def cached_with(self, add_columns: Callable[..., DataFrame], *arguments) -> AbstractContextManager[Matrix]:
+        """A cached copy with the helper columns, such as folds, that ``add_columns`` gives the frame."""
+        return cached_vectors(add_columns(self.frame, *arguments), self.names)
 
     def with_slice(self, names: Sequence[str], column: str) -> DataFrame:
         """The frame with a second vector that holds only the named features."""
@@ -78,9 +78,11 @@ def cached_vectors(frame: DataFrame, names: Sequence[str]) -> Iterator[Matrix]:
         cached.unpersist()
 
 
-def cached_matrix(table: DataFrame, features: Sequence[str], keep: Sequence[str] = (CLASS,)):
-    """``cached_vectors`` of the table's ``features``, with the keys and the ``keep`` columns beside them."""
-    if leaked := {*KEYS, CLASS, *keep} & set(features):
+def cached_matrix(table: DataFrame, features: Sequence[str] | None = None) -> AbstractContextManager[Matrix]:
+    """``cached_vectors`` of the table's ``features``, by default all; its other columns stay beside the vector."""
+    features = feature_columns(table) if features is None else features
+    if leaked := {*KEYS, CLASS} & set(features):
         raise ValueError(f"{sorted(leaked)} cannot be features")
+    others = [name for name in table.columns if name not in features]
     vector = array_to_vector(double_array(features, MISSING)).alias(VECTOR)
-    return cached_vectors(table.select(*KEYS, *keep, vector), features)
+    return cached_vectors(table.select(*others, vector), features)

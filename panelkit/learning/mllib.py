@@ -2,20 +2,25 @@
 
 import json
 import math
+from functools import cache
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import Column, SparkSession
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.learning.matrix import VECTOR, Matrix
 from panelkit.learning.trees import NODE, TreeModel
+from panelkit.runtime import available_cores
 
-# Tasks that visit fewer values than this in a pass cost more to start than to run.
-_VALUES_PER_TASK = 1_000_000
+_FEWEST_VISITS_PER_TASK = 1_000_000
+_MOST_VALUES_PER_TASK = 8_000_000
+_AVERAGING = (DecisionTreeRegressor, RandomForestRegressor)
+_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 
 
 def _append_nodes(rows: list, node: dict, tree_no: int, depth: int, scale: float) -> int:
@@ -31,28 +36,45 @@ def _append_nodes(rows: list, node: dict, tree_no: int, depth: int, scale: float
     return position
 
 
-def _read_nodes(spark: SparkSession, trees: list, scales: list[float]) -> np.ndarray:
-    """PySpark does not expose tree nodes. Spark's JSON mapper hands over a tree in one call instead of thousands."""
-    jackson = spark._jvm.com.fasterxml.jackson
+@cache
+def _json_mapper(context: SparkContext):
+    """Spark's JSON mapper, set up to write a tree's nodes and none of its other fields.
+
+    PySpark does not expose tree nodes. This hands over a whole forest in one call to the JVM, not one per field.
+    """
+    jackson, tree_class = context._jvm.com.fasterxml.jackson, context._jvm.java.lang.Class.forName(_TREE_CLASS)
+    accessor, visibility = jackson.annotation.PropertyAccessor, jackson.annotation.JsonAutoDetect.Visibility
     mapper = jackson.databind.ObjectMapper()
-    mapper.setVisibility(jackson.annotation.PropertyAccessor.FIELD, jackson.annotation.JsonAutoDetect.Visibility.ANY)
-    rows: list = []
-    for tree_no, (tree, scale) in enumerate(zip(trees, scales)):
-        _append_nodes(rows, json.loads(mapper.writeValueAsString(tree.rootNode())), tree_no, 0, scale)
-    return np.array(rows, NODE)
-
-
-def to_tree_model(spark: SparkSession, fitted: Model, names: tuple[str, ...]) -> TreeModel:
-    """A model that gives the same scores as the regression tree, regression forest or boosted trees."""
-    if isinstance(fitted, DecisionTreeRegressionModel):
-        return TreeModel(names, _read_nodes(spark, [fitted._java_obj], [1.0]))
-    if not isinstance(fitted, (RandomForestRegressionModel, GBTRegressionModel, GBTClassificationModel)):
-        raise TypeError(f"{type(fitted).__name__} is not made of regression trees")
-    logistic = isinstance(fitted, GBTClassificationModel)
-    # The boosted classifier's trees add up to half the log-odds.
-    scales = [weight * (2 if logistic else 1) for weight in fitted.treeWeights]
-    nodes = _read_nodes(spark, list(fitted._java_obj.trees()), scales)
-    return TreeModel(names, nodes, averaged=isinstance(fitted, RandomForestRegressionModel), logistic=logistic)
+    mapper.setVisibility(accessor.ALL, visibility.NONE).setVisibility(accessor.FIELD, visibility.ANY)
+    others = {field.getName() for field in tree_class.getDeclaredFields()} - {"rootNode"}
+    mapper.configOverride(tree_class).setIgnorals(
+        jackson.annotation.JsonIgnoreProperties.Value.forIgnoredProperties(others)
+    )
+    return mapper
+
+
+def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...]) -> TreeModel:
+    def read(java_object):
+        return json.loads(_json_mapper(rows.sparkSession.sparkContext).writeValueAsString(java_object))
+
+    # ``fit`` would also wrap every tree in a Python object, at seventy calls to the JVM each.
+    fitted = estimator._fit_java(rows)
+    if isinstance(estimator, DecisionTreeRegressor):
+        trees, weights = [read(fitted)], [1.0]
+    else:
+        trees, weights = read(fitted.trees()), read(fitted.treeWeights())
+    logistic, nodes = isinstance(estimator, GBTClassifier), []
+    for tree_no, (tree, weight) in enumerate(zip(trees, weights)):
+        # The boosted classifier's trees add up to half the log-odds.
+        _append_nodes(nodes, tree["rootNode"], tree_no, 0, 2 * weight if logistic else weight)
+    return TreeModel(names, np.array(nodes, NODE), isinstance(estimator, _AVERAGING), logistic)
+
+
+def _task_count(matrix: Matrix, visits: float) -> int:
+    """Every task sends a histogram per node whatever its rows, so a small fit takes no more tasks than cores."""
+    values = matrix.rows * len(matrix.names)
+    to_fill_cores = min(math.ceil(values * visits / _FEWEST_VISITS_PER_TASK), available_cores(matrix.spark))
+    return max(1, to_fill_cores, math.ceil(values / _MOST_VALUES_PER_TASK))
 
 
 def fit_estimator(
@@ -62,14 +84,14 @@ def fit_estimator(
 
     ``visits`` is how often one pass looks at each value of the matrix. It only sizes the tasks of small fits.
     """
+    if not isinstance(estimator, (*_AVERAGING, GBTRegressor, GBTClassifier)):
+        raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
-    rows = rows.where(F.col("label").isNotNull() & (F.col("weight") > 0))
-    tasks = math.ceil(matrix.rows * len(matrix.names) * visits / _VALUES_PER_TASK)
+    rows = rows.where("label IS NOT NULL AND weight > 0")
     try:
-        fitted = estimator.setWeightCol("weight").fit(rows.coalesce(min(max(tasks, 1), 2**30)))
+        return _fit(estimator.setWeightCol("weight"), rows.coalesce(_task_count(matrix, visits)), matrix.names)
     except PySparkException:
         if not rows.isEmpty():
             raise
         return TreeModel(matrix.names, np.array([(0, 0, -1, math.nan, True, -1, -1, 0.0, 0, 0.0)], NODE))
-    return to_tree_model(matrix.spark, fitted, matrix.names)

@@ -46,10 +46,10 @@ def with_model_outputs(
     Only the features on which some model splits are passed to Python.
     """
     used = sorted(set().union(*(model.used_names for model in models))) or [matrix.names[0]]
-    frame = matrix.with_slice(used, "_used")
+    frame, inputs = matrix.with_slice(used, "_used"), [vector_to_array(F.col("_used")), *extra]
     for numbers in passes([len(model.nodes) for model in models]):
         numbered = {number: models[number].reading(used) for number in numbers}
-        outputs = map_rows(_outputs_of(numbered, output), element_type, vector_to_array(F.col("_used")), *extra)
+        outputs = map_rows(_outputs_of(numbered, output), element_type, *inputs)
         if numbers.start == 0:
             frame = frame.withColumn(name, outputs)
         else:

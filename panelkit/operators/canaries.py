@@ -46,7 +46,7 @@ def with_permuted_canaries(frame: DataFrame, panel: DataFrame, copied: Sequence[
 def shuffle_each_column(frame: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """As many rows as ``frame``, numbered by ``position``, with the same values but no link between columns."""
     cells = frame.select(*KEYS, F.posexplode(double_array(columns)).alias("column_no", "value"))
-    draw = uniform(derive_seed(seed, "columns"), F.col("column_no"))
+    draw = uniform(derive_seed(seed, "columns"), "column_no")
     shuffled = with_position(cells.withColumn("draw", draw), ["draw", *KEYS], ["column_no"])
     rows = shuffled.groupBy("position").agg(F.sort_array(F.collect_list(F.struct("column_no", "value"))).alias("row"))
     return rows.select("position", *(F.col("row")[index]["value"].alias(name) for index, name in enumerate(columns)))

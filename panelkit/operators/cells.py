@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array
+from panelkit.functions.arithmetic import double_array, quoted
 from panelkit.runtime import stack
 
 _COLUMNS_PER_SCAN = 20
@@ -19,16 +19,15 @@ def to_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     """
 
     def scan(first: int) -> DataFrame:
-        values = double_array(columns[first : first + _COLUMNS_PER_SCAN])
-        cells = frame.select(*keep, F.posexplode(values).alias("column_no", "value"))
-        return cells.withColumn("column_no", F.col("column_no") + first)
+        cells = frame.select(*keep, F.posexplode(double_array(columns[first : first + _COLUMNS_PER_SCAN])))
+        return cells.selectExpr(*map(quoted, keep), f"pos + {first} AS column_no", "col AS value")
 
     return stack(scan(first) for first in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN))
 
 
 def column_name(columns: Sequence[str]) -> Column:
     """The name behind ``column_no``."""
-    return F.lit(list(columns)).cast("array<string>")[F.col("column_no")]
+    return F.expr(f"CAST(array({', '.join(map(repr, columns))}) AS array<string>)[column_no]")
 
 
 def column_numbers(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -41,10 +40,8 @@ def with_bin(cells: DataFrame, most_edges: int, ties_go_up: bool) -> DataFrame:
 
     This is a binary search unrolled into plain expressions. A null value gets bin 0.
     """
-    value, passed = F.col("value"), F.col("bin_no")
-    binned = cells.withColumn("bin_no", F.lit(0))
-    for power in reversed(range(most_edges.bit_length())):
-        edge = F.get("edges", passed + (2**power - 1))
-        is_beyond = value >= edge if ties_go_up else value > edge
-        binned = binned.withColumn("bin_no", F.when(is_beyond, passed + 2**power).otherwise(passed))
+    binned, beyond = cells.withColumn("bin_no", F.lit(0)), ">=" if ties_go_up else ">"
+    for step in (2**power for power in reversed(range(most_edges.bit_length()))):
+        advance = f"if(value {beyond} get(edges, bin_no + {step - 1}), {step}, 0)"
+        binned = binned.withColumn("bin_no", F.expr(f"bin_no + {advance}"))
     return binned

@@ -73,14 +73,25 @@ def _psi_term(expected: Column, actual: Column) -> Column:
 
 
 def compare_months(
-    panel: DataFrame, features: Sequence[str], base_month: int, current_month: int, bins: int = 10
+    panel: DataFrame,
+    features: Sequence[str],
+    base_month: int,
+    current_month: int,
+    bins: int = 10,
+    *,
+    open_ends: bool = False,
+    epsilon: float = 0.0,
 ) -> DataFrame:
     """Per feature: percent null and percent zero in both months, and the population stability index.
 
-    The index is not smoothed, so a bin that is empty in only one month makes it infinite. It gains a term for
-    the null rates when both months have nulls, and is null for a feature that is constant in the base month.
+    A bin that is empty in only one month makes the index infinite, unless ``epsilon`` sets a least share. Values
+    beyond the base month's range fall in no bin, unless ``open_ends``. The index gains a term for the null rates
+    when both months have nulls, and is null for a feature that is constant in the base month.
     """
     edges = _quantile_edges(panel.where(in_months(base_month)), features, bins)
+    if open_ends:
+        inner = F.slice("edges", 2, F.size("edges") - 2)
+        edges = edges.withColumn("edges", F.concat(F.lit([float("-inf")]), inner, F.lit([float("inf")])))
     figures = F.struct("n_rows", "n_values", "n_zero", "in_bin")
     histograms = _histograms(panel.where(in_months(base_month, current_month)), features, edges, bins)
     paired = histograms.groupBy("column_no").agg(
@@ -91,7 +102,8 @@ def compare_months(
     zeros = [side["n_zero"] / side["n_rows"] for side in sides]
 
     def add_bin(total: Column, bin_no: Column) -> Column:
-        return total + _psi_term(*(_in_bin(side["in_bin"], bin_no) / side["n_values"] for side in sides))
+        shares = (_in_bin(side["in_bin"], bin_no) / side["n_values"] for side in sides)
+        return total + _psi_term(*(F.greatest(share, F.lit(epsilon)) for share in shares))
 
     def percentages(name: str, shares: Sequence[Column]) -> list[Column]:
         base, current = (100.0 * share for share in shares)

@@ -5,7 +5,7 @@ and order together, so a large group spreads over many slices. Each slice is acc
 corrected by what its group holds in the other slices.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,20 @@ from panelkit.runtime import materialize
 _NONE: Mapping[str, Column] = MappingProxyType({})
 
 
+def _from_other_slices(
+    parts: DataFrame, by: Sequence[str], sums: Iterable[str], totals: Iterable[str], maxima: Iterable[str]
+) -> DataFrame:
+    """For each part of a group that spans several slices: the struct ``_carry`` of what the other parts add."""
+    group = Window.partitionBy(*(f"_part.{name}" for name in by))
+    earlier = group.orderBy("_part._slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        *(F.sum(name).over(group).alias(name) for name in totals),
+        *(F.max(name).over(earlier).alias(name) for name in maxima),
+    )
+    return parts.select("_part", F.when(F.count("*").over(group) > 1, carry).alias("_carry")).dropna()
+
+
 def accumulate(
     frame: DataFrame,
     order: Sequence[Column | str],
@@ -32,30 +46,26 @@ def accumulate(
     """
     # Range bounds come from a sample. The checkpoint fixes them for both readers and for any retried task.
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_part", F.struct("_slice", *by)).drop("_slice")
     added = {name: F.sum(F.coalesce(value, F.lit(0))) for name, value in {**sums, **totals}.items()}
     highest = {name: F.max(value) for name, value in earlier_maxima.items()}
 
+    part, start = Window.partitionBy("_slice", *by).orderBy(*order), Window.unboundedPreceding
+    local = {name: added[name].over(part.rowsBetween(start, Window.currentRow)) for name in sums}
+    local |= {name: added[name].over(part.rowsBetween(start, Window.unboundedFollowing)) for name in totals}
+    local |= {name: highest[name].over(part.rowsBetween(start, -1)) for name in earlier_maxima}
+    if sliced.rdd.getNumPartitions() <= 1:
+        # Spark found the rows few enough to merge all slices into one, so there is nothing to carry.
+        return sliced.coalesce(1).withColumns(local).drop("_slice")
+
+    sliced = sliced.withColumn("_part", F.struct("_slice", *by))
     parts = sliced.groupBy("_part").agg(*(value.alias(name) for name, value in {**added, **highest}.items()))
-    group = Window.partitionBy(*(F.col("_part")[name] for name in by))
-    earlier_parts = group.orderBy("_part._slice").rowsBetween(Window.unboundedPreceding, -1)
-    elsewhere = F.struct(
-        *(F.sum(name).over(earlier_parts).alias(name) for name in sums),
-        *(F.sum(name).over(group).alias(name) for name in totals),
-        *(F.max(name).over(earlier_parts).alias(name) for name in earlier_maxima),
-    )
     # Only the first and last group of a slice can reach beyond it: at most two rows per slice are broadcast.
-    carried = parts.select("_part", F.when(F.count("*").over(group) > 1, elsewhere).alias("_carry")).dropna()
-
-    part, carry = Window.partitionBy("_part").orderBy(*order), F.col("_carry")
-    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = part.rowsBetween(Window.unboundedPreceding, -1)
-    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sliced.join(F.broadcast(carried), "_part", "left").select(
+    carried = F.broadcast(_from_other_slices(parts, by, sums, totals, earlier_maxima))
+    return sliced.join(carried, "_part", "left").select(
         *frame.columns,
-        *((added[name].over(so_far) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in sums),
-        *(F.coalesce(carry[name], added[name].over(whole)).alias(name) for name in totals),
-        *(F.greatest(highest[name].over(before), carry[name]).alias(name) for name in earlier_maxima),
+        *((local[name] + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
+        *(F.coalesce(f"_carry.{name}", local[name]).alias(name) for name in totals),
+        *(F.greatest(local[name], f"_carry.{name}").alias(name) for name in earlier_maxima),
     )
 
 

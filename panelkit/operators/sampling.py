@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import is_leaver
-from panelkit.functions.draws import derive_seed, uniform
+from panelkit.functions.draws import derive_seed, uniform, uniform_sql
 from panelkit.runtime import broadcast_if_small
 from panelkit.schema import CLASS, MONTH, STAYS
 
 MONTH_AND_CLASS = (MONTH, CLASS)
 
 
-def _draw(seed: int, repeat: Column) -> Column:
+def _draw_sql(seed: int, repeat: str) -> str:
     """Repeat k of a seed draws like the first repeat of seed + k, so any one split can be made again alone."""
-    return uniform(repeat.cast("long") + seed, F.lit("split"))
+    return uniform_sql(f"{seed}L + {repeat}", "'split'")
 
 
 def _with_cutoffs(
@@ -43,7 +43,7 @@ def _with_cutoffs(
         population.select("*", stratum)
         .join(sizes, "_stratum")
         .withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-        .select("_stratum", rows, "_repeat", _draw(seed, F.col("_repeat")).alias("_draw"))
+        .select("_stratum", rows, "_repeat", F.expr(_draw_sql(seed, "_repeat")).alias("_draw"))
         .select("*", F.posexplode(F.array(*ranks(rows))).alias("_boundary", "_rank"))
         .where(draw * rows <= rank + margin)
         .groupBy(*search, F.when(draw * rows >= rank - margin, draw).otherwise(-1.0).alias("_draw"))
@@ -78,13 +78,11 @@ def with_repeated_folds(
     def ranks(rows: Column) -> list[Column]:
         return [F.floor(rows * bound + 0.5) for bound in bounds]
 
-    def fold(repeat: Column) -> Column:
-        cutoffs = [F.col("_cutoffs")[repeat * len(bounds) + boundary] for boundary in range(len(bounds))]
-        return sum(((_draw(seed, repeat) > cutoff).cast("int") for cutoff in cutoffs), F.lit(first))
-
+    cutoffs = f"slice(_cutoffs, turn * {len(bounds)} + 1, {len(bounds)})"
+    fold = f"{first} + size(filter({cutoffs}, cutoff -> {_draw_sql(seed, 'turn')} > cutoff))"
     frame = frame.drop("stratum_rows")
     cut = _with_cutoffs(frame, frame if population is None else population, strata, ranks, seed, repeats)
-    return cut.withColumn("folds", F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), fold)).drop("_cutoffs")
+    return cut.withColumn("folds", F.expr(f"transform(sequence(0, {repeats - 1}), turn -> {fold})")).drop("_cutoffs")
 
 
 def with_fold(
@@ -105,7 +103,7 @@ def with_study_sample(labelled: DataFrame, stayers: int, seed: int) -> DataFrame
     """Flag as ``sampled`` every leaver and exactly ``stayers`` stayers per month, or all if there are fewer."""
     rows = labelled.where(F.col(CLASS).isNotNull())
     cut = _with_cutoffs(rows, rows, MONTH_AND_CLASS, lambda size: [F.least(size, F.lit(stayers))], seed, 1)
-    is_drawn = _draw(seed, F.lit(0)) <= F.col("_cutoffs")[0]
+    is_drawn = F.expr(_draw_sql(seed, "0")) <= F.col("_cutoffs")[0]
     return cut.withColumn("sampled", is_leaver() | is_drawn).drop("_cutoffs", "stratum_rows")
 
 

@@ -1,6 +1,7 @@
 """Reports on the logs of grid searches and guided searches. Logs are expected without repeated rows."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +96,20 @@ def parameter_effects(log: DataFrame, parameters: Sequence[str], bins: int = 5)
     return centred.select(SEARCH, name, "bin_no", trials, "low", "high", mean, share)
 
 
+def parameter_pair_effects(log: DataFrame, parameters: Sequence[str], bins: int = 5) -> DataFrame:
+    """The mean and best metric in each occupied cell of the bins of every two parameters: a contour plot as a table."""
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "bin_no")))["bin_no"]
+    trials = _binned_trials(log, parameters, bins).groupBy(SEARCH, LINE, METRIC).agg(in_order.alias("bins"))
+    pairs = [
+        f"struct('{a}' AS parameter_a, '{b}' AS parameter_b, bins[{i}] AS bin_a, bins[{j}] AS bin_b)"
+        for (i, a), (j, b) in combinations(enumerate(parameters), 2)
+    ]
+    cells = trials.selectExpr(SEARCH, METRIC, f"inline(array({', '.join(pairs)}))")
+    return cells.groupBy(SEARCH, "parameter_a", "parameter_b", "bin_a", "bin_b").agg(
+        F.count("*").alias("trials"), F.avg(METRIC).alias("mean_metrica"), F.max(METRIC).alias("best_metrica")
+    )
+
+
 def best_trials(log: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """Each search's best trial, with its minimum leaf size rescaled for training without undersampling."""
     leaf_size = F.rint(F.col("min_data_in_leaf") / F.col("undersampling")).cast("long")

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -27,7 +28,7 @@ from panelkit.operators.profit import auc, campaign_totals
 from panelkit.operators.sampling import with_fold, with_repeated_folds
 from panelkit.operators.significance import sequential_test
 from panelkit.plans.outputs import deliver_contact_list
-from panelkit.plans.training import month_matrix, search_by_profit
+from panelkit.plans.training import month_matrix, search_by_profit, split_matrix, with_cv_folds
 from panelkit.runtime import in_parallel, materialize, stack
 from panelkit.schema import CLASS, KEYS, LEAVES_IN_ONE, LEAVES_IN_TWO, STAYS, feature_columns
 from panelkit.sources.tables import read_panel
@@ -150,9 +151,8 @@ def monte_carlo_validation(
     Run ``k`` splits by the seed ``seed + k - 1``, which is recorded with it in ``runs.tsv``.
     """
     folder = Workspace.open(spark, "monte_carlo_validation", output_dir)
-    with month_matrix(read_panel(spark, data_dir), month) as matrix:
-        split = matrix.transform(with_repeated_folds, TRAIN_TEST_SHARES, seed, runs)
-        scores = held_out_scores(split, [learner], is_hit(), repeat_tests(range(runs)), seed)
+    with split_matrix(read_panel(spark, data_dir), month, with_repeated_folds, TRAIN_TEST_SHARES, seed, runs) as matrix:
+        scores = held_out_scores(matrix, [learner], is_hit(), repeat_tests(range(runs)), seed)
         results = scores.groupBy((F.col("split") + 1).alias("run_no")).agg(
             F.count("*").alias("testing"),
             F.count_if(is_hit()).alias("testing_pos"),
@@ -181,12 +181,11 @@ def tree_duel(
         F.round(campaign_totals(above_threshold(PAYOFF.break_even) & (F.col("candidate") == index))[-1] / TEST_SHARE)
         for index in range(2)
     ]
-    batches = []
-    with month_matrix(read_panel(spark, data_dir), month) as matrix:
-        split = matrix.transform(with_repeated_folds, TRAIN_TEST_SHARES, seed, max_runs)
+    panel, batches = read_panel(spark, data_dir), []
+    with split_matrix(panel, month, with_repeated_folds, TRAIN_TEST_SHARES, seed, max_runs) as matrix:
         for done in range(0, max_runs, runs_per_batch):
             tests = repeat_tests(range(done, min(done + runs_per_batch, max_runs)))
-            runs = held_out_scores(split, [first, second], is_hit(), tests, derive_seed(seed, done)).groupBy(
+            runs = held_out_scores(matrix, [first, second], is_hit(), tests, derive_seed(seed, done)).groupBy(
                 (F.col("split") + done + 1).alias("run_no")
             )
             batches.append(materialize(runs.agg(profits[0].alias("ganancia1"), profits[1].alias("ganancia2"))))
@@ -223,7 +222,8 @@ def tree_grid_search(
         folder.pin_settings("search.json", {"rows": matrix.fingerprint, "min_leaf": min_leaf})
 
         def measure(seed: int) -> None:
-            split, is_test = matrix.transform(with_fold, TRAIN_TEST_SHARES, seed), F.col("fold") == TEST_FOLD
+            split = replace(matrix, frame=with_fold(matrix.frame, TRAIN_TEST_SHARES, seed))
+            is_test = F.col("fold") == TEST_FOLD
             grown = Tree(max(depths), min_leaf=min_leaf).fit(split, F.when(~is_test, is_hit()))
             results = _trimmed_scores(split.where(is_test), grown, pending[seed]).groupBy(*grid).agg(*_test_results())
             log.append(results.withColumn("semilla", F.lit(seed).cast("long")))
@@ -254,7 +254,7 @@ def tree_adaptive_search(
         return Tree(maxdepth, minsplit, minbucket, complexity=cp)
 
     folder = Workspace.open(spark, "tree_adaptive_search", output_dir)
-    with month_matrix(read_panel(spark, data_dir), month) as matrix:
+    with split_matrix(read_panel(spark, data_dir), month, with_cv_folds, seed) as matrix:
         return search_by_profit(matrix, _TREE_SPACE, learner, budget, folder, seed)
 
 
@@ -277,7 +277,7 @@ def canary_tree_report(
 ) -> DataFrame:
     """Expose overfitting: add noise columns, and list the nodes of a loose and a cautious tree with those on noise."""
     table = with_uniform_canaries(labelled_months(read_panel(spark, data_dir), month), canaries, seed)
-    with cached_matrix(table, feature_columns(table)) as matrix:
+    with cached_matrix(table) as matrix:
         models = in_parallel(spark, lambda tree: tree.fit(matrix, is_hit()), trees.values())
     return stack(
         nodes_frame(spark, model, heap_no=_heap_numbers(model)).select(
@@ -340,7 +340,7 @@ def adversarial_drift(
     """Name the drifting features: those by which a small tree can tell the scoring months from the months around."""
     folder = Workspace.open(spark, "adversarial_drift", output_dir)
     panel, is_scored = read_panel(spark, data_dir).where(in_months(*months)), in_months(*scoring_months)
-    with cached_matrix(panel, feature_columns(panel, exclude), keep=()) as matrix:
+    with cached_matrix(panel.drop(*exclude)) as matrix:
         model = tree.fit(matrix, is_scored)
         area = auc(mean_scores(matrix, model), [], {"scored": is_scored}).first()["auc_scored"]
     folder.export("splits.tsv", nodes_frame(spark, model).dropna(subset="feature"))

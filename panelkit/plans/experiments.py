@@ -62,6 +62,11 @@ def parameter_importance(spark: SparkSession, data_dir: str, *, bins: int = 5) -
     return trial_logs.parameter_effects(_log(spark, data_dir, "search_log"), _LOGGED_PARAMETERS, bins)
 
 
+def parameter_interactions(spark: SparkSession, data_dir: str, *, bins: int = 5) -> DataFrame:
+    """Show which ranges of two parameters did well together in each search, such as many trees with a low rate."""
+    return trial_logs.parameter_pair_effects(_log(spark, data_dir, "search_log"), _LOGGED_PARAMETERS, bins)
+
+
 def refit_parameters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn each search's best trial into the settings for a final fit, saved as one line of JSON per search."""
     best = materialize(trial_logs.best_trials(read_table(spark, data_dir, "search_log"), _LOGGED_PARAMETERS))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import reduce
 from typing import TypeVar
 
@@ -19,6 +20,8 @@ CONCURRENT_JOBS = 10
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_core_share: ContextVar[int | None] = ContextVar("core_share", default=None)
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -80,9 +83,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def available_cores(spark: SparkSession) -> int:
+    """The cores that the caller's next action can count on: all of them, or its share inside ``in_parallel``."""
+    return _core_share.get() or spark.sparkContext.defaultParallelism
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item, several at a time, and return the results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    items = list(items)
+    share = max(1, available_cores(spark) // max(1, min(len(items), CONCURRENT_JOBS)))
+    with ThreadPoolExecutor(CONCURRENT_JOBS, initializer=_core_share.set, initargs=[share]) as pool:
         # Each action gets its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
