@@ -21,9 +21,10 @@ from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.matrix import Matrix
 from panelkit.learning.mllib import fit_estimator
 from panelkit.learning.trees import TreeModel
-from panelkit.runtime import in_parallel
+from panelkit.runtime import available_cores, in_parallel
 
 MAX_DEPTH = 30
+_FEWEST_TREES_PER_FIT = 25
 
 
 class Learner(Protocol):
@@ -79,7 +80,16 @@ class Forest:
     bins: int = 32
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Grow all trees in shared passes over the rows and prune them to these settings."""
+        """Grow the trees in shared passes over the rows. Cores that the rows leave idle take some of the trees."""
+        groups = max(1, min(available_cores(matrix.spark) // matrix.tasks, self.trees // _FEWEST_TREES_PER_FIT))
+
+        def grow(group: int) -> TreeModel:
+            share = replace(self, trees=len(range(group, self.trees, groups)))
+            return share._grow(matrix, target, weight, derive_seed(seed, group))
+
+        return TreeModel.from_trees(matrix.names, in_parallel(matrix.spark, grow, range(groups)))
+
+    def _grow(self, matrix: Matrix, target: Column, weight: Column | None, seed: int) -> TreeModel:
         features = self._feature_count(len(matrix.names))
         estimator = RandomForestRegressor(
             numTrees=self.trees,
@@ -174,5 +184,7 @@ class FromEstimator:
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Fit a fresh estimator with the same settings, so that concurrent fits share no state."""
-        settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
-        return fit_estimator(type(self.estimator)(**settings).setSeed(seed), matrix, target, weight)
+        fresh = type(self.estimator)()
+        for param, value in self.estimator.extractParamMap().items():
+            fresh.set(fresh.getParam(param.name), value)
+        return fit_estimator(fresh.setSeed(seed), matrix, target, weight)

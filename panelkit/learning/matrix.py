@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ VECTOR = "features"
 # MLlib rejects nulls. Below every real value, a missing one goes left in every split and can be split off alone.
 MISSING = -1e300
 
+_VALUES_PER_TASK = 8_000_000
+
 
 @dataclass(frozen=True)
 class Matrix:
@@ -35,6 +38,11 @@ class Matrix:
         """The session that holds the frame."""
         return self.frame.sparkSession
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the matrix fills by its size alone."""
+        return max(1, math.ceil(self.rows * len(self.names) / _VALUES_PER_TASK))
+
     @cached_property
     def fingerprint(self) -> str:
         """Identifies the contents in any row order, so that saved work is reused only for the same data."""

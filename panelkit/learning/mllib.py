@@ -18,7 +18,6 @@ from panelkit.learning.trees import NODE, TreeModel
 from panelkit.runtime import available_cores
 
 _FEWEST_VISITS_PER_TASK = 1_000_000
-_MOST_VALUES_PER_TASK = 8_000_000
 _AVERAGING = (DecisionTreeRegressor, RandomForestRegressor)
 _TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 
@@ -72,9 +71,8 @@ def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...]) -> TreeM
 
 def _task_count(matrix: Matrix, visits: float) -> int:
     """Every task sends a histogram per node whatever its rows, so a small fit takes no more tasks than cores."""
-    values = matrix.rows * len(matrix.names)
-    to_fill_cores = min(math.ceil(values * visits / _FEWEST_VISITS_PER_TASK), available_cores(matrix.spark))
-    return max(1, to_fill_cores, math.ceil(values / _MOST_VALUES_PER_TASK))
+    worthwhile = math.ceil(matrix.rows * len(matrix.names) * visits / _FEWEST_VISITS_PER_TASK)
+    return max(matrix.tasks, min(worthwhile, available_cores(matrix.spark)))
 
 
 def fit_estimator(

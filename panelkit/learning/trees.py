@@ -37,16 +37,16 @@ class TreeModel:
     offset: float = 0.0
 
     @classmethod
-    def from_trees(cls, names: Sequence[str], trees: Sequence[TreeModel], **combination) -> TreeModel:
-        """One model from single trees that were fitted apart, each on any of ``names``."""
-        parts, first = [np.empty(0, NODE)], 0
-        for tree_no, tree in enumerate(trees):
-            nodes = tree.reading(names).nodes
-            nodes["tree_no"] = tree_no
+    def from_trees(cls, names: Sequence[str], models: Sequence[TreeModel], **combination) -> TreeModel:
+        """One model with all trees of models that were fitted apart, each on any of ``names``."""
+        parts, first_node, first_tree = [np.empty(0, NODE)], 0, 0
+        for model in models:
+            nodes = model.reading(names).nodes
+            nodes["tree_no"] += first_tree
             for side in ("left", "right"):
-                nodes[side][tree.is_split] += first
+                nodes[side][model.is_split] += first_node
             parts.append(nodes)
-            first += len(nodes)
+            first_node, first_tree = first_node + len(nodes), first_tree + len(model.roots)
         return cls(tuple(names), np.concatenate(parts), **combination)
 
     @property

@@ -91,7 +91,9 @@ def available_cores(spark: SparkSession) -> int:
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item, several at a time, and return the results in order."""
     items = list(items)
-    share = max(1, available_cores(spark) // max(1, min(len(items), CONCURRENT_JOBS)))
+    if len(items) <= 1:
+        return [action(item) for item in items]
+    share = max(1, available_cores(spark) // min(len(items), CONCURRENT_JOBS))
     with ThreadPoolExecutor(CONCURRENT_JOBS, initializer=_core_share.set, initargs=[share]) as pool:
         # Each action gets its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

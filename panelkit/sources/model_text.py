@@ -4,11 +4,17 @@ A file has a head with ``feature_names`` and then one block of parallel lists pe
 a negative child ``c`` is leaf ``-c - 1``.
 """
 
+import re
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.runtime import small_frame
 from panelkit.sources import files
 
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+
 # Where a missing value goes, for each decision_type of a numeric split.
 _MISSING_RULES = {2: "zero", 8: "right", 10: "left"}
 
@@ -30,8 +36,12 @@ _TREE_LISTS = {
 def read_model_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``.txt`` file under ``folder``; the subfolder that holds a file names its experiment."""
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.txt").load(folder)
-    file_name = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    return found.select(
+    # Spark's scan passes over empty files, which must be reported too; its listing has them.
+    listing = ({"path": unquote(urlsplit(uri).path)} for uri in found.inputFiles())
+    contents = found.withColumn("path", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
+    root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/")
+    file_name = F.substr("path", F.lit(len(root) + 2))
+    return small_frame(spark, listing, "path string").join(contents, "path", "left").select(
         file_name.alias("file_name"),
         F.regexp_extract(file_name, "([^/]*)/[^/]*$", 1).alias("experimento"),
         F.col("content").cast("string").alias("model_text"),
