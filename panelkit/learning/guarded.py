@@ -15,7 +15,8 @@ from panelkit.operators.canaries import CANARY_PREFIX, choose_features
 from panelkit.runtime import materialize
 
 _TREES_PER_CHECKPOINT = 5
-_SPARE_LEVELS = 3
+_FIRST_DEPTH = 6
+_SPARE_LEVELS = 2
 _SMALLEST_CURVATURE = 1e-6
 
 
@@ -48,7 +49,8 @@ class GuardedBoosting:
         try:
             while len(trees) < self.max_rounds:
                 features = choose_features(matrix.names, self.feature_share, derive_seed(seed, len(trees)))
-                depth = _SPARE_LEVELS + (int(trees[-1].nodes["depth"].max()) if trees else _SPARE_LEVELS)
+                recent = [int(tree.nodes["depth"].max()) for tree in trees[-5:]]
+                depth = max(recent, default=_FIRST_DEPTH) + _SPARE_LEVELS
                 tree = self._next_tree(replace(matrix, frame=state).select(features), depth)
                 if len(tree.nodes) == 1:
                     break

@@ -17,7 +17,7 @@ from panelkit.learning.matrix import VECTOR, Matrix
 from panelkit.learning.trees import NODE, TreeModel
 from panelkit.runtime import available_cores
 
-_FEWEST_VISITS_PER_TASK = 1_000_000
+_FEWEST_VISITS_PER_TASK = 250_000
 _AVERAGING = (DecisionTreeRegressor, RandomForestRegressor)
 _TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 

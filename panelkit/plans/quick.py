@@ -45,6 +45,11 @@ def quick_boosting_backtest(spark: SparkSession, data_dir: str, *, output_dir: s
     return boosting.boosting_backtest(spark, data_dir, output_dir=output_dir, rounds=300)
 
 
+def quick_guarded_contact_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``guarded_contact_list`` with at most 20 trees."""
+    return boosting.guarded_contact_list(spark, data_dir, output_dir=output_dir, learner=GuardedBoosting(max_rounds=20))
+
+
 def quick_guarded_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """``guarded_backtest`` with at most 20 trees per setting."""
     return boosting.guarded_backtest(spark, data_dir, output_dir=output_dir, learner=GuardedBoosting(max_rounds=20))
