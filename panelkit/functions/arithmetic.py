@@ -1,23 +1,9 @@
-"""Small numeric expressions that are exact in integers or safe against nulls."""
-
-from collections.abc import Sequence
+"""Arithmetic on counts and positions that stays exact in integers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def double_array(columns: Sequence[str], missing: float | None = None) -> Column:
-    """The columns as one ``array<double>``; nulls are kept unless ``missing`` stands in for them."""
-    template = "double({})" if missing is None else f"coalesce(double({{}}), {float(missing)!r}D)"
-    items = ", ".join(template.format(quoted(name)) for name in columns)
-    return F.expr(f"CAST(array({items}) AS array<double>)")
-
-
 def int_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, without the detour through doubles that loses digits on large counts."""
     return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))

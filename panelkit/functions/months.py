@@ -1,16 +1,16 @@
 """Calendar arithmetic on months written as the integer YYYYMM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import int_div
 from panelkit.schema import MONTH
 
 
-def month_index(column: str = MONTH) -> Column:
+def month_index() -> Column:
     """A number that grows by one from each calendar month to the next, also across years."""
-    month = F.col(column)
-    return int_div(month, 100) * 12 + month % 100
+    return F.expr(f"{MONTH} div 100 * 12 + {MONTH} % 100")
 
 
 def shift_month(month: int, months: int) -> int:
@@ -24,6 +24,12 @@ def month_range(first: int, last: int) -> tuple[int, ...]:
     return tuple(month for month in range(first, last + 1) if 1 <= month % 100 <= 12)
 
 
+def in_months_sql(months: Iterable[int]) -> str:
+    """SQL for whether a row belongs to one of the months. Scans can push this test down."""
+    listed = ", ".join(str(int(month)) for month in months)
+    return f"{MONTH} IN ({listed})" if listed else "false"
+
+
 def in_months(*months: int) -> Column:
-    """Whether a row belongs to one of the months. Scans can push this test down."""
-    return F.col(MONTH).isin(*months)
+    """``in_months_sql`` as a column."""
+    return F.expr(in_months_sql(months))

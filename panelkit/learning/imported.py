@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array, quoted
+from panelkit.functions.columns import double_array, quoted
 from panelkit.learning.arrays import to_lists, to_matrix
 from panelkit.learning.scoring import passes
 from panelkit.learning.trees import NODE, TreeModel
-from panelkit.operators.history import delta_sql, lag_sql
+from panelkit.operators.history import delta_sql, lag_sql, rows_behind
 from panelkit.runtime import materialize, stack
 from panelkit.schema import CUSTOMER, KEYS, MONTH
 
@@ -65,7 +65,7 @@ def _model_inputs(panel: DataFrame, names: Sequence[str], month: int | None) ->
     if month is None:
         rows = panel.selectExpr(*KEYS, *inputs)
     else:
-        rows = panel.where(F.col(MONTH) <= month).selectExpr(*KEYS, *inputs).where(F.col(MONTH) == month)
+        rows = rows_behind(panel, month, month).selectExpr(*KEYS, *inputs).where(F.col(MONTH) == month)
     return rows.select(*KEYS, double_array(aliases).alias("values"))
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array
+from panelkit.functions.columns import double_array
 from panelkit.runtime import materialize
 from panelkit.schema import CLASS, KEYS, feature_columns
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array
+from panelkit.functions.columns import double_array
 from panelkit.functions.draws import derive_seed, uniform
 from panelkit.operators.ordering import with_position
 from panelkit.schema import CUSTOMER, KEYS, MONTH

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array, quoted
+from panelkit.functions.columns import double_array, quoted
 from panelkit.runtime import stack
 
 _COLUMNS_PER_SCAN = 20

@@ -1,15 +1,16 @@
 """Features from a customer's earlier rows. They count rows, not months, and so reach across gaps.
 
 All families share one shuffle by customer. A customer has at most one row per month, so no group is large.
-Expressions are SQL text in a single ``select`` per family, which keeps planning fast at a thousand columns.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import quoted
+from panelkit.functions.columns import quoted, with_expressions
+from panelkit.functions.months import shift_month
+from panelkit.runtime import broadcast_if_small
 from panelkit.schema import CUSTOMER, MONTH
 
 BY_CUSTOMER = f"PARTITION BY {CUSTOMER} ORDER BY {MONTH}"
@@ -29,13 +30,6 @@ def delta_sql(column: str, order: int) -> str:
     return f"(double({quoted(column)}) - {lag_sql(column, order)})"
 
 
-def with_expressions(frame: DataFrame, named_sql: Iterable[tuple[str, str]]) -> DataFrame:
-    """Add many SQL expressions at once. Columns of the same names, left by an earlier run, give way."""
-    added = dict(named_sql)
-    stale = [name for name in frame.columns if name in added]
-    return frame.drop(*stale).selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in added.items()))
-
-
 def with_snapshot_features(panel: DataFrame) -> DataFrame:
     """Add the month of the year, activity corrected for short tenure, and salary relative to age."""
     tenure = F.col("cliente_antiguedad")
@@ -49,11 +43,23 @@ def with_snapshot_features(panel: DataFrame) -> DataFrame:
     )
 
 
+def rows_behind(panel: DataFrame, first_month: int, last_month: int, depth: int = max(LAG_ORDERS)) -> DataFrame:
+    """The rows of a range of months, and enough earlier ones to look ``depth`` rows back from each of them.
+
+    For most customers those are the months just before. Older rows are kept only for those who have a gap there.
+    """
+    month, start = F.col(MONTH), shift_month(first_month, -depth)
+    recent = panel.where(month.between(start, last_month))
+    lacks_history = (F.count_if(month < first_month) < depth) & (F.max(month) >= first_month)
+    with_gaps = recent.groupBy(CUSTOMER).agg(lacks_history.alias("lacks_history")).where("lacks_history")
+    return recent.unionByName(panel.where(month < start).join(broadcast_if_small(with_gaps), CUSTOMER, "left_semi"))
+
+
 def with_lags_and_deltas(panel: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS) -> DataFrame:
     """Add ``X_lagK``, the value K rows earlier, and ``X_deltaK``, the change since then."""
     pairs = [(name, order) for name in columns for order in orders]
-    lagged = with_expressions(panel, ((f"{name}_lag{k}", lag_sql(name, k)) for name, k in pairs))
-    deltas = ((f"{name}_delta{k}", f"double({quoted(name)}) - {quoted(f'{name}_lag{k}')}") for name, k in pairs)
+    lagged = with_expressions(panel, {f"{name}_lag{k}": lag_sql(name, k) for name, k in pairs})
+    deltas = {f"{name}_delta{k}": f"double({quoted(name)}) - {quoted(f'{name}_lag{k}')}" for name, k in pairs}
     return with_expressions(lagged, deltas)
 
 
@@ -66,4 +72,4 @@ def with_changes_and_extremes(
     added |= {f"sum_deltas_{name}": " + ".join(delta_sql(name, k) for k in LAG_ORDERS) for name in delta_sums}
     for name in extremes:
         added |= {f"{end}_{name}": f"{end}({quoted(name)}) OVER ({so_far})" for end in ("max", "min")}
-    return with_expressions(panel, added.items())
+    return with_expressions(panel, added)

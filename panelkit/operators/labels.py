@@ -57,9 +57,9 @@ def with_horizon(months: Iterable[int]) -> set[int]:
 
 def labelled_months(panel: DataFrame, *months: int) -> DataFrame:
     """The rows of some months with their class. Of the two months after them only the keys are read."""
-    later_keys = panel.where(in_months(*sorted(with_horizon(months) - set(months)))).select(*KEYS)
-    rows = panel.where(in_months(*months)).unionByName(later_keys, allowMissingColumns=True)
-    return with_class(rows, latest_month(panel)).where(in_months(*months))
+    keys = panel.where(in_months(*with_horizon(months))).select(*KEYS)
+    classes = with_class(keys, latest_month(panel)).where(in_months(*months))
+    return panel.where(in_months(*months)).join(classes, list(KEYS))
 
 
 def is_settled(latest: int) -> Column:

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.columns import quoted
 from panelkit.operators.cells import column_name, column_numbers, to_cells
 from panelkit.operators.quantiles import describe, value_counts
-from panelkit.runtime import broadcast_if_small, materialize, stack
+from panelkit.runtime import broadcast_if_small, materialize
 
-# Beyond 128 groups per task, Spark sorts the input of sketch aggregates instead of hashing it.
-_SKETCHES_PER_SCAN = 20
+_DISTINCT_SKETCH_BITS = 13
+_QUANTILE_SKETCH_SIZE = 4000
 
 
 def exact_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -22,26 +23,31 @@ def exact_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def approximate_profile(
-    frame: DataFrame, columns: Sequence[str], percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 2000
+    frame: DataFrame, columns: Sequence[str], percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """A one-pass profile that shuffles only sketches. A quantile's rank is off by at most ``1 / accuracy``."""
-    value = F.col("value")
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value + 0.0)), 13))
-    quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-
-    def sketch(group: Sequence[str]) -> DataFrame:
-        figures = to_cells(frame, group).groupBy("column_no").agg(
-            F.count(value).alias("n_values"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            distinct.alias("n_distinct"),
-            F.min(value).alias("min_value"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-            F.max(value).alias("max_value"),
-        )
-        return figures.select(column_name(group).alias("feature"), *figures.columns[1:])
-
-    starts = range(0, len(columns), _SKETCHES_PER_SCAN)
-    return stack(sketch(columns[start : start + _SKETCHES_PER_SCAN]) for start in starts)
+    """A one-pass profile that shuffles only sketches. Ranks are off by about 0.1% and distinct counts by about 1%."""
+
+    def sketches(column: str) -> str:
+        value = f"(double({column}) + 0D)"
+        return f"""struct(
+            count({column}) AS n_values,
+            min({value}) AS min_value,
+            max({value}) AS max_value,
+            hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({value})), {_DISTINCT_SKETCH_BITS}) AS different,
+            kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS ranks)"""
+
+    per_column = F.expr(f"array({', '.join(sketches(quoted(name)) for name in columns)})")
+    totals = frame.agg(F.count("*").alias("n_rows"), per_column.alias("columns"))
+    long = totals.select("n_rows", F.posexplode("columns").alias("column_no", "own")).select("*", "own.*")
+    return long.withColumn("feature", column_name(columns)).selectExpr(
+        "feature",
+        "n_values",
+        "n_rows - n_values AS n_missing",
+        "hll_sketch_estimate(different) AS n_distinct",
+        "min_value",
+        *(f"if(n_values > 0, kll_sketch_get_quantile_double(ranks, {p / 100}D), NULL) AS p{p}" for p in percents),
+        "max_value",
+    )
 
 
 def control_totals(frame: DataFrame) -> DataFrame:

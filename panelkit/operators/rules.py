@@ -2,33 +2,39 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import PAYOFF, Payoff, is_hit
-from panelkit.operators.profit import campaign_totals, is_first_best
+from panelkit.functions.columns import quoted
+from panelkit.operators.profit import is_first_best
 from panelkit.schema import MONTH
 
 
-def _rule_totals(labelled: DataFrame, rules: Mapping[object, Column], name: str, payoff: Payoff) -> DataFrame:
+def _rule_totals(labelled: DataFrame, rules: Mapping[object, str], name: str, payoff: Payoff) -> DataFrame:
     """One row per month and rule, from a single aggregation; ``base_rate`` is the month's share of hits."""
-    totals = [F.struct(F.lit(key).alias(name), *campaign_totals(rule, payoff)) for key, rule in rules.items()]
-    base_rate = F.count_if(is_hit()) / F.count("*")
-    per_month = labelled.groupBy(MONTH).agg(F.array(*totals).alias("totals"), base_rate.alias("base_rate"))
-    return per_month.select(MONTH, F.inline("totals"), "base_rate")
+    totals = ", ".join(
+        f"struct({key!r} AS {name}, count_if({sql}) AS contacts, count_if(_hit AND ({sql})) AS hits)"
+        for key, sql in rules.items()
+    )
+    months = labelled.withColumn("_hit", is_hit()).groupBy(MONTH)
+    per_month = months.agg(F.expr(f"array({totals}) AS totals"), F.expr("count_if(_hit) / count(*) AS base_rate"))
+    per_rule = per_month.select(MONTH, F.inline("totals"), "base_rate")
+    return per_rule.withColumn("profit", payoff.profit(F.col("hits"), F.col("contacts")))
 
 
 def measure_rules(labelled: DataFrame, rules: Mapping[str, str], payoff: Payoff = PAYOFF) -> DataFrame:
     """Hit rate, lift and profit of each named SQL predicate. A predicate that is null does not select."""
-    totals = _rule_totals(labelled, {name: F.expr(sql) for name, sql in rules.items()}, "rule_name", payoff)
-    hit_rate = F.try_divide("hits", "contacts")
-    lift = F.try_divide(hit_rate, F.col("base_rate"))
-    return totals.select(MONTH, "rule_name", "contacts", "hits", hit_rate.alias("hit_rate"), lift.alias("lift"), "profit")
+    hit_rate = F.try_divide("hits", "contacts").alias("hit_rate")
+    lift = F.try_divide(hit_rate, "base_rate").alias("lift")
+    totals = _rule_totals(labelled, rules, "rule_name", payoff)
+    return totals.select(MONTH, "rule_name", "contacts", "hits", hit_rate, lift, "profit")
 
 
 def sweep_threshold(
     labelled: DataFrame, column: str, thresholds: Sequence[float], payoff: Payoff = PAYOFF
 ) -> DataFrame:
     """The profit of contacting the rows with ``column < threshold``, for each threshold, with the best marked."""
-    totals = _rule_totals(labelled, {limit: F.col(column) < limit for limit in thresholds}, "threshold", payoff)
-    return totals.drop("base_rate").withColumn("is_best", is_first_best("profit", "threshold", [MONTH]))
+    rules = {threshold: f"{quoted(column)} < {threshold!r}" for threshold in thresholds}
+    totals = _rule_totals(labelled, rules, "threshold", payoff).drop("base_rate")
+    return totals.withColumn("is_best", is_first_best("profit", "threshold", [MONTH]))

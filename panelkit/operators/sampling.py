@@ -19,7 +19,7 @@ from panelkit.schema import CLASS, MONTH, STAYS
 MONTH_AND_CLASS = (MONTH, CLASS)
 
 
-def _draw_sql(seed: int, repeat: str) -> str:
+def _draw_sql(seed: int, repeat: int | str) -> str:
     """Repeat k of a seed draws like the first repeat of seed + k, so any one split can be made again alone."""
     return uniform_sql(f"{seed}L + {repeat}", "'split'")
 
@@ -78,11 +78,13 @@ def with_repeated_folds(
     def ranks(rows: Column) -> list[Column]:
         return [F.floor(rows * bound + 0.5) for bound in bounds]
 
-    cutoffs = f"slice(_cutoffs, turn * {len(bounds)} + 1, {len(bounds)})"
-    fold = f"{first} + size(filter({cutoffs}, cutoff -> {_draw_sql(seed, 'turn')} > cutoff))"
+    def fold_sql(repeat: int) -> str:
+        cutoffs = range(repeat * len(bounds), (repeat + 1) * len(bounds))
+        return " + ".join([str(first), *(f"int({_draw_sql(seed, repeat)} > _cutoffs[{index}])" for index in cutoffs)])
+
     frame = frame.drop("stratum_rows")
     cut = _with_cutoffs(frame, frame if population is None else population, strata, ranks, seed, repeats)
-    return cut.withColumn("folds", F.expr(f"transform(sequence(0, {repeats - 1}), turn -> {fold})")).drop("_cutoffs")
+    return cut.withColumn("folds", F.expr(f"array({', '.join(map(fold_sql, range(repeats)))})")).drop("_cutoffs")
 
 
 def with_fold(
@@ -103,7 +105,7 @@ def with_study_sample(labelled: DataFrame, stayers: int, seed: int) -> DataFrame
     """Flag as ``sampled`` every leaver and exactly ``stayers`` stayers per month, or all if there are fewer."""
     rows = labelled.where(F.col(CLASS).isNotNull())
     cut = _with_cutoffs(rows, rows, MONTH_AND_CLASS, lambda size: [F.least(size, F.lit(stayers))], seed, 1)
-    is_drawn = F.expr(_draw_sql(seed, "0")) <= F.col("_cutoffs")[0]
+    is_drawn = F.expr(_draw_sql(seed, 0)) <= F.col("_cutoffs")[0]
     return cut.withColumn("sampled", is_leaver() | is_drawn).drop("_cutoffs", "stratum_rows")
 
 

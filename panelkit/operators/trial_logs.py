@@ -58,7 +58,7 @@ def trace_progress(log: DataFrame) -> DataFrame:
     earlier = {"best_before": metric, "previous": F.struct(LINE, "iter")}
     traced = accumulate(ranked, [LINE], [SEARCH], earlier_maxima=earlier)
     starts = trials.groupBy(SEARCH).agg(F.min("second").alias("start"))
-    return traced.join(starts, SEARCH).select(
+    return traced.join(broadcast_if_small(starts), SEARCH).select(
         SEARCH,
         LINE,
         (F.col("second") - F.col("start")).alias("elapsed_s"),

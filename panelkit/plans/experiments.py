@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.draws import DEFAULT_SEED
-from panelkit.learning.search import propose_trials
+from panelkit.learning.proposals import propose_trials
 from panelkit.learning.spaces import Integer, Real, Space
 from panelkit.operators import significance, trial_logs
 from panelkit.runtime import materialize

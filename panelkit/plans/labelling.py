@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.arithmetic import double_array
+from panelkit.functions.columns import double_array
 from panelkit.functions.campaign import is_hit, is_leaver
 from panelkit.functions.months import month_range
 from panelkit.operators import labels

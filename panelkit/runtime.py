@@ -60,9 +60,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a join side once and count it: a small one is broadcast, a large one is left to shuffle."""
+    """Compute a join side once and check its size: a small one is broadcast, a large one is left to shuffle."""
     stored = materialize(frame)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.offset(max_rows).isEmpty() else stored
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str | No
 def write_delimited(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
     """Write headed text in the form that the path's suffix names. Nulls become empty fields."""
     compression = "gzip" if path.endswith(".gz") else "none"
-    frame.write.partitionBy(*partition_by).csv(
+    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").csv(
         path,
         mode=mode,
         header=True,

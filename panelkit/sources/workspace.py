@@ -97,8 +97,13 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def export(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write headed text; ``name`` ends in ``.csv``, ``.csv.gz`` or ``.tsv``."""
-        write_delimited(frame, self.path(name), partition_by, mode="overwrite")
+        """Write headed text; ``name`` ends in ``.csv``, ``.csv.gz`` or ``.tsv``.
+
+        Text that becomes a folder name is URL-encoded, since not every file system takes every character.
+        """
+        texts = [column for column, kind in frame.dtypes if column in partition_by and kind == "string"]
+        encoded = frame.withColumns({column: F.url_encode(column) for column in texts})
+        write_delimited(encoded, self.path(name), partition_by, mode="overwrite")
 
     def save_settings(self, name: str, settings: object) -> None:
         """Write settings, which may hold dataclasses, as JSON."""

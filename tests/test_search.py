@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelkit.learning.search import Budget, Objective, propose_trials, run_search
+from panelkit.learning.proposals import propose_trials
+from panelkit.learning.search import Budget, Objective, run_search
 from panelkit.learning.spaces import Choice, Integer, Real, Space
 from panelkit.plans.experiments import propose_next_trials
 from panelkit.runtime import small_frame
@@ -61,7 +62,7 @@ def test_a_search_ends_when_its_space_is_used_up(folder):
     assert len(run_search(Space({"size": Integer(1, 3)}), objective, Budget(2, 5), folder, seed=1)) == 3
 
 
-def test_proposals_aim_at_each_searchs_own_optimum_however_the_log_is_split(spark):
+def test_proposals_aim_at_each_searchs_own_optimum_however_the_log_is_split(spark, monkeypatch):
     space = Space({"x": Integer(0, 100)})
     log = [
         {"search_id": search, "x": x, "metrica": None if peak is None else 4e8 - 1e4 * (x - peak) ** 2}
@@ -73,6 +74,7 @@ def test_proposals_aim_at_each_searchs_own_optimum_however_the_log_is_split(spar
     assert list(proposals["proposal_no"]) == [1, 2, 3] * 3 and (proposals["x"] % 10 != 0).all()
     assert list(proposals["x"][[0, 3]]) == pytest.approx([25, 75], abs=12)
     assert list(proposals["predicted"].isna()) == [False] * 6 + [True] * 3
+    monkeypatch.setattr("panelkit.learning.proposals._MOST_RAW_TRIALS", 2)
     assert_same_rows(local(propose_trials(log.repartition(4), space, 3, seed=1)).iloc[:, :3], proposals.iloc[:, :3])
 
 
