@@ -81,7 +81,8 @@ def _components(
 def with_embedding(frame: DataFrame, seed: int, dimensions: int = 2) -> DataFrame:
     """Add ``point``: the coordinates of the row's ``leaves`` on their leading principal components."""
     rows = materialize(frame)
-    count, trees, leaves_per_tree = rows.agg(F.count("*"), F.max(F.size("leaves")), F.max(F.array_max("leaves")) + 1).first()
+    shape = rows.selectExpr("count(*)", "max(size(leaves))", "max(array_max(leaves)) + 1")
+    count, trees, leaves_per_tree = shape.first()
     if not count:
         return rows.withColumn("point", F.lit(None).cast("array<double>"))
     if trees * leaves_per_tree > _MAX_FLAGS:

@@ -14,7 +14,7 @@ from panelkit.learning.trees import TreeModel
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features
 from panelkit.runtime import materialize
 
-_TREES_PER_CHECKPOINT = 5
+_TREES_PER_CHECKPOINT = 8
 _FIRST_DEPTH = 6
 _SPARE_LEVELS = 2
 _SMALLEST_CURVATURE = 1e-6

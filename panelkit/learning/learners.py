@@ -138,7 +138,8 @@ class TraceableForest:
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Fit each tree with its draws as row weights."""
-        single = Forest(1, self.max_depth, min_leaf=self.min_leaf, features_per_split=self.feature_share, bootstrap=False)
+        limits = {"max_depth": self.max_depth, "min_leaf": self.min_leaf}
+        single = Forest(trees=1, features_per_split=float(self.feature_share), bootstrap=False, **limits)
 
         def fit_tree(tree_no: int) -> TreeModel:
             copies = self._copies(tree_no, seed)

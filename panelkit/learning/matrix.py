@@ -22,7 +22,7 @@ VECTOR = "features"
 # MLlib rejects nulls. Below every real value, a missing one goes left in every split and can be split off alone.
 MISSING = -1e300
 
-_VALUES_PER_TASK = 8_000_000
+_VALUES_PER_TASK = (8_000_000, 128_000_000)
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,9 @@ class Matrix:
 
     @property
     def tasks(self) -> int:
-        """How many tasks the matrix fills by its size alone."""
-        return max(1, math.ceil(self.rows * len(self.names) / _VALUES_PER_TASK))
+        """How many tasks a fit of this size needs. Once all cores are busy, tasks grow before they multiply."""
+        fewest, most = (math.ceil(self.rows * len(self.names) / size) for size in reversed(_VALUES_PER_TASK))
+        return max(1, fewest, min(most, 2 * self.spark.sparkContext.defaultParallelism))
 
     @cached_property
     def fingerprint(self) -> str:

@@ -47,7 +47,7 @@ def nearest_neighbours(
         return pa.table({CUSTOMER: customers, "apart": to_lists(apart), "neighbour": to_lists(customers[nearest])})
 
     copies = frame.select(CUSTOMER, "leaves", F.posexplode(F.expr(f"array({orders_sql})")).alias("ordering", "order"))
-    copies = copies.select(CUSTOMER, "ordering", F.transform("order", lambda tree: F.col("leaves")[tree]).alias("leaves"))
+    copies = copies.selectExpr(CUSTOMER, "ordering", "transform(order, tree -> leaves[tree]) AS leaves")
     rows = F.col("n_rows")
     blocks = with_position(copies, ["leaves", CUSTOMER], ["ordering"]).withColumn(
         "block", tile(F.col("position"), rows, ceil_div(rows, block_rows))

@@ -107,7 +107,8 @@ def compare_months(
 
     def percentages(name: str, shares: Sequence[Column]) -> list[Column]:
         base, current = (100.0 * share for share in shares)
-        return [base.alias(f"{name}_base"), current.alias(f"{name}_current"), F.abs(current - base).alias(f"{name}_gap")]
+        figures = {"base": base, "current": current, "gap": F.abs(current - base)}
+        return [figure.alias(f"{name}_{suffix}") for suffix, figure in figures.items()]
 
     null_term = F.when(F.least(*nulls) > 0, _psi_term(*nulls)).otherwise(0.0)
     psi = F.aggregate(F.sequence(F.lit(1), F.size("edges") - 1), null_term, add_bin)

@@ -8,7 +8,7 @@ corrected by what its group holds in the other slices.
 from collections.abc import Iterable, Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.runtime import materialize
@@ -16,6 +16,14 @@ from panelkit.runtime import materialize
 _NONE: Mapping[str, Column] = MappingProxyType({})
 
 
+def whole_report(*order: Column | str) -> WindowSpec:
+    """A window over all rows of a report whose size is fixed by settings, such as one row per trial or feature.
+
+    It runs in one task. Anything that grows with the data must use ``accumulate`` instead.
+    """
+    return Window.orderBy(*order)
+
+
 def _from_other_slices(
     parts: DataFrame, by: Sequence[str], sums: Iterable[str], totals: Iterable[str], maxima: Iterable[str]
 ) -> DataFrame:

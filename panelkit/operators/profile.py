@@ -69,7 +69,8 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence
     """Counts in the occupied ones of equally wide bins. All groups share the bins, which span the column's range."""
     cells = to_cells(frame, columns, by).dropna(subset="value")
     ranges = cells.groupBy("column_no").agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    bin_no = F.expr(f"int(least(coalesce(floor(try_divide({bins} * (value - lowest), highest - lowest)), 0) + 1, {bins}))")
+    whole_bins_below = f"coalesce(floor(try_divide({bins} * (value - lowest), highest - lowest)), 0)"
+    bin_no = F.expr(f"int(least({whole_bins_below} + 1, {bins}))")
     counts = cells.join(broadcast_if_small(ranges), "column_no").groupBy(*ranges.columns, *by, bin_no.alias("bin_no"))
     low, high = (F.expr(f"lowest + (highest - lowest) * {edge} / {bins}") for edge in ("(bin_no - 1)", "bin_no"))
     return counts.agg(F.count("*").alias("n_values")).select(

@@ -7,7 +7,7 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import PAYOFF, Payoff, is_hit
@@ -24,6 +24,7 @@ from panelkit.learning.validation import TEST_FOLD, TEST_SHARE, TRAIN_TEST_SHARE
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features, with_permuted_canaries, with_uniform_canaries
 from panelkit.operators.contacts import above_threshold
 from panelkit.operators.labels import labelled_months
+from panelkit.operators.ordering import whole_report
 from panelkit.operators.profit import auc, campaign_totals
 from panelkit.operators.sampling import with_fold, with_repeated_folds
 from panelkit.operators.significance import sequential_test
@@ -100,7 +101,8 @@ def tree_contact_list(
             F.lit(tree.min_leaf).alias("minbucket"),
             *(chance.alias(name) for name, chance in zip(classes, chances)),
         )
-        return deliver_contact_list(folder, scored.withColumn("predicted", above_threshold(PAYOFF.break_even).cast("int")))
+        predicted = above_threshold(PAYOFF.break_even).cast("int")
+        return deliver_contact_list(folder, scored.withColumn("predicted", predicted))
 
 
 def tree_depth_curve(
@@ -159,7 +161,7 @@ def monte_carlo_validation(
             *_test_results(payoff),
             *(F.expr(sql).alias(name) for name, sql in (metrics or {}).items()),
         )
-        results = materialize(results.withColumn("running_mean", F.avg("ganancia_test").over(Window.orderBy("run_no"))))
+        results = materialize(results.withColumn("running_mean", F.avg("ganancia_test").over(whole_report("run_no"))))
     folder.export("runs.tsv", results.withColumn("semilla", F.col("run_no").cast("long") + (seed - 1)))
     return results
 
@@ -234,7 +236,7 @@ def tree_grid_search(
     totals = log.read().where(wanted).groupBy(*grid).agg(
         *(F.sum(name).alias(name) for name in ("envios", "aciertos")), F.avg("ganancia_test").alias("ganancia_test")
     )
-    ranking = totals.withColumn("position", F.row_number().over(Window.orderBy(F.desc("ganancia_test"), *grid)))
+    ranking = totals.withColumn("position", F.row_number().over(whole_report(F.desc("ganancia_test"), *grid)))
     folder.export("ranking.tsv", ranking)
     return ranking
 
@@ -321,7 +323,8 @@ def canary_pruned_tree(
         sizes = {f"nodes_{stage}": len(tree.nodes) for stage, tree in stages.items()}
         sizes |= {f"canary_splits_{stage}": int(tree.splits_on(CANARY_PREFIX).sum()) for stage, tree in stages.items()}
         totals = mean_scores(test, pruned).agg(F.count("*").alias("test_rows"), *_above_break_even())
-        return totals.select(F.lit(kind).alias("kind"), *(F.lit(n).cast("long").alias(name) for name, n in sizes.items()), "*")
+        counts = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
+        return totals.select(F.lit(kind).alias("kind"), *counts, "*")
 
     with month_matrix(panel, test_month) as test:
         return materialize(stack(in_parallel(spark, backtest, noisy)))
@@ -344,4 +347,4 @@ def adversarial_drift(
         model = tree.fit(matrix, is_scored)
         area = auc(mean_scores(matrix, model), [], {"scored": is_scored}).first()["auc_scored"]
     folder.export("splits.tsv", nodes_frame(spark, model).dropna(subset="feature"))
-    return importance_frame(spark, {0: model}).select("feature", "splits", "importance", F.lit(area).cast("double").alias("auc"))
+    return importance_frame(spark, model).withColumn("auc", F.lit(area).cast("double"))

@@ -84,7 +84,7 @@ def saved_ensemble_contact_list(
 def drift_at_split_points(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, base_month: int = 202102
 ) -> DataFrame:
-    """See whether drift matters to the saved models: the share of customers below each of their thresholds, by month."""
+    """See whether drift matters to the saved models: the monthly share of customers below each threshold."""
     panel, feature = read_panel(spark, data_dir), F.lower("feature").alias("feature")
     splits = model_text.node_table(_model_files(spark, data_dir, model_dir)).where(feature.isin(feature_columns(panel)))
     shares = shares_below(panel, splits.groupBy(feature, "threshold").agg(F.count("*").alias("splits")), base_month)

@@ -41,7 +41,8 @@ def test_the_presence_grid_gives_the_same_classes(panel):
 
 
 def test_labelling_some_months_equals_labelling_all(panel):
-    assert rows(labels.labelled_months(panel, 202011, 202102)) == [row for row in EXPECTED if row[1] in (202011, 202102)]
+    months = (202011, 202102)
+    assert rows(labels.labelled_months(panel, *months)) == [row for row in EXPECTED if row[1] in months]
 
 
 def test_a_month_missing_for_everybody_counts_as_leaving(spark):

@@ -41,7 +41,7 @@ def full_tree(matrix):
 
 @pytest.mark.parametrize(
     "kind, options",
-    [(DecisionTreeRegressor, {"maxDepth": 6}), (RandomForestRegressor, {"numTrees": 5}), (GBTClassifier, {"maxIter": 3})],
+    [(DecisionTreeRegressor, {}), (RandomForestRegressor, {"numTrees": 5}), (GBTClassifier, {"maxIter": 3})],
 )
 def test_scores_equal_those_of_mllib(matrix, kind, options):
     estimator = kind(**options)
@@ -49,7 +49,8 @@ def test_scores_equal_those_of_mllib(matrix, kind, options):
     labelled = matrix.frame.withColumn("label", is_hit().cast("double")).coalesce(1)
     score = vector_to_array(F.col("probability"))[1] if model.logistic else F.col("prediction")
     expected = estimator.setSeed(4).fit(labelled).transform(labelled).select(CUSTOMER, score.alias("prob"))
-    np.testing.assert_allclose(local(scoring.mean_scores(matrix, model), CUSTOMER)["prob"], local(expected, CUSTOMER)["prob"])
+    scores = scoring.mean_scores(matrix, model)
+    np.testing.assert_allclose(local(scores, CUSTOMER)["prob"], local(expected, CUSTOMER)["prob"])
 
 
 def test_a_rare_class_keeps_its_split(spark):
@@ -90,7 +91,9 @@ def test_trimming_a_large_tree_equals_growing_a_small_one(matrix, full_tree, tab
 def test_cost_complexity_pruning_finds_the_best_subtree(full_tree):
     def best_surplus(index: int) -> float:
         node = full_tree.nodes[index]
-        return 0 if node["left"] < 0 else max(0, node["gain"] - 0.8 + best_surplus(node["left"]) + best_surplus(node["right"]))
+        if node["left"] < 0:
+            return 0
+        return max(0, node["gain"] - 0.8 + best_surplus(node["left"]) + best_surplus(node["right"]))
 
     pruned = full_tree.cut_unprofitable(0.8)
     assert 1 < len(pruned.nodes) < len(full_tree.nodes)

@@ -77,7 +77,8 @@ def test_a_failed_write_leaves_the_table_whole(spark, tmp_path):
 
 def test_the_refreshed_panel_equals_a_rebuild_and_is_stable(spark, small_tables, tmp_path):
     tracked = ["ctrx_quarter", "mcuentas_saldo"]
-    table = MonthlyTable(spark, str(tmp_path / "panel"), with_derived_columns(read_panel(spark, small_tables), tracked).schema)
+    schema = with_derived_columns(read_panel(spark, small_tables), tracked).schema
+    table = MonthlyTable(spark, str(tmp_path / "panel"), schema)
     report = local(monthly_refresh(spark, small_tables, output_dir=tmp_path))
     stored, shown = local(table.read()), [*KEYS, *tracked, "ctrx_quarter_delta1", CLASS]
     assert_same_rows(stored[shown], report[shown])

@@ -42,7 +42,8 @@ def test_running_aggregates_match_a_plain_sort(spark, skewed, merge_partitions):
 
 
 def test_a_group_of_ties_is_spread_over_tasks(spark, many_tasks):
-    ranked = with_position(spark.range(4000).selectExpr("id", "id * 0 AS month", "0.5 AS prob"), ["prob", "id"], ["month"])
+    tied = spark.range(4000).selectExpr("id", "id * 0 AS month", "0.5 AS prob")
+    ranked = with_position(tied, ["prob", "id"], ["month"])
     result = local(ranked.withColumn("task", F.spark_partition_id()), "id")
     assert list(result["position"]) == list(range(1, 4001))
     assert result["task"].value_counts().max() < 2400
@@ -61,7 +62,8 @@ def test_tiles_are_even_with_the_larger_first(spark):
 
 def test_description_of_odd_groups(spark, many_tasks):
     groups = {"empty": [None, None], "single": [4.0], "zeros": [0.0, -0.0], "wide": [-1e12, 1.0, 1.0, 2.5, None, 7.0]}
-    cells = spark.createDataFrame([(name, v) for name, values in groups.items() for v in values], "g string, value double")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    cells = spark.createDataFrame(pairs, "g string, value double")
     result = local(describe(value_counts(cells, ["g"]), ["g"])).set_index("g")
     for name, values in groups.items():
         series = pd.Series(values, dtype=float)

@@ -45,7 +45,8 @@ def test_ties_never_make_a_list_longer(judged, cut, expected):
 
 
 def test_lists_with_strangers_gaps_and_nulls(spark, judged):
-    entries = [(1, 202104, "a", 1), (2, 202104, "a", 1), (3, 202104, "a", None), (99, 202104, "a", 1), (1, 201001, "A ", 1)]
+    entries = [(1, 202104, "a", 1), (2, 202104, "a", 1), (3, 202104, "a", None), (99, 202104, "a", 1)]
+    entries += [(1, 201001, "A ", 1)]
     lists = spark.createDataFrame(entries, f"{KEY_DDL}, list_name string, predicted int")
     result = local(holdouts.judge_lists(lists, judged, seed=1), "list_name")
     assert result.iloc[:, :7].to_numpy().tolist() == [["A ", 201001, 0, 1, 0, 0, 0], ["a", 202104, 2, 1, 2, 1, 760_000]]
@@ -76,7 +77,8 @@ def test_winners_follow_from_the_repeated_holdouts(spark, medium_tables):
 
 def test_the_approximate_threshold_brackets_the_budget(spark, medium_tables):
     scores = pd.read_parquet(f"{medium_tables}/model_scores.parquet").drop_duplicates().dropna()
-    groups, result = scores.groupby(["model_id", MONTH])["prob"], rows(evaluation.approx_contact_threshold(spark, medium_tables))
+    groups = scores.groupby(["model_id", MONTH])["prob"]
+    result = rows(evaluation.approx_contact_threshold(spark, medium_tables))
     assert len(result) == groups.ngroups
     for model, month, size, budget, threshold, above, at_or_above in result:
         probs = groups.get_group((model, month))

@@ -39,7 +39,8 @@ def test_open_ends_and_a_least_share_keep_the_index_finite(spark):
 
 
 def test_only_sound_calendar_neighbours_repair_a_broken_month(spark):
-    values = [(1, 202012, 2, 5), (1, 202101, 0, 0), (1, 202102, 5, 0), (2, 202011, 7, 1), (2, 202101, None, 0), (2, 202102, 1, 0)]
+    values = [(1, 202012, 2, 5), (1, 202101, 0, 0), (1, 202102, 5, 0)]
+    values += [(2, 202011, 7, 1), (2, 202101, None, 0), (2, 202102, 1, 0)]
     panel = spark.createDataFrame(values, f"{KEY_DDL}, once int, twice int")
     broken = quality.find_broken_months(panel, ["once", "twice"])
     assert broken == {"once": [202101], "twice": [202101, 202102]}
@@ -48,7 +49,8 @@ def test_only_sound_calendar_neighbours_repair_a_broken_month(spark):
 
 
 @pytest.mark.parametrize(
-    "strategy, filled", [("mean", (4, None)), ("median", (2.5, None)), ("month_median", (1.5, None)), ("sentinel", (-999, -999))]
+    "strategy, filled",
+    [("mean", (4, None)), ("median", (2.5, None)), ("month_median", (1.5, None)), ("sentinel", (-999, -999))],
 )
 def test_imputation_ignores_absent_columns_and_keeps_nulls_it_cannot_fill(spark, strategy, filled):
     values = [(1, 202101, None), (2, 202101, 1), (3, 202101, 2), (4, 202102, 3), (5, 202102, 10)]
@@ -59,7 +61,8 @@ def test_imputation_ignores_absent_columns_and_keeps_nulls_it_cannot_fill(spark,
 
 
 def test_deflating_loses_no_row_and_borrows_no_index(spark):
-    panel = spark.createDataFrame([(1, month, 10.0, 3) for month in (202101, 202102, 202103)], f"{KEY_DDL}, m double, c int")
+    values = [(1, month, 10.0, 3) for month in (202101, 202102, 202103)]
+    panel = spark.createDataFrame(values, f"{KEY_DDL}, m double, c int")
     prices = spark.createDataFrame([(202101, 4.0), (202102, 0.0)], "foto_mes bigint, ipc double")
     result = rows(scaling.deflate(panel, prices, ["m"], "ipc"))
     assert result == [(1, 202101, 2.5, 3), (1, 202102, None, 3), (1, 202103, None, 3)]

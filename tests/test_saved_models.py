@@ -66,7 +66,8 @@ def _leaf(tree: dict, row: dict) -> int:
     node = 0 if tree["names"] else -1
     while node >= 0:
         value, rule = row.get(tree["names"][node].lower(), math.nan), tree["decision_type"][node]
-        goes_left = rule == 10 if math.isnan(value) and rule != 2 else (0 if math.isnan(value) else value) <= tree["threshold"][node]
+        value = 0 if math.isnan(value) and rule == 2 else value
+        goes_left = rule == 10 if math.isnan(value) else value <= tree["threshold"][node]
         node = int(tree["left_child" if goes_left else "right_child"][node])
     return -node - 1
 
@@ -87,7 +88,8 @@ def _nodes(tree: dict, node: int, parent: int | None = None, depth: int = 0):
 def models(small_tables, tmp_path_factory) -> tuple[str, dict]:
     """A folder with the supplied model files and the made-up one, and the trees of those that are usable."""
     folder = tmp_path_factory.mktemp("models")
-    texts = dict(pd.read_parquet(f"{small_tables}/model_files.parquet")[["file_name", "model_text"]].fillna("").to_numpy())
+    supplied = pd.read_parquet(f"{small_tables}/model_files.parquet")
+    texts = dict(zip(supplied["file_name"], supplied["model_text"].fillna("")))
     texts["made up/small one.txt"] = _MODEL
     for name, text in texts.items():
         (folder / name).parent.mkdir(exist_ok=True)
@@ -101,7 +103,8 @@ def models(small_tables, tmp_path_factory) -> tuple[str, dict]:
 def walked(small_tables, models) -> pd.DataFrame:
     panel = pd.read_parquet(f"{small_tables}/customer_months.parquet").set_index(list(KEYS)).sort_index().astype(float)
     lags = {order: panel.groupby(CUSTOMER).shift(order) for order in (1, 2)}
-    derived = [part for k, lag in lags.items() for part in (lag.add_suffix(f"_lag{k}"), (panel - lag).add_suffix(f"_delta{k}"))]
+    derived = [lag.add_suffix(f"_lag{order}") for order, lag in lags.items()]
+    derived += [(panel - lag).add_suffix(f"_delta{order}") for order, lag in lags.items()]
     scores = []
     for key, row in pd.concat([panel, *derived], axis=1).to_dict("index").items():
         for name, trees in models[1].items():
@@ -162,9 +165,10 @@ def test_shares_below_split_points(spark, small_tables, models):
     expected = []
     for (name, threshold), count in splits.items():
         if name in panel:
-            values, left = (flags.groupby(panel[MONTH]).sum() for flags in (panel[name].notna(), panel[name] <= threshold))
+            values, left = panel.groupby(MONTH)[name].count(), (panel[name] <= threshold).groupby(panel[MONTH]).sum()
             share = left / values
-            expected += [(name, threshold, m, count, values[m], left[m], share[m], share[m] - share[202102]) for m in share.index]
+            figures = zip(values.index, values, left, share, share - share[202102])
+            expected += [(name, threshold, month, count, *of_month) for month, *of_month in figures]
     result = local(saved_models.drift_at_split_points(spark, small_tables, model_dir=models[0]))
     result, expected = (t.astype({"threshold": str}) for t in (result, pd.DataFrame(expected, columns=result.columns)))
     assert_same_rows(result, expected)

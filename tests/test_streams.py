@@ -33,7 +33,8 @@ def test_classes_are_settled_by_other_customers_and_revised_by_late_rows(spark,
         [(2, 202012), (1, 202011)],
     ]
     for number, keys in enumerate(batches):
-        _deliver(tmp_path, "customer_months", number, pd.DataFrame(keys, columns=[CUSTOMER, MONTH]).astype({MONTH: "int32"}))
+        rows = pd.DataFrame(keys, columns=[CUSTOMER, MONTH]).astype({MONTH: "int32"})
+        _deliver(tmp_path, "customer_months", number, rows)
         result = streams.stream_churn_labels(spark, str(tmp_path), output_dir=tmp_path / "out")
         assert_same_rows(local(result), run_statement("churn_labels", tmp_path).drop_duplicates())
 
@@ -48,11 +49,12 @@ def test_an_older_or_repeated_line_never_wins_or_counts_twice(spark, small_table
         [(1, 9, 9, extract_line(ctrx_quarter=6))],
     ]
     for number, lines in enumerate(batches):
-        rows = pd.DataFrame(lines, columns=["file_id", "line_no", "delivered_at", "raw_line"]).astype({"line_no": "int32"})
+        rows = pd.DataFrame(lines, columns=["file_id", "line_no", "delivered_at", "raw_line"])
         rows = rows.assign(file_name="x.csv", delivered_at=pd.to_datetime(rows["delivered_at"], unit="D", utc=True))
-        _deliver(tmp_path, "extract_lines", number, rows)
+        _deliver(tmp_path, "extract_lines", number, rows.astype({"line_no": "int32"}))
         if number:
-            result = local(streams.stream_extract_upsert(spark, str(tmp_path), output_dir=tmp_path / "out", files_per_batch=1))
+            options = {"output_dir": tmp_path / "out", "files_per_batch": 1}
+            result = local(streams.stream_extract_upsert(spark, str(tmp_path), **options))
             _forget_last_commit(tmp_path / "out" / "snapshots")
     assert_same_rows(result, run_statement("stream_extract_upsert", tmp_path))
     assert sorted(result["versions"]) == [1, 3]

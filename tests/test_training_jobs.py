@@ -146,13 +146,14 @@ def test_the_signal_outranks_the_canaries(spark, planted, tmp_path):
 
 
 def test_target_curves_mark_one_best_size_each(spark, planted):
-    curves = local(boosting.boosting_target_curves(spark, planted, learner=Boosting(rounds=3, max_leaves=4)), "target", "round_no")
+    learner = Boosting(rounds=3, max_leaves=4)
+    curves = local(boosting.boosting_target_curves(spark, planted, learner=learner), "target", "round_no")
     assert list(curves["round_no"]) == [1, 2, 3] * 2 and (curves["cv_profit"] > 0).all()
     assert list(curves.index[curves["is_best"]]) == list(curves.groupby("target")["cv_profit"].idxmax())
 
 
 def test_baseline_contact_list(spark, planted, tmp_path):
-    options = {"budget": Budget(initial=4, guided=1), "max_rounds": 3, "undersampling": 0.3, "month_weights": {202011: 0.5}}
+    options = {"budget": Budget(4, guided=1), "max_rounds": 3, "undersampling": 0.3, "month_weights": {202011: 0.5}}
     result = local(boosting.baseline_contact_list(spark, planted, output_dir=tmp_path, **options))
     assert_contacts_the_inactive(result, tmp_path / "contact_list.csv")
 
@@ -161,7 +162,8 @@ def test_tuned_boosting_writes_a_list_per_cut(spark, planted, tmp_path):
     options = {"budget": Budget(initial=2, guided=0), "max_rounds": 8}
     result = local(boosting.tuned_boosting_cut_lists(spark, planted, output_dir=tmp_path, **options))
     assert_finds_the_leavers(result)
-    assert exported(tmp_path / "contact_lists.csv" / "cut=10000")["predicted"].sum() == (result["first_cut"] <= 10_000).sum()
+    one_list = exported(tmp_path / "contact_lists.csv" / "cut=10000")
+    assert one_list["predicted"].sum() == (result["first_cut"] <= 10_000).sum()
 
 
 def test_guarded_contact_list(spark, planted, tmp_path):
