@@ -73,8 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, available = _parser(), jobs()
     options = parser.parse_args(argv)
     if options.job is None:
-        for name, job in available.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()))
         return
     if options.job not in available or not options.data:
         parser.error("give --data and one of the jobs that are listed when there are no arguments")

@@ -1,7 +1,7 @@
 """Boosting that needs no tuning, because noise columns tell it when to stop splitting and when to stop adding trees."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +51,12 @@ class GuardedBoosting:
                 features = choose_features(matrix.names, self.feature_share, derive_seed(seed, len(trees)))
                 recent = [int(tree.nodes["depth"].max()) for tree in trees[-5:]]
                 depth = max(recent, default=_FIRST_DEPTH) + _SPARE_LEVELS
-                tree = self._next_tree(replace(matrix, frame=state).select(features), depth)
+                current = Matrix(state, matrix.names, matrix.rows)
+                tree = self._next_tree(current.select(features), depth)
                 if len(tree.nodes) == 1:
                     break
                 trees.append(tree)
-                state = self._add_to_margin(replace(matrix, frame=state), tree)
+                state = self._add_to_margin(current, tree)
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
                     state = materialize(state)
                 cached.append(state.persist())

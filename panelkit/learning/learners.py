@@ -21,7 +21,7 @@ from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.matrix import Matrix
 from panelkit.learning.mllib import fit_estimator
 from panelkit.learning.trees import TreeModel
-from panelkit.runtime import available_cores, in_parallel
+from panelkit.runtime import available_cores
 
 MAX_DEPTH = 30
 _FEWEST_TREES_PER_FIT = 25
@@ -36,7 +36,7 @@ class Learner(Protocol):
 
 def fit_per_seed(learner: Learner, matrix: Matrix, target: Column, seeds: Iterable[int]) -> list[TreeModel]:
     """One model per seed. Their mean score is steadier than that of any one."""
-    return in_parallel(matrix.spark, lambda seed: learner.fit(matrix, target, seed=seed), seeds)
+    return matrix.fit_each(lambda seed: learner.fit(matrix, target, seed=seed), seeds)
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ class Forest:
             share = replace(self, trees=len(range(group, self.trees, groups)))
             return share._grow(matrix, target, weight, derive_seed(seed, group))
 
-        return TreeModel.from_trees(matrix.names, in_parallel(matrix.spark, grow, range(groups)))
+        return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, range(groups)))
 
     def _grow(self, matrix: Matrix, target: Column, weight: Column | None, seed: int) -> TreeModel:
         features = self._feature_count(len(matrix.names))
@@ -145,7 +145,7 @@ class TraceableForest:
             copies = self._copies(tree_no, seed)
             return single.fit(matrix, target, copies if weight is None else copies * weight, derive_seed(seed, tree_no))
 
-        return TreeModel.from_trees(matrix.names, in_parallel(matrix.spark, fit_tree, range(self.trees)))
+        return TreeModel.from_trees(matrix.names, matrix.fit_each(fit_tree, range(self.trees)))
 
 
 @dataclass(frozen=True)

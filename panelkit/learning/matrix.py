@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, replace
-from functools import cached_property
+from threading import Lock
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import double_array
-from panelkit.runtime import materialize
+from panelkit.runtime import Item, Result, in_parallel, materialize
 from panelkit.schema import CLASS, KEYS, feature_columns
 
 VECTOR = "features"
@@ -22,41 +21,57 @@ VECTOR = "features"
 # MLlib rejects nulls. Below every real value, a missing one goes left in every split and can be split off alone.
 MISSING = -1e300
 
-_VALUES_PER_TASK = (8_000_000, 128_000_000)
+_USUAL_VALUES_PER_TASK = 8_000_000
+_MOST_VALUES_PER_TASK = 128_000_000
 
 
-@dataclass(frozen=True)
 class Matrix:
-    """A frame with the vector column ``features``, the names of the vector's entries, and the row count."""
+    """A frame with the vector column ``features``, and the names of the vector's entries."""
 
-    frame: DataFrame
-    names: tuple[str, ...]
-    rows: int
+    def __init__(self, frame: DataFrame, names: Sequence[str], rows: int | None = None):
+        self.frame, self.names, self.spark = frame, tuple(names), frame.sparkSession
+        self._rows, self._fingerprint, self._lock = rows, None, Lock()
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str] | None = None) -> Matrix:
+        """Assemble the table's ``features``, by default all; its other columns stay beside the vector."""
+        features = feature_columns(table) if features is None else features
+        if leaked := {*KEYS, CLASS} & set(features):
+            raise ValueError(f"{sorted(leaked)} cannot be features")
+        others = [name for name in table.columns if name not in features]
+        return cls(table.select(*others, array_to_vector(double_array(features, MISSING)).alias(VECTOR)), features)
+
+    @property
+    def rows(self) -> int:
+        """The number of rows, counted once."""
+        with self._lock:
+            if self._rows is None:
+                self._rows = self.frame.count()
+            return self._rows
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that holds the frame."""
-        return self.frame.sparkSession
+    def fingerprint(self) -> str:
+        """Identifies the contents in any row order, so that saved work is reused only for the same data."""
+        with self._lock:
+            if self._fingerprint is None:
+                self._rows, digest = self.frame.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.frame.columns))).first()
+                self._fingerprint = f"{self._rows}:{digest}"
+            return self._fingerprint
 
     @property
     def tasks(self) -> int:
         """How many tasks a fit of this size needs. Once all cores are busy, tasks grow before they multiply."""
-        fewest, most = (math.ceil(self.rows * len(self.names) / size) for size in reversed(_VALUES_PER_TASK))
-        return max(1, fewest, min(most, 2 * self.spark.sparkContext.defaultParallelism))
+        values, cores = self.rows * len(self.names), self.spark.sparkContext.defaultParallelism
+        usual = min(math.ceil(values / _USUAL_VALUES_PER_TASK), 2 * cores)
+        return max(1, usual, math.ceil(values / _MOST_VALUES_PER_TASK))
 
-    @cached_property
-    def fingerprint(self) -> str:
-        """Identifies the contents in any row order, so that saved work is reused only for the same data."""
-        return f"{self.rows}:{self.frame.agg(F.bit_xor(F.xxhash64(*self.frame.columns))).first()[0]}"
+    def fit_each(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Run one fit on this matrix per item, as many at a time as its size leaves room for."""
+        return in_parallel(self.spark, fit, items, tasks_each=self.tasks)
 
     def where(self, condition: Column) -> Matrix:
         """The rows that meet the condition."""
-        frame = self.frame.where(condition)
-        return Matrix(frame, self.names, frame.count())
-
-    def cached_with(self, add_columns: Callable[..., DataFrame], *arguments) -> AbstractContextManager[Matrix]:
-        """A cached copy with the helper columns, such as folds, that ``add_columns`` gives the frame."""
-        return cached_vectors(add_columns(self.frame, *arguments), self.names)
+        return Matrix(self.frame.where(condition), self.names)
 
     def with_slice(self, names: Sequence[str], column: str) -> DataFrame:
         """The frame with a second vector that holds only the named features."""
@@ -67,31 +82,25 @@ class Matrix:
     def select(self, names: Sequence[str]) -> Matrix:
         """The same rows with only the named features."""
         frame = self.with_slice(names, "_slice").drop(VECTOR).withColumnRenamed("_slice", VECTOR)
-        return replace(self, frame=frame, names=tuple(names))
-
+        return Matrix(frame, names, self.rows)
 
-@contextmanager
-def cached_vectors(frame: DataFrame, names: Sequence[str]) -> Iterator[Matrix]:
-    """Keep a frame of assembled vectors in memory, backed by a checkpoint, for the length of a ``with`` block.
+    @contextmanager
+    def cached(self) -> Iterator[Matrix]:
+        """This matrix in memory, backed by a checkpoint, for the length of a ``with`` block.
 
-    Rows are sorted by key within their partition, so MLlib's seeded draws meet them in the same order when a lost
-    partition is rebuilt. Frames derived from the matrix stay valid after the block; they then read the checkpoint.
-    """
-    stored, cores = materialize(frame), frame.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() <= 2 * cores:
-        stored = stored.repartition(cores, *KEYS)
-    cached = stored.sortWithinPartitions(*KEYS).persist()
-    try:
-        yield Matrix(cached, tuple(names), cached.count())
-    finally:
-        cached.unpersist()
+        Rows are sorted by key within their partition, so MLlib's seeded draws meet them in the same order when a
+        lost partition is rebuilt. Derived frames stay valid after the block; they then read the checkpoint.
+        """
+        stored, cores = materialize(self.frame), self.spark.sparkContext.defaultParallelism
+        if stored.rdd.getNumPartitions() <= 2 * cores:
+            stored = stored.repartition(cores, *KEYS)
+        cached = stored.sortWithinPartitions(*KEYS).persist()
+        try:
+            yield Matrix(cached, self.names, cached.count())
+        finally:
+            cached.unpersist()
 
 
 def cached_matrix(table: DataFrame, features: Sequence[str] | None = None) -> AbstractContextManager[Matrix]:
-    """``cached_vectors`` of the table's ``features``, by default all; its other columns stay beside the vector."""
-    features = feature_columns(table) if features is None else features
-    if leaked := {*KEYS, CLASS} & set(features):
-        raise ValueError(f"{sorted(leaked)} cannot be features")
-    others = [name for name in table.columns if name not in features]
-    vector = array_to_vector(double_array(features, MISSING)).alias(VECTOR)
-    return cached_vectors(table.select(*others, vector), features)
+    """The table as a matrix that is cached for the length of a ``with`` block."""
+    return Matrix.from_table(table, features).cached()

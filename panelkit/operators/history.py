@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import quoted, with_expressions
 from panelkit.functions.months import shift_month
+from panelkit.operators.labels import HORIZON, latest_month, with_class
 from panelkit.runtime import broadcast_if_small
 from panelkit.schema import CUSTOMER, MONTH
 
@@ -55,6 +56,12 @@ def rows_behind(panel: DataFrame, first_month: int, last_month: int, depth: int
     return recent.unionByName(panel.where(month < start).join(broadcast_if_small(with_gaps), CUSTOMER, "left_semi"))
 
 
+def labelled_history(panel: DataFrame, months: Sequence[int], depth: int = max(LAG_ORDERS)) -> DataFrame:
+    """Enough rows to give those of ``months`` their class and their history. Keep only these months afterwards."""
+    needed = rows_behind(panel, min(months), shift_month(max(months), HORIZON), depth)
+    return with_class(needed, latest_month(panel))
+
+
 def with_lags_and_deltas(panel: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS) -> DataFrame:
     """Add ``X_lagK``, the value K rows earlier, and ``X_deltaK``, the change since then."""
     pairs = [(name, order) for name in columns for order in orders]

@@ -61,15 +61,17 @@ def accumulate(
     local = {name: added[name].over(part.rowsBetween(start, Window.currentRow)) for name in sums}
     local |= {name: added[name].over(part.rowsBetween(start, Window.unboundedFollowing)) for name in totals}
     local |= {name: highest[name].over(part.rowsBetween(start, -1)) for name in earlier_maxima}
-    if sliced.rdd.getNumPartitions() <= 1:
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
         # Spark found the rows few enough to merge all slices into one, so there is nothing to carry.
         return sliced.coalesce(1).withColumns(local).drop("_slice")
 
-    sliced = sliced.withColumn("_part", F.struct("_slice", *by))
-    parts = sliced.groupBy("_part").agg(*(value.alias(name) for name, value in {**added, **highest}.items()))
+    part_key = F.struct("_slice", *by).alias("_part")
+    parts = sliced.groupBy(part_key).agg(*(value.alias(name) for name, value in {**added, **highest}.items()))
     # Only the first and last group of a slice can reach beyond it: at most two rows per slice are broadcast.
     carried = F.broadcast(_from_other_slices(parts, by, sums, totals, earlier_maxima))
-    return sliced.join(carried, "_part", "left").select(
+    one_task_per_slice = sliced.repartitionById(slices, "_slice").select("*", part_key)
+    return one_task_per_slice.join(carried, "_part", "left").select(
         *frame.columns,
         *((local[name] + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
         *(F.coalesce(f"_carry.{name}", local[name]).alias(name) for name in totals),

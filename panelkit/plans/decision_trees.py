@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -91,7 +90,7 @@ def tree_contact_list(
     classes = {"prob_continua": STAYS, "prob_baja1": LEAVES_IN_ONE, "prob": LEAVES_IN_TWO}
     with month_matrix(read_panel(spark, data_dir), training_month, scoring_month) as matrix:
         train = matrix.where(in_months(training_month))
-        models = in_parallel(spark, lambda label: tree.fit(train, F.col(CLASS) == label), classes.values())
+        models = train.fit_each(lambda label: tree.fit(train, F.col(CLASS) == label), classes.values())
         scores = [F.col("scores")[index] for index in range(len(classes))]
         chances = [F.coalesce(F.try_divide(score, sum(scores)), F.lit(1 / len(classes))) for score in scores]
         scored = with_scores(matrix.where(in_months(scoring_month)), models).select(
@@ -224,13 +223,13 @@ def tree_grid_search(
         folder.pin_settings("search.json", {"rows": matrix.fingerprint, "min_leaf": min_leaf})
 
         def measure(seed: int) -> None:
-            split = replace(matrix, frame=with_fold(matrix.frame, TRAIN_TEST_SHARES, seed))
+            split = Matrix(with_fold(matrix.frame, TRAIN_TEST_SHARES, seed), matrix.names, matrix.rows)
             is_test = F.col("fold") == TEST_FOLD
             grown = Tree(max(depths), min_leaf=min_leaf).fit(split, F.when(~is_test, is_hit()))
             results = _trimmed_scores(split.where(is_test), grown, pending[seed]).groupBy(*grid).agg(*_test_results())
             log.append(results.withColumn("semilla", F.lit(seed).cast("long")))
 
-        in_parallel(spark, measure, pending)
+        matrix.fit_each(measure, pending)
 
     wanted = F.col("semilla").isin(*seeds) & F.col("maxdepth").isin(*depths) & F.col("minsplit").isin(*min_splits)
     totals = log.read().where(wanted).groupBy(*grid).agg(
@@ -280,7 +279,7 @@ def canary_tree_report(
     """Expose overfitting: add noise columns, and list the nodes of a loose and a cautious tree with those on noise."""
     table = with_uniform_canaries(labelled_months(read_panel(spark, data_dir), month), canaries, seed)
     with cached_matrix(table) as matrix:
-        models = in_parallel(spark, lambda tree: tree.fit(matrix, is_hit()), trees.values())
+        models = matrix.fit_each(lambda tree: tree.fit(matrix, is_hit()), trees.values())
     return stack(
         nodes_frame(spark, model, heap_no=_heap_numbers(model)).select(
             F.lit(name).alias("tree_name"),

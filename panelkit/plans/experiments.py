@@ -80,7 +80,7 @@ def refit_parameters(spark: SparkSession, data_dir: str, *, output_dir: str | No
             F.col("feature_fraction").alias("feature_share"),
         ).alias("boosting"),
     )
-    settings.write.json(Workspace.open(spark, "refit_parameters", output_dir).path("settings.json"), mode="overwrite")
+    Workspace.open(spark, "refit_parameters", output_dir).export_json("settings.json", settings)
     return best
 
 

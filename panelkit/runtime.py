@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
-CONCURRENT_JOBS = 10
+MAX_CONCURRENT_ACTIONS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -88,13 +88,19 @@ def available_cores(spark: SparkSession) -> int:
     return _core_share.get() or spark.sparkContext.defaultParallelism
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one independent Spark action per item, several at a time, and return the results in order."""
-    items = list(items)
-    if len(items) <= 1:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], tasks_each: int = 1
+) -> list[Result]:
+    """Run one independent Spark action per item and return the results in order.
+
+    Small actions run side by side until their tasks fill the cores twice over. Actions that need that many tasks
+    each take turns, so that their cached data does not compete for memory.
+    """
+    items, cores = list(items), available_cores(spark)
+    threads = min(len(items), 2 * cores // tasks_each, MAX_CONCURRENT_ACTIONS)
+    if threads <= 1:
         return [action(item) for item in items]
-    share = max(1, available_cores(spark) // min(len(items), CONCURRENT_JOBS))
-    with ThreadPoolExecutor(CONCURRENT_JOBS, initializer=_core_share.set, initargs=[share]) as pool:
+    with ThreadPoolExecutor(threads, initializer=_core_share.set, initargs=[max(1, cores // threads)]) as pool:
         # Each action gets its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:

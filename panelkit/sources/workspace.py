@@ -58,7 +58,7 @@ def experiments_log(spark: SparkSession, path: str | None = None) -> Log:
 
 @dataclasses.dataclass(frozen=True)
 class Workspace:
-    """A job's output folder. Writing an output again replaces that output and touches nothing beside it."""
+    """A job's output folder. Writing an output again replaces it, but never anything that a job did not write."""
 
     spark: SparkSession
     root: str
@@ -88,12 +88,12 @@ class Workspace:
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        parquet_writer(frame).mode("overwrite").save(self.path(name))
+        parquet_writer(frame).mode(self._claim(name)).save(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def save_as_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and enter it in the catalog as ``name``, in place of any earlier one."""
-        parquet_writer(frame).mode("overwrite").option("path", self.path(name)).saveAsTable(name)
+        parquet_writer(frame).mode(self._claim(name)).option("path", self.path(name)).saveAsTable(name)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def export(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -103,10 +103,15 @@ class Workspace:
         """
         texts = [column for column, kind in frame.dtypes if column in partition_by and kind == "string"]
         encoded = frame.withColumns({column: F.url_encode(column) for column in texts})
-        write_delimited(encoded, self.path(name), partition_by, mode="overwrite")
+        write_delimited(encoded, self.path(name), partition_by, mode=self._claim(name))
+
+    def export_json(self, name: str, frame: DataFrame) -> None:
+        """Write one line of JSON per row."""
+        frame.write.json(self.path(name), mode=self._claim(name))
 
     def save_settings(self, name: str, settings: object) -> None:
         """Write settings, which may hold dataclasses, as JSON."""
+        self._claim(name)
         files.write_text(self.spark, self.path(name), _as_json(settings))
 
     def pin_settings(self, name: str, settings: object) -> None:
@@ -117,3 +122,13 @@ class Workspace:
             self.save_settings(name, settings)
         elif earlier != _as_json(settings):
             raise ValueError(f"{self.root} holds results for other data or settings; use a new output folder")
+
+    def _claim(self, name: str) -> str:
+        """Record that the output ``name`` belongs to a job, and return the save mode for it."""
+        marker = self.path(f"_outputs/{name}")
+        if files.exists(self.spark, marker):
+            return "overwrite"
+        if files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} was not written by a job, so it is not replaced")
+        files.write_text(self.spark, marker, "")
+        return "error"

@@ -48,6 +48,15 @@ def test_ingesting_again_doubles_nothing(spark, medium_tables, tmp_path):
     assert (len(snapshots), len(quarantine)) == ((statuses == "ok").sum(), (~statuses.isin(["ok", "header"])).sum())
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, small_tables, tmp_path):
+    notes = tmp_path / "quarantine" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        ingest_extracts(spark, small_tables, output_dir=tmp_path)
+    assert notes.read_text() == "keep"
+
+
 def test_the_panel_can_come_as_gzipped_csv(spark, small_tables, tmp_path):
     panel = read_panel(spark, small_tables)
     write_delimited(panel, f"{tmp_path}/customer_months.csv.gz")

@@ -46,7 +46,7 @@ def test_a_group_of_ties_is_spread_over_tasks(spark, many_tasks):
     ranked = with_position(tied, ["prob", "id"], ["month"])
     result = local(ranked.withColumn("task", F.spark_partition_id()), "id")
     assert list(result["position"]) == list(range(1, 4001))
-    assert result["task"].value_counts().max() < 2400
+    assert result["task"].value_counts().max() < 800
 
 
 def test_no_rows_give_no_positions(spark):
