@@ -55,11 +55,15 @@ def with_horizon(months: Iterable[int]) -> set[int]:
     return {shift_month(month, ahead) for month in months for ahead in range(HORIZON + 1)}
 
 
-def labelled_months(panel: DataFrame, *months: int) -> DataFrame:
-    """The rows of some months with their class. Of the two months after them only the keys are read."""
+def classes_of(panel: DataFrame, months: Sequence[int], latest: int | None = None) -> DataFrame:
+    """The keys and class of the rows of some months, from the keys of just these and the two following months."""
     keys = panel.where(in_months(*with_horizon(months))).select(*KEYS)
-    classes = with_class(keys, latest_month(panel)).where(in_months(*months))
-    return panel.where(in_months(*months)).join(classes, list(KEYS))
+    return with_class(keys, latest_month(panel) if latest is None else latest).where(in_months(*months))
+
+
+def labelled_months(panel: DataFrame, *months: int) -> DataFrame:
+    """The rows of some months with their class."""
+    return panel.where(in_months(*months)).join(classes_of(panel, months), list(KEYS))
 
 
 def is_settled(latest: int) -> Column:

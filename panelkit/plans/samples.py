@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.draws import DEFAULT_SEED, derive_seed
 from panelkit.functions.months import in_months, month_range
-from panelkit.operators.labels import labelled_months, with_class
+from panelkit.operators.labels import classes_of, with_class
 from panelkit.operators.sampling import in_undersample, with_fold, with_repeated_folds, with_study_sample
 from panelkit.runtime import broadcast_if_small, materialize
 from panelkit.schema import CLASS, CUSTOMER, KEYS, MONTH
@@ -44,7 +44,7 @@ def repeated_splits(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw many independent train/test splits of one month, both stratified by class and plain."""
-    rows = materialize(labelled_months(read_panel(spark, data_dir).select(*KEYS), month))
+    rows = materialize(classes_of(read_panel(spark, data_dir), [month]))
     kinds = {"stratified_test": (MONTH, CLASS), "plain_test": (MONTH,)}
     for name, strata in kinds.items():
         split = with_repeated_folds(rows, (test_share, 1 - test_share), derive_seed(seed, name), splits, strata=strata)

@@ -68,7 +68,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table that comes in a few small files. Large tables are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
     return scan.repartition(cores) if is_small else scan
 
 

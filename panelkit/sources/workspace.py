@@ -19,9 +19,10 @@ _WIDE_TABLE_COLUMNS = 100
 
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
-    """A Parquet writer. Wide tables skip dictionaries: hundreds of them triple the time and save a sixth."""
-    use_dictionaries = len(frame.columns) <= _WIDE_TABLE_COLUMNS
-    return frame.write.format("parquet").option("parquet.enable.dictionary", use_dictionaries)
+    """A Parquet writer that always leaves the marker by which a complete folder is known."""
+    writer = frame.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    # Hundreds of dictionaries more than double the time to write a table and save only a sixth of its size.
+    return writer.option("parquet.enable.dictionary", len(frame.columns) <= _WIDE_TABLE_COLUMNS)
 
 
 def _as_json(settings: object) -> str:
@@ -42,11 +43,11 @@ class Log:
     def append(self, rows: DataFrame, entry: str | None = None) -> None:
         """Add the rows, stamped with the time in ``logged_at``. A named entry can be retried without doubling."""
         stamped = rows.withColumn("logged_at", F.current_timestamp())
-        stamped.write.parquet(f"{self.path}/{entry or _unique_name()}", mode="overwrite")
+        parquet_writer(stamped).mode("overwrite").save(f"{self.path}/{entry or _unique_name()}")
 
-    def read(self) -> DataFrame | None:
-        """All entries that were written to their end, or None while there is none."""
-        entries = [f"{self.path}/{name}" for name in files.children(self.spark, self.path)]
+    def read(self, without: str | None = None) -> DataFrame | None:
+        """The entries that were written to their end, less the one named ``without``; None while there is none."""
+        entries = [f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name != without]
         complete = [entry for entry in entries if files.is_complete(self.spark, entry)]
         return self.spark.read.parquet(*complete) if complete else None
 

@@ -1,6 +1,7 @@
 """The three tables that are kept current as data arrives: snapshots, classes and the quality report."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -11,9 +12,11 @@ from panelkit.runtime import materialize
 from panelkit.schema import CLASS, CUSTOMER, FEATURES, KEYS, MONTH, PANEL_SCHEMA
 from panelkit.sources.extracts import accepted_rows, latest_versions, parse_lines, rejected_lines
 from panelkit.sources.versions import MonthlyTable
-from panelkit.sources.workspace import Workspace
+from panelkit.sources.workspace import Log, Workspace
 from panelkit.streaming.batches import into_monthly_table
 
+_LINE_KEY = ["file_id", "line_no"]
+
 
 def _table(folder: Workspace, name: str, columns: str) -> MonthlyTable:
     return MonthlyTable(folder.spark, folder.path(name), StructType.fromDDL(columns))
@@ -36,20 +39,33 @@ def quality_table(folder: Workspace) -> MonthlyTable:
     return _table(folder, "quality", f"{MONTH} int, feature string, {figures}")
 
 
+def _not_yet_in(log: Log, lines: DataFrame, entry: str) -> DataFrame:
+    """The lines that no other batch has logged. The batch's own entry, left by a failed try, does not count."""
+    logged = log.read(without=entry)
+    if logged is None:
+        return lines
+    # Limiting the log to the batch's range of files lets Parquet statistics skip most of it.
+    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.join(logged.where(F.col("file_id").between(first, last)), _LINE_KEY, "left_anti")
+
+
 def upsert_extracts(lines: DataFrame, folder: Workspace) -> DataStreamWriter:
     """Keep ``snapshot_table`` current from raw extract lines; rejected lines go to the log ``quarantine``.
 
-    A line may be delivered again at any time, so the stream's state remembers every file and line number.
+    A line may be delivered again at any time. The lines seen so far are therefore kept in a table, where they can
+    grow without limit, and not in the stream's state.
     """
-    table = snapshot_table(folder)
+    table, ledger, quarantine = snapshot_table(folder), folder.log("seen_lines"), folder.log("quarantine")
 
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = materialize(parse_lines(batch))
-        folder.log("quarantine").append(rejected_lines(parsed), entry=f"batch_{batch_id}")
+        entry = f"batch_{batch_id}"
+        parsed = materialize(parse_lines(_not_yet_in(ledger, batch.distinct(), entry)))
+        ledger.append(parsed.select(*_LINE_KEY), entry)
+        quarantine.append(rejected_lines(parsed), entry)
         stored = table.read(months_of(parsed.dropna(subset=MONTH)))
         return latest_versions(stored.unionByName(accepted_rows(parsed), allowMissingColumns=True))
 
-    return into_monthly_table(lines.dropDuplicates(["file_id", "line_no"]), table, merge)
+    return into_monthly_table(lines, table, merge)
 
 
 def upsert_classes(snapshots: DataFrame, folder: Workspace) -> DataStreamWriter:
