@@ -21,7 +21,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

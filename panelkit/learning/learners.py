@@ -47,6 +47,7 @@ class Tree:
     min_split: int = 2
     min_leaf: int = 1
     complexity: float = 0.0
+    max_leaves: int | None = None
     bins: int = 32
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
@@ -59,10 +60,10 @@ class Tree:
     def trim(self, grown: TreeModel) -> TreeModel:
         """This tree, taken from a larger one with the same rows and leaf size without fitting again."""
         tree = grown.cut_at((grown.nodes["depth"] >= self.max_depth) | (grown.nodes["n_rows"] < self.min_split))
-        if self.complexity <= 0:
-            return tree
-        root = tree.nodes[0]
-        return tree.cut_unprofitable(self.complexity * root["n_rows"] * root["value"] * (1 - root["value"]))
+        if self.complexity > 0:
+            root = tree.nodes[0]
+            tree = tree.cut_unprofitable(self.complexity * root["n_rows"] * root["value"] * (1 - root["value"]))
+        return tree.cut_to_leaves(self.max_leaves) if self.max_leaves else tree
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,9 @@ class Matrix:
         """Identifies the contents in any row order, so that saved work is reused only for the same data."""
         with self._lock:
             if self._fingerprint is None:
-                self._rows, digest = self.frame.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.frame.columns))).first()
+                # Single precision hides last-bit noise, such as that of an imputed mean summed in another order.
+                coarse = self.frame.withColumn(VECTOR, vector_to_array(F.col(VECTOR), "float32"))
+                self._rows, digest = coarse.agg(F.count("*"), F.bit_xor(F.xxhash64(*coarse.columns))).first()
                 self._fingerprint = f"{self._rows}:{digest}"
             return self._fingerprint
 

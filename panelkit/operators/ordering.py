@@ -64,7 +64,7 @@ def accumulate(
     slices = sliced.rdd.getNumPartitions()
     if slices <= 1:
         # Spark found the rows few enough to merge all slices into one, so there is nothing to carry.
-        return sliced.coalesce(1).withColumns(local).drop("_slice")
+        return sliced.withColumns(local).drop("_slice")
 
     part_key = F.struct("_slice", *by).alias("_part")
     parts = sliced.groupBy(part_key).agg(*(value.alias(name) for name, value in {**added, **highest}.items()))

@@ -42,7 +42,8 @@ def quick_tuned_boosting_cut_lists(spark: SparkSession, data_dir: str, *, output
 
 def quick_boosting_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """``boosting_backtest`` with 300 trees."""
-    return boosting.boosting_backtest(spark, data_dir, output_dir=output_dir, rounds=300)
+    learner = replace(boosting.FIXED_BOOSTING, rounds=300)
+    return boosting.boosting_backtest(spark, data_dir, output_dir=output_dir, learner=learner)
 
 
 def quick_guarded_contact_list(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

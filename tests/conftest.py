@@ -6,7 +6,7 @@ import pytest
 
 from panelkit.runtime import build_session
 from panelkit.sources.workspace import Workspace
-from tests.helpers import planted_panel, settings
+from tests.helpers import MANY_TASKS, planted_panel, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def planted(tmp_path_factory) -> str:
 @pytest.fixture
 def many_tasks(spark):
     """Keeps Spark from merging small partitions, so that a few rows take the paths that large data takes."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_TASKS):
         yield
 
 

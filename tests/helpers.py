@@ -12,6 +12,7 @@ from panelkit.plans.plain_sql import statement
 from panelkit.schema import CUSTOMER, FEATURES, MONTH
 
 KEY_DDL = f"{CUSTOMER} bigint, {MONTH} int"
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @contextmanager

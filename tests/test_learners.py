@@ -100,7 +100,16 @@ def test_cost_complexity_pruning_finds_the_best_subtree(full_tree):
     assert (pruned.nodes["gain"][pruned.is_split] - 0.8).sum() == pytest.approx(best_surplus(0))
 
 
-def test_a_leaf_limit_holds_for_every_tree(matrix):
+def test_a_matrix_whose_cache_is_lost_gives_the_same_forest(spark, planted):
+    with cached_matrix(labelled_months(read_panel(spark, planted), 202102)) as matrix:
+        first = Forest(trees=3, max_depth=4).fit(matrix, is_hit(), seed=1)
+        matrix.frame.unpersist(blocking=True)
+        again = Forest(trees=3, max_depth=4).fit(matrix, is_hit(), seed=1)
+    assert first.nodes[["feature", "n_rows", "value"]].tolist() == again.nodes[["feature", "n_rows", "value"]].tolist()
+
+
+def test_a_leaf_limit_holds_for_every_tree(matrix, full_tree):
+    assert list(Tree(max_leaves=7).trim(full_tree).leaves_per_tree()) == [7]
     assert list(Forest(trees=4, max_leaves=5).fit(matrix, is_hit()).leaves_per_tree()) == [5] * 4
 
 

@@ -97,7 +97,10 @@ def test_the_planted_drift_is_named(spark, planted):
     "job, options",
     [
         (forests.forest_backtest, {"forest": SMALL_FOREST}),
-        (boosting.boosting_backtest, {"rounds": 5, "weight": f"if({CLASS} = 'BAJA+2', 2, 1)"}),
+        (
+            boosting.boosting_backtest,
+            {"learner": replace(boosting.FIXED_BOOSTING, rounds=5), "weight": f"if({CLASS} = 'BAJA+2', 2, 1)"},
+        ),
     ],
 )
 def test_backtests_find_the_leavers_two_months_later(spark, planted, tmp_path, job, options):
