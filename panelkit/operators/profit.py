@@ -70,6 +70,11 @@ def curve_at_cuts(curve: DataFrame, by: Sequence[str], cuts: Sequence[int]) -> D
     )
 
 
+def turning_points(curve: DataFrame) -> DataFrame:
+    """The hits and the first row of each gain curve. It only falls in between, so these few rows fix all its peaks."""
+    return curve.where(is_hit() | (F.col("position") == 1))
+
+
 def best_cut(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """The highest point of each gain curve and the first position that reaches it."""
     first_peak = F.struct(-F.col("gan_acum"), "position")
@@ -80,28 +85,31 @@ def best_cut(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def best_plateau(curve: DataFrame, by: Sequence[str], reach: int = PLATEAU_REACH) -> DataFrame:
+def best_plateau(
+    curve: DataFrame, by: Sequence[str], reach: int = PLATEAU_REACH, payoff: Payoff = PAYOFF
+) -> DataFrame:
     """The peak of each gain curve's centred moving mean. Groups too short for one full frame have no row.
 
-    The frame grows with the group, so no window slides over it: a frame's sum is the difference between the
-    running sum at its last row and the running sum before its first, and both are sent to its centre.
+    The frame grows with the group, so no window slides over it. The moving sum is linear in the frame's centre,
+    except that it bends up where a hit enters the frame and down where one leaves. It is therefore evaluated only
+    at those bends and at both ends, from running totals over the bends.
     """
-    position, half = F.col("position"), contact_budget(reach, F.col("n_rows"))
-    gain = F.col("gan_acum").cast("decimal(28, 0)")
-    areas = accumulate(curve.select(*by, "n_rows", position, "gan_acum"), ["position"], by, sums={"area": gain})
-    ends = F.array(
-        F.struct((position - half).alias("centre"), F.col("area").alias("term")),
-        F.struct((position + half).alias("centre"), (gain - F.col("area")).alias("term")),
-    )
-    frames = (
-        areas.select(*by, "n_rows", F.inline(ends))
-        .where(F.col("centre").between(half + 1, F.col("n_rows") - half))
-        .groupBy(*by, "n_rows", "centre")
-        .agg(F.sum("term").alias("frame_sum"))
-    )
-    peaks = frames.groupBy(*by, "n_rows").agg(
-        (F.max("frame_sum").cast("double") / (2 * half + 1)).alias("plateau_profit"),
-        F.min_by("centre", F.struct(-F.col("frame_sum"), "centre")).alias("plateau_position"),
+    position, centre, bend = F.col("position"), F.col("centre"), F.col("bend")
+    half, hit = contact_budget(reach, F.col("n_rows")), F.when(is_hit(), 1).otherwise(0)
+    first, last, width = half + 1, F.col("n_rows") - half, 2 * half + 1
+    events = [(position - half - 1, hit), (position + half, -hit), (first, F.lit(0)), (last, F.lit(0))]
+    per_row = F.array(*(F.struct(at.alias("centre"), change.alias("bend")) for at, change in events))
+    bends = turning_points(curve).select(*by, "n_rows", F.inline(per_row))
+    bends = bends.groupBy(*by, "n_rows", centre).agg(F.sum(bend).alias("bend"))
+
+    # The sums grow with the square of the group and would overflow 64 bits.
+    exact_centre = centre.cast("decimal(20, 0)")
+    totals = accumulate(bends, [centre], by, sums={"slope": bend, "intercept": -bend * exact_centre})
+    hits_in_frame = F.col("slope") * exact_centre + F.col("intercept")
+    frame_sum = hits_in_frame * (payoff.hit - payoff.miss) + exact_centre * width * payoff.miss
+    peaks = totals.where(centre.between(first, last)).groupBy(*by, "n_rows").agg(
+        (F.max(frame_sum).cast("double") / width).alias("plateau_profit"),
+        F.min_by(centre, F.struct(-frame_sum, centre)).alias("plateau_position"),
     )
     return peaks.drop("n_rows")
 

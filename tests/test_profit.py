@@ -29,6 +29,28 @@ def test_curve_best_cut_and_plateau(judged, many_tasks):
     assert profit.best_plateau(curve, [MONTH], reach=90_000).isEmpty()
 
 
+def test_peaks_match_a_sliding_mean_even_on_flat_curves(spark, many_tasks):
+    random, payoff = np.random.default_rng(4), Payoff(hit=2, miss=-1)
+    curves = [random.random(size) < rate for size in (1, 3, 8, 9, 40, 300) for rate in (0, 0.2, 1 / 3, 1 / 3, 1)]
+    values = [
+        (number, customer, 0.5, "BAJA+2" if hit else "CONTINUA")
+        for number, hits in enumerate(curves)
+        for customer, hit in enumerate(hits)
+    ]
+    scores = spark.createDataFrame(values, f"curve int, {CUSTOMER} bigint, prob double, {CLASS} string")
+    points = profit.turning_points(profit.cumulative_profit(scores, ["curve"], payoff))
+
+    peaks, plateaus = [], []
+    for number, hits in enumerate(curves):
+        gains, half = np.where(hits, 2, -1).cumsum(), math.ceil(len(hits) / 10)
+        peaks.append((number, gains.max(), gains.argmax() + 1))
+        if len(hits) > 2 * half:
+            means = np.convolve(gains, np.ones(2 * half + 1), "valid") / (2 * half + 1)
+            plateaus.append((number, means.max(), means.argmax() + half + 1))
+    assert rows(profit.best_cut(points, ["curve"]), "curve", "best_profit", "best_position") == peaks
+    assert rows(profit.best_plateau(points, ["curve"], reach=16_200, payoff=payoff)) == plateaus
+
+
 def test_the_threshold_follows_the_payoff(judged):
     assert rows(profit.profit_at_threshold(judged, []), "profit", "profit_inclusive") == [(1_540_000, 1_520_000)]
     assert rows(profit.profit_at_threshold(judged, [], payoff=Payoff(hit=3, miss=-7)), "contacts", "profit") == [(1, 3)]
