@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from panelkit.learning.trees import NODE, TreeModel
 from panelkit.runtime import available_cores
 
 _FEWEST_VISITS_PER_TASK = 250_000
-_AVERAGING = (DecisionTreeRegressor, RandomForestRegressor)
+_NODES_PER_TRANSFER = 100_000
 _TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 
 
@@ -39,7 +40,7 @@ def _append_nodes(rows: list, node: dict, tree_no: int, depth: int, scale: float
 def _json_mapper(context: SparkContext):
     """Spark's JSON mapper, set up to write a tree's nodes and none of its other fields.
 
-    PySpark does not expose tree nodes. This hands over a whole forest in one call to the JVM, not one per field.
+    PySpark does not expose tree nodes. This hands over many trees in one call to the JVM, not one per field.
     """
     jackson, tree_class = context._jvm.com.fasterxml.jackson, context._jvm.java.lang.Class.forName(_TREE_CLASS)
     accessor, visibility = jackson.annotation.PropertyAccessor, jackson.annotation.JsonAutoDetect.Visibility
@@ -52,6 +53,13 @@ def _json_mapper(context: SparkContext):
     return mapper
 
 
+def _to_model(names: tuple[str, ...], trees: list[dict], scales: Sequence[float]) -> TreeModel:
+    rows: list = []
+    for tree_no, (tree, scale) in enumerate(zip(trees, scales)):
+        _append_nodes(rows, tree["rootNode"], tree_no, 0, scale)
+    return TreeModel(names, np.array(rows, NODE))
+
+
 def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...]) -> TreeModel:
     def read(java_object):
         return json.loads(_json_mapper(rows.sparkSession.sparkContext).writeValueAsString(java_object))
@@ -59,14 +67,15 @@ def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...]) -> TreeM
     # ``fit`` would also wrap every tree in a Python object, at seventy calls to the JVM each.
     fitted = estimator._fit_java(rows)
     if isinstance(estimator, DecisionTreeRegressor):
-        trees, weights = [read(fitted)], [1.0]
-    else:
-        trees, weights = read(fitted.trees()), read(fitted.treeWeights())
-    logistic, nodes = isinstance(estimator, GBTClassifier), []
-    for tree_no, (tree, weight) in enumerate(zip(trees, weights)):
-        # The boosted classifier's trees add up to half the log-odds.
-        _append_nodes(nodes, tree["rootNode"], tree_no, 0, 2 * weight if logistic else weight)
-    return TreeModel(names, np.array(nodes, NODE), isinstance(estimator, _AVERAGING), logistic)
+        return _to_model(names, [read(fitted)], [1.0])
+
+    # The boosted classifier's trees add up to half the log-odds.
+    logistic = isinstance(estimator, GBTClassifier)
+    trees, scales = fitted.trees(), [weight * (2 if logistic else 1) for weight in read(fitted.treeWeights())]
+    step = math.ceil(len(scales) * _NODES_PER_TRANSFER / fitted.totalNumNodes())
+    chunks = (slice(first, first + step) for first in range(0, len(scales), step))
+    parts = [_to_model(names, read(trees[chunk]), scales[chunk]) for chunk in chunks]
+    return TreeModel.from_trees(names, parts, averaged=isinstance(estimator, RandomForestRegressor), logistic=logistic)
 
 
 def _task_count(matrix: Matrix, visits: float) -> int:
@@ -82,7 +91,7 @@ def fit_estimator(
 
     ``visits`` is how often one pass looks at each value of the matrix. It only sizes the tasks of small fits.
     """
-    if not isinstance(estimator, (*_AVERAGING, GBTRegressor, GBTClassifier)):
+    if not isinstance(estimator, (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor, GBTClassifier)):
         raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))

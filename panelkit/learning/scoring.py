@@ -14,15 +14,17 @@ from panelkit.runtime import materialize
 
 # About 250 MB of nodes. Models beyond this are sent to the executors in further passes.
 MAX_NODES_PER_PASS = 4_000_000
+# A model cannot be divided among passes. This leaves room for 2,048 boosted trees of 2,048 leaves each.
+MAX_NODES_PER_MODEL = 10_000_000
 
 
 def passes(sizes: Sequence[int]) -> Iterator[range]:
     """Split models, given their node counts, into consecutive runs that are small enough to broadcast."""
     first = nodes = 0
     for index, size in enumerate(sizes):
-        if size > MAX_NODES_PER_PASS:
-            raise ValueError(f"A model of {size} nodes is too large to broadcast; the limit is {MAX_NODES_PER_PASS}")
-        if nodes + size > MAX_NODES_PER_PASS:
+        if size > MAX_NODES_PER_MODEL:
+            raise ValueError(f"A model of {size} nodes is too large to broadcast; the limit is {MAX_NODES_PER_MODEL}")
+        if nodes and nodes + size > MAX_NODES_PER_PASS:
             yield range(first, index)
             first, nodes = index, 0
         nodes += size

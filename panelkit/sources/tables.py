@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelkit.functions.columns import quoted, with_expressions
 from panelkit.schema import TABLE_SCHEMAS
 from panelkit.sources import files
 
@@ -15,14 +16,18 @@ def _separator(path: str) -> str:
     return "\t" if path.removesuffix(".gz").endswith(".tsv") else ","
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV, or TSV if the path ends in ``.tsv``, plain or gzipped.
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, null_value: str = ""
+) -> DataFrame:
+    """Read headed CSV, or TSV if the path ends in ``.tsv``, plain or gzipped. NaN and infinities become null.
 
     With a schema, a file whose header differs from it or a value that does not fit it fails the read.
     Without one, types are inferred, which costs an extra pass over the files.
     """
-    reader = spark.read.options(header=True, sep=_separator(path), enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
+    reader = spark.read.options(header=True, sep=_separator(path), nullValue=null_value)
+    table = reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST")
+    doubles = {name: quoted(name) for name, kind in table.dtypes if kind == "double"}
+    return with_expressions(table, {name: f"if(abs({x}) < double('inf'), {x}, NULL)" for name, x in doubles.items()})
 
 
 def write_delimited(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:

@@ -43,7 +43,8 @@ def full_tree(matrix):
     "kind, options",
     [(DecisionTreeRegressor, {}), (RandomForestRegressor, {"numTrees": 5}), (GBTClassifier, {"maxIter": 3})],
 )
-def test_scores_equal_those_of_mllib(matrix, kind, options):
+def test_scores_equal_those_of_mllib(matrix, kind, options, monkeypatch):
+    monkeypatch.setattr("panelkit.learning.mllib._NODES_PER_TRANSFER", 50)
     estimator = kind(**options)
     model = FromEstimator(estimator).fit(matrix, is_hit(), seed=4)
     labelled = matrix.frame.withColumn("label", is_hit().cast("double")).coalesce(1)

@@ -67,8 +67,10 @@ def test_the_panel_can_come_as_gzipped_csv(spark, small_tables, tmp_path):
 
 def test_a_wrong_header_is_rejected_and_types_can_be_inferred(spark, tmp_path):
     path = tmp_path / "table.tsv"
-    path.write_text("b\ta\n1\t2.5\n")
-    assert read_delimited(spark, str(path)).dtypes == [("b", "int"), ("a", "double")]
+    path.write_text("b\ta\n1\t2.5\n2\tNaN\nNA\t-Inf\n")
+    table = read_delimited(spark, str(path), null_value="NA")
+    assert table.dtypes == [("b", "int"), ("a", "double")]
+    assert rows(table) == [(1, 2.5), (2, None), (None, None)]
     with pytest.raises(Exception, match="header does not conform"):
         read_delimited(spark, str(path), "a int, b double").collect()
 
