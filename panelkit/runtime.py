@@ -97,7 +97,7 @@ def in_parallel(
     each take turns, so that their cached data does not compete for memory.
     """
     items, cores = list(items), available_cores(spark)
-    threads = min(len(items), 2 * cores // tasks_each, MAX_CONCURRENT_ACTIONS)
+    threads = min(len(items), 2 * cores // max(tasks_each, 1), MAX_CONCURRENT_ACTIONS)
     if threads <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(threads, initializer=_core_share.set, initargs=[max(1, cores // threads)]) as pool:
