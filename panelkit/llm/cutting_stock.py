@@ -34,44 +34,61 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     Each round prices new patterns at the current duals, and the simplex method takes them in by steepest edge. It
     ends when a lower bound proves that no plan is better by more than 0.05%.
     """
-    patterns = _first_fit_basis(sizes, demand, capacity)
-    fewest = sizes @ demand / capacity
+    basis, fewest = _Basis(demand), sizes @ demand / capacity
+    basis.start_by_first_fit(sizes, capacity)
     for _ in range(_MOST_ROUNDS):
-        inverse = np.linalg.inv(patterns)
-        uses, prices = (demand @ inverse).clip(min=0), inverse.sum(axis=1)
+        prices = basis.inverse.sum(axis=1)
         offers = best_patterns(sizes, prices, capacity)
-        fewest = max(fewest, uses.sum() / (offers @ prices).max(initial=1))
-        if uses.sum() <= fewest * (1 + _GAP):
-            return patterns, uses
+        fewest = max(fewest, basis.uses.sum() / (offers @ prices).max(initial=1))
+        if basis.uses.sum() <= fewest * (1 + _GAP):
+            break
+        basis.improve(offers)
+    else:
+        logging.getLogger(__name__).warning("Stopped at %.0f bins; %.0f may suffice", basis.uses.sum(), fewest)
+    return basis.patterns, basis.uses
+
+
+class _Basis:
+    """The patterns in use in the revised simplex method. At first every piece has a bin of its own."""
+
+    def __init__(self, demand: np.ndarray):
+        self.patterns, self.inverse = np.eye(len(demand), dtype=np.int64), np.eye(len(demand))
+        self.uses = demand.astype(float)
+
+    def start_by_first_fit(self, sizes: np.ndarray, capacity: int) -> None:
+        """Fill a pattern with the largest sizes left, use it until one of them runs out, and so on."""
+        is_left = np.ones(len(sizes), bool)
+        while is_left.any():
+            pattern = np.zeros(len(sizes), np.int64)
+            while len(fitting := np.flatnonzero(is_left & (sizes <= capacity - pattern @ sizes))):
+                pattern[fitting[-1]] = (capacity - pattern @ sizes) // sizes[fitting[-1]]
+            is_left[self._pivot(pattern)] = False
+
+    def improve(self, offers: np.ndarray) -> None:
+        """Take in offered patterns for as long as one saves bins."""
         # A row says how many uses of each current pattern one use of an offer replaces.
-        replaced = offers @ inverse
-        for _ in sizes:
+        replaced = offers @ self.inverse
+        for _ in offers:
             savings = replaced.sum(axis=1) - 1
             entering = (savings / np.sqrt(1 + np.einsum("ij,ij->i", replaced, replaced))).argmax()
             if savings[entering] <= _EPSILON:
-                break
-            direction = replaced[entering].copy()
-            limiting = np.flatnonzero(direction > _EPSILON)
-            leaving = limiting[((uses[limiting] + _EPSILON**2) / direction[limiting]).argmin()]
-            amount, column = uses[leaving] / direction[leaving], replaced[:, leaving] / direction[leaving]
-            replaced -= np.outer(column, direction)
-            uses = (uses - amount * direction).clip(min=0)
-            patterns[leaving], uses[leaving], replaced[:, leaving] = offers[entering], amount, column
-    logging.getLogger(__name__).warning("Column generation ended at %.0f bins; %.0f may suffice", uses.sum(), fewest)
-    return patterns, uses
-
-
-def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A start: fill a pattern with the largest sizes left, use it until one of them runs out, and so on."""
-    patterns, left, is_open = np.zeros((len(sizes),) * 2, np.int64), demand.astype(float), np.ones(len(sizes), bool)
-    for pattern in patterns:
-        while len(fitting := np.flatnonzero(is_open & (sizes <= capacity - pattern @ sizes))):
-            pattern[fitting[-1]] = (capacity - pattern @ sizes) // sizes[fitting[-1]]
-        used = np.flatnonzero(pattern)
-        exhausted = used[(left[used] / pattern[used]).argmin()]
-        left -= left[exhausted] / pattern[exhausted] * pattern
-        is_open[exhausted] = False
-    return patterns
+                return
+            self._pivot(offers[entering], replaced)
+
+    def _pivot(self, pattern: np.ndarray, *tableaus: np.ndarray) -> int:
+        """Use the pattern until another has no uses left, and return the place that it takes from that one."""
+        direction = pattern[pattern > 0] @ self.inverse[pattern > 0]
+        limiting = np.flatnonzero(direction > _EPSILON)
+        leaving = limiting[((self.uses[limiting] + _EPSILON**2) / direction[limiting]).argmin()]
+        for tableau in (self.inverse, *tableaus):
+            rows = np.flatnonzero(tableau[:, leaving])
+            shares = tableau[rows, leaving] / direction[leaving]
+            tableau[rows] -= np.outer(shares, direction)
+            tableau[rows, leaving] = shares
+        amount = self.uses[leaving] / direction[leaving]
+        self.uses = (self.uses - amount * direction).clip(min=0)
+        self.patterns[leaving], self.uses[leaving] = pattern, amount
+        return leaving
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
