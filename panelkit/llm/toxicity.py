@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from panelkit.llm.batches import find, in_steps, map_texts, runs
 from panelkit.llm.frames import carried, restored, staging, text_digest
 from panelkit.llm.segments import Segment, maximal_segments
 from panelkit.llm.words import Words, valid_text
+from panelkit.runtime import spread
 
 _STEM_BYTES = (4, 6)
 _FOLDS = 5
 _LEAST_DRIFT = 0.005
+_ECHO_WORDS = 100
 _PASSAGE_P_VALUE = 0.05
 _LABEL_NOISE = 0.005
 _EVIDENCE_STEP, _MOST_EVIDENCE = 0.125, 64.0
@@ -43,7 +46,7 @@ class Training:
 
     max_examples: int = 200_000
     prior: float = 1.0
-    significance: float = 15.0
+    significance: float = 12.0
     max_tokens: int = 100_000
 
 
@@ -65,23 +68,37 @@ class Lexicon:
         for tokens in _token_kinds(words):
             known, places = find(self.tokens, tokens)
             scores[known] = self.log_odds[places]
-        totals, rising, level = np.cumsum(scores), np.flatnonzero(scores > 0), self.chance_level(words.counts)
+        scores[_echoes(words, np.flatnonzero(scores > 0))] = -self.drift
+        rising, level = np.flatnonzero(scores > 0), self.chance_level(words.counts)
         evidence, segments = -level, {}
         for run in runs(words.owners[rising]):
             at, text = rising[run], words.owners[rising[run.start]]
-            segments[text] = maximal_segments(zip(at.tolist(), (totals[at] - scores[at]).tolist(), totals[at].tolist()))
+            totals = np.cumsum(scores[at[0] : at[-1] + 1])[at - at[0]]
+            segments[text] = maximal_segments(zip(at.tolist(), (totals - scores[at]).tolist(), totals.tolist()))
             excess = np.array([segment.score for segment in segments[text]]) - level[text]
             evidence[text] = excess[excess > 0].sum() or excess.max()
         return evidence, segments
 
 
+class Gumbel(NamedTuple):
+    """An extreme-value curve that rises from ``floor``, the share of toxic texts among those without evidence."""
+
+    location: float
+    scale: float
+    floor: float
+
+    def chance(self, evidence: np.ndarray) -> np.ndarray:
+        """The chance that a text with this evidence is toxic."""
+        rise = np.exp(-np.exp(np.minimum((self.location - evidence) / self.scale, 700)))
+        return self.floor + (1 - self.floor) * rise
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the Gumbel curve that turns its evidence into the chance of being toxic."""
+    """A lexicon, and the curve that turns its evidence into the chance of being toxic."""
 
     lexicon: Lexicon
-    location: float
-    scale: float
+    calibration: Gumbel
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """The ``score`` and significant ``passages`` of each text."""
@@ -92,8 +109,8 @@ class ToxicityModel:
             for first, last, log_odds in found:
                 if (p_value := -math.expm1(-math.exp(level - log_odds))) <= _PASSAGE_P_VALUE:
                     passages[text].append((*words.characters(first, last), log_odds, p_value))
-        scores = _gumbel(evidence.round(6), self.location, self.scale)
-        return pa.StructArray.from_arrays([pa.array(scores), pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])
+        scores = pa.array(self.calibration.chance(evidence))
+        return pa.StructArray.from_arrays([scores, pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,7 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     passage = "struct<start: long, stop: long, log_odds: double, p_value: double>"
     verdict = map_texts(model.assess, f"struct<score: double, passages: array<{passage}>>", valid_text())
-    return restored(docs.select(carried(docs), verdict.alias("verdict")).select("row", "verdict.*"), "score", "passages")
+    judged = docs.select(carried(docs), verdict.alias("verdict"))
+    return restored(judged.select("row", "verdict.*"), "score", "passages")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -125,10 +143,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy(text_digest().alias("digest"))
     examples = labelled.agg(F.first(valid_text()).alias("text"), F.max("toxic").alias("toxic"))
     with staging(docs.sparkSession) as stage:
-        examples = stage(examples.select("text", "toxic", F.pmod(F.xxhash64("digest"), F.lit(_FOLDS)).alias("fold")))
+        examples = spread(stage(examples.selectExpr("text", "toxic", f"pmod(xxhash64(digest), {_FOLDS}) AS fold")))
         counts = stage(_token_counts(examples))
         *held_out, lexicon = _lexicons(counts, training)
-        return ToxicityModel(lexicon, *_calibrate(examples, held_out))
+        return ToxicityModel(lexicon, _calibrate(examples, held_out))
 
 
 def _token_kinds(words: Words) -> list[np.ndarray]:
@@ -136,6 +154,13 @@ def _token_kinds(words: Words) -> list[np.ndarray]:
     return [tokens.view(np.int64) for tokens in (*map(words.stems, _STEM_BYTES), words.hashes)]
 
 
+def _echoes(words: Words, marked: np.ndarray) -> np.ndarray:
+    """The marked words that repeat a recent one. Words come in bursts, so an echo is no new evidence."""
+    marked = marked[np.argsort(words.hashes[marked], kind="stable")]
+    is_same = (np.diff(words.hashes[marked]) == 0) & (np.diff(words.owners[marked]) == 0)
+    return marked[1:][is_same & (np.diff(marked) <= _ECHO_WORDS)]
+
+
 def _token_counts(examples: DataFrame) -> DataFrame:
     """Per ``token``, the ``clean`` and the ``toxic`` documents of each fold that use it, and whether it ``is_word``."""
 
@@ -148,9 +173,9 @@ def _token_counts(examples: DataFrame) -> DataFrame:
                 order = by_cell[np.argsort(tokens[by_cell], kind="stable")]
                 is_new = (np.diff(tokens[order], prepend=0) != 0) | (np.diff(cells[order], prepend=-1) != 0)
                 is_first_use, firsts = is_new | (np.diff(words.owners[order], prepend=-1) != 0), order[is_new]
-                documents = np.bincount(np.cumsum(is_new)[is_first_use] - 1)
+                users = np.bincount(np.cumsum(is_new)[is_first_use] - 1)
                 is_word = np.full(len(firsts), kind == len(_STEM_BYTES))
-                yield pa.record_batch({"token": tokens[firsts], "is_word": is_word, "cell": cells[firsts], "n": documents})
+                yield pa.record_batch([tokens[firsts], is_word, cells[firsts], users], ["token", "is_word", "cell", "n"])
 
     def per_fold(label: int) -> Column:
         return F.array(*(F.expr(f"sum(if(cell = {2 * fold + label}, n, 0))") for fold in range(_FOLDS)))
@@ -189,12 +214,8 @@ def _lexicon(counts: DataFrame, all_clean: int | None, all_toxic: int | None, tr
     return Lexicon(kept["token"].to_numpy(), kept["log_odds"].to_numpy(), max(drift, _LEAST_DRIFT))
 
 
-def _gumbel(evidence: np.ndarray, location: np.ndarray | float, scale: np.ndarray | float) -> np.ndarray:
-    return np.exp(-np.exp(np.minimum((location - evidence) / scale, 700)))
-
-
-def _calibrate(examples: DataFrame, held_out: list[Lexicon]) -> tuple[float, float]:
-    """The likeliest location and scale, given each example's evidence by the lexicon that did not see it."""
+def _calibrate(examples: DataFrame, held_out: list[Lexicon]) -> Gumbel:
+    """The likeliest curve, given each example's evidence by the lexicon that did not see it."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "text"):
@@ -203,14 +224,18 @@ def _calibrate(examples: DataFrame, held_out: list[Lexicon]) -> tuple[float, flo
                 evidence = lexicon.scan(Words.normalised(rows["text"]))[0].clip(max=_MOST_EVIDENCE)
                 yield pa.record_batch({"step": (evidence / _EVIDENCE_STEP).round(), "toxic": rows["toxic"]})
 
-    histogram = examples.mapInArrow(measure, "step double, toxic int").groupBy("step", "toxic").count().toArrow()
-    step, toxic, count = (column.to_numpy() for column in histogram.sort_by([("step", "ascending"), ("toxic", "ascending")]))
-    # No evidence must mean a low score, so the location is at least the scale. The first of equal fits is the warier.
-    curves = [(location, scale) for scale in 2 ** np.arange(0, 3.1, 0.25) for location in np.arange(32, scale, -0.125)]
+    histogram = examples.mapInArrow(measure, "step double, toxic int").groupBy("step", "toxic").count()
+    step, toxic, count = np.array(sorted(histogram.collect())).reshape(-1, 3).T
+    # No evidence must mean a low score, so the location is above the scale. The first of equal fits is the wariest.
+    curves = [
+        Gumbel(location, scale, floor)
+        for floor in (0.001, 0.003, 0.01, 0.03, 0.06, 0.12, 0.25)
+        for scale in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 4.5, 7.0)
+        for location in np.arange(32, scale, -0.25).tolist()
+    ]
 
-    def log_likelihood(curve: tuple[float, float]) -> float:
-        chance = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * _gumbel(step * _EVIDENCE_STEP, *curve)
+    def log_likelihood(curve: Gumbel) -> float:
+        chance = (1 - _LABEL_NOISE) * curve.chance(step * _EVIDENCE_STEP)
         return count @ np.log(np.where(toxic, chance, 1 - chance))
 
-    location, scale = max(curves, key=log_likelihood)
-    return float(location), float(scale)
+    return max(curves, key=log_likelihood)
