@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.frames import look_up
+from panelkit.operators.joins import look_up
 from panelkit.runtime import materialize
 
 _EDGES_PER_STEP = 1_000_000

@@ -19,7 +19,7 @@ from panelkit.llm.batches import map_texts, text_bytes, unpack
 from panelkit.llm.words import mix
 
 _GEAR_BITS = 16
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _LENGTH_MASK = np.uint64(0xFFFF)
 
 
@@ -39,7 +39,7 @@ class Chunker:
 
     def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
         """Where the chunks of texts laid end to end start, followed by the end."""
-        rolling = _GEAR[data]
+        rolling = GEAR[data]
         # Each text's hash starts afresh, so that equal texts are cut alike wherever they lie.
         for span in (1, 2, 4, 8):
             carried = rolling[:-span] << span

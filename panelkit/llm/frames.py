@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: carrying rows, joining on hot keys and staging tables."""
+"""DataFrame steps that the corpus operators share: digests, carrying rows and staging tables."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,11 +20,6 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(text_bytes(text), 256), 1, 32))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def carried(frame: DataFrame, without: str | None = None) -> Column:
     """The caller's columns inside the struct ``row``, where their names cannot clash with working columns."""
     return F.struct(*(quoted(name) for name in frame.columns if name != without)).alias("row")
@@ -36,17 +31,6 @@ def restored(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``, to ``rows``, of which any share may have one key.
-
-    Rows are salted by ``spread_by``, and a key's entry is copied only to the salts that ask for it. ``rows`` is read
-    twice, so it should be stored or cheap.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    entries = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(entries, [key, "_salt"], "left").drop("_salt")
-
-
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that writes a frame to the shared folder and returns it as stored, until the block ends.

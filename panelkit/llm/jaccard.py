@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from panelkit.llm.batches import probe_groups, text_bytes, unpack
 from panelkit.llm.components import component_roots
 from panelkit.llm.count_tree import CountTree
-from panelkit.llm.frames import carried, look_up, restored, staging, text_digest
+from panelkit.llm.frames import carried, restored, staging, text_digest
 from panelkit.llm.shingles import Shingling, sketch_sets
+from panelkit.operators.joins import look_up
 from panelkit.runtime import materialize
 
 _CROWDED = 16

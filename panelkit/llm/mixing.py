@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.draws import DEFAULT_SEED
-from panelkit.llm.frames import carried, look_up, restored
+from panelkit.llm.frames import carried, restored
 from panelkit.llm.words import word_count
+from panelkit.operators.joins import look_up
 from panelkit.operators.ordering import accumulate
 from panelkit.runtime import MAX_BROADCAST_ROWS, materialize
 

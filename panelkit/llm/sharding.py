@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import text_bytes
-from panelkit.llm.frames import carried, look_up, restored, text_digest
+from panelkit.llm.frames import carried, restored, text_digest
+from panelkit.operators.joins import look_up
 from panelkit.operators.ordering import accumulate
 from panelkit.runtime import materialize
 
