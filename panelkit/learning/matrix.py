@@ -21,8 +21,10 @@ VECTOR = "features"
 # MLlib rejects nulls. Below every real value, a missing one goes left in every split and can be split off alone.
 MISSING = -1e300
 
-_USUAL_VALUES_PER_TASK = 8_000_000
-_MOST_VALUES_PER_TASK = 128_000_000
+# MLlib draws its samples per partition, so the layout follows from the data alone and never from the cluster.
+_VALUES_PER_PARTITION = 16_000_000
+_FEWEST_PARTITIONS = 8
+_VISITS_WORTH_SHARING = 2_000_000
 
 
 class Matrix:
@@ -62,10 +64,15 @@ class Matrix:
 
     @property
     def tasks(self) -> int:
-        """How many tasks a fit of this size needs. Once all cores are busy, tasks grow before they multiply."""
-        values, cores = self.rows * len(self.names), self.spark.sparkContext.defaultParallelism
-        usual = min(math.ceil(values / _USUAL_VALUES_PER_TASK), 2 * cores)
-        return max(1, usual, math.ceil(values / _MOST_VALUES_PER_TASK))
+        """About how many tasks a fit of this size keeps busy."""
+        return max(1, math.ceil(self.rows * len(self.names) / _VALUES_PER_PARTITION))
+
+    def for_fitting(self, visits: float = 1.0) -> DataFrame:
+        """The frame for passes that look ``visits`` times at each value.
+
+        Every task sends a histogram per node whatever its rows, so the partitions of a very small pass are merged.
+        """
+        return self.frame if self.rows * len(self.names) * visits > _VISITS_WORTH_SHARING else self.frame.coalesce(1)
 
     def fit_each(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
         """Run one fit on this matrix per item, as many at a time as its size leaves room for."""
@@ -90,13 +97,12 @@ class Matrix:
     def cached(self) -> Iterator[Matrix]:
         """This matrix in memory, backed by a checkpoint, for the length of a ``with`` block.
 
-        Rows are sorted by key within their partition, so MLlib's seeded draws meet them in the same order when a
-        lost partition is rebuilt. Derived frames stay valid after the block; they then read the checkpoint.
+        Rows are placed and sorted by key, so MLlib's seeded draws meet them in the same order on any cluster and when
+        a lost partition is rebuilt. Derived frames stay valid after the block; they then read the checkpoint.
         """
-        stored, cores = materialize(self.frame), self.spark.sparkContext.defaultParallelism
-        if stored.rdd.getNumPartitions() <= 2 * cores:
-            stored = stored.repartition(cores, *KEYS)
-        cached = stored.sortWithinPartitions(*KEYS).persist()
+        stored = Matrix(materialize(self.frame), self.names)
+        placed = stored.frame.repartition(max(stored.tasks, _FEWEST_PARTITIONS), *KEYS)
+        cached = placed.sortWithinPartitions(*KEYS).persist()
         try:
             yield Matrix(cached, self.names, cached.count())
         finally:

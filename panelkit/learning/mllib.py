@@ -1,103 +1,118 @@
-"""Fitting an MLlib tree estimator on a matrix and reading its trees back as a ``TreeModel``."""
+"""Fitting an MLlib tree estimator on a matrix, and reading its trees back from the saved model's node table."""
 
-import json
 import math
-from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
-from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.learning.matrix import VECTOR, Matrix
 from panelkit.learning.trees import NODE, TreeModel
-from panelkit.runtime import available_cores
-
-_FEWEST_VISITS_PER_TASK = 250_000
-_NODES_PER_TRANSFER = 100_000
-_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
-
-
-def _append_nodes(rows: list, node: dict, tree_no: int, depth: int, scale: float) -> int:
-    """Append a subtree in preorder and return the position of its root."""
-    position, statistics = len(rows), node["impurityStats"]
-    rows.append(None)
-    split = (-1, math.nan, True, -1, -1, 0.0)
-    if "split" in node:
-        children = [_append_nodes(rows, node[side], tree_no, depth + 1, scale) for side in ("leftChild", "rightChild")]
-        total_gain = node["gain"] * statistics["stats"][0]
-        split = (node["split"]["featureIndex"], node["split"]["threshold"], True, *children, total_gain)
-    rows[position] = (tree_no, depth, *split, statistics["rawCount"], scale * node["prediction"])
-    return position
-
-
-@cache
-def _json_mapper(context: SparkContext):
-    """Spark's JSON mapper, set up to write a tree's nodes and none of its other fields.
-
-    PySpark does not expose tree nodes. This hands over many trees in one call to the JVM, not one per field.
-    """
-    jackson, tree_class = context._jvm.com.fasterxml.jackson, context._jvm.java.lang.Class.forName(_TREE_CLASS)
-    accessor, visibility = jackson.annotation.PropertyAccessor, jackson.annotation.JsonAutoDetect.Visibility
-    mapper = jackson.databind.ObjectMapper()
-    mapper.setVisibility(accessor.ALL, visibility.NONE).setVisibility(accessor.FIELD, visibility.ANY)
-    others = {field.getName() for field in tree_class.getDeclaredFields()} - {"rootNode"}
-    mapper.configOverride(tree_class).setIgnorals(
-        jackson.annotation.JsonIgnoreProperties.Value.forIgnoredProperties(others)
+from panelkit.runtime import shared_folder
+from panelkit.sources import files
+
+# A tree of this depth has at most 2,047 nodes, which are quicker to fetch than to prune where they lie.
+_SHALLOW = 10
+_SAVED_NODE = """id int, prediction double, impurityStats array<double>, rawCount long, gain double,
+    leftChild int, rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"""
+
+
+class _ForestWithoutTrees(RandomForestRegressionModel):
+    trees = None
+
+
+class ForestRegressor(RandomForestRegressor):
+    """MLlib's forest, whose model does not also wrap every tree in a Python object at seventy JVM calls each."""
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestWithoutTrees(java_model)
+
+
+def _saved_nodes(spark: SparkSession, path: str, is_ensemble: bool) -> DataFrame:
+    if is_ensemble:
+        saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{path}/data")
+        saved = saved.select("treeID", "nodeData.*")
+    else:
+        saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").selectExpr("0 AS treeID", "*")
+    return saved.selectExpr(
+        "treeID AS tree_no",
+        "id",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "leftChild AS `left`",
+        "rightChild AS `right`",
+        "gain * impurityStats[0] AS gain",
+        "rawCount AS n_rows",
+        "prediction AS value",
     )
-    return mapper
 
 
-def _to_model(names: tuple[str, ...], trees: list[dict], scales: Sequence[float]) -> TreeModel:
-    rows: list = []
-    for tree_no, (tree, scale) in enumerate(zip(trees, scales)):
-        _append_nodes(rows, tree["rootNode"], tree_no, 0, scale)
-    return TreeModel(names, np.array(rows, NODE))
-
-
-def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...]) -> TreeModel:
-    def read(java_object):
-        return json.loads(_json_mapper(rows.sparkSession.sparkContext).writeValueAsString(java_object))
-
-    # ``fit`` would also wrap every tree in a Python object, at seventy calls to the JVM each.
-    fitted = estimator._fit_java(rows)
-    if isinstance(estimator, DecisionTreeRegressor):
-        return _to_model(names, [read(fitted)], [1.0])
-
+def _above_small_splits(nodes: DataFrame, min_split: int) -> DataFrame:
+    """The roots, and the children of nodes with enough rows to split. What lies below never leaves the executors."""
+    reached = f"explode(if(n_rows >= {min_split}, array(`left`, `right`, id), if(id = 0, array(id), array()))) AS id"
+    return nodes.join(nodes.selectExpr("tree_no", reached), ["tree_no", "id"], "semi")
+
+
+def _to_model(saved: DataFrame, names: tuple[str, ...], min_split: int) -> TreeModel:
+    table = saved.toArrow().sort_by([("tree_no", "ascending"), ("id", "ascending")])
+    nodes = np.zeros(len(table), NODE)
+    for field in set(table.column_names) - {"id"}:
+        nodes[field] = table[field].to_numpy()
+    is_leaf, trees = (nodes["left"] < 0) | (nodes["n_rows"] < min_split), nodes["tree_no"].astype(np.int64) << 32
+    for side in ("left", "right"):
+        nodes[side] = np.searchsorted(trees + table["id"].to_numpy(), trees + nodes[side])
+    nodes["missing_left"], nodes["depth"] = True, -1
+    level, depth = np.flatnonzero(table["id"].to_numpy() == 0), 0
+    while level.size:
+        nodes["depth"][level], splits, depth = depth, nodes[level[~is_leaf[level]]], depth + 1
+        level = np.concatenate([splits["left"], splits["right"]])
+    return TreeModel(names, nodes).cut_at(is_leaf)
+
+
+def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...], min_split: int) -> TreeModel:
+    spark, fitted = rows.sparkSession, estimator.fit(rows)
+    with files.own_folder(spark, f"{shared_folder(spark)}/panelkit/fitted") as folder:
+        fitted.save(f"{folder}/model")
+        nodes = _saved_nodes(spark, f"{folder}/model", not isinstance(estimator, DecisionTreeRegressor))
+        if min_split > 2 * estimator.getMinInstancesPerNode() and estimator.getMaxDepth() > _SHALLOW:
+            nodes = _above_small_splits(nodes, min_split)
+        model = _to_model(nodes, names, min_split)
+    if not isinstance(estimator, (GBTRegressor, GBTClassifier)):
+        return model
     # The boosted classifier's trees add up to half the log-odds.
     logistic = isinstance(estimator, GBTClassifier)
-    trees, scales = fitted.trees(), [weight * (2 if logistic else 1) for weight in read(fitted.treeWeights())]
-    step = math.ceil(len(scales) * _NODES_PER_TRANSFER / fitted.totalNumNodes())
-    chunks = (slice(first, first + step) for first in range(0, len(scales), step))
-    parts = [_to_model(names, read(trees[chunk]), scales[chunk]) for chunk in chunks]
-    return TreeModel.from_trees(names, parts, averaged=isinstance(estimator, RandomForestRegressor), logistic=logistic)
-
-
-def _task_count(matrix: Matrix, visits: float) -> int:
-    """Every task sends a histogram per node whatever its rows, so a small fit takes no more tasks than cores."""
-    worthwhile = math.ceil(matrix.rows * len(matrix.names) * visits / _FEWEST_VISITS_PER_TASK)
-    return max(matrix.tasks, min(worthwhile, available_cores(matrix.spark)))
+    model.nodes["value"] *= np.array(fitted.treeWeights)[model.nodes["tree_no"]] * (2 if logistic else 1)
+    return TreeModel(names, model.nodes, averaged=False, logistic=logistic)
 
 
 def fit_estimator(
-    estimator: Estimator, matrix: Matrix, target: Column, weight: Column | None = None, visits: float = 1.0
+    estimator: Estimator,
+    matrix: Matrix,
+    target: Column,
+    weight: Column | None = None,
+    visits: float = 1.0,
+    min_split: int = 2,
 ) -> TreeModel:
     """Fit on the rows whose target is not null; without such rows the model scores 0.
 
-    ``visits`` is how often one pass looks at each value of the matrix. It only sizes the tasks of small fits.
+    Nodes with fewer than ``min_split`` rows become leaves. For ``visits``, see ``Matrix.for_fitting``.
     """
     if not isinstance(estimator, (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor, GBTClassifier)):
         raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
     weight = F.lit(1.0) if weight is None else weight.cast("double")
-    rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
+    rows = matrix.for_fitting(visits).select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
     rows = rows.where("label IS NOT NULL AND weight > 0")
     try:
-        return _fit(estimator.setWeightCol("weight"), rows.coalesce(_task_count(matrix, visits)), matrix.names)
+        return _fit(estimator.setWeightCol("weight"), rows, matrix.names, min_split)
     except PySparkException:
         if not rows.isEmpty():
             raise
