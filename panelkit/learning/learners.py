@@ -5,26 +5,30 @@ means are probabilities, whereas MLlib's classifiers merge leaves of the same ma
 one node when leavers are rare. Limits that MLlib lacks are applied by pruning, which gives the same tree.
 """
 
+import logging
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.matrix import Matrix
-from panelkit.learning.mllib import fit_estimator
+from panelkit.learning.mllib import ForestRegressor, fit_estimator
 from panelkit.learning.trees import TreeModel
-from panelkit.runtime import available_cores
 
 MAX_DEPTH = 30
-_FEWEST_TREES_PER_FIT = 25
+
+
+def _possible_depth(depth: int) -> int:
+    if depth > MAX_DEPTH:
+        logging.getLogger(__name__).info("Growing to depth %d, MLlib's limit, instead of %d", MAX_DEPTH, depth)
+    return min(depth, MAX_DEPTH)
 
 
 class Learner(Protocol):
@@ -53,9 +57,9 @@ class Tree:
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Grow the tree and prune it to these settings."""
         estimator = DecisionTreeRegressor(
-            maxDepth=min(self.max_depth, MAX_DEPTH), minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=seed
+            maxDepth=_possible_depth(self.max_depth), minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=seed
         )
-        return self.trim(fit_estimator(estimator, matrix, target, weight))
+        return self.trim(fit_estimator(estimator, matrix, target, weight, min_split=self.min_split))
 
     def trim(self, grown: TreeModel) -> TreeModel:
         """This tree, taken from a larger one with the same rows and leaf size without fitting again."""
@@ -81,20 +85,11 @@ class Forest:
     bins: int = 32
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Grow the trees in shared passes over the rows. Cores that the rows leave idle take some of the trees."""
-        groups = max(1, min(available_cores(matrix.spark) // matrix.tasks, self.trees // _FEWEST_TREES_PER_FIT))
-
-        def grow(group: int) -> TreeModel:
-            share = replace(self, trees=len(range(group, self.trees, groups)))
-            return share._grow(matrix, target, weight, derive_seed(seed, group))
-
-        return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, range(groups)))
-
-    def _grow(self, matrix: Matrix, target: Column, weight: Column | None, seed: int) -> TreeModel:
+        """Grow all the trees in shared passes over the rows."""
         features = self._feature_count(len(matrix.names))
-        estimator = RandomForestRegressor(
+        estimator = ForestRegressor(
             numTrees=self.trees,
-            maxDepth=min(self.max_depth, MAX_DEPTH, (self.max_leaves or math.inf) - 1),
+            maxDepth=_possible_depth(min(self.max_depth, (self.max_leaves or math.inf) - 1)),
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=str(features),
             subsamplingRate=self.row_share,
@@ -102,8 +97,8 @@ class Forest:
             maxBins=self.bins,
             seed=seed,
         )
-        grown = fit_estimator(estimator, matrix, target, weight, visits=self.trees * features / len(matrix.names))
-        forest = grown.cut_at(grown.nodes["n_rows"] < self.min_split)
+        visits = self.trees * features / len(matrix.names)
+        forest = fit_estimator(estimator, matrix, target, weight, visits, self.min_split)
         return forest.cut_to_leaves(self.max_leaves) if self.max_leaves else forest
 
     def _feature_count(self, available: int) -> int:
@@ -149,35 +144,6 @@ class TraceableForest:
         return TreeModel.from_trees(matrix.names, matrix.fit_each(fit_tree, range(self.trees)))
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees. They grow level by level, to the greatest depth that respects ``max_leaves``."""
-
-    rounds: int = 100
-    learning_rate: float = 0.1
-    max_leaves: int = 31
-    min_leaf: int = 20
-    feature_share: float = 1.0
-    bins: int = 31
-
-    def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Boost on the logistic loss."""
-        estimator = GBTClassifier(
-            maxIter=self.rounds,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_leaves.bit_length() - 1,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(math.ceil(self.feature_share * len(matrix.names))),
-            maxBins=self.bins,
-            seed=seed,
-        )
-        return fit_estimator(estimator, matrix, target, weight, visits=self.feature_share)
-
-    def for_more_rows(self, factor: float) -> "Boosting":
-        """Settings tuned on a sample, carried over to ``factor`` times as many rows."""
-        return replace(self, min_leaf=max(1, round(self.min_leaf * factor)))
-
-
 @dataclass(frozen=True)
 class FromEstimator:
     """A learner from any configured MLlib regression tree, regression forest or boosted-tree estimator."""

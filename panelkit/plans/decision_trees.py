@@ -19,7 +19,7 @@ from panelkit.learning.scoring import mean_scores, with_scores
 from panelkit.learning.search import Budget
 from panelkit.learning.spaces import Integer, Real, Space
 from panelkit.learning.trees import TreeModel
-from panelkit.learning.validation import TEST_FOLD, TEST_SHARE, TRAIN_TEST_SHARES, held_out_scores, repeat_tests
+from panelkit.learning.validation import TEST_FOLD, TEST_SHARE, TRAIN_TEST_SHARES, Metric, held_out_scores, repeat_tests
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features, with_permuted_canaries, with_uniform_canaries
 from panelkit.operators.contacts import above_threshold
 from panelkit.operators.labels import labelled_months
@@ -246,6 +246,8 @@ def tree_adaptive_search(
     *,
     output_dir: str | None = None,
     budget: Budget = Budget(initial=16, guided=50, batch=5),
+    payoff: Payoff = PAYOFF,
+    metric: Metric | None = None,
     month: int = 202102,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -256,7 +258,7 @@ def tree_adaptive_search(
 
     folder = Workspace.open(spark, "tree_adaptive_search", output_dir)
     with split_matrix(read_panel(spark, data_dir), month, with_cv_folds, seed) as matrix:
-        return search_by_profit(matrix, _TREE_SPACE, learner, budget, folder, seed)
+        return search_by_profit(matrix, _TREE_SPACE, learner, budget, folder, seed, payoff, metric)
 
 
 def _heap_numbers(tree: TreeModel) -> np.ndarray:

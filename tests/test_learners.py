@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import is_hit, is_leaver
 from panelkit.learning import scoring
-from panelkit.learning.guarded import GuardedBoosting
-from panelkit.learning.learners import Boosting, Forest, FromEstimator, TraceableForest, Tree
+from panelkit.learning.boosting import Boosting, GuardedBoosting
+from panelkit.learning.learners import Forest, FromEstimator, TraceableForest, Tree
 from panelkit.learning.matrix import cached_matrix
-from panelkit.learning.model_tables import Saved
-from panelkit.learning.validation import held_out_scores, score_out_of_bag, stop_early
+from panelkit.learning.model_tables import Saved, nodes_frame
+from panelkit.learning.validation import follow_rounds, held_out_scores, score_out_of_bag
 from panelkit.operators.canaries import with_uniform_canaries
 from panelkit.operators.labels import labelled_months
 from panelkit.schema import CLASS, CUSTOMER, KEYS, MONTH
@@ -43,8 +43,7 @@ def full_tree(matrix):
     "kind, options",
     [(DecisionTreeRegressor, {}), (RandomForestRegressor, {"numTrees": 5}), (GBTClassifier, {"maxIter": 3})],
 )
-def test_scores_equal_those_of_mllib(matrix, kind, options, monkeypatch):
-    monkeypatch.setattr("panelkit.learning.mllib._NODES_PER_TRANSFER", 50)
+def test_scores_equal_those_of_mllib(matrix, kind, options):
     estimator = kind(**options)
     model = FromEstimator(estimator).fit(matrix, is_hit(), seed=4)
     labelled = matrix.frame.withColumn("label", is_hit().cast("double")).coalesce(1)
@@ -157,7 +156,47 @@ def test_early_stopping_ends_at_the_first_long_drought(matrix):
     def metric(scores):
         return scores.select("trees", curve[F.col("trees")]).distinct()
 
-    assert stop_early(Boosting(rounds=8, max_leaves=2), matrix, matrix, is_hit(), metric, patience=2, seed=1) == (4, 3)
+    learner, seen = Boosting(rounds=8, max_leaves=2, refresh_step=0), []
+    stages = (seen.append(len(model.roots)) or model for model in learner.stages(matrix, is_hit(), seed=1))
+    assert follow_rounds([(stages, matrix)], metric, learner.rounds, patience=2) == (4, [1, 2, 1, 3, 2, 2])
+    assert seen == list(range(7))
+
+
+def test_boosting_starts_from_the_base_rate_and_reaches_its_leaf_limit(matrix, table):
+    target, hits = is_hit() | (F.col(CUSTOMER) % 19 == 0), (table[CLASS] == "BAJA+2") | (table[CUSTOMER] % 19 == 0)
+    model = Boosting(rounds=5, learning_rate=0.027, max_leaves=31, min_leaf=2).fit(matrix, target)
+    assert model.predict(np.stack(table["features"])).mean() == pytest.approx(hits.mean(), rel=0.1)
+    assert list(model.leaves_per_tree()) == [31] * 5
+
+
+def test_trees_that_share_a_gradient_end_near_those_grown_one_by_one(matrix, table):
+    learner, values = Boosting(rounds=8, learning_rate=0.07, max_leaves=4), np.stack(table["features"])
+    shared, single = (replace(learner, refresh_step=step).fit(matrix, is_leaver()).predict(values) for step in (0.3, 0))
+    assert np.corrcoef(shared, single)[0, 1] > 0.98 and shared.std() == pytest.approx(single.std(), rel=0.15)
+
+
+def test_boosting_takes_a_share_of_the_rows_and_scales_its_leaves(matrix):
+    model = Boosting(rounds=2, row_share=0.5).fit(matrix, is_hit())
+    assert model.nodes["n_rows"][model.roots] == pytest.approx(matrix.rows / 2, rel=0.15)
+    assert [Boosting(min_leaf=3).for_more_rows(factor).min_leaf for factor in (0.1, 2, 2.6)] == [1, 6, 8]
+
+
+def test_every_guarded_tree_sees_canaries():
+    names = (*(f"real_{number}" for number in range(100)), "canarito_1", "canarito_2")
+    draws = [GuardedBoosting().features_for(names, seed) for seed in range(200)]
+    assert {(len(draw), sum(name.startswith("canarito") for name in draw)) for draw in draws} == {(51, 1)}
+
+
+def test_deep_trees_are_cut_to_the_split_size_before_they_are_fetched(matrix, full_tree):
+    fields, settings = ["depth", "feature", "left", "right", "n_rows", "value"], Tree(min_split=40)
+    assert settings.fit(matrix, is_hit()).nodes[fields].tolist() == settings.trim(full_tree).nodes[fields].tolist()
+
+
+def test_a_split_on_missing_values_is_reported_as_a_null_test(spark, matrix, table, folder):
+    is_missing = vector_to_array(F.col("features"))[matrix.names.index("mpayroll")] < -1e100
+    model = Saved(Tree(), folder).fit(matrix, is_missing)
+    assert nodes_frame(spark, model).select("feature", "threshold", "null_test").first() == ("mpayroll", -np.inf, True)
+    assert set(model.predict(np.stack(table["features"]))) == {0, 1}
 
 
 @dataclass(frozen=True)
