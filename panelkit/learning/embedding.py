@@ -5,6 +5,7 @@ of trees in which the rows part, so the components are the best linear map of fo
 by block Krylov iteration (Musco and Musco, 2015), which needs a few passes and never forms the covariance matrix.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,6 +75,8 @@ def _components(
         before, leading = leading, variances[::-1][:dimensions]
         if np.allclose(before, leading, rtol=_TOLERANCE, atol=0):
             break
+    else:
+        logging.getLogger(__name__).warning("The components had not converged after %d passes", _MAX_PASSES)
     components = basis @ rotation[:, ::-1][:, :dimensions] * (leading > _NO_VARIANCE)
     return means, np.pad(components, ((0, 0), (0, dimensions - len(leading))))
 
