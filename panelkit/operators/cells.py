@@ -9,20 +9,23 @@ from panelkit.functions.columns import double_array, quoted
 from panelkit.runtime import stack
 
 _COLUMNS_PER_SCAN = 20
+_TEXT_SUFFIXES = (".csv", ".tsv", ".gz")
 
 
 def to_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``column_no`` (an index into ``columns``) and a double ``value``.
 
     The columns are scanned in narrow groups. From columnar files that reads no more data, and every scan stays
-    narrow enough for whole-stage code generation. Materialize a costly input first.
+    narrow enough for whole-stage code generation. Text files are parsed once. Materialize a costly input first.
     """
+    is_text = not frame.isStreaming and any(path.endswith(_TEXT_SUFFIXES) for path in frame.inputFiles()[:1])
+    width = max(len(columns), 1) if is_text else _COLUMNS_PER_SCAN
 
     def scan(first: int) -> DataFrame:
-        cells = frame.select(*keep, F.posexplode(double_array(columns[first : first + _COLUMNS_PER_SCAN])))
+        cells = frame.select(*keep, F.posexplode(double_array(columns[first : first + width])))
         return cells.selectExpr(*map(quoted, keep), f"pos + {first} AS column_no", "col AS value")
 
-    return stack(scan(first) for first in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN))
+    return stack(scan(first) for first in range(0, max(len(columns), 1), width))
 
 
 def column_name(columns: Sequence[str]) -> Column:

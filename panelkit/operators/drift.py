@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.campaign import is_hit
 from panelkit.functions.months import in_months
 from panelkit.operators.cells import column_name, column_numbers, to_cells, with_bin
+from panelkit.operators.profit import auc_of_counts
 from panelkit.operators.quantiles import cut_points, value_counts
 from panelkit.runtime import MAX_BROADCAST_ROWS, materialize
 from panelkit.schema import MONTH
@@ -151,3 +153,23 @@ def shares_below(panel: DataFrame, thresholds: DataFrame, base_month: int) -> Da
         .join(thresholds, ["feature", "threshold"])
         .select(*thresholds.columns, MONTH, "n_values", "n_left", "share_left", "shift")
     )
+
+
+def separation_by_month(labelled: DataFrame, features: Sequence[str], base_month: int) -> DataFrame:
+    """Each feature's AUC for hits in each month, its shift from the base month, and the hit rate where it is null."""
+    group = ["column_no", MONTH]
+    cells = to_cells(labelled.withColumn("_hit", is_hit()), features, [MONTH, "_hit"])
+    tallies = [F.count("*").alias("n_rows"), F.count_if("_hit").alias("n_hit")]
+    counts = materialize(cells.groupBy(*group, F.col("value").alias("prob")).agg(*tallies))
+    of_nulls = counts.where("prob IS NULL").selectExpr(*group, "n_hit / n_rows AS null_hit_rate")
+    areas = auc_of_counts(counts.where("prob IS NOT NULL"), group, ["hit"]).join(of_nulls, group, "full")
+    base = F.max(F.when(F.col(MONTH) == base_month, F.col("auc_hit"))).over(Window.partitionBy("column_no"))
+    return areas.fillna(0, ["n_rows", "n_hit"]).select(
+        column_name(features).alias("feature"),
+        MONTH,
+        F.col("n_hit").alias("positives"),
+        (F.col("n_rows") - F.col("n_hit")).alias("negatives"),
+        F.col("auc_hit").alias("auc"),
+        "null_hit_rate",
+        (F.col("auc_hit") - base).alias("auc_shift"),
+    )

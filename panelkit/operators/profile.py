@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import quoted
 from panelkit.operators.cells import column_name, column_numbers, to_cells
 from panelkit.operators.quantiles import describe, value_counts
-from panelkit.runtime import broadcast_if_small, materialize
+from panelkit.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 _DISTINCT_SKETCH_BITS = 13
 _QUANTILE_SKETCH_SIZE = 4000
@@ -25,7 +25,10 @@ def exact_profile(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def approximate_profile(
     frame: DataFrame, columns: Sequence[str], percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """A one-pass profile that shuffles only sketches. Ranks are off by about 0.1% and distinct counts by about 1%."""
+    """A one-pass profile that shuffles only sketches. Ranks are off by about 0.1% and distinct counts by about 1%.
+
+    The tasks' sketches are merged in as many groups as a shuffle has partitions, and then column by column.
+    """
 
     def sketches(column: str) -> str:
         value = f"(double({column}) + 0D)"
@@ -37,13 +40,22 @@ def approximate_profile(
             kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS ranks)"""
 
     per_column = F.expr(f"array({', '.join(sketches(quoted(name)) for name in columns)})")
-    totals = frame.agg(F.count("*").alias("n_rows"), per_column.alias("columns"))
-    long = totals.select("n_rows", F.posexplode("columns").alias("column_no", "own")).select("*", "own.*")
-    return long.withColumn("feature", column_name(columns)).selectExpr(
+    groups = frame.withColumn("_group", F.spark_partition_id() % shuffle_partitions(frame.sparkSession))
+    parts = groups.groupBy("_group").agg(F.count("*").alias("n_rows"), per_column.alias("columns"))
+    long = parts.select("n_rows", F.posexplode("columns").alias("column_no", "own")).select("*", "own.*")
+    totals = long.groupBy("column_no").agg(
+        F.sum("n_values").alias("n_values"),
+        F.sum(F.col("n_rows") - F.col("n_values")).alias("n_missing"),
+        F.hll_sketch_estimate(F.hll_union_agg("different")).alias("n_distinct"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("ranks", _QUANTILE_SKETCH_SIZE).alias("ranks"),
+    )
+    listed = column_numbers(frame.sparkSession, columns).join(totals, "column_no", "left")
+    counts = ["n_values", "n_missing", "n_distinct"]
+    return listed.fillna(0, counts).withColumn("feature", column_name(columns)).selectExpr(
         "feature",
-        "n_values",
-        "n_rows - n_values AS n_missing",
-        "hll_sketch_estimate(different) AS n_distinct",
+        *counts,
         "min_value",
         *(f"if(n_values > 0, kll_sketch_get_quantile_double(ranks, {p / 100}D), NULL) AS p{p}" for p in percents),
         "max_value",

@@ -121,6 +121,11 @@ def auc(scored: DataFrame, by: Sequence[str], positives: Mapping[str, Column]) -
     """
     tallies = [F.count_if(positive).alias(f"n_{name}") for name, positive in positives.items()]
     per_score = scored.where(F.col("prob").isNotNull()).groupBy(*by, "prob").agg(F.count("*").alias("n_rows"), *tallies)
+    return auc_of_counts(per_score, by, list(positives))
+
+
+def auc_of_counts(per_score: DataFrame, by: Sequence[str], positives: Sequence[str]) -> DataFrame:
+    """``auc`` from one row per group and ``prob``, with its ``n_rows`` and each ``n_<name>``."""
     negatives = {name: F.col("n_rows") - F.col(f"n_{name}") for name in positives}
     ranked = accumulate(per_score, ["prob"], by, sums={f"up_to_{name}": negatives[name] for name in positives})
 
