@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelkit.learning.guarded import GuardedBoosting
-from panelkit.learning.learners import Boosting, Forest, TraceableForest, Tree
+from panelkit.functions.campaign import Payoff
+from panelkit.learning.boosting import Boosting, GuardedBoosting
+from panelkit.learning.learners import Forest, TraceableForest, Tree
 from panelkit.learning.search import Budget
-from panelkit.plans import boosting, decision_trees, forests, production
+from panelkit.learning.validation import Metric
+from panelkit.plans import backtests, boosting, decision_trees, forests, production
 from panelkit.schema import CLASS, CUSTOMER, KEYS
 from tests.helpers import assert_same_rows, exported, leaves_in_two, local, pairwise_auc, planted_panel
 
@@ -29,6 +31,23 @@ def assert_contacts_the_inactive(result: pd.DataFrame, list_path) -> None:
     assert_same_rows(exported(list_path), result[[CUSTOMER, "predicted"]])
 
 
+def test_the_jobs_default_to_their_full_budgets():
+    def defaults(job, *names):
+        return [job.__kwdefaults__[name] for name in names]
+
+    assert defaults(boosting.baseline_contact_list, "budget", "max_rounds", "patience") == [Budget(8, 10), 2048, 200]
+    assert defaults(boosting.tuned_boosting_cut_lists, "budget", "max_rounds") == [Budget(20, 30), 2048]
+    assert defaults(boosting.boosting_profit_search, "budget", "rounds") == [Budget(20, 80), 100]
+    assert defaults(boosting.boosting_backtest, "learner") == [Boosting(1000, 0.027, 8, 76, 0.8, bins=31)]
+    for job in (boosting.guarded_contact_list, boosting.guarded_backtest):
+        assert defaults(job, "learner") == [GuardedBoosting(9999, 1.0, 0.1, 20, 0.5, bins=31)]
+    assert defaults(forests.forest_adaptive_search, "budget") == [Budget(16, 40, batch=4)]
+    assert defaults(forests.forest_contact_list, "seeds", "forest") == [9, replace(forests.SEEDED_FOREST, trees=582)]
+    for job, seeds in ((production.ensemble_contact_list, 30), (production.replicated_backtest, 10)):
+        [experiment] = defaults(job, "experiment")
+        assert (experiment.budget.guided, experiment.max_rounds, experiment.seeds) == (30, 2195, seeds)
+
+
 def test_tree_contact_list_keeps_earlier_lists(spark, planted, tmp_path):
     for seed in (1, 2):
         result = local(decision_trees.tree_contact_list(spark, planted, output_dir=tmp_path, seed=seed))
@@ -71,6 +90,14 @@ def test_searches_report_every_trial(spark, planted, job):
     assert list(trials["best_so_far"]) == list((800_000 * trials["hits"] - 20_000 * trials["contacts"]).cummax())
 
 
+def test_a_search_takes_a_payoff_and_a_metric_to_minimise(spark, planted):
+    metric = Metric(f"avg(pow(prob - int({CLASS} = 'BAJA+2'), 2))", larger_is_better=False)
+    options = {"budget": TINY_SEARCH, "payoff": Payoff(9, -1), "metric": metric}
+    trials = local(decision_trees.tree_adaptive_search(spark, planted, **options), "trial")
+    assert list(trials["ganancia"]) == list(10 * trials["hits"] - trials["contacts"])
+    assert list(trials["best_so_far"]) == list(trials["metric"].cummin()) and trials["metric"].between(0, 0.1).all()
+
+
 def test_only_the_loose_tree_falls_for_much_noise(spark, planted):
     nodes = local(decision_trees.canary_tree_report(spark, planted, canaries=10)).set_index(["tree_name", "node"])
     on_noise = nodes.groupby("tree_name")["is_canary"].sum()
@@ -99,7 +126,7 @@ def test_the_planted_drift_is_named(spark, planted):
         (forests.forest_backtest, {"forest": SMALL_FOREST}),
         (
             boosting.boosting_backtest,
-            {"learner": replace(boosting.FIXED_BOOSTING, rounds=5), "weight": f"if({CLASS} = 'BAJA+2', 2, 1)"},
+            {"learner": replace(boosting.FIXED_BOOSTING, rounds=55), "weight": f"if({CLASS} = 'BAJA+2', 2, 1)"},
         ),
     ],
 )
@@ -107,7 +134,8 @@ def test_backtests_find_the_leavers_two_months_later(spark, planted, tmp_path, j
     result = local(job(spark, planted, output_dir=tmp_path, **options))
     assert_finds_the_leavers(result)
     assert list(result["profit"]) == list((result["prob"] > 0.025) * np.where(leaves_in_two(result), 780_000, -20_000))
-    assert exported(tmp_path / "profit.tsv", "\t")["total_profit"][0] == result["profit"].sum()
+    assert exported(tmp_path / "profit.tsv", "\t")["total_profit"][0] == result["profit"].sum() > 0
+    assert result["predicted"].mean() < 0.3
 
 
 def test_subspace_ensemble_curve(spark, planted):
@@ -202,3 +230,35 @@ def test_replicates_have_models_of_their_own(spark, planted, tmp_path):
     assert len(result) == 12 and (result["profit"] > 0).all() and result["is_best"].sum() == 3
     np.testing.assert_allclose(result["mean_profit"], result.groupby("cut")["profit"].transform("mean"))
     assert len(list((tmp_path / "backtest" / "models").iterdir())) == 6 and len(pd.read_parquet(tmp_path / "log")) == 4
+
+
+def test_the_profit_search_refits_its_best_trial_at_its_best_round(spark, planted, tmp_path):
+    options = {"budget": Budget(initial=4, guided=0), "rounds": 2}
+    trials = local(boosting.boosting_profit_search(spark, planted, output_dir=tmp_path, **options), "trial")
+    curves = np.stack(trials["round_profits"])
+    assert list(trials["ganancia"]) == list(curves.max(axis=1))
+    assert list(trials["best_round"]) == list(curves.argmax(axis=1) + 1)
+    assert list(trials.index[trials["is_best"]]) == list(trials.dropna().index) == [trials["ganancia"].idxmax()]
+    assert trials["test_profit"].max() > 0 and len(exported(tmp_path / "profit_per_split.tsv", "\t")) == 50
+
+
+def test_each_month_contacts_the_share_that_was_best_two_months_before(spark, planted):
+    months = local(backtests.walk_forward_backtest(spark, planted, learner=Boosting(rounds=2)), "foto_mes")
+    assert list(months["foto_mes"]) == list(range(202101, 202107)) and months["train_positives"].is_monotonic_increasing
+    shares = (months["best_position"] / months["n_rows"]).shift(2).fillna(11 / 162)
+    assert list(months["contacts"]) == list(np.ceil(shares * months["n_rows"]))
+    assert (months["regret"] >= 0).all() and months["profit"].sum() > 0.5 * months["best_profit"].sum()
+
+
+def test_cleaning_choices_are_ranked_by_their_plateau(spark, tmp_path):
+    panel = planted_panel()
+    panel.loc[panel["foto_mes"] == 202102, "mcomisiones"] = 0.0
+    panel.to_parquet(tmp_path / "customer_months.parquet")
+    pd.DataFrame({"foto_mes": panel["foto_mes"].unique(), "ipc": 2.0}).to_parquet(tmp_path / "price_index.parquet")
+    options = {"repairs": ["none", "nulled"], "corrections": ["ipc", "rank"], "balance": "mpayroll"}
+    ranking = local(backtests.cleaning_backtest(spark, tmp_path, learner=Boosting(rounds=2), **options), "position")
+    assert ranking["plateau_profit"].is_monotonic_decreasing and (ranking["profit"] > 0).all()
+    known, found = panel[panel["foto_mes"] <= 202106], ranking.sort_values(["repair", "correction"])
+    nulls, broken = known.isna().sum().sum(), (panel["foto_mes"] == 202102).sum()
+    assert list(found["null_cells"]) == [nulls] * 2 + [nulls + broken] * 2
+    assert list(found["mean_saldo"]) == pytest.approx([known["mpayroll"].mean() / 2, 0.5] * 2, rel=1e-4)
