@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import queries
-from panelkit.llm.frames import carried, restored
+from panelkit.llm.frames import carried
 from panelkit.llm.jaccard import drop_near_duplicates
 from panelkit.llm.mixing import Mixture, cyclic_weights, mix_sources
 from panelkit.llm.substrings import remove_repeats
@@ -42,7 +42,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars")))
-    return restored(kept.select(row.alias("row"))).to(docs.schema.toNullable())
+    return kept.select(*(row[name].alias(name) for name in docs.columns))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,10 +20,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges that it holds, and then every edge moves on to its root's own root. Edges are placed by their larger end, so
     the centre of a huge star is no hot key.
     """
-    edges = edges.toDF("node", "root").mapInArrow(_contract, "node long, root long")
+    edges = _contracted(edges.toDF("node", "root"))
     while True:
-        by_node = edges.repartition("node").sortWithinPartitions("node")
-        stars = materialize(by_node.mapInArrow(_contract, "node long, root long"))
+        stars = materialize(_contracted(edges.repartition("node")))
         roles = stars.selectExpr("inline(array(struct(node AS id, 1 AS child), struct(root AS id, 0 AS child)))")
         roles = roles.groupBy("id").agg(F.max("child").alias("child"), F.count("*").alias("edges"))
         if roles.where("child = 1 AND edges > 1").count() == 0:
@@ -32,6 +31,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         edges = look_up(stars, parents, "root", spread_by="node").selectExpr("node", "coalesce(above, root) AS root")
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    # Sorted, so that a task that is run again contracts its edges in the same steps.
+    return edges.sortWithinPartitions("node", "root").mapInArrow(_contract, "node long, root long")
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:

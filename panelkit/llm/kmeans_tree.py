@@ -64,7 +64,8 @@ class KMeansTree:
         leaves, stack = np.empty(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
         while stack:
             node, rows = stack.pop()
-            reached = np.array(self.children[node])[_squared_distances(vectors[rows], self.centres[node]).argmin(axis=1)]
+            nearest = _squared_distances(vectors[rows], self.centres[node]).argmin(axis=1)
+            reached = np.array(self.children[node])[nearest]
             leaves[rows] = ~reached
             stack += [(child, rows[reached == child]) for child in np.unique(reached[reached >= 0])]
         return leaves

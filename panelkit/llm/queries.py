@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 50) -
     """Cut the passages that earlier documents have, and give each document's losses and a digest of what is left."""
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str, *, max_epochs: int = 3) -> DataFrame:
@@ -106,7 +106,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, *, width: int = 4,
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def packing_layout(docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among the sequences, with a checksum in place of its ids."""
     encoder = Encoder.load(docs.sparkSession, tokenizer_file(TOKENIZER, tokenizer_dir), end_id)
     pieces = packing.cut_pieces(docs, encoder, capacity)

@@ -174,8 +174,8 @@ def _token_counts(examples: DataFrame) -> DataFrame:
                 is_new = (np.diff(tokens[order], prepend=0) != 0) | (np.diff(cells[order], prepend=-1) != 0)
                 is_first_use, firsts = is_new | (np.diff(words.owners[order], prepend=-1) != 0), order[is_new]
                 users = np.bincount(np.cumsum(is_new)[is_first_use] - 1)
-                is_word = np.full(len(firsts), kind == len(_STEM_BYTES))
-                yield pa.record_batch([tokens[firsts], is_word, cells[firsts], users], ["token", "is_word", "cell", "n"])
+                columns = [tokens[firsts], np.full(len(firsts), kind == len(_STEM_BYTES)), cells[firsts], users]
+                yield pa.record_batch(columns, ["token", "is_word", "cell", "n"])
 
     def per_fold(label: int) -> Column:
         return F.array(*(F.expr(f"sum(if(cell = {2 * fold + label}, n, 0))") for fold in range(_FOLDS)))

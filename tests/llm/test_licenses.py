@@ -2,8 +2,6 @@
 
 from itertools import combinations, pairwise
 
-import pytest
-
 from panelkit.llm.license_templates import Template, standard_templates
 from panelkit.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, edited, keeps_clashes, prose, with_clashes

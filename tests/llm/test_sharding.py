@@ -31,7 +31,8 @@ def test_lots_make_up_for_a_heavy_group(spark, many_tasks):
     assert np.ptp(_loads(found, 4)) < 40
     assert len({(row.text or "", row.shard) for row in found}) == len({text or "" for _, text in rows})
     for shard in range(4):
-        slots, ids = zip(*sorted((row.slot, 10**9 if row.doc_id is None else row.doc_id) for row in found if row.shard == shard))
+        own = [row for row in found if row.shard == shard]
+        slots, ids = zip(*sorted((row.slot, 10**9 if row.doc_id is None else row.doc_id) for row in own))
         assert slots == tuple(range(len(slots))) and list(ids) == sorted(ids)
 
 

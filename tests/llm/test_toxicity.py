@@ -69,7 +69,8 @@ def test_each_passage_of_a_very_long_text_is_located(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark, labels):
     docs = documents(spark, [(1, _text(1, True)), (2, None)])
-    assert all(0 <= row.score < 0.7 for row in score_toxicity(docs, fit_toxicity(docs, _labels(spark, labels))).collect())
+    scored = score_toxicity(docs, fit_toxicity(docs, _labels(spark, labels)))
+    assert all(0 <= row.score < 0.7 for row in scored.collect())
 
 
 def test_no_documents_give_no_scores(spark, model):
