@@ -2,7 +2,7 @@
 
 Equal texts are merged first. The distinct ones are dealt into blocks by the tokens of their prefixes, so that any two
 linked sets share a block. A block's count vectors are indexed in R-trees of bounded size and probed by its members,
-and the pairs whose overlap bound survives are verified on the shingles themselves.
+and the pairs whose overlap bound survives are verified on their whole sets.
 
 A crowded block, such as that of thousands of near copies, need not yield all its pairs to be connected. It is first
 probed by one central member alone, and then only by the members that are still outside that one's component.
@@ -10,14 +10,13 @@ probed by one central member alone, and then only by the members that are still
 
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import probe_groups, text_bytes, unpack
+from panelkit.llm.batches import find, probe_groups, steps, text_bytes, unpack
 from panelkit.llm.components import component_roots
 from panelkit.llm.count_tree import CountTree
 from panelkit.llm.frames import carried, restored, staging, text_digest
@@ -28,7 +27,6 @@ from panelkit.runtime import materialize
 _CROWDED = 16
 _SETS_PER_TREE = 512
 _SHINGLES_PER_LOT = 1_000_000
-_CACHED_SETS = 16
 
 
 def jaccard_groups(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
@@ -61,7 +59,7 @@ def jaccard_links(docs: DataFrame, shingling: Shingling = Shingling()) -> tuple[
     """
     with staging(docs.sparkSession) as stage:
         join = _Join(docs, shingling, stage)
-        links = join.links(join.entries.withColumn("root", F.col("node")), F.lit(True))
+        links = join.links(join.entries.selectExpr("*", "node AS root", "trees AS lanes"), F.lit(True))
         digests = join.sets.select("node", "digest")
         named = links.join(digests, "node").join(digests.toDF("other", "other_digest"), "other")
         return materialize(named.select("digest", "other_digest", "jaccard")), materialize(join.members)
@@ -99,31 +97,46 @@ class _Join:
     def _blocks(self) -> DataFrame:
         """Each ``node`` of each ``block``, with the ``position`` of the block's token in its prefix.
 
-        A crowded block has a ``pivot``, and is split over several ``trees`` if need be.
+        A pair need only be found at its first common token, and can share no more than what follows that one. A
+        crowded block has a ``pivot``, and is split over several ``trees`` if need be.
         """
-        postings = self.sets.select("node", "rare", F.posexplode("prefix").alias("position", "block"))
+        share = self._shingling.least_share
+        postings = self.sets.select("node", "size", "rare", F.posexplode("prefix").alias("position", "block"))
         # Only frequent tokens can be hot keys, and they are not sent through the window.
         rare = postings.where("position < rare").drop("rare")
         rare = self._stage(rare.withColumn("n", F.count("*").over(Window.partitionBy("block"))).where("n > 1"))
+
+        reach = "least(a.size - a.position, b.size - b.position)"
+        may_link = f"a.node != b.node AND {reach} * {share.denominator} >= (a.size + b.size) * {share.numerator}"
+        small = rare.where(F.col("n") <= _CROWDED).groupBy("block")
+        small = small.agg(F.collect_list(F.struct("node", "size", "position")).alias("all"))
         # Near copies share most of their prefixes, which gives the same small block many times.
-        small = rare.where(F.col("n") <= _CROWDED).groupBy("block").agg(F.sort_array(F.collect_list("node")).alias("all"))
-        small = small.select("all").distinct()
+        small = small.selectExpr(f"sort_array(filter(all, a -> exists(all, b -> {may_link})).node) AS all").distinct()
         small = small.selectExpr("xxhash64(all) AS block", "explode(all) AS node", "0 AS position", "1L AS trees")
 
         crowded = rare.where(F.col("n") > _CROWDED).drop("n").union(postings.where("position >= rare").drop("rare"))
         crowded = self._stage(crowded)
-        # The member with the fewest rarer tokens ahead of the shared one is the likeliest to link with the others.
-        pivot, trees = F.min(F.struct("position", "node"))["node"], F.ceil(F.count("*") / _SETS_PER_TREE)
-        blocks = crowded.groupBy("block").agg(pivot.alias("pivot"), trees.alias("trees"))
-        return small.unionByName(look_up(crowded, blocks, "block", spread_by="node"), allowMissingColumns=True)
+        blocks = crowded.groupBy("block").agg(
+            # The member with the fewest rarer tokens ahead of the shared one is the likeliest to link with the others.
+            F.min(F.struct("position", "node"))["node"].alias("pivot"),
+            F.ceil(F.count("*") / _SETS_PER_TREE).alias("trees"),
+            # The smaller set of a linked pair could also link with one of its own size.
+            F.expr(f"any((size - position) * {share.denominator} >= 2 * size * {share.numerator}) AS has_smaller"),
+        )
+        crowded = look_up(crowded, blocks, "block", spread_by="node").where("has_smaller").drop("has_smaller", "size")
+        return small.unionByName(crowded, allowMissingColumns=True)
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that is not the root of its component."""
-        alone = self.entries.withColumn("root", F.col("node"))
+        alone = self.entries.selectExpr("*", "node AS root", "1L AS lanes")
         roots = component_roots(self.links(alone, F.expr("pivot IS NULL OR pivot = node")).select("node", "other"))
-        crowded = self._stage(_with_roots(self.entries.where("pivot IS NOT NULL"), roots))
-        pivot_roots = crowded.where("pivot = node").select("block", F.col("root").alias("pivot_root"))
-        crowded = look_up(crowded, pivot_roots, "block", spread_by="node")
+        crowded = self._stage(_with_roots(self.entries.where("pivot IS NOT NULL").drop("digest"), roots))
+        parts = crowded.groupBy("block", "root").agg(F.count("*").alias("n"), F.expr("any(pivot = node) AS has_pivot"))
+        blocks = parts.groupBy("block").agg(
+            F.max_by("root", "has_pivot").alias("pivot_root"),
+            F.expr(f"ceil(sum(if(has_pivot, 0, n)) / {_SETS_PER_TREE}) AS lanes"),
+        )
+        crowded = look_up(crowded, blocks, "block", spread_by="node").where("lanes > 0")
         further = materialize(self.links(crowded, F.col("root") != F.col("pivot_root")).select("node", "other"))
         return component_roots(roots.union(further)) if further.count() else roots
 
@@ -134,7 +147,10 @@ class _Join:
 
 
 def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling) -> DataFrame:
-    """``node`` and ``other``, with their summed ``size``, wherever an R-tree cannot rule out a link."""
+    """``node`` and ``other``, with their summed ``size``, wherever an R-tree cannot rule out a link.
+
+    A block's members are split over its ``trees`` and its probes over its ``lanes``, so every key has few of both.
+    """
     ratio = shingling.ratio
 
     def arrays(rows: pa.RecordBatch) -> list[np.ndarray]:
@@ -153,10 +169,10 @@ def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling)
                 low, high = np.sort([probe_nodes[probe], nodes[member]], axis=0)
                 yield pa.record_batch({"node": high, "other": low, "size": probe_sizes[probe] + sizes[member]})
 
-    # A pair need only be found at its first common token, and can share no more than what follows that one.
-    columns = ["xxhash64(block, tree) AS key", "node", "root", "size", "size - position AS reach", "point"]
-    members = entries.withColumn("tree", F.pmod(F.xxhash64("node"), "trees"))
-    probes = entries.where(is_probe).withColumn("tree", F.expr("explode(sequence(0L, trees - 1))"))
+    columns = ["xxhash64(block, tree, lane) AS key", "node", "root", "size", "size - position AS reach", "point"]
+    own, every = "pmod(xxhash64(node), {0}s) AS {0}".format, "explode(sequence(0L, {0}s - 1)) AS {0}".format
+    members = entries.selectExpr("*", own("tree"), every("lane"))
+    probes = entries.where(is_probe).selectExpr("*", every("tree"), own("lane"))
     schema = "node long, other long, size long"
     return probe_groups(members.selectExpr(*columns), probes.selectExpr(*columns), index, search, schema)
 
@@ -166,11 +182,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataF
     ratio = shingling.ratio
 
     def verify(lot: pa.Table, needed: pa.Table) -> pa.Table:
-        text_of = dict(zip(needed["node"].to_pylist(), needed["text"].to_pylist()))
-        set_of = lru_cache(_CACHED_SETS)(lambda node: shingling.exact_set(text_of[node]))
-        lot = lot.select(["node", "other"]).sort_by("other")
-        sets = (map(set_of, pair) for pair in zip(lot["node"].to_pylist(), lot["other"].to_pylist()))
-        shared, total = np.array([(len(one & other), len(one) + len(other)) for one, other in sets]).T
+        texts, set_of = needed["text"].combine_chunks(), {}
+        for rows in steps(texts):
+            tokens, owners = shingling.hashed_sets(texts[rows])
+            set_of |= zip(needed["node"][rows].to_pylist(), np.split(tokens, np.flatnonzero(np.diff(owners)) + 1))
+        lot = lot.select(["node", "other"])
+        sets = (map(set_of.get, pair) for pair in zip(lot["node"].to_pylist(), lot["other"].to_pylist()))
+        shared, total = np.array([(len(find(one, other)[0]), len(one) + len(other)) for one, other in sets]).T
         links = lot.append_column("jaccard", pa.array(shared / (total - shared)))
         return links.filter(shared * ratio.denominator >= (total - shared) * ratio.numerator)
 

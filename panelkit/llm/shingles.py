@@ -39,13 +39,16 @@ class Shingling:
         """The similarity as a fraction, so that a pair right at the threshold is judged exactly."""
         return Fraction(self.similarity).limit_denominator(10**6)
 
-    def exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The shingles themselves."""
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.width, len(words))))))
+    @property
+    def least_share(self) -> Fraction:
+        """The share of two sets' summed sizes that their overlap must reach."""
+        return self.ratio / (1 + self.ratio)
 
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingles as ascending tokens, and the text of each. Longer, so rarer, ones come first."""
+        """Each text's distinct shingles as ascending 64-bit tokens, and the text of each.
+
+        A token is the shingle's length above 56 bits of its hash, so that longer and thus rarer shingles come first.
+        """
         words = Words.split(texts, lower_ascii=True)
         widths = words.counts.clip(max=self.width)
         counts = (words.counts - widths + 1) * (widths > 0)
@@ -90,7 +93,8 @@ def sketch_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "digest binary, doc_id long, size long, point binary, prefix array<long>, rare long")
+    schema = "digest binary, doc_id long, size long, point binary, prefix array<long>, rare long"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _frequent_tokens(texts: DataFrame, shingling: Shingling) -> tuple[np.ndarray, np.ndarray]:
