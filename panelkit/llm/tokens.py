@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from panelkit.llm.batches import offsets_of
 # A remembered word costs its bytes, its ids and about 120 bytes more.
 _CACHE_BYTES, _BYTES_PER_ENTRY = 200 << 20, 120
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4\r\n(five)\x0bsix\x0c é "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,22 +40,58 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     return not has_spaced_tokens and whole == [number for word in words for number in word]
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the tokenizer's model.
+
+    It is empty unless a word of such letters arrives there as one piece, apart from the punctuation that closes it.
+    """
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(token[0].isalpha() for token in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    spellings = {ord(letter): own[0] for letter in _LATIN_LETTERS if len(own := pieces(letter)) == 1}
+    word = "".join(f"{letter}{letter}aB" for letter in map(chr, spellings))
+    holds = all(pieces(word + mark) == [word.translate(spellings), *pieces(mark)] for mark in _CLOSING_MARKS)
+    return spellings if holds else {}
+
+
 class _WordCache(dict):
     """The packed ids of each word met so far. It starts afresh when full."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode, self._size = encode, 0
+    def __init__(self, tokenizer: Tokenizer, type_code: str):
+        self._tokenizer, self._model, self._type_code, self._size = tokenizer, tokenizer.model, type_code, 0
+        self._spellings = _letter_spellings(tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)([{_CLOSING_MARKS}]*)" if letters else "(?!)")
 
     def __missing__(self, word: bytes) -> bytes:
         if self._size > _CACHE_BYTES:
             self.clear()
             self._size = 0
-        ids = self[word] = self._encode(word)
+        # A plain word goes straight to the model, since normalising and splitting it would take three times as long.
+        plain = self._plain_word.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self.encode_whole(word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
+        self[word] = ids
         self._size += _BYTES_PER_ENTRY + len(word) + len(ids)
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a text."""
+    def encode_whole(self, text: bytes) -> bytes:
+        """The packed ids of a text, by all steps of the tokenizer."""
+        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return array(self._type_code, ids).tobytes()
+
+    def encode_by_word(self, text: bytes) -> bytes:
+        """The packed ids of a text's words, one after another."""
         return b"".join(map(self.__getitem__, text.split()))
 
 
@@ -92,13 +131,7 @@ class Encoder:
 
     def _on_this_worker(self) -> Callable[[bytes], bytes]:
         # A worker keeps a broadcast value from task to task, and with it the parsed tokenizer and its cache.
-        kept, type_code = self.shared.value, self.id_type.char
-        if "encode" not in kept:
-            tokenizer = Tokenizer.from_str(kept["definition"])
-
-            def encode(text: bytes) -> bytes:
-                ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-                return array(type_code, ids).tobytes()
-
-            kept["encode"] = _WordCache(encode).encode if self.by_word else encode
-        return kept["encode"]
+        kept = self.shared.value
+        if "cache" not in kept:
+            kept["cache"] = _WordCache(Tokenizer.from_str(kept["definition"]), self.id_type.char)
+        return kept["cache"].encode_by_word if self.by_word else kept["cache"].encode_whole
