@@ -63,7 +63,7 @@ def _boost(
         return Matrix(frame, matrix.names, count)
 
     cuts = Bins.of(as_matrix(rows), bins)
-    first = as_matrix(rows).for_fitting().select(cuts.numbers(), "y", "w", F.lit(start["offset"]).alias("margin"))
+    first = rows.select(cuts.numbers(), "y", "w", F.lit(start["offset"]).alias("margin"))
     states = [first.persist()]
     try:
         while len(grown.roots) < rounds and (trees := next_trees(as_matrix(states[-1]), grown)).is_split.any():

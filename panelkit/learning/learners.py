@@ -8,7 +8,7 @@ one node when leavers are rare. Limits that MLlib lacks are applied by pruning,
 import logging
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Protocol
 
@@ -23,6 +23,7 @@ from panelkit.learning.mllib import ForestRegressor, fit_estimator
 from panelkit.learning.trees import TreeModel
 
 MAX_DEPTH = 30
+_TREES_PER_FIT = 100
 
 
 def _possible_depth(depth: int) -> int:
@@ -85,7 +86,16 @@ class Forest:
     bins: int = 32
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Grow all the trees in shared passes over the rows."""
+        """Grow the trees in groups that share their passes over the rows. The tree count alone fixes the groups."""
+        groups = math.ceil(self.trees / _TREES_PER_FIT)
+
+        def grow(group: int) -> TreeModel:
+            share = replace(self, trees=len(range(group, self.trees, groups)))
+            return share._grow(matrix, target, weight, derive_seed(seed, group))
+
+        return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, range(groups)))
+
+    def _grow(self, matrix: Matrix, target: Column, weight: Column | None, seed: int) -> TreeModel:
         features = self._feature_count(len(matrix.names))
         estimator = ForestRegressor(
             numTrees=self.trees,
@@ -97,8 +107,7 @@ class Forest:
             maxBins=self.bins,
             seed=seed,
         )
-        visits = self.trees * features / len(matrix.names)
-        forest = fit_estimator(estimator, matrix, target, weight, visits, self.min_split)
+        forest = fit_estimator(estimator, matrix, target, weight, self.min_split)
         return forest.cut_to_leaves(self.max_leaves) if self.max_leaves else forest
 
     def _feature_count(self, available: int) -> int:

@@ -23,8 +23,8 @@ MISSING = -1e300
 
 # MLlib draws its samples per partition, so the layout follows from the data alone and never from the cluster.
 _VALUES_PER_PARTITION = 16_000_000
-_FEWEST_PARTITIONS = 8
-_VISITS_WORTH_SHARING = 2_000_000
+# Every task sends a histogram per node whatever its rows, so a small matrix is split only as far as that pays.
+_ROWS_WORTH_A_TASK, _MOST_SMALL_PARTITIONS = 5_000, 8
 
 
 class Matrix:
@@ -67,13 +67,6 @@ class Matrix:
         """About how many tasks a fit of this size keeps busy."""
         return max(1, math.ceil(self.rows * len(self.names) / _VALUES_PER_PARTITION))
 
-    def for_fitting(self, visits: float = 1.0) -> DataFrame:
-        """The frame for passes that look ``visits`` times at each value.
-
-        Every task sends a histogram per node whatever its rows, so the partitions of a very small pass are merged.
-        """
-        return self.frame if self.rows * len(self.names) * visits > _VISITS_WORTH_SHARING else self.frame.coalesce(1)
-
     def fit_each(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
         """Run one fit on this matrix per item, as many at a time as its size leaves room for."""
         return in_parallel(self.spark, fit, items, tasks_each=self.tasks)
@@ -101,8 +94,8 @@ class Matrix:
         a lost partition is rebuilt. Derived frames stay valid after the block; they then read the checkpoint.
         """
         stored = Matrix(materialize(self.frame), self.names)
-        placed = stored.frame.repartition(max(stored.tasks, _FEWEST_PARTITIONS), *KEYS)
-        cached = placed.sortWithinPartitions(*KEYS).persist()
+        partitions = max(stored.tasks, min(math.ceil(stored.rows / _ROWS_WORTH_A_TASK), _MOST_SMALL_PARTITIONS))
+        cached = stored.frame.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS).persist()
         try:
             yield Matrix(cached, self.names, cached.count())
         finally:

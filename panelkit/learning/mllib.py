@@ -95,21 +95,16 @@ def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...], min_spli
 
 
 def fit_estimator(
-    estimator: Estimator,
-    matrix: Matrix,
-    target: Column,
-    weight: Column | None = None,
-    visits: float = 1.0,
-    min_split: int = 2,
+    estimator: Estimator, matrix: Matrix, target: Column, weight: Column | None = None, min_split: int = 2
 ) -> TreeModel:
     """Fit on the rows whose target is not null; without such rows the model scores 0.
 
-    Nodes with fewer than ``min_split`` rows become leaves. For ``visits``, see ``Matrix.for_fitting``.
+    Nodes with fewer than ``min_split`` rows become leaves.
     """
     if not isinstance(estimator, (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor, GBTClassifier)):
         raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
     weight = F.lit(1.0) if weight is None else weight.cast("double")
-    rows = matrix.for_fitting(visits).select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
+    rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
     rows = rows.where("label IS NOT NULL AND weight > 0")
     try:
         return _fit(estimator.setWeightCol("weight"), rows, matrix.names, min_split)
