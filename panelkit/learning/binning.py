@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelkit.functions.draws import derive_seed, uniform
 from panelkit.learning.arrays import map_rows, to_matrix
 from panelkit.learning.matrix import VECTOR, Matrix
 from panelkit.learning.trees import TreeModel
-from panelkit.schema import KEYS
 
 _SAMPLED_ROWS_PER_BIN = 200
 
@@ -26,7 +26,7 @@ class Bins:
     @classmethod
     def of(cls, matrix: Matrix, bins: int) -> Bins:
         """Equally filled bins, from a sample chosen by the rows' keys. The matrix must have rows."""
-        sample = matrix.frame.orderBy(F.xxhash64(*KEYS)).limit(_SAMPLED_ROWS_PER_BIN * bins)
+        sample = matrix.frame.where(uniform(derive_seed(0, "bins")) < _SAMPLED_ROWS_PER_BIN * bins / matrix.rows)
         values = to_matrix(sample.select(vector_to_array(F.col(VECTOR))).toArrow().column(0))
         edges = np.full((values.shape[1], bins - 1), np.inf)
         for own, column in zip(edges, values.T):
