@@ -86,7 +86,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(rows).toArrow()
+    """The rows with the lowest draws. Most are dropped first, so that not every task sends a whole sample's worth."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2**53
+    likely = vectors.where(draw * vectors.count() < 2 * rows + 50)
+    return likely.orderBy(draw, "vec_id").limit(rows).toArrow()
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
