@@ -137,13 +137,14 @@ class _Join:
             F.expr(f"ceil(sum(if(has_pivot, 0, n)) / {_SETS_PER_TREE}) AS lanes"),
         )
         crowded = look_up(crowded, blocks, "block", spread_by="node").where("lanes > 0")
-        further = materialize(self.links(crowded, F.col("root") != F.col("pivot_root")).select("node", "other"))
+        further = self.links(crowded, F.col("root") != F.col("pivot_root")).select("node", "other")
         return component_roots(roots.union(further)) if further.count() else roots
 
     def links(self, entries: DataFrame, is_probe: Column) -> DataFrame:
         """The links from each probe to the members of its block that have another ``root``."""
-        pairs = self._stage(_surviving_pairs(entries, is_probe, self._shingling).distinct())
-        return _verified(pairs, self._texts, self._shingling)
+        pairs = materialize(_surviving_pairs(entries, is_probe, self._shingling).distinct())
+        # Stored, so that a task that goes on with the links in Python does not need a second worker beside the first.
+        return materialize(_verified(pairs, self._texts, self._shingling))
 
 
 def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling) -> DataFrame:
