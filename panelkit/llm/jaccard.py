@@ -142,9 +142,9 @@ class _Join:
 
     def links(self, entries: DataFrame, is_probe: Column) -> DataFrame:
         """The links from each probe to the members of its block that have another ``root``."""
-        pairs = materialize(_surviving_pairs(entries, is_probe, self._shingling).distinct())
+        pairs = self._stage(_surviving_pairs(entries, is_probe, self._shingling).distinct())
         # Stored, so that a task that goes on with the links in Python does not need a second worker beside the first.
-        return materialize(_verified(pairs, self._texts, self._shingling))
+        return self._stage(_verified(pairs, self._texts, self._shingling))
 
 
 def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling) -> DataFrame:
