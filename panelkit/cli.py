@@ -69,9 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser, available = _parser(), jobs()
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the command line on the ``available`` jobs, by default those of ``panelkit.plans``."""
+    parser, available = _parser(), available or jobs()
     options = parser.parse_args(argv)
     if options.job is None:
         print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()))
