@@ -24,10 +24,12 @@ from panelkit.functions.columns import quoted
 from panelkit.llm.batches import find, offsets_of, pack, runs, unpack
 from panelkit.llm.frames import carried, restored
 from panelkit.llm.words import Words
-from panelkit.runtime import shuffle_partitions
+from panelkit.runtime import materialize, shuffle_partitions
 
 _TEXT_BYTES_PER_CHUNK = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 16 << 20
+# The least that a row counts for, so that empty texts fill a chunk too.
+_BYTES_PER_ROW = 64
 _ADDED = ("n_words", "n_removed", "repeats")
 
 
@@ -39,16 +41,17 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     removed stretches, from word ``start`` up to word ``stop``. These replace columns of the same name.
 
     Null texts stay null and have no words. A repeat inside one text, or between rows of the same id, is left alone.
-    A row without an id is neither earlier nor later than any other, so it loses nothing and causes no loss.
+    A row without an id is neither earlier nor later than any other, so it loses nothing and causes no loss. Repeated
+    rows are all cut alike, in many tasks if there are many of them.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    columns = [F.col("doc_id").cast("long"), F.col("text").cast("binary"), carried(docs, without="text")]
+    rows, size = _with_draws(docs.select(*columns))
     fewest = min(shuffle_partitions(docs.sparkSession), size // 2**16 + 1)
     search = _AnchorSearch(window, max(fewest, math.ceil(size / _TEXT_BYTES_PER_BUCKET)))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(fewest, math.ceil(size / _TEXT_BYTES_PER_CHUNK))))
-    columns = [F.col("doc_id").cast("long"), F.col("text").cast("binary"), carried(docs, without="text")]
-    chunks = docs.select(chunk.alias("chunk"), *columns).groupBy("chunk")
+    chunk = F.pmod("draw", F.lit(max(fewest, math.ceil(size / _TEXT_BYTES_PER_CHUNK))))
+    chunks = rows.select(chunk.alias("chunk"), "doc_id", "text", "row").groupBy("chunk")
 
     blocks = chunks.applyInArrow(lambda texts: search.blocks(texts), _packed("bucket", "chunk", "anchors", "probes"))
     hits = blocks.groupBy("bucket").applyInArrow(_probe_index, _packed("chunk", "bucket", "hits"))
@@ -68,6 +71,18 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return result.select(*(quoted(name) for name in docs.columns if name.lower() not in _ADDED), *_ADDED)
 
 
+def _with_draws(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``draw`` that deals them evenly and is the same whenever it is read, and their bytes."""
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
+    weight = F.greatest(F.octet_length("text"), F.lit(_BYTES_PER_ROW))
+    loads = rows.groupBy("draw").agg(F.sum(weight).alias("bytes"), F.max(weight).alias("each"))
+    size, most_repeated = loads.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes - each), 0)").first()
+    if most_repeated > _TEXT_BYTES_PER_CHUNK:
+        # Only their positions tell equal rows apart, and only a stored copy keeps those fixed when a task is retried.
+        rows = materialize(rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    return rows, size
+
+
 def _packed(to: str, sender: str, *arrays: str) -> str:
     return ", ".join([f"{to} long", f"{sender} long", *(f"{name} binary" for name in arrays)])
 

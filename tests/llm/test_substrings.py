@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, keeps_clashes, prose, with_clashes
@@ -55,5 +56,14 @@ def test_repeats_are_maximal_and_kept_words_keep_their_spacing(spark):
     assert (found[3].text, found[3].repeats) == ("x\n\ny\tz ", [(1, 7), (9, 12)])
 
 
+@pytest.mark.parametrize("repeated", [(2, f"own {prose(1, 60)}"), (None, None)])
+def test_a_row_that_fills_the_table_is_cut_in_many_tasks(spark, many_tasks, monkeypatch, repeated):
+    monkeypatch.setattr("panelkit.llm.substrings._TEXT_BYTES_PER_CHUNK", 4000)
+    rows = [(1, prose(1, 60)), (3, f"own {prose(1, 49)}"), *[repeated] * 1200]
+    found = remove_repeats(documents(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    _assert_exact(found, rows, 50)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
