@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import find, in_steps, offsets_of, pack, ranges
 from panelkit.llm.words import Words, mix
+from panelkit.runtime import materialize
 
 # Frequencies only order the shingles, and any order gives the same links. So they are tallied by a counter that
 # takes one occurrence in 16, and only the most frequent shingles are broadcast.
@@ -107,7 +108,18 @@ def _frequent_tokens(texts: DataFrame, shingling: Shingling) -> tuple[np.ndarray
             yield pa.record_batch({"token": tokens[draws % np.uint64(_TALLY_ODDS) == 0].view(np.int64)})
 
     tallies = texts.select("text", F.xxhash64("text").alias("seed")).mapInArrow(tally, "token long").groupBy("token")
-    top = tallies.count().where(F.col("count") >= _FEWEST_TALLIES).orderBy(F.desc("count"), "token")
-    top = top.limit(_MOST_FREQUENT).toArrow()
+    top = most_frequent(tallies.count().where(F.col("count") >= _FEWEST_TALLIES), _MOST_FREQUENT).toArrow()
     tokens = top["token"].to_numpy().view(np.uint64)
     return np.sort(tokens), top["count"].to_numpy()[np.argsort(tokens)]
+
+
+def most_frequent(tallies: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those with the highest ``count``. Rows that tie are all taken or all left.
+
+    The cut-off comes from the histogram of counts, whose length is below the square root of twice their sum. A sort
+    with a limit would send every partition's own top list to one task.
+    """
+    tallies = materialize(tallies)
+    histogram = tallies.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by([("count", "descending")])
+    left_out = histogram["count"].to_numpy()[histogram["rows"].to_numpy().cumsum() > limit]
+    return tallies.where(F.col("count") > int(left_out.max(initial=0)))
