@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: digests, carrying rows and staging tables."""
+"""DataFrame steps that the corpus operators share: digests, carrying rows, samples and staging tables."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,6 +31,15 @@ def restored(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def sample_by_id(frame: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
+    """The ``rows`` rows, or all if there are fewer, whose distinct ``key`` draws lowest, in that order.
+
+    Most are dropped first, so that not every task sends a whole sample's worth. ``frame`` is read twice.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
+    return frame.where(draw * frame.count() < 2 * rows + 50).orderBy(draw, key).limit(rows)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that writes a frame to the shared folder and returns it as stored, until the block ends.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.draws import DEFAULT_SEED
 from panelkit.learning.arrays import to_matrix
 from panelkit.llm.batches import offsets_of, probe_groups, ranges
+from panelkit.llm.frames import sample_by_id
 from panelkit.llm.kmeans_tree import KMeansTree
 from panelkit.runtime import materialize, small_frame
 
@@ -86,10 +87,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    """The rows with the lowest draws. Most are dropped first, so that not every task sends a whole sample's worth."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2**53
-    likely = vectors.where(draw * vectors.count() < 2 * rows + 50)
-    return likely.orderBy(draw, "vec_id").limit(rows).toArrow()
+    return sample_by_id(vectors, "vec_id", rows, seed).toArrow()
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:

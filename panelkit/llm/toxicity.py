@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.draws import DEFAULT_SEED
 from panelkit.llm.batches import find, in_steps, map_texts, runs
-from panelkit.llm.frames import carried, restored, staging, text_digest
+from panelkit.llm.frames import carried, restored, sample_by_id, staging, text_digest
 from panelkit.llm.segments import Segment, maximal_segments
 from panelkit.llm.words import Words, valid_text
 from panelkit.runtime import spread
@@ -38,7 +39,7 @@ _PASSAGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.fl
 
 @dataclass(frozen=True)
 class Training:
-    """A model learns from at most ``max_examples`` labelled documents, chosen by a hash of their id.
+    """A model learns from at most ``max_examples`` labelled documents, chosen by a hash of ``seed`` and their id.
 
     ``prior`` is the Dirichlet pseudo-count per token. A token needs a likelihood-ratio statistic of ``significance``
     to get a score of its own, and the ``max_tokens`` most significant ones are kept.
@@ -48,6 +49,7 @@ class Training:
     prior: float = 1.0
     significance: float = 12.0
     max_tokens: int = 100_000
+    seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True, eq=False)
@@ -139,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
+    chosen = F.broadcast(sample_by_id(labels, "doc_id", training.max_examples, training.seed))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy(text_digest().alias("digest"))
     examples = labelled.agg(F.first(valid_text()).alias("text"), F.max("toxic").alias("toxic"))
     with staging(docs.sparkSession) as stage:
