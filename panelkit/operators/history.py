@@ -64,8 +64,13 @@ def labelled_history(panel: DataFrame, months: Sequence[int], depth: int = max(L
 
 def with_lags_and_deltas(panel: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS) -> DataFrame:
     """Add ``X_lagK``, the value K rows earlier, and ``X_deltaK``, the change since then."""
+    lagged = with_expressions(panel, {f"{name}_lag{k}": lag_sql(name, k) for name in columns for k in orders})
+    return with_deltas(lagged, columns, orders)
+
+
+def with_deltas(lagged: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS) -> DataFrame:
+    """Add ``X_deltaK`` to rows that already have ``X_lagK``."""
     pairs = [(name, order) for name in columns for order in orders]
-    lagged = with_expressions(panel, {f"{name}_lag{k}": lag_sql(name, k) for name, k in pairs})
     deltas = {f"{name}_delta{k}": f"double({quoted(name)}) - {quoted(f'{name}_lag{k}')}" for name, k in pairs}
     return with_expressions(lagged, deltas)
 
