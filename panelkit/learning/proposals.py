@@ -13,9 +13,11 @@ from panelkit.learning.search import CANDIDATES
 from panelkit.learning.spaces import Space
 from panelkit.learning.surrogate import evidence, most_promising
 from panelkit.operators.trial_logs import METRIC, SEARCH
+from panelkit.runtime import materialize, stack
 
 # From about this many trials on, the surrogate's sums take less room than the trials themselves.
 _MOST_RAW_TRIALS = 1500
+_WIDENING = 8
 _FIGURES = ("best_metrica", "predicted", "predicted_sd", "expected_improvement")
 
 
@@ -44,17 +46,35 @@ def _sums(part) -> np.ndarray:
 
 
 def propose_trials(log: DataFrame, space: Space, count: int, seed: int) -> DataFrame:
-    """For every search in ``log``, whatever its length: the ``count`` most promising untried settings, best first."""
+    """For every search in ``log``, whatever its length: the ``count`` most promising untried settings, best first.
 
-    def propose(parts: pd.DataFrame) -> pd.DataFrame:
-        search, best = int(parts[SEARCH].iloc[0]), parts["best"].max()
-        candidates = space.draw(CANDIDATES, derive_seed(seed, search, parts["trials"].sum()))
-        # Twice as many are chosen as are needed, in case some turn out to have been tried.
-        chosen = most_promising(sum(map(_sums, parts.itertuples())), best, space.coordinates(candidates), 2 * count)
+    Twice as many are chosen as are needed, since some may have been tried. A search that is left with too few, as in
+    a small discrete space, chooses again and more widely until it has enough or its candidates run out.
+    """
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    parts, width, served = _parts(log, space), 2 * count, []
+    while True:
+        proposals = materialize(_untried_choices(parts, log, space, width, seed).where(F.col("proposal_no") <= count))
+        have_enough = proposals.where(F.col("proposal_no") == count).select(SEARCH)
+        parts = parts.join(have_enough, SEARCH, "left_anti")
+        if width >= CANDIDATES or parts.isEmpty():
+            return stack([*served, proposals])
+        served.append(proposals.join(have_enough, SEARCH, "left_semi"))
+        width *= _WIDENING
+
+
+def _untried_choices(parts: DataFrame, log: DataFrame, space: Space, width: int, seed: int) -> DataFrame:
+    """Those of each search's ``width`` most promising settings that its log lacks, numbered from the best."""
+
+    def propose(own: pd.DataFrame) -> pd.DataFrame:
+        search, best = int(own[SEARCH].iloc[0]), own["best"].max()
+        candidates = space.draw(CANDIDATES, derive_seed(seed, search, own["trials"].sum()))
+        chosen = most_promising(sum(map(_sums, own.itertuples())), best, space.coordinates(candidates), width)
         return chosen.join(candidates).assign(**{SEARCH: search, "best_metrica": best, "choice": range(len(chosen))})
 
     schema = f"{SEARCH} bigint, choice int, {space.ddl}, " + ", ".join(f"{name} double" for name in _FIGURES)
-    chosen = _parts(log, space).groupBy(SEARCH).applyInPandas(propose, schema)
+    chosen = parts.groupBy(SEARCH).applyInPandas(propose, schema)
     untried = chosen.join(log, [SEARCH, *space.parameters], "left_anti")
     numbered = untried.withColumn("proposal_no", F.row_number().over(Window.partitionBy(SEARCH).orderBy("choice")))
-    return numbered.where(F.col("proposal_no") <= count).select(SEARCH, "proposal_no", *space.parameters, *_FIGURES)
+    return numbered.select(SEARCH, "proposal_no", *space.parameters, *_FIGURES)

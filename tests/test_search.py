@@ -78,6 +78,20 @@ def test_proposals_aim_at_each_searchs_own_optimum_however_the_log_is_split(spar
     assert_same_rows(local(propose_trials(log.repartition(4), space, 3, seed=1)).iloc[:, :3], proposals.iloc[:, :3])
 
 
+def test_a_nearly_exhausted_space_gives_all_that_is_left(spark):
+    untried = {1: range(20, 41), 2: (37, 38, 39, 40), 3: (39, 40), 4: ()}
+    log = [
+        {"search_id": search, "x": x, "metrica": -float(x)}
+        for search, left in untried.items()
+        for x in range(41)
+        if x not in left
+    ]
+    log = small_frame(spark, log, "search_id bigint, x int, metrica double")
+    found = rows(propose_trials(log, Space({"x": Integer(0, 40)}), 3, seed=1), "search_id", "proposal_no", "x")
+    assert [row[:2] for row in found] == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2)]
+    assert len({(search, x) for search, _, x in found if x in untried[search]}) == len(found)
+
+
 def test_every_logged_search_gets_its_proposals(spark, medium_tables):
     searches = sorted(set(pd.read_parquet(f"{medium_tables}/search_log.parquet")["search_id"]))
     proposals = propose_next_trials(spark, medium_tables, proposals=2)
