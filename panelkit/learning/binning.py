@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -49,3 +50,19 @@ class Bins:
         nodes, splits = model.nodes.copy(), model.nodes[model.is_split]
         nodes["threshold"][model.is_split] = self.edges[splits["feature"], splits["threshold"].astype(int)]
         return replace(model, nodes=nodes)
+
+
+def fit_on_shared_bins(matrix: Matrix, bins: int, trees: int, fit: Callable[[Matrix, int], TreeModel]) -> TreeModel:
+    """The mean of separately fitted trees. ``fit`` gets the rows, binned and cached once, and the tree's number."""
+
+    def fit_all(rows: Matrix) -> TreeModel:
+        return TreeModel.from_trees(rows.names, rows.fit_each(lambda tree_no: fit(rows, tree_no), range(trees)))
+
+    if not matrix.rows:
+        return fit_all(matrix)
+    cuts = Bins.of(matrix, bins)
+    numbered = matrix.frame.withColumn(VECTOR, cuts.numbers()).persist()
+    try:
+        return cuts.on_values(fit_all(Matrix(numbered, matrix.names, numbered.count())))
+    finally:
+        numbered.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelkit.functions.draws import derive_seed, uniform_sql
+from panelkit.learning.binning import fit_on_shared_bins
 from panelkit.learning.matrix import Matrix
 from panelkit.learning.mllib import ForestRegressor, fit_estimator
 from panelkit.learning.trees import TreeModel
@@ -146,11 +147,11 @@ class TraceableForest:
         limits = {"max_depth": self.max_depth, "min_leaf": self.min_leaf}
         single = Forest(trees=1, features_per_split=float(self.feature_share), bootstrap=False, **limits)
 
-        def fit_tree(tree_no: int) -> TreeModel:
+        def fit_tree(rows: Matrix, tree_no: int) -> TreeModel:
             copies = self._copies(tree_no, seed)
-            return single.fit(matrix, target, copies if weight is None else copies * weight, derive_seed(seed, tree_no))
+            return single.fit(rows, target, copies if weight is None else copies * weight, derive_seed(seed, tree_no))
 
-        return TreeModel.from_trees(matrix.names, matrix.fit_each(fit_tree, range(self.trees)))
+        return fit_on_shared_bins(matrix, single.bins, self.trees, fit_tree)
 
 
 @dataclass(frozen=True)

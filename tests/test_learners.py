@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import is_hit, is_leaver
 from panelkit.learning import scoring
+from panelkit.learning.binning import fit_on_shared_bins
 from panelkit.learning.boosting import Boosting, GuardedBoosting
 from panelkit.learning.learners import Forest, FromEstimator, TraceableForest, Tree
 from panelkit.learning.matrix import cached_matrix
@@ -53,6 +54,15 @@ def test_scores_equal_those_of_mllib(matrix, kind, options):
     np.testing.assert_allclose(local(scores, CUSTOMER)["prob"], local(expected, CUSTOMER)["prob"])
 
 
+@pytest.mark.parametrize("count, expected", [(1000, [1.0, 0.0, 0.0, 1.0]), (0, [0.0] * 4)])
+def test_trees_on_shared_bins_read_the_values_themselves(spark, count, expected):
+    table = spark.range(count).selectExpr(f"id AS {CUSTOMER}", f"202101 AS {MONTH}", "100 * nullif(id % 10, 0) AS a")
+    is_missing_or_high = (F.col(CUSTOMER) % 10).isin(0, 8, 9)
+    with cached_matrix(table) as matrix:
+        model = fit_on_shared_bins(matrix, 32, 2, lambda rows, _: Tree().fit(rows, is_missing_or_high))
+    assert list(model.predict(np.array([[np.nan], [100.0], [700.0], [800.0]]))) == expected
+
+
 def test_a_rare_class_keeps_its_split(spark):
     rare = spark.range(10_000).selectExpr(f"id AS {CUSTOMER}", f"202101 AS {MONTH}", "nullif(id % 10, 0) AS a")
     with cached_matrix(rare) as matrix:
