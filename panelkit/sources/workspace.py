@@ -11,11 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.runtime import shared_folder
+from panelkit.runtime import shared_folder, stack
 from panelkit.sources import files
 from panelkit.sources.tables import write_delimited
 
 _WIDE_TABLE_COLUMNS = 100
+ENTRIES_PER_GENERATION = 32
 
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
@@ -30,26 +31,59 @@ def _as_json(settings: object) -> str:
 
 
 def _unique_name() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclasses.dataclass(frozen=True)
 class Log:
-    """An append-only table. Every entry has a folder of its own, so several jobs may append at once."""
+    """An append-only table. Every entry has a folder of its own, so several jobs may append at once.
+
+    Entries go to the current generation. When that is full, all rows so far are packed into one table, which opens
+    the next. A read takes that table and lists two generations, however long the log is. Nothing is removed.
+    """
 
     spark: SparkSession
     path: str
 
     def append(self, rows: DataFrame, entry: str | None = None) -> None:
         """Add the rows, stamped with the time in ``logged_at``. A named entry can be retried without doubling."""
-        stamped = rows.withColumn("logged_at", F.current_timestamp())
-        parquet_writer(stamped).mode("overwrite").save(f"{self.path}/{entry or _unique_name()}")
+        entry, written_to = entry or _unique_name(), None
+        stamped = rows.withColumns({"logged_at": F.current_timestamp(), "_entry": F.lit(entry)})
+        # Should other jobs close the generation meanwhile, a later pack could miss this entry, so it is written again.
+        while written_to != (generation := self._latest_pack()[0]):
+            parquet_writer(stamped).mode("overwrite").save(f"{self._folder(generation)}/{entry}")
+            written_to = generation
+        if len(files.children(self.spark, self._folder(generation))) >= ENTRIES_PER_GENERATION:
+            parquet_writer(self._rows()).save(f"{self.path}/_packs/{generation + 1:08d}-{_unique_name()}")
 
     def read(self, without: str | None = None) -> DataFrame | None:
         """The entries that were written to their end, less the one named ``without``; None while there is none."""
-        entries = [f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name != without]
-        complete = [entry for entry in entries if files.is_complete(self.spark, entry)]
-        return self.spark.read.parquet(*complete) if complete else None
+        rows = self._rows(without)
+        return None if rows is None else rows.drop("_entry")
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation:08d}" if generation else self.path
+
+    def _latest_pack(self) -> tuple[int, str | None]:
+        """The current generation, and the table that opened it."""
+        for name in reversed(files.children(self.spark, f"{self.path}/_packs")):
+            if files.is_complete(self.spark, pack := f"{self.path}/_packs/{name}"):
+                return int(name.partition("-")[0]), pack
+        return 0, None
+
+    def _rows(self, without: str | None = None) -> DataFrame | None:
+        generation, pack = self._latest_pack()
+        entries = {
+            name: f"{folder}/{name}"
+            for folder in map(self._folder, range(max(generation - 1, 0), generation + 1))
+            for name in files.children(self.spark, folder)
+            if name != without and files.is_complete(self.spark, f"{folder}/{name}")
+        }
+        parts = [self.spark.read.parquet(*entries.values())] if entries else []
+        if pack:
+            is_replaced = F.col("_entry").isin([*entries, without]).eqNullSafe(True)
+            parts.append(self.spark.read.parquet(pack).where(~is_replaced))
+        return stack(parts) if parts else None
 
 
 def experiments_log(spark: SparkSession, path: str | None = None) -> Log:
@@ -93,9 +127,18 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def save_as_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a Parquet table and enter it in the catalog as ``name``, in place of any earlier one."""
-        parquet_writer(frame).mode(self._claim(name)).option("path", self.path(name)).saveAsTable(name)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+        """Write a Parquet table and enter it in the catalog as ``name``, in place of any earlier one.
+
+        Only the entry is replaced, once the new files are whole. A managed table would lose its files with its entry,
+        so it is refused.
+        """
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"The table {name} was not written by a job, so it is not replaced")
+        stored = self.save(name, frame)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        catalog.createTable(name, files.qualified(self.spark, self.path(name)), "parquet", stored.schema)
+        return stored
 
     def export(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write headed text; ``name`` ends in ``.csv``, ``.csv.gz`` or ``.tsv``.

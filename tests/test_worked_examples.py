@@ -244,6 +244,12 @@ def test_every_text_form_gives_the_tables_own_totals(spark, panel):
     assert rows(totals.where("column_name = 'x'")) == expected
 
 
+def test_a_second_round_trip_replaces_the_named_tables(spark, panel):
+    for value in (1.5, 2.5):
+        loading.panel_file_round_trip(spark, panel("x", [(1, JAN, value)]))
+        assert rows(spark.table("panel_tsv")) == [(1, JAN, value)]
+
+
 def test_neighbours_are_ordered_by_shared_leaves_then_by_id(spark, tables):
     data = tables("forest_leaves", f"{CUSTOMER} leaves", [(1, [0, 0, 0, 0]), (2, [0, 1, 1, 1]), (3, [0, 0, 0, 2])])
     found = rows(segments.forest_neighbours(spark, data), CUSTOMER, "position", "neighbour", "proximity")
