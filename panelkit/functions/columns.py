@@ -5,6 +5,7 @@ They are SQL text in a single ``select``, which Spark plans far faster than a th
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_sql(value: float) -> str:
+    """A finite number as an exact SQL double."""
+    return f"{float(value)!r}D"
+
+
+def finite_sql(name: str) -> str:
+    """SQL for a column with null in place of NaN and infinities."""
+    return f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)"
+
+
+def array_sql(numbers: Sequence[float] | np.ndarray, element_type: str) -> str:
+    """Numbers as a constant SQL array. They pass the parser as one string, however many they are."""
+    items = ",".join(map(repr, np.asarray(numbers).tolist()))
+    texts = f"split('{items}', ',')" if items else "array()"
+    return f"CAST({texts} AS array<{element_type}>)"
+
+
 def double_array(columns: Sequence[str], missing: float | None = None) -> Column:
     """The columns as one ``array<double>``; nulls are kept unless ``missing`` stands in for them."""
     template = "double({})" if missing is None else f"coalesce(double({{}}), {float(missing)!r}D)"

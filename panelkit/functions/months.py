@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from panelkit.schema import MONTH
 
 
-def month_index() -> Column:
-    """A number that grows by one from each calendar month to the next, also across years."""
-    return F.expr(f"{MONTH} div 100 * 12 + {MONTH} % 100")
-
-
 def shift_month(month: int, months: int) -> int:
     """The month that lies ``months`` calendar months later (earlier if negative)."""
     year, offset = divmod(month // 100 * 12 + month % 100 - 1 + months, 12)

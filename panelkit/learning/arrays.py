@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Intermediate results have a cell per row and tree, so batches are worked through in pieces that fit the CPU cache.
 _ROWS_PER_STEP = 512
-_ELEMENT_TYPES = {"double": np.float64, "int": np.int32}
+_ELEMENT_TYPES = {"double": np.float64, "int": np.int32, "smallint": np.int16}
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -25,14 +25,18 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def in_steps(function: Callable[..., np.ndarray], element_type: str, *matrices: np.ndarray) -> pa.Array:
+    """One list per row, from a function that takes some rows of each matrix and treats each row on its own."""
+    starts = range(0, max(len(matrices[0]), 1), _ROWS_PER_STEP)
+    pieces = [function(*(matrix[start : start + _ROWS_PER_STEP] for matrix in matrices)) for start in starts]
+    return to_lists(np.concatenate(pieces).astype(_ELEMENT_TYPES[element_type], copy=False))
+
+
 def map_rows(function: Callable[..., np.ndarray], element_type: str, *columns: Column) -> Column:
-    """An array column from a function that takes one matrix per input column and treats each row on its own."""
+    """An array column from such a function, which gets one matrix per input column."""
 
     def apply(*batches: pa.Array) -> pa.Array:
-        matrices = [to_matrix(batch) for batch in batches]
-        starts = range(0, len(batches[0]), _ROWS_PER_STEP)
-        pieces = [function(*(matrix[start : start + _ROWS_PER_STEP] for matrix in matrices)) for start in starts]
-        return to_lists(np.concatenate(pieces).astype(_ELEMENT_TYPES[element_type], copy=False))
+        return in_steps(function, element_type, *map(to_matrix, batches))
 
     # Marked so that the optimizer never copies the call into a filter and runs it twice.
     return F.arrow_udf(apply, f"array<{element_type}>").asNondeterministic()(*columns)

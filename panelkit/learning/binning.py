@@ -1,55 +1,92 @@
-"""Cut points that are found once and shared by all the trees of a model."""
+"""Cut points that are found once, from all rows, and shared by all the trees that are fitted on a matrix."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.draws import derive_seed, uniform
-from panelkit.learning.arrays import map_rows, to_matrix
-from panelkit.learning.matrix import VECTOR, Matrix
-from panelkit.learning.trees import TreeModel
+from panelkit.learning.arrays import map_rows
+from panelkit.learning.matrix import MISSING, VECTOR, Matrix
+from panelkit.learning.trees import BEYOND_ALL_VALUES, TreeModel
+from panelkit.operators.ordering import accumulate
+from panelkit.operators.quantiles import value_counts
 
-_SAMPLED_ROWS_PER_BIN = 200
+
+def _bin_ranges(matrix: Matrix, bins: int) -> DataFrame:
+    """The ``low`` and ``high`` value in every bin of every feature, from exact counts."""
+    cells = matrix.frame.select(F.posexplode(vector_to_array(F.col(VECTOR))).alias("column_no", "value"))
+    is_known = (F.col("value") > MISSING).cast("long")
+    # One value cannot use more than one bin, so it weighs no more than that and leaves the others to rarer values.
+    weight = is_known * F.least("count", F.lit(math.ceil(matrix.rows / bins)))
+    ranked = accumulate(
+        value_counts(cells, ["column_no"]),
+        ["value"],
+        ["column_no"],
+        sums={"rank": is_known, "reached": weight},
+        totals={"n_distinct": is_known, "total": weight, "n_missing": 1 - is_known},
+    )
+    room = bins - F.col("n_missing")
+    by_weight = 1 + F.floor((F.col("reached") - weight / 2) * room / F.col("total"))
+    bin_no = F.when((is_known == 0) | (F.col("n_distinct") <= room), F.col("rank")).otherwise(by_weight)
+    return ranked.groupBy("column_no", bin_no.alias("bin_no")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
 
 
 @dataclass(frozen=True, eq=False)
 class Bins:
-    """A row of ascending ``edges`` per feature, padded with infinity. A value's bin is the number of edges below it."""
+    """A row of ascending ``edges`` per feature, ending in infinity. A value's bin is the number of edges below it."""
 
     edges: np.ndarray
 
     @classmethod
     def of(cls, matrix: Matrix, bins: int) -> Bins:
-        """Equally filled bins, from a sample chosen by the rows' keys. The matrix must have rows."""
-        sample = matrix.frame.where(uniform(derive_seed(0, "bins")) < _SAMPLED_ROWS_PER_BIN * bins / matrix.rows)
-        values = to_matrix(sample.select(vector_to_array(F.col(VECTOR))).toArrow().column(0))
-        edges = np.full((values.shape[1], bins - 1), np.inf)
-        for own, column in zip(edges, values.T):
-            distinct, counts = np.unique_counts(column)
-            lower = np.arange(len(distinct) - 1)
-            if len(distinct) > bins:
-                reached = np.searchsorted(counts.cumsum(), len(column) * np.arange(bins - 1) / (bins - 1))
-                lower = np.unique(reached.clip(max=lower[-1]))
-            own[: len(lower)] = distinct[lower] / 2 + distinct[lower + 1] / 2
+        """About equally filled bins. Missing values have the first to themselves, and few values one bin each."""
+        ranges = _bin_ranges(matrix, bins).toArrow().to_pandas().sort_values("bin_no")
+        edges = np.full((len(matrix.names), bins), np.inf)
+        for column_no, own in ranges.groupby("column_no"):
+            below, above = own["high"].to_numpy()[:-1], own["low"].to_numpy()[1:]
+            middle = below / 2 + above / 2
+            edges[column_no, : len(middle)] = np.where(middle < above, middle, below)
         return cls(edges)
 
+    @property
+    def varies(self) -> np.ndarray:
+        """For each feature, whether it has more than one bin."""
+        return np.isfinite(self.edges[:, 0])
+
+    @property
+    def has_missing(self) -> np.ndarray:
+        """For each feature, whether its first bin holds missing values and there are others beside it."""
+        return self.edges[:, 0] < MISSING / 4
+
     def numbers(self) -> Column:
-        """The feature vector with each value replaced by its bin."""
+        """The bin of each of the row's features, as an array."""
         edges = self.edges
-        binned = map_rows(lambda rows: sum(rows > edge for edge in edges.T), "double", vector_to_array(F.col(VECTOR)))
-        return array_to_vector(binned).alias(VECTOR)
+        return map_rows(lambda rows: sum(rows > edge for edge in edges.T), "smallint", vector_to_array(F.col(VECTOR)))
 
     def on_values(self, model: TreeModel) -> TreeModel:
         """A model fitted on bin numbers, as one that reads the values themselves."""
-        nodes, splits = model.nodes.copy(), model.nodes[model.is_split]
-        nodes["threshold"][model.is_split] = self.edges[splits["feature"], splits["threshold"].astype(int)]
-        return replace(model, nodes=nodes)
+        splits = model.nodes[model.is_split]
+        edges = self.edges[splits["feature"], splits["threshold"].astype(int)]
+        return _with_thresholds(model, edges.clip(max=BEYOND_ALL_VALUES))
+
+    def on_numbers(self, model: TreeModel) -> TreeModel:
+        """The reverse of ``on_values``."""
+        splits = model.nodes[model.is_split]
+        return _with_thresholds(model, (self.edges[splits["feature"]] < splits["threshold"][:, None]).sum(axis=1))
+
+
+def _with_thresholds(model: TreeModel, thresholds: np.ndarray) -> TreeModel:
+    nodes = model.nodes.copy()
+    nodes["threshold"][model.is_split] = thresholds
+    return replace(model, nodes=nodes)
 
 
 def fit_on_shared_bins(matrix: Matrix, bins: int, trees: int, fit: Callable[[Matrix, int], TreeModel]) -> TreeModel:
@@ -60,8 +97,8 @@ def fit_on_shared_bins(matrix: Matrix, bins: int, trees: int, fit: Callable[[Mat
 
     if not matrix.rows:
         return fit_all(matrix)
-    cuts = Bins.of(matrix, bins)
-    numbered = matrix.frame.withColumn(VECTOR, cuts.numbers()).persist()
+    cuts = matrix.once(("bins", bins), lambda: Bins.of(matrix, bins))
+    numbered = matrix.frame.withColumn(VECTOR, array_to_vector(cuts.numbers().cast("array<double>"))).persist()
     try:
         return cuts.on_values(fit_all(Matrix(numbered, matrix.names, numbered.count())))
     finally:

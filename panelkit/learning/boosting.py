@@ -1,100 +1,70 @@
-"""Newton boosting on the logistic loss, from the log-odds of the base rate.
+"""Gradient-boosted trees from the log-odds of the base rate, for any number of models at once.
 
-Each tree is an MLlib regression of (y - p) / p(1 - p) with weights p(1 - p), whose leaf means are Newton steps
-(Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). MLlib's own boosting is not used, because it
-cannot start from the base rate, limit the leaves or go on from a model that it has fitted.
+The seeds of an ensemble, the folds of a cross-validation and the trials of a search advance in step on one binned,
+cached copy of the rows, which holds an array with each model's margin. Every round of every model takes its own
+gradient and is one MLlib fit; see ``newton``. Margins are SQL expressions, so no round starts a Python worker.
+
+MLlib's own boosting is not used, because it cannot start from the base rate, limit the leaves, take missing values or
+go on from a model that it has fitted.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable, Iterator
-from contextlib import closing
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field, replace
 
-import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.draws import derive_seed
+from panelkit.functions.columns import array_sql
+from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.binning import Bins
-from panelkit.learning.learners import MAX_DEPTH, Forest, Tree
-from panelkit.learning.matrix import Matrix
-from panelkit.learning.scoring import with_scores
+from panelkit.learning.learners import Learner
+from panelkit.learning.matrix import VECTOR, Matrix
+from panelkit.learning.newton import MISSING_BIN, SMALLEST_CURVATURE, Round
+from panelkit.learning.tree_sql import total_sql
 from panelkit.learning.trees import TreeModel
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features
+from panelkit.runtime import materialize
+from panelkit.schema import KEYS
 
-_LONGEST_LINEAGE = 4
-_FIRST_GUARDED_DEPTH = 6
-_SPARE_LEVELS = 2
-_SMALLEST_CURVATURE = 1e-6
+# So many trees per model are applied as expressions before one pass adds them to the stored margins.
+ROUNDS_PER_STRETCH = 10
 _NO_GAIN = 1e-4
 
-_CHANCE = "1 / (1 + exp(-margin))"
-_CURVATURE = f"greatest({_CHANCE} * (1 - {_CHANCE}), {_SMALLEST_CURVATURE}D)"
 
+@dataclass(frozen=True, eq=False)
+class Fit:
+    """One model to be fitted. Rows whose ``target`` is null take no part in it."""
 
-def _newton_problem() -> tuple[Column, Column]:
-    """The target and the weight of the next trees."""
-    return F.expr(f"(y - {_CHANCE}) / {_CURVATURE}"), F.expr(f"w * {_CURVATURE}")
+    learner: Learner
+    target: Column
+    weight: Column | None = None
+    seed: int = 0
 
 
-def _boost(
-    matrix: Matrix,
-    target: Column,
-    weight: Column | None,
-    rounds: int,
-    bins: int,
-    next_trees: Callable[[Matrix, TreeModel], TreeModel],
-) -> Iterator[TreeModel]:
-    """The model without trees, and again after each stage, until it has ``rounds`` trees or no tree can split.
+class Booster(ABC):
+    """A learner that adds up to ``rounds`` trees, on features that are cut into ``bins``."""
 
-    ``next_trees`` takes the binned rows with their ``margin``, and the trees so far.
-    """
-    outcome = {"y": target.cast("double"), "w": F.lit(1.0) if weight is None else weight.cast("double")}
-    rows = matrix.frame.withColumns(outcome).where("y IS NOT NULL AND w > 0")
-    count, rate = rows.selectExpr("count(*)", "coalesce(sum(y * w) / sum(w), 0)").first()
-    rate = min(max(rate, _SMALLEST_CURVATURE), 1 - _SMALLEST_CURVATURE)
-    start = {"logistic": True, "offset": math.log(rate / (1 - rate))}
-    grown = TreeModel.from_trees(matrix.names, [], averaged=False)
-    yield replace(grown, **start)
-    if not count:
-        return
-
-    def as_matrix(frame: DataFrame) -> Matrix:
-        return Matrix(frame, matrix.names, count)
-
-    cuts = Bins.of(as_matrix(rows), bins)
-    first = rows.select(cuts.numbers(), "y", "w", F.lit(start["offset"]).alias("margin"))
-    states = [first.persist()]
-    try:
-        while len(grown.roots) < rounds and (trees := next_trees(as_matrix(states[-1]), grown)).is_split.any():
-            grown = TreeModel.from_trees(matrix.names, [grown, trees], averaged=False)
-            yield replace(cuts.on_values(grown), **start)
-            # Margins follow from the first state and the trees, so starting over from those replaces a checkpoint.
-            if len(states) == _LONGEST_LINEAGE:
-                trees = grown
-                while len(states) > 1:
-                    states.pop().unpersist()
-            scored = with_scores(as_matrix(states[-1]), [replace(trees, averaged=False)])
-            states.append(scored.withColumn("margin", F.expr("margin + scores[0]")).drop("scores").persist())
-    finally:
-        while states:
-            states.pop().unpersist()
-
-
-def _last(stages: Iterator[TreeModel]) -> TreeModel:
-    with closing(stages):
-        for model in stages:
-            pass
-    return model
+    @abstractmethod
+    def next_tree(self, turn: Round) -> TreeModel | None:
+        """The tree to add, with its final leaf values, or None to stop."""
+
+    def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
+        """Boost one model. ``fit_together`` is quicker for several."""
+        return fit_together(matrix, [Fit(self, target, weight, seed)])[0]
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees, each cut to ``max_leaves`` best split first.
+class Boosting(Booster):
+    """Gradient-boosted trees, each grown to ``max_leaves`` best split first.
 
-    ``feature_share`` is drawn per split and ``row_share`` per tree. At a low learning rate the gradient hardly moves
-    from one round to the next, so as many trees as add up to a step of ``refresh_step`` are grown from one gradient,
-    in the same passes over the rows. A ``refresh_step`` of 0 takes the gradient anew for every tree.
+    ``feature_share`` and ``row_share`` are drawn per tree. Boosting ends early at a tree that finds no split, unless
+    ``keep_stumps`` has it add that single leaf and go on.
     """
 
     rounds: int = 100
@@ -104,49 +74,27 @@ class Boosting:
     feature_share: float = 1.0
     bins: int = 31
     row_share: float = 1.0
-    refresh_step: float = 0.3
-
-    def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Boost for all rounds, or until no split lowers the loss."""
-        return _last(self.stages(matrix, target, weight, seed))
-
-    def stages(
-        self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0
-    ) -> Iterator[TreeModel]:
-        """The model as it grows, for callers that decide when to stop. Close it to release the cached rows."""
-        return _boost(matrix, target, weight, self.rounds, self.bins, lambda *so_far: self._next_trees(*so_far, seed))
-
-    def _next_trees(self, state: Matrix, grown: TreeModel, seed: int) -> TreeModel:
-        done = len(grown.roots)
-        forest = Forest(
-            trees=min(self.rounds - done, max(1, int(self.refresh_step / self.learning_rate))),
-            max_depth=max(self.max_leaves.bit_length(), int(grown.nodes["depth"].max(initial=0))) + 1,
-            min_leaf=self.min_leaf,
-            max_leaves=self.max_leaves,
-            features_per_split=float(self.feature_share),
-            row_share=self.row_share,
-            bootstrap=False,
-            bins=self.bins,
-        )
-        while True:
-            trees = forest.fit(state, *_newton_problem(), derive_seed(seed, done))
-            at_the_limit = trees.nodes["tree_no"][trees.nodes["depth"] == forest.max_depth]
-            if (trees.leaves_per_tree()[at_the_limit] == self.max_leaves).all():
-                break
-            forest = replace(forest, max_depth=2 * forest.max_depth)
-        trees = trees.cut_unprofitable(_NO_GAIN)
-        # Successive Newton steps shrink as a leaf's chance nears its rate; this is about what they add up to.
-        step = forest.trees * self.learning_rate * trees.nodes["value"]
-        trees.nodes["value"] = np.sign(step) * np.log1p(np.abs(step)) / forest.trees
-        return trees
-
-    def for_more_rows(self, factor: float) -> "Boosting":
+    keep_stumps: bool = False
+
+    def next_tree(self, turn: Round) -> TreeModel | None:
+        """The best tree on this round's share of rows and features, with leaves of rate times Newton step."""
+        if turn.n_rows < 2 * self.min_leaf and not self.keep_stumps:
+            return None
+        if self.row_share < 1:
+            turn = replace(turn, rows=turn.rows.where(f"{uniform_sql(turn.seed)} < {self.row_share}"))
+        features = choose_features(turn.names, self.feature_share, turn.seed)
+        tree = turn.grow(features, self.min_leaf, lambda full: full.beyond_leaves(self.max_leaves), self.max_leaves - 1)
+        tree = tree.cut_unprofitable(_NO_GAIN)
+        tree.nodes["value"] *= self.learning_rate
+        return tree if self.keep_stumps or tree.is_split.any() else None
+
+    def for_more_rows(self, factor: float) -> Boosting:
         """Settings tuned on a sample, carried over to ``factor`` times as many rows."""
         return replace(self, min_leaf=max(1, round(self.min_leaf * factor)))
 
 
 @dataclass(frozen=True)
-class GuardedBoosting:
+class GuardedBoosting(Booster):
     """Boosting that needs no tuning, on a matrix that includes canaries.
 
     A node whose best split is a canary stays a leaf, and training ends when that happens at a root. Leaf scores are
@@ -160,27 +108,141 @@ class GuardedBoosting:
     feature_share: float = 0.5
     bins: int = 31
 
-    def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
-        """Add trees until a root prefers noise, cannot split, or ``max_rounds`` is reached."""
-
-        def next_tree(state: Matrix, grown: TreeModel) -> TreeModel:
-            done = len(grown.roots)
-            recent = grown.nodes["depth"][grown.nodes["tree_no"] >= done - 5].tolist()
-            features = self.features_for(state.names, derive_seed(seed, done))
-            return self._grow(state.select(features), max(recent, default=_FIRST_GUARDED_DEPTH) + _SPARE_LEVELS)
+    @property
+    def rounds(self) -> int:
+        """The limit, should no root ever prefer noise."""
+        return self.max_rounds
 
-        return _last(_boost(matrix, target, weight, self.max_rounds, self.bins, next_tree))
+    def next_tree(self, turn: Round) -> TreeModel | None:
+        """The tree down to its first splits on noise; None if its root prefers noise or cannot split."""
+        features = self.features_for(turn.names, turn.seed)
+        tree = turn.grow(features, self.min_leaf, lambda full: full.splits_on(CANARY_PREFIX))
+        tree.nodes["value"] = (self.learning_rate * tree.nodes["value"]).clip(-self.leaf_bound, self.leaf_bound)
+        return tree if tree.is_split.any() else None
 
     def features_for(self, names: tuple[str, ...], seed: int) -> list[str]:
         """One tree's share of the real features and, drawn apart so that no tree is unguarded, of the canaries."""
         kinds = ([name for name in names if name.startswith(CANARY_PREFIX) == is_noise] for is_noise in (False, True))
         return [name for kind in kinds for name in choose_features(kind, self.feature_share, seed)]
 
-    def _grow(self, state: Matrix, depth: int) -> TreeModel:
-        """The guarded tree. Levels below canaries are wasted passes, so it grows deeper only when it has to."""
-        grown = Tree(max_depth=depth, min_leaf=self.min_leaf, bins=self.bins).fit(state, *_newton_problem())
-        tree = grown.cut_at(grown.splits_on(CANARY_PREFIX))
-        if tree.nodes["depth"].max() == depth < MAX_DEPTH:
-            return self._grow(state, 2 * depth)
-        tree.nodes["value"] = (self.learning_rate * tree.nodes["value"]).clip(-self.leaf_bound, self.leaf_bound)
-        return tree
+
+@dataclass
+class _Lane:
+    """One model of a run. The stored margins hold its first ``stored`` trees."""
+
+    number: int
+    fit: Fit
+    n_rows: int
+    rate: float
+    trees: list[TreeModel] = field(default_factory=list)
+    stored: int = 0
+    has_stopped: bool = False
+
+    @property
+    def offset(self) -> float:
+        rate = min(max(self.rate, SMALLEST_CURVATURE), 1 - SMALLEST_CURVATURE)
+        return math.log(rate / (1 - rate))
+
+    def is_short_of(self, rounds: float) -> bool:
+        return 0 < self.rate < 1 and not self.has_stopped and len(self.trees) < min(rounds, self.fit.learner.rounds)
+
+
+def _binned(matrix: Matrix, bins: int) -> tuple[Bins, DataFrame]:
+    cuts = Bins.of(matrix, bins)
+    numbered = matrix.frame.withColumn("_bins", cuts.numbers()).drop(VECTOR)
+    return cuts, materialize(Matrix(numbered, matrix.names, matrix.rows).laid_out())
+
+
+class BoostingRun(AbstractContextManager):
+    """Boosted models that grow in step on one matrix. Use it in a ``with`` block, which releases the cached rows.
+
+    ``starts`` gives each fit the trees that an earlier run on the same matrix left, to go on from; the result is that
+    of an unbroken run. A model whose target does not vary gets no trees.
+    """
+
+    def __init__(self, matrix: Matrix, fits: Sequence[Fit], starts: Sequence[Sequence[TreeModel]] = ()):
+        if len(bins := {fit.learner.bins for fit in fits}) != 1:
+            raise ValueError("A run takes one or more fits with the same number of bins")
+        self._matrix, self._state = matrix, None
+        self._cuts, binned = matrix.once(("binned", *bins), lambda: _binned(matrix, *bins))
+        targets = F.array(*(fit.target.cast("double") for fit in fits))
+        weights = F.array(*(F.lit(1.0) if fit.weight is None else fit.weight.cast("double") for fit in fits))
+        rows = binned.select(*KEYS, F.col("_bins").alias("bins"), targets.alias("ys"), weights.alias("ws"))
+
+        cells = rows.selectExpr("posexplode(arrays_zip(ys, ws))").where("col.ys IS NOT NULL AND col.ws > 0")
+        totals = cells.groupBy("pos").agg(F.count("*"), F.expr("sum(col.ys * col.ws) / sum(col.ws)")).collect()
+        totals = {number: (count, rate) for number, count, rate in totals}
+        self._lanes = [_Lane(number, fit, *totals.get(number, (0, 0.0))) for number, fit in enumerate(fits)]
+        for lane, trees in zip(self._lanes, starts):
+            lane.trees = [tree.reading(matrix.names) for tree in trees]
+        offsets = array_sql([lane.offset for lane in self._lanes], "double")
+        self._first_state = rows.withColumn("margins", F.expr(offsets))
+
+    def __exit__(self, *_) -> None:
+        if self._state is not None:
+            self._state.unpersist()
+
+    @property
+    def models(self) -> list[TreeModel]:
+        """The models as they stand."""
+        names, combination = self._matrix.names, {"averaged": False, "logistic": True}
+        return [TreeModel.from_trees(names, lane.trees, offset=lane.offset, **combination) for lane in self._lanes]
+
+    def stretches(self, rounds: float = math.inf) -> Iterator[list[list[TreeModel]]]:
+        """Grow every model to ``rounds`` trees or to its own end, and give each one's new trees after every stretch."""
+        while growing := [lane for lane in self._lanes if lane.is_short_of(rounds)]:
+            self._store_margins()
+            self._matrix.fit_each(lambda lane: self._advance(lane, rounds), growing)
+            yield [lane.trees[lane.stored :] for lane in self._lanes]
+
+    def grow(self, rounds: float = math.inf) -> list[TreeModel]:
+        """The models after all those ``stretches``."""
+        for _ in self.stretches(rounds):
+            pass
+        return self.models
+
+    def _advance(self, lane: _Lane, rounds: float) -> None:
+        outcome = f"ys[{lane.number}] AS y", f"ws[{lane.number}] AS w"
+        own = self._state.selectExpr(*KEYS, "bins", "margins", *outcome).where("y IS NOT NULL AND w > 0")
+        while lane.is_short_of(min(rounds, lane.stored + ROUNDS_PER_STRETCH)):
+            rows = own.selectExpr("*", f"1 / (1 + exp(-{self._margin_sql(lane)})) AS chance")
+            seed = derive_seed(lane.fit.seed, len(lane.trees))
+            turn = Round(rows, lane.n_rows, self._matrix.names, self._cuts, lane.trees, seed)
+            if (tree := lane.fit.learner.next_tree(turn)) is None:
+                lane.has_stopped = True
+            else:
+                lane.trees.append(tree)
+
+    def _margin_sql(self, lane: _Lane) -> str:
+        """The stored margin plus the next stretch of trees."""
+        pending = TreeModel.from_trees(self._matrix.names, lane.trees[lane.stored : lane.stored + ROUNDS_PER_STRETCH])
+        return total_sql(self._cuts.on_numbers(pending), "bins", f"margins[{lane.number}]", MISSING_BIN)
+
+    def _store_margins(self) -> None:
+        """Add the pending trees of all models, in one pass per stretch. A checkpoint backs the cached result."""
+        while self._state is None or any(lane.stored < len(lane.trees) for lane in self._lanes):
+            earlier = self._first_state if self._state is None else self._state
+            margins = F.expr(f"array({', '.join(map(self._margin_sql, self._lanes))})")
+            self._state = materialize(earlier.withColumn("margins", margins)).persist()
+            earlier.unpersist()
+            self._state.count()
+            for lane in self._lanes:
+                lane.stored = min(len(lane.trees), lane.stored + ROUNDS_PER_STRETCH)
+
+
+def trial_cost(settings: pd.DataFrame) -> pd.Series:
+    """The relative time of trials: their rounds, and about ten rounds' worth to set each up and judge it."""
+    return settings["rounds"] + 10.0
+
+
+def can_run_in_step(fits: Sequence[Fit]) -> bool:
+    """Whether the fits can share one ``BoostingRun``."""
+    return all(isinstance(fit.learner, Booster) for fit in fits) and len({fit.learner.bins for fit in fits}) == 1
+
+
+def fit_together(matrix: Matrix, fits: Sequence[Fit]) -> list[TreeModel]:
+    """One model per fit: boosted in step if they can be, and otherwise fitted side by side."""
+    if not can_run_in_step(fits):
+        return matrix.fit_each(lambda fit: fit.learner.fit(matrix, fit.target, fit.weight, fit.seed), fits)
+    with BoostingRun(matrix, fits) as run:
+        return run.grow()

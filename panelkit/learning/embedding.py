@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.learning.arrays import map_rows, to_matrix
+from panelkit.learning.wide_embedding import (
+    MAX_PASSES,
+    NO_LENGTH,
+    NO_VARIANCE,
+    SPARE_DIRECTIONS,
+    TOLERANCE,
+    with_wide_embedding,
+)
 from panelkit.runtime import materialize
 
-_BLOCK_WIDTH = 12
-_MAX_PASSES = 30
-_TOLERANCE = 1e-4
-_NO_VARIANCE = 1e-12
-# Keeps the block of directions that is sent to every task under 100 MB.
-_MAX_FLAGS = 1_000_000
+# Keeps the directions sent to every task near 10 MB, and the basis in memory under 700 MB. Beyond it, both are tables.
+MAX_BROADCAST_FLAGS = 100_000
 
 
 def _flag_numbers(leaves: np.ndarray, leaves_per_tree: int) -> np.ndarray:
@@ -53,7 +57,7 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     for _ in range(2):
         block = block - basis @ (basis.T @ block)
     directions, lengths, _ = np.linalg.svd(block, full_matrices=False)
-    return np.ascontiguousarray(directions[:, lengths > 1e-9])
+    return np.ascontiguousarray(directions[:, lengths > NO_LENGTH])
 
 
 def _components(
@@ -63,9 +67,9 @@ def _components(
     width = trees * leaves_per_tree
     means = _gram_product(rows, np.ones((width, 1)), leaves_per_tree)[:, 0] / (trees * count)
     basis, images = np.empty((width, 0)), np.empty((width, 0))
-    block = np.random.default_rng(seed).normal(size=(width, dimensions + _BLOCK_WIDTH))
+    block = np.random.default_rng(seed).normal(size=(width, dimensions + SPARE_DIRECTIONS))
     leading = np.zeros(min(dimensions, width))
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         directions = _new_directions(block, basis)
         if not directions.size:
             break
@@ -73,11 +77,11 @@ def _components(
         basis, images = np.hstack([basis, directions]), np.hstack([images, block])
         variances, rotation = np.linalg.eigh(basis.T @ images)
         before, leading = leading, variances[::-1][:dimensions]
-        if np.allclose(before, leading, rtol=_TOLERANCE, atol=0):
+        if np.allclose(before, leading, rtol=TOLERANCE, atol=0):
             break
     else:
-        logging.getLogger(__name__).warning("The components had not converged after %d passes", _MAX_PASSES)
-    components = basis @ rotation[:, ::-1][:, :dimensions] * (leading > _NO_VARIANCE)
+        logging.getLogger(__name__).warning("The components had not converged after %d passes", MAX_PASSES)
+    components = basis @ rotation[:, ::-1][:, :dimensions] * (leading > NO_VARIANCE)
     return means, np.pad(components, ((0, 0), (0, dimensions - len(leading))))
 
 
@@ -88,8 +92,8 @@ def with_embedding(frame: DataFrame, seed: int, dimensions: int = 2) -> DataFram
     count, trees, leaves_per_tree = shape.first()
     if not count:
         return rows.withColumn("point", F.lit(None).cast("array<double>"))
-    if trees * leaves_per_tree > _MAX_FLAGS:
-        raise ValueError(f"{trees} trees of {leaves_per_tree} leaves exceed the limit of {_MAX_FLAGS} flags")
+    if trees * leaves_per_tree > MAX_BROADCAST_FLAGS:
+        return with_wide_embedding(rows, count, seed, dimensions)
     means, components = _components(rows, count, trees, leaves_per_tree, dimensions, seed)
     centre = means @ components
 

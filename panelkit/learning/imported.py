@@ -6,12 +6,15 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import double_array, quoted
 from panelkit.learning.arrays import to_lists, to_matrix
-from panelkit.learning.scoring import passes
+from panelkit.learning.matrix import MISSING, VECTOR, Matrix
+from panelkit.learning.scoring import can_broadcast, passes
+from panelkit.learning.tree_table import TreeTable
 from panelkit.learning.trees import NODE, TreeModel
 from panelkit.operators.history import delta_sql, lag_sql, rows_behind
 from panelkit.runtime import materialize, stack
@@ -66,7 +69,7 @@ def _model_inputs(panel: DataFrame, names: Sequence[str], month: int | None) ->
         rows = panel.selectExpr(*KEYS, *inputs)
     else:
         rows = rows_behind(panel, month, month).selectExpr(*KEYS, *inputs).where(F.col(MONTH) == month)
-    return rows.select(*KEYS, double_array(aliases).alias("values"))
+    return rows.select(*KEYS, double_array(aliases, MISSING).alias("values"))
 
 
 def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None, with_leaves: bool) -> DataFrame:
@@ -85,7 +88,7 @@ def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None,
                         {
                             "file_name": pa.repeat(file_name, len(rows)),
                             **{key: rows[key] for key in KEYS},
-                            "prob": model.running_scores(reached)[:, -1],
+                            "prob": model.running_scores(model.nodes["value"][reached])[:, -1],
                             "leaves": to_lists(leaves.astype(np.int32)),
                         }
                     )
@@ -94,18 +97,46 @@ def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None,
     return scores if with_leaves else scores.drop("leaves")
 
 
+def _to_table(nodes: DataFrame) -> TreeTable:
+    """One file's nodes as a table of trees, in which splits take the even numbers and leaves the odd ones."""
+    links = {"node": "node", "left_child": "`left`", "right_child": "`right`"}
+    renamed = nodes.selectExpr(
+        "tree_no",
+        *(f"if({old} < 0, -2 * {old} - 1, 2 * {old}) AS {new}" for old, new in links.items()),
+        "lower(feature) AS feature",
+        "threshold",
+        "CAST(NULL AS array<int>) AS categories",
+        "missing_rule = 'left' OR missing_rule = 'zero' AND threshold >= 0 AS missing_left",
+        "gain",
+        "n_rows",
+        "node_value AS value",
+    )
+    names, averaged = nodes.agg(F.sort_array(F.collect_set(F.lower("feature"))), F.bool_or("averaged")).first()
+    return TreeTable(tuple(names) or ("",), materialize(renamed), {"averaged": averaged, "logistic": True})
+
+
+def _score_by_joins(panel: DataFrame, trees: TreeTable, month: int | None, with_leaves: bool) -> DataFrame:
+    rows = _model_inputs(panel, trees.names, month).select(*KEYS, array_to_vector(F.col("values")).alias(VECTOR))
+    rows = trees.with_leaves(Matrix(rows, trees.names)) if with_leaves else rows
+    return trees.scores(Matrix(rows, trees.names)).select(*KEYS, "prob", *(["leaves"] if with_leaves else []))
+
+
 def score_panel(panel: DataFrame, nodes: DataFrame, month: int | None = None, with_leaves: bool = False) -> DataFrame:
     """One ``prob`` per model file and panel row, or per row of one month, and on request the ``leaves`` reached.
 
     Lags and deltas are built only for the features that some split uses. The files are counted first and scored
-    in as few passes as the broadcast limit allows.
+    in as few passes as the broadcast limit allows; a file beyond that limit is scored by joins.
     """
-    sizes = sorted(nodes.groupBy("file_name").count().collect())
-    groups = [[sizes[index]["file_name"] for index in run] for run in passes([size for _, size in sizes])]
+    sizes = dict(sorted(nodes.groupBy("file_name").count().collect()))
+    groups = [list(sizes)[run.start : run.stop] for run in passes(list(sizes.values()))]
     results = []
     for file_names in groups:
-        table = nodes.where(F.col("file_name").isin(file_names)).toArrow().to_pandas()
-        models = {file_name: _to_model(rows) for file_name, rows in table.groupby("file_name")}
-        scores = _score(panel, models, month, with_leaves)
+        own = nodes.where(F.col("file_name").isin(file_names))
+        if can_broadcast(sum(sizes[name] for name in file_names)):
+            models = {name: _to_model(rows) for name, rows in own.toArrow().to_pandas().groupby("file_name")}
+            scores = _score(panel, models, month, with_leaves)
+        else:
+            scores = _score_by_joins(panel, _to_table(own), month, with_leaves)
+            scores = scores.select(F.lit(file_names[0]).alias("file_name"), "*")
         results.append(materialize(scores) if len(groups) > 1 else scores)
     return stack(results)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.binning import fit_on_shared_bins
 from panelkit.learning.matrix import Matrix
-from panelkit.learning.mllib import ForestRegressor, fit_estimator
+from panelkit.learning.mllib import ForestRegressor, fit_estimator, fit_estimator_to_table
+from panelkit.learning.tree_table import TreeTable
 from panelkit.learning.trees import TreeModel
 
 MAX_DEPTH = 30
@@ -58,10 +59,18 @@ class Tree:
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Grow the tree and prune it to these settings."""
-        estimator = DecisionTreeRegressor(
+        return self.trim(fit_estimator(self._estimator(seed), matrix, target, weight, self.min_split))
+
+    def fit_table(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeTable:
+        """The same tree as a table. It passes through memory only if a leaf limit or ``complexity`` keeps it small."""
+        if self.max_leaves or self.complexity > 0:
+            return TreeTable.of(matrix.spark, self.fit(matrix, target, weight, seed))
+        return fit_estimator_to_table(self._estimator(seed), matrix, target, weight, self.min_split)
+
+    def _estimator(self, seed: int) -> DecisionTreeRegressor:
+        return DecisionTreeRegressor(
             maxDepth=_possible_depth(self.max_depth), minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=seed
         )
-        return self.trim(fit_estimator(estimator, matrix, target, weight, min_split=self.min_split))
 
     def trim(self, grown: TreeModel) -> TreeModel:
         """This tree, taken from a larger one with the same rows and leaf size without fitting again."""
@@ -88,28 +97,52 @@ class Forest:
 
     def fit(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeModel:
         """Grow the trees in groups that share their passes over the rows. The tree count alone fixes the groups."""
-        groups = math.ceil(self.trees / _TREES_PER_FIT)
 
-        def grow(group: int) -> TreeModel:
-            share = replace(self, trees=len(range(group, self.trees, groups)))
-            return share._grow(matrix, target, weight, derive_seed(seed, group))
-
-        return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, range(groups)))
-
-    def _grow(self, matrix: Matrix, target: Column, weight: Column | None, seed: int) -> TreeModel:
-        features = self._feature_count(len(matrix.names))
-        estimator = ForestRegressor(
-            numTrees=self.trees,
-            maxDepth=_possible_depth(min(self.max_depth, (self.max_leaves or math.inf) - 1)),
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(features),
-            subsamplingRate=self.row_share,
-            bootstrap=self.bootstrap,
-            maxBins=self.bins,
-            seed=seed,
-        )
-        forest = fit_estimator(estimator, matrix, target, weight, self.min_split)
-        return forest.cut_to_leaves(self.max_leaves) if self.max_leaves else forest
+        def grow(estimator: ForestRegressor) -> TreeModel:
+            trees = fit_estimator(estimator, matrix, target, weight, self.min_split)
+            return trees.cut_to_leaves(self.max_leaves) if self.max_leaves else trees
+
+        return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, self._groups(matrix, seed)))
+
+    def fit_table(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeTable:
+        """The same forest as a table. It passes through memory only if a leaf limit keeps it small."""
+        if self.max_leaves:
+            return TreeTable.of(matrix.spark, self.fit(matrix, target, weight, seed))
+        groups = self._groups(matrix, seed)
+        parts = matrix.fit_each(lambda one: fit_estimator_to_table(one, matrix, target, weight, self.min_split), groups)
+        return TreeTable.averaging(parts, [group.getNumTrees() for group in groups])
+
+    def fit_on_draws(self, matrix: Matrix, target: Column, copies: Column, seed: int = 0) -> TreeTable:
+        """A forest with draws that the caller knows: the array ``copies`` gives the row's weight in each tree.
+
+        That takes one fit per tree. Only one group of trees is in memory at a time.
+        """
+        single, firsts = replace(self, trees=1, bootstrap=False, row_share=1.0), range(0, self.trees, _TREES_PER_FIT)
+        sizes = [min(_TREES_PER_FIT, self.trees - first) for first in firsts]
+
+        def group(first: int, size: int) -> TreeTable:
+            def fit_tree(rows: Matrix, step: int) -> TreeModel:
+                return single.fit(rows, target, copies[first + step], derive_seed(seed, first + step))
+
+            return TreeTable.of(matrix.spark, fit_on_shared_bins(matrix, self.bins, size, fit_tree))
+
+        return TreeTable.averaging(list(map(group, firsts, sizes)), sizes)
+
+    def _groups(self, matrix: Matrix, seed: int) -> list[ForestRegressor]:
+        groups = math.ceil(self.trees / _TREES_PER_FIT)
+        return [
+            ForestRegressor(
+                numTrees=len(range(group, self.trees, groups)),
+                maxDepth=_possible_depth(min(self.max_depth, (self.max_leaves or math.inf) - 1)),
+                minInstancesPerNode=self.min_leaf,
+                featureSubsetStrategy=str(self._feature_count(len(matrix.names))),
+                subsamplingRate=self.row_share,
+                bootstrap=self.bootstrap,
+                maxBins=self.bins,
+                seed=derive_seed(seed, group),
+            )
+            for group in range(groups)
+        ]
 
     def _feature_count(self, available: int) -> int:
         if self.features_per_split == "sqrt":

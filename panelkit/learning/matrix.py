@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from threading import Lock
+from threading import RLock
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,7 +18,7 @@ from panelkit.schema import CLASS, KEYS, feature_columns
 
 VECTOR = "features"
 
-# MLlib rejects nulls. Below every real value, a missing one goes left in every split and can be split off alone.
+# MLlib rejects nulls. Below every real value, a missing one goes left in its splits and can be split off alone.
 MISSING = -1e300
 
 # MLlib draws its samples per partition, so the layout follows from the data alone and never from the cluster.
@@ -32,15 +32,15 @@ class Matrix:
 
     def __init__(self, frame: DataFrame, names: Sequence[str], rows: int | None = None):
         self.frame, self.names, self.spark = frame, tuple(names), frame.sparkSession
-        self._rows, self._fingerprint, self._lock = rows, None, Lock()
+        self._rows, self._fingerprint, self._derived, self._lock = rows, None, {}, RLock()
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str] | None = None) -> Matrix:
-        """Assemble the table's ``features``, by default all; its other columns stay beside the vector."""
+    def from_table(cls, table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> Matrix:
+        """Assemble the table's ``features``, by default all; its other columns and ``keep`` stay beside the vector."""
         features = feature_columns(table) if features is None else features
         if leaked := {*KEYS, CLASS} & set(features):
             raise ValueError(f"{sorted(leaked)} cannot be features")
-        others = [name for name in table.columns if name not in features]
+        others = [name for name in table.columns if name not in features or name in keep]
         return cls(table.select(*others, array_to_vector(double_array(features, MISSING)).alias(VECTOR)), features)
 
     @property
@@ -62,11 +62,23 @@ class Matrix:
                 self._fingerprint = f"{self._rows}:{digest}"
             return self._fingerprint
 
+    @property
+    def has_categories(self) -> bool:
+        """Whether the vector's metadata declares some entries to be codes of unordered categories."""
+        return "nominal" in self.frame.schema[VECTOR].metadata.get("ml_attr", {}).get("attrs", {})
+
     @property
     def tasks(self) -> int:
         """About how many tasks a fit of this size keeps busy."""
         return max(1, math.ceil(self.rows * len(self.names) / _VALUES_PER_PARTITION))
 
+    def once(self, key: Hashable, derive: Callable[[], Result]) -> Result:
+        """Something that follows from the rows, such as their bins, worked out for the first fit that asks for it."""
+        with self._lock:
+            if key not in self._derived:
+                self._derived[key] = derive()
+            return self._derived[key]
+
     def fit_each(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
         """Run one fit on this matrix per item, as many at a time as its size leaves room for."""
         return in_parallel(self.spark, fit, items, tasks_each=self.tasks)
@@ -86,16 +98,18 @@ class Matrix:
         frame = self.with_slice(names, "_slice").drop(VECTOR).withColumnRenamed("_slice", VECTOR)
         return Matrix(frame, names, self.rows)
 
+    def laid_out(self, keys: Sequence[str] = KEYS) -> DataFrame:
+        """The rows placed and sorted by key, so that MLlib meets them in the same order on any cluster."""
+        partitions = max(self.tasks, min(math.ceil(self.rows / _ROWS_WORTH_A_TASK), _MOST_SMALL_PARTITIONS))
+        return self.frame.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
     @contextmanager
-    def cached(self) -> Iterator[Matrix]:
-        """This matrix in memory, backed by a checkpoint, for the length of a ``with`` block.
+    def cached(self, keys: Sequence[str] = KEYS) -> Iterator[Matrix]:
+        """This matrix ``laid_out`` in memory, backed by a checkpoint, for the length of a ``with`` block.
 
-        Rows are placed and sorted by key, so MLlib's seeded draws meet them in the same order on any cluster and when
-        a lost partition is rebuilt. Derived frames stay valid after the block; they then read the checkpoint.
+        Derived frames stay valid after the block; they then read the checkpoint.
         """
-        stored = Matrix(materialize(self.frame), self.names)
-        partitions = max(stored.tasks, min(math.ceil(stored.rows / _ROWS_WORTH_A_TASK), _MOST_SMALL_PARTITIONS))
-        cached = stored.frame.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS).persist()
+        cached = Matrix(materialize(self.frame), self.names).laid_out(keys).persist()
         try:
             yield Matrix(cached, self.names, cached.count())
         finally:

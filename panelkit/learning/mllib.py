@@ -1,12 +1,17 @@
-"""Fitting an MLlib tree estimator on a matrix, and reading its trees back from the saved model's node table."""
+"""Fitting an MLlib tree estimator on a matrix, and reading its nodes back, as a model in memory or as a table."""
 
-import math
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.errors import PySparkException
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -16,14 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.learning.matrix import VECTOR, Matrix
-from panelkit.learning.trees import NODE, TreeModel
-from panelkit.runtime import shared_folder
+from panelkit.learning.tree_table import TreeTable, as_leaves
+from panelkit.learning.trees import LEAF_FIELDS, NODE, TreeModel, with_depths
+from panelkit.operators.cells import column_name
+from panelkit.runtime import materialize, shared_folder
 from panelkit.sources import files
 
 # A tree of this depth has at most 2,047 nodes, which are quicker to fetch than to prune where they lie.
 _SHALLOW = 10
-_SAVED_NODE = """id int, prediction double, impurityStats array<double>, rawCount long, gain double,
-    leftChild int, rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"""
+# A single tree of up to this many nodes, about 5 MB of JSON, is handed over directly and not through files.
+_MOST_NODES_AS_TEXT = 20_000
+_SAVED_NODE = """id int, prediction double, impurityStats array<double>, rawCount long, gain double, leftChild int,
+    rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"""
 
 
 class _ForestWithoutTrees(RandomForestRegressionModel):
@@ -37,61 +46,105 @@ class ForestRegressor(RandomForestRegressor):
         return _ForestWithoutTrees(java_model)
 
 
-def _saved_nodes(spark: SparkSession, path: str, is_ensemble: bool) -> DataFrame:
-    if is_ensemble:
-        saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{path}/data")
-        saved = saved.select("treeID", "nodeData.*")
-    else:
-        saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").selectExpr("0 AS treeID", "*")
-    return saved.selectExpr(
-        "treeID AS tree_no",
-        "id",
-        "split.featureIndex AS feature",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        "leftChild AS `left`",
-        "rightChild AS `right`",
-        "gain * impurityStats[0] AS gain",
-        "rawCount AS n_rows",
-        "prediction AS value",
-    )
+@contextmanager
+def _saved_nodes(spark: SparkSession, fitted: Model, names: Sequence[str]) -> Iterator[DataFrame]:
+    """The nodes of a fitted model, in the columns of a ``TreeTable``, for the length of a ``with`` block."""
+    with files.own_folder(spark, f"{shared_folder(spark)}/panelkit/fitted") as folder:
+        fitted.save(f"{folder}/model")
+        if isinstance(fitted, DecisionTreeRegressionModel):
+            saved = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/model/data").selectExpr("0 AS treeID", "*")
+        else:
+            saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/model/data")
+            saved = saved.select("treeID", "nodeData.*")
+        named = saved.selectExpr("*", "nullif(split.featureIndex, -1) AS column_no")
+        nodes = named.withColumn("feature", column_name(names)).selectExpr(
+            "treeID AS tree_no",
+            "id AS node",
+            "feature",
+            "if(split.numCategories < 0, get(split.leftCategoriesOrThreshold, 0), NULL) AS threshold",
+            "if(split.numCategories < 0, NULL, CAST(split.leftCategoriesOrThreshold AS array<int>)) AS categories",
+            "true AS missing_left",
+            "leftChild AS `left`",
+            "rightChild AS `right`",
+            "gain * impurityStats[0] AS gain",
+            "rawCount AS n_rows",
+            "prediction AS value",
+        )
+        yield as_leaves(nodes, F.isnull("feature"))
 
 
 def _above_small_splits(nodes: DataFrame, min_split: int) -> DataFrame:
     """The roots, and the children of nodes with enough rows to split. What lies below never leaves the executors."""
-    reached = f"explode(if(n_rows >= {min_split}, array(`left`, `right`, id), if(id = 0, array(id), array()))) AS id"
-    return nodes.join(nodes.selectExpr("tree_no", reached), ["tree_no", "id"], "semi")
-
-
-def _to_model(saved: DataFrame, names: tuple[str, ...], min_split: int) -> TreeModel:
-    table = saved.toArrow().sort_by([("tree_no", "ascending"), ("id", "ascending")])
-    nodes = np.zeros(len(table), NODE)
-    for field in set(table.column_names) - {"id"}:
-        nodes[field] = table[field].to_numpy()
-    is_leaf, trees = (nodes["left"] < 0) | (nodes["n_rows"] < min_split), nodes["tree_no"].astype(np.int64) << 32
-    for side in ("left", "right"):
-        nodes[side] = np.searchsorted(trees + table["id"].to_numpy(), trees + nodes[side])
-    nodes["missing_left"], nodes["depth"] = True, -1
-    level, depth = np.flatnonzero(table["id"].to_numpy() == 0), 0
-    while level.size:
-        nodes["depth"][level], splits, depth = depth, nodes[level[~is_leaf[level]]], depth + 1
-        level = np.concatenate([splits["left"], splits["right"]])
-    return TreeModel(names, nodes).cut_at(is_leaf)
-
-
-def _fit(estimator: Estimator, rows: DataFrame, names: tuple[str, ...], min_split: int) -> TreeModel:
-    spark, fitted = rows.sparkSession, estimator.fit(rows)
-    with files.own_folder(spark, f"{shared_folder(spark)}/panelkit/fitted") as folder:
-        fitted.save(f"{folder}/model")
-        nodes = _saved_nodes(spark, f"{folder}/model", not isinstance(estimator, DecisionTreeRegressor))
-        if min_split > 2 * estimator.getMinInstancesPerNode() and estimator.getMaxDepth() > _SHALLOW:
-            nodes = _above_small_splits(nodes, min_split)
-        model = _to_model(nodes, names, min_split)
+    nodes = as_leaves(nodes, F.col("n_rows") < min_split)
+    reached = nodes.selectExpr("tree_no", "explode(array_compact(array(`left`, `right`, if(node = 0, 0, NULL)))) node")
+    return nodes.join(reached, ["tree_no", "node"], "semi")
+
+
+@cache
+def _json_writer(spark: SparkSession) -> Callable[[JavaObject], str]:
+    """Gives the records that MLlib would save for a tree's nodes, without the Spark jobs that write and read them."""
+    jvm = spark._jvm
+    records = getattr(getattr(jvm.org.apache.spark.ml.tree, "DecisionTreeModelReadWrite$NodeData$"), "MODULE$")
+    gson, as_java = jvm.com.google.gson.Gson(), jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection
+    return lambda tree: gson.toJson(as_java(records.build(tree.rootNode(), 0)._1()))
+
+
+def _only_tree(fitted: Model) -> JavaObject | None:
+    if isinstance(fitted, RandomForestRegressionModel) and fitted.getNumTrees == 1:
+        return fitted._java_obj.trees()[0]
+    return fitted._java_obj if isinstance(fitted, DecisionTreeRegressionModel) else None
+
+
+def _small_tree(spark: SparkSession, tree: JavaObject, names: Sequence[str]) -> TreeModel:
+    def fields(node: dict) -> tuple:
+        feature, [threshold] = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"] or [np.nan]
+        gain, children = max(node["gain"], 0) * node["impurityStats"][0], (node["leftChild"], node["rightChild"])
+        return 0, 0, feature, threshold, True, *children, gain, node["rawCount"], node["prediction"]
+
+    nodes = np.array([fields(node) for node in json.loads(_json_writer(spark)(tree))], NODE)
+    return TreeModel(tuple(names), with_depths(nodes))
+
+
+def _single_leaf(names: Sequence[str]) -> TreeModel:
+    return TreeModel(tuple(names), np.array([tuple(LEAF_FIELDS.get(field, 0) for field in NODE.names)], NODE))
+
+
+def _labelled(matrix: Matrix, target: Column, weight: Column | None) -> DataFrame:
+    weight = F.lit(1.0) if weight is None else weight.cast("double")
+    rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
+    return rows.where("label IS NOT NULL AND weight > 0")
+
+
+def _fit(estimator: Estimator, rows: DataFrame) -> Model | None:
+    """The fitted model, or None if there are no rows."""
+    if not isinstance(estimator, (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor, GBTClassifier)):
+        raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
+    try:
+        return estimator.setWeightCol("weight").fit(rows)
+    except PySparkException:
+        if not rows.isEmpty():
+            raise
+        return None
+
+
+def fit_rows(estimator: Estimator, rows: DataFrame, names: Sequence[str], min_split: int = 2) -> TreeModel:
+    """``fit_estimator`` for rows that already have the columns ``features``, ``label`` and ``weight``."""
+    if (fitted := _fit(estimator, rows)) is None:
+        return _single_leaf(names)
+    if (tree := _only_tree(fitted)) is not None and tree.numNodes() <= _MOST_NODES_AS_TEXT:
+        model = _small_tree(rows.sparkSession, tree, names)
+    else:
+        with _saved_nodes(rows.sparkSession, fitted, names) as nodes:
+            if min_split > 2 * estimator.getMinInstancesPerNode() and estimator.getMaxDepth() > _SHALLOW:
+                nodes = _above_small_splits(nodes, min_split)
+            model = TreeModel.from_nodes(names, nodes.drop("categories").toArrow())
+    model = model.cut_at(model.nodes["n_rows"] < min_split)
     if not isinstance(estimator, (GBTRegressor, GBTClassifier)):
         return model
     # The boosted classifier's trees add up to half the log-odds.
     logistic = isinstance(estimator, GBTClassifier)
     model.nodes["value"] *= np.array(fitted.treeWeights)[model.nodes["tree_no"]] * (2 if logistic else 1)
-    return TreeModel(names, model.nodes, averaged=False, logistic=logistic)
+    return TreeModel(model.names, model.nodes, averaged=False, logistic=logistic)
 
 
 def fit_estimator(
@@ -101,14 +154,21 @@ def fit_estimator(
 
     Nodes with fewer than ``min_split`` rows become leaves.
     """
-    if not isinstance(estimator, (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor, GBTClassifier)):
-        raise TypeError(f"{type(estimator).__name__} does not grow regression trees")
-    weight = F.lit(1.0) if weight is None else weight.cast("double")
-    rows = matrix.frame.select(VECTOR, target.cast("double").alias("label"), weight.alias("weight"))
-    rows = rows.where("label IS NOT NULL AND weight > 0")
-    try:
-        return _fit(estimator.setWeightCol("weight"), rows, matrix.names, min_split)
-    except PySparkException:
-        if not rows.isEmpty():
-            raise
-        return TreeModel(matrix.names, np.array([(0, 0, -1, math.nan, True, -1, -1, 0.0, 0, 0.0)], NODE))
+    if matrix.has_categories:
+        raise ValueError("Only a table of trees holds splits on categories; use fit_table")
+    return fit_rows(estimator, _labelled(matrix, target, weight), matrix.names, min_split)
+
+
+def fit_estimator_to_table(
+    estimator: DecisionTreeRegressor | RandomForestRegressor,
+    matrix: Matrix,
+    target: Column,
+    weight: Column | None = None,
+    min_split: int = 2,
+) -> TreeTable:
+    """``fit_estimator`` for trees of any size, whose nodes go from MLlib to the shared folder and not to Python."""
+    if (fitted := _fit(estimator, _labelled(matrix, target, weight))) is None:
+        return TreeTable.of(matrix.spark, _single_leaf(matrix.names))
+    with _saved_nodes(matrix.spark, fitted, matrix.names) as nodes:
+        needs_cutting = min_split > 2 * estimator.getMinInstancesPerNode()
+        return TreeTable(matrix.names, materialize(_above_small_splits(nodes, min_split) if needs_cutting else nodes))

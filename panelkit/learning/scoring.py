@@ -1,4 +1,8 @@
-"""Applying any number of models to a matrix in one pass over its rows."""
+"""Applying any number of models to a matrix, each in the way that suits its size.
+
+Small models become SQL expressions. Larger ones are sent to the tasks and applied to Arrow batches, as many in one
+pass as the broadcast limit allows. A model beyond that limit is joined to the rows as a table.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,28 +13,51 @@ from pyspark.sql import functions as F
 
 from panelkit.learning.arrays import map_rows
 from panelkit.learning.matrix import VECTOR, Matrix
+from panelkit.learning.tree_sql import leaves_sql, score_sql, steps_per_row
+from panelkit.learning.tree_table import TreeTable
 from panelkit.learning.trees import TreeModel
 from panelkit.runtime import materialize
 
+# Up to this many split tests per row cost less in the JVM than moving the row to Python does.
+MAX_STEPS_IN_SQL = 300
+_MAX_NODES_IN_SQL = 4_000
 # About 250 MB of nodes. Models beyond this are sent to the executors in further passes.
 MAX_NODES_PER_PASS = 4_000_000
-# A model cannot be divided among passes. This leaves room for 2,048 boosted trees of 2,048 leaves each.
-MAX_NODES_PER_MODEL = 10_000_000
+
+
+def can_broadcast(nodes: int) -> bool:
+    """Whether so many nodes may be sent to every task."""
+    return nodes <= MAX_NODES_PER_PASS
 
 
 def passes(sizes: Sequence[int]) -> Iterator[range]:
-    """Split models, given their node counts, into consecutive runs that are small enough to broadcast."""
+    """Split models, given their node counts, into consecutive runs that can be broadcast or hold just one model."""
     first = nodes = 0
     for index, size in enumerate(sizes):
-        if size > MAX_NODES_PER_MODEL:
-            raise ValueError(f"A model of {size} nodes is too large to broadcast; the limit is {MAX_NODES_PER_MODEL}")
-        if nodes and nodes + size > MAX_NODES_PER_PASS:
+        if index > first and not can_broadcast(nodes + size):
             yield range(first, index)
             first, nodes = index, 0
         nodes += size
     yield range(first, len(sizes))
 
 
+def _suits_sql(models: Sequence[TreeModel]) -> bool:
+    nodes = sum(len(model.nodes) for model in models)
+    return nodes <= _MAX_NODES_IN_SQL and can_broadcast(nodes) and sum(map(steps_per_row, models)) <= MAX_STEPS_IN_SQL
+
+
+def _with_sql(matrix: Matrix, name: str, sql: str) -> DataFrame:
+    unpacked = matrix.frame.withColumn("_values", vector_to_array(F.col(VECTOR)))
+    return unpacked.withColumn(name, F.expr(sql)).drop("_values")
+
+
+class _Joined(TreeModel):
+    """Stands in for a model whose trees a join has applied: the values that it is given are its leaf values."""
+
+    def leaf_values(self, values: np.ndarray) -> np.ndarray:
+        return values
+
+
 def _outputs_of(numbered: dict[int, TreeModel], output: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
     return lambda *inputs: np.column_stack([output(number, model, *inputs) for number, model in numbered.items()])
 
@@ -45,22 +72,30 @@ def with_model_outputs(
 ) -> DataFrame:
     """Add the array ``name``: ``output(number, model, values, *extra)`` of all models side by side.
 
-    Only the features on which some model splits are passed to Python.
+    ``output`` may ask the model for its ``leaf_values`` and for what follows from them. Only the features on which
+    some model splits are passed to Python.
     """
     used = sorted(set().union(*(model.used_names for model in models))) or [matrix.names[0]]
-    frame, inputs = matrix.with_slice(used, "_used"), [vector_to_array(F.col("_used")), *extra]
+    frame = matrix.with_slice(used, "_used")
     for numbers in passes([len(model.nodes) for model in models]):
-        numbered = {number: models[number].reading(used) for number in numbers}
-        outputs = map_rows(_outputs_of(numbered, output), element_type, *inputs)
-        if numbers.start == 0:
-            frame = frame.withColumn(name, outputs)
+        frame, first = materialize(frame) if numbers.start else frame, models[numbers.start]
+        if can_broadcast(len(first.nodes)):
+            numbered = {number: models[number].reading(used) for number in numbers}
+            outputs = map_rows(_outputs_of(numbered, output), element_type, vector_to_array(F.col("_used")), *extra)
         else:
-            frame = materialize(frame).withColumn(name, F.concat(name, outputs))
+            table, rows = TreeTable.of(matrix.spark, first), Matrix(frame, matrix.names)
+            frame = table.with_outputs(rows, "_leaf_values", TreeModel.leaf_values, "double")
+            joined = {numbers.start: _Joined(first.names, first.nodes[:0], **first.combination)}
+            outputs = map_rows(_outputs_of(joined, output), element_type, F.col("_leaf_values"), *extra)
+        frame = frame.withColumn(name, F.concat(name, outputs) if numbers.start else outputs).drop("_leaf_values")
     return frame.drop("_used")
 
 
 def with_scores(matrix: Matrix, models: Sequence[TreeModel]) -> DataFrame:
     """Add ``scores``, with one entry per model."""
+    if _suits_sql(models):
+        scores = (score_sql(model.reading(matrix.names), "_values") for model in models)
+        return _with_sql(matrix, "scores", f"array({', '.join(scores)})")
     return with_model_outputs(matrix, models, "scores", lambda _, model, values: model.predict(values))
 
 
@@ -79,7 +114,7 @@ def with_running_scores(matrix: Matrix, model: TreeModel, sizes: Sequence[int])
     wanted = np.minimum(sizes, len(model.roots))
 
     def at_sizes(_: int, trees: TreeModel, values: np.ndarray) -> np.ndarray:
-        return trees.running_scores(trees.reach(values))[:, wanted]
+        return trees.running_scores(trees.leaf_values(values))[:, wanted]
 
     scored = with_model_outputs(matrix, [model], "scores", at_sizes).drop(VECTOR)
     steps = scored.select("*", F.posexplode("scores").alias("step", "prob")).drop("scores")
@@ -89,6 +124,10 @@ def with_running_scores(matrix: Matrix, model: TreeModel, sizes: Sequence[int])
 
 def with_leaves(matrix: Matrix, model: TreeModel) -> DataFrame:
     """Add ``leaves``, the number of the leaf that the row reaches in each tree."""
+    if _suits_sql([model]):
+        return _with_sql(matrix, "leaves", leaves_sql(model.reading(matrix.names), "_values"))
+    if not can_broadcast(len(model.nodes)):
+        return TreeTable.of(matrix.spark, model).with_leaves(matrix)
 
     def leaves(_: int, trees: TreeModel, values: np.ndarray) -> np.ndarray:
         return trees.leaf_numbers(trees.reach(values))

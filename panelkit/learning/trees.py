@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from panelkit.learning.matrix import MISSING
 
 # ``feature`` indexes the model's names, ``left`` and ``right`` index the node array; all three are -1 on leaves.
 NODE = np.dtype(
@@ -24,6 +28,20 @@ NODE = np.dtype(
     ],
     align=True,
 )
+# What the fields of a split hold on a leaf. In a table of nodes they are null there.
+LEAF_FIELDS = {"feature": -1, "threshold": np.nan, "missing_left": True, "left": -1, "right": -1, "gain": 0.0}
+# A split that only parts missing values from the others has this threshold, or its negative if they go left.
+BEYOND_ALL_VALUES = -MISSING / 2
+
+
+def with_depths(nodes: np.ndarray) -> np.ndarray:
+    """The nodes, which come tree by tree and root first, with their ``depth`` filled in."""
+    level, depth = np.flatnonzero(np.diff(nodes["tree_no"], prepend=-1)), 0
+    while level.size:
+        nodes["depth"][level], depth = depth, depth + 1
+        children = np.concatenate([nodes["left"][level], nodes["right"][level]])
+        level = children[children >= 0]
+    return nodes
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,6 +67,27 @@ class TreeModel:
             first_node, first_tree = first_node + len(nodes), first_tree + len(model.roots)
         return cls(tuple(names), np.concatenate(parts), **combination)
 
+    @classmethod
+    def from_nodes(cls, names: Sequence[str], table: pa.Table, **combination) -> TreeModel:
+        """The model in a table of whole trees, with features by name. A tree's lowest ``node`` is its root."""
+        table = table.sort_by([("tree_no", "ascending"), ("node", "ascending")])
+        columns = {field: table[field] for field in (*LEAF_FIELDS, "n_rows", "value")}
+        columns["feature"] = pc.index_in(columns["feature"], pa.array(names, columns["feature"].type))
+        nodes = np.zeros(len(table), NODE)
+        for field, column in columns.items():
+            nodes[field] = column.fill_null(LEAF_FIELDS.get(field, 0)).to_numpy()
+        nodes["tree_no"] = np.unique_inverse(table["tree_no"].to_numpy()).inverse_indices
+        nodes["threshold"] = nodes["threshold"].clip(-BEYOND_ALL_VALUES, BEYOND_ALL_VALUES)
+        trees, is_split = nodes["tree_no"].astype(np.int64) << 32, nodes["feature"] >= 0
+        for side in ("left", "right"):
+            nodes[side][is_split] = np.searchsorted(trees + table["node"].to_numpy(), (trees + nodes[side])[is_split])
+        return cls(tuple(names), with_depths(nodes), **combination)
+
+    @property
+    def combination(self) -> dict:
+        """The settings by which leaf values become a score."""
+        return {"averaged": self.averaged, "logistic": self.logistic, "offset": self.offset}
+
     @property
     def is_split(self) -> np.ndarray:
         """For each node, whether it has children."""
@@ -75,6 +114,8 @@ class TreeModel:
 
     def reading(self, names: Sequence[str]) -> TreeModel:
         """The same model for rows whose values come in the order of ``names``, which must hold the used ones."""
+        if names is self.names:
+            return replace(self, nodes=self.nodes.copy())
         positions = {name: index for index, name in enumerate(names)}
         if absent := self.used_names - positions.keys():
             raise ValueError(f"The model needs the features {sorted(absent)}")
@@ -82,15 +123,28 @@ class TreeModel:
         nodes["feature"] = np.array([*(positions.get(name, -1) for name in self.names), -1])[nodes["feature"]]
         return replace(self, names=tuple(names), nodes=nodes)
 
+    def each_tree(self) -> list[TreeModel]:
+        """The trees as models of their own, in order."""
+        trees = []
+        for first, nodes in zip(self.roots, np.split(self.nodes.copy(), self.roots[1:])):
+            nodes["tree_no"] = 0
+            for side in ("left", "right"):
+                nodes[side][nodes["feature"] >= 0] -= first
+            trees.append(TreeModel(self.names, nodes))
+        return trees
+
+    def goes_left(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """A value goes left at or below the threshold. NaN and ``MISSING`` go to the node's side for missing values."""
+        return np.where(value > MISSING, value <= self.nodes["threshold"][node], self.nodes["missing_left"][node])
+
     def reach(self, values: np.ndarray) -> np.ndarray:
-        """The node at which each row ends in each tree. A row goes left at or below a threshold; NaN is missing."""
-        feature, threshold, roots = self.nodes["feature"], self.nodes["threshold"], self.roots
+        """The node at which each row ends in each tree."""
+        feature, roots = self.nodes["feature"], self.roots
         at = np.tile(roots, len(values))
         moving = np.flatnonzero(feature[at] >= 0)
         while moving.size:
             node = at[moving]
-            value = values[moving // len(roots), feature[node]]
-            goes_left = (value <= threshold[node]) | (np.isnan(value) & self.nodes["missing_left"][node])
+            goes_left = self.goes_left(node, values[moving // len(roots), feature[node]])
             at[moving] = child = np.where(goes_left, self.nodes["left"][node], self.nodes["right"][node])
             moving = moving[feature[child] >= 0]
         return at.reshape(len(values), len(roots))
@@ -100,9 +154,13 @@ class TreeModel:
         sizes = self.leaves_per_tree()
         return (np.cumsum(~self.is_split) - 1)[reached] - (np.cumsum(sizes) - sizes)
 
-    def running_scores(self, reached: np.ndarray) -> np.ndarray:
+    def leaf_values(self, values: np.ndarray) -> np.ndarray:
+        """The value that each tree gives each row."""
+        return self.nodes["value"][self.reach(values)]
+
+    def running_scores(self, leaf_values: np.ndarray) -> np.ndarray:
         """Each row's score after no tree, after one tree, and so on up to all trees."""
-        totals = np.pad(self.nodes["value"][reached], ((0, 0), (1, 0))).cumsum(axis=1)
+        totals = np.pad(leaf_values, ((0, 0), (1, 0))).cumsum(axis=1)
         if self.averaged:
             totals /= np.arange(totals.shape[1]).clip(min=1)
         totals += self.offset
@@ -110,18 +168,23 @@ class TreeModel:
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Each row's score."""
-        return self.running_scores(self.reach(values))[:, -1]
+        return self.running_scores(self.leaf_values(values))[:, -1]
 
-    def cut_at(self, stops: np.ndarray) -> TreeModel:
-        """Turn the flagged nodes into leaves and drop everything below them."""
-        nodes = self.nodes.copy()
-        for field, leaf_value in {"feature": -1, "left": -1, "right": -1, "gain": 0.0, "threshold": np.nan}.items():
-            nodes[field][stops] = leaf_value
-        kept, level = np.zeros(len(nodes), bool), self.roots
+    def surviving(self, stops: np.ndarray) -> np.ndarray:
+        """For each node, whether none of the flagged nodes is above it."""
+        kept, level = np.zeros(len(self.nodes), bool), self.roots
         while level.size:
             kept[level] = True
-            children = np.concatenate([nodes["left"][level], nodes["right"][level]])
+            level = level[~stops[level]]
+            children = np.concatenate([self.nodes["left"][level], self.nodes["right"][level]])
             level = children[children >= 0]
+        return kept
+
+    def cut_at(self, stops: np.ndarray) -> TreeModel:
+        """Turn the flagged nodes into leaves and drop everything below them."""
+        nodes, kept = self.nodes.copy(), self.surviving(stops)
+        for field, leaf_value in LEAF_FIELDS.items():
+            nodes[field][stops] = leaf_value
         renumbered = np.append(np.cumsum(kept) - 1, -1)
         for side in ("left", "right"):
             nodes[side] = renumbered[nodes[side]]
@@ -138,6 +201,10 @@ class TreeModel:
 
     def cut_to_leaves(self, max_leaves: int) -> TreeModel:
         """Keep of each tree what growing it best split first would have reached at ``max_leaves`` leaves."""
+        return self.cut_at(self.beyond_leaves(max_leaves))
+
+    def beyond_leaves(self, max_leaves: int) -> np.ndarray:
+        """The splits that ``cut_to_leaves`` turns into leaves."""
         gain, left, right = (self.nodes[field].tolist() for field in ("gain", "left", "right"))
         stops = np.zeros(len(self.nodes), bool)
         for root in self.roots[self.leaves_per_tree() > max_leaves].tolist():
@@ -148,4 +215,4 @@ class TreeModel:
                     if left[child] >= 0:
                         heapq.heappush(frontier, (-gain[child], child))
             stops[[node for _, node in frontier]] = True
-        return self.cut_at(stops)
+        return stops

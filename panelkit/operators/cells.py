@@ -28,6 +28,18 @@ def to_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return stack(scan(first) for first in range(0, max(len(columns), 1), width))
 
 
+def text_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that hold text."""
+    kinds = dict(frame.dtypes)
+    return [name for name in columns if kinds[name] == "string"]
+
+
+def to_text_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``to_cells`` for text columns, with a string ``value``."""
+    texts = F.array(*map(quoted, columns)).cast("array<string>")
+    return frame.select(*keep, F.posexplode(texts).alias("column_no", "value"))
+
+
 def column_name(columns: Sequence[str]) -> Column:
     """The name behind ``column_no``."""
     return F.expr(f"CAST(array({', '.join(map(repr, columns))}) AS array<string>)[column_no]")

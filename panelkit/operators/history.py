@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import quoted, with_expressions
 from panelkit.functions.months import shift_month
+from panelkit.functions.periods import MONTHLY, PanelSpec
 from panelkit.operators.labels import HORIZON, latest_month, with_class
+from panelkit.operators.trends import with_trends
 from panelkit.runtime import broadcast_if_small
-from panelkit.schema import CUSTOMER, MONTH
+from panelkit.schema import CUSTOMER, MONTH, feature_columns
 
-BY_CUSTOMER = f"PARTITION BY {CUSTOMER} ORDER BY {MONTH}"
+BY_CUSTOMER = MONTHLY.history_sql
 LAG_ORDERS = (1, 2)
+TREND_ROWS = 6
 
 # A quarter's transactions are scaled up for customers in their first, second and third month.
 _NEWCOMER_FACTORS = {1: 5.0, 2: 2.0, 3: 1.2}
 
 
-def lag_sql(column: str, order: int) -> str:
+def lag_sql(column: str, order: int, spec: PanelSpec = MONTHLY) -> str:
     """SQL for the value ``order`` rows earlier."""
-    return f"lag({quoted(column)}, {order}) OVER ({BY_CUSTOMER})"
+    return f"lag({quoted(column)}, {order}) OVER ({spec.history_sql})"
 
 
 def delta_sql(column: str, order: int) -> str:
@@ -62,9 +65,11 @@ def labelled_history(panel: DataFrame, months: Sequence[int], depth: int = max(L
     return with_class(needed, latest_month(panel))
 
 
-def with_lags_and_deltas(panel: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS) -> DataFrame:
+def with_lags_and_deltas(
+    panel: DataFrame, columns: Sequence[str], orders: Sequence[int] = LAG_ORDERS, spec: PanelSpec = MONTHLY
+) -> DataFrame:
     """Add ``X_lagK``, the value K rows earlier, and ``X_deltaK``, the change since then."""
-    lagged = with_expressions(panel, {f"{name}_lag{k}": lag_sql(name, k) for name in columns for k in orders})
+    lagged = with_expressions(panel, {f"{name}_lag{k}": lag_sql(name, k, spec) for name in columns for k in orders})
     return with_deltas(lagged, columns, orders)
 
 
@@ -75,6 +80,17 @@ def with_deltas(lagged: DataFrame, columns: Sequence[str], orders: Sequence[int]
     return with_expressions(lagged, deltas)
 
 
+def with_history(panel: DataFrame, columns: Sequence[str], spec: PanelSpec = MONTHLY) -> DataFrame:
+    """Add two lags, two deltas and the trend of each of the columns."""
+    return with_deltas(with_trends(panel, columns, TREND_ROWS, ["tend"], LAG_ORDERS, spec), columns)
+
+
+def with_production_features(panel: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+    """Add the in-month features, and the history of each feature that is not in ``drop``."""
+    base = with_snapshot_features(panel).drop(*drop)
+    return with_history(base, feature_columns(base))
+
+
 def with_changes_and_extremes(
     panel: DataFrame, deltas: Sequence[str], delta_sums: Sequence[str], extremes: Sequence[str]
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """The churn class, which follows from whether a customer is still there in the next two months."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.months import in_months, month_index, shift_month
+from panelkit.functions.months import in_months, shift_month
+from panelkit.functions.periods import MONTHLY, PanelSpec
 from panelkit.schema import CLASS, CUSTOMER, KEYS, LEAVES_IN_ONE, LEAVES_IN_TWO, MONTH, STAYS
 
 HORIZON = 2
@@ -35,17 +37,16 @@ def _class_from_presence(next_month: Column, month_after: Column) -> Column:
     return F.when(~next_month, LEAVES_IN_ONE).when(~month_after, LEAVES_IN_TWO).when(month_after, STAYS)
 
 
-def with_class(panel: DataFrame, latest: int | None = None) -> DataFrame:
+def with_class(panel: DataFrame, latest: int | date | None = None, spec: PanelSpec = MONTHLY) -> DataFrame:
     """Add the class. A gap counts as leaving even if the customer returns; null means too recent to tell.
 
-    Pass ``latest``, the last month of the whole panel, when ``panel`` is only a part of it.
+    Pass ``latest``, the last period of the whole panel, when ``panel`` is only a part of it.
     """
-    latest = latest_month(panel) if latest is None else latest
-    history, now = Window.partitionBy(CUSTOMER).orderBy(MONTH), month_index()
+    latest = panel.agg(F.max(spec.keys[1])).first()[0] if latest is None else latest
+    now, last = spec.index(), spec.index(F.lit(latest))
 
     def present(ahead: int) -> Column:
-        is_known = F.col(MONTH) <= shift_month(latest, -ahead)
-        return F.when(is_known, F.lead(now, ahead).over(history).eqNullSafe(now + ahead))
+        return F.when(now + ahead <= last, F.lead(now, ahead).over(spec.history).eqNullSafe(now + ahead))
 
     return panel.withColumn(CLASS, _class_from_presence(present(1), present(2)))
 
@@ -77,11 +78,11 @@ def settled_rows(panel: DataFrame) -> DataFrame:
     return with_class(panel, latest).where(is_settled(latest))
 
 
-def class_counts(labelled: DataFrame) -> DataFrame:
-    """Months down, classes across."""
+def class_counts(labelled: DataFrame, spec: PanelSpec = MONTHLY) -> DataFrame:
+    """Periods down, classes across."""
     names = {"continua": STAYS, "baja_1": LEAVES_IN_ONE, "baja_2": LEAVES_IN_TWO, "unlabelled": None}
     counts = [F.count_if(F.col(CLASS).eqNullSafe(label)).alias(name) for name, label in names.items()]
-    return labelled.groupBy(MONTH).agg(*counts, F.count("*").alias("n_rows"))
+    return labelled.groupBy(spec.keys[1]).agg(*counts, F.count("*").alias("n_rows"))
 
 
 def presence(panel: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import is_leaver
-from panelkit.functions.draws import derive_seed, uniform, uniform_sql
-from panelkit.runtime import broadcast_if_small
-from panelkit.schema import CLASS, MONTH, STAYS
+from panelkit.functions.columns import double_sql
+from panelkit.functions.draws import derive_seed, uniform_sql
+from panelkit.operators.ordering import with_position
+from panelkit.runtime import broadcast_if_small, materialize
+from panelkit.schema import CLASS, KEYS, MONTH, STAYS
 
 MONTH_AND_CLASS = (MONTH, CLASS)
 
@@ -109,7 +111,23 @@ def with_study_sample(labelled: DataFrame, stayers: int, seed: int) -> DataFrame
     return cut.withColumn("sampled", is_leaver() | is_drawn).drop("_cutoffs", "stratum_rows")
 
 
+def in_undersample_sql(rate: float, seed: int) -> str:
+    """SQL that is true for every leaver, and for a stayer with chance ``rate``. Samples of one seed are nested."""
+    is_drawn = f"{uniform_sql(derive_seed(seed, 'undersample'))} < {double_sql(rate)}"
+    return f"({CLASS} IS NOT NULL AND ({CLASS} != '{STAYS}' OR {is_drawn}))"
+
+
 def in_undersample(rate: float, seed: int) -> Column:
-    """True for every leaver, and for a stayer with chance ``rate``. Samples of one seed are nested."""
-    is_kept = (F.col(CLASS) == STAYS) & (uniform(derive_seed(seed, "undersample")) < rate)
-    return F.coalesce(is_leaver() | is_kept, F.lit(False))
+    """``in_undersample_sql`` as a column."""
+    return F.expr(in_undersample_sql(rate, seed))
+
+
+def with_bootstrap_copies(frame: DataFrame, samples: int, seed: int) -> DataFrame:
+    """Add ``copies``: how often the row is in each of several draws with replacement, each as large as the frame."""
+    numbered = materialize(with_position(frame, KEYS))
+    turns = numbered.select("position", "n_rows", F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("sample"))
+    drawn = f"pmod(xxhash64({derive_seed(seed, 'bootstrap')}L, sample, position), n_rows) + 1"
+    marks = turns.selectExpr("sample", f"stack(2, position, 0, {drawn}, 1) AS (position, copies)")
+    counts = marks.groupBy("position", "sample").agg(F.sum("copies").cast("int").alias("copies"))
+    in_order = F.sort_array(F.collect_list(F.struct("sample", "copies")))["copies"].alias("copies")
+    return numbered.join(counts.groupBy("position").agg(in_order), "position").drop("position", "n_rows")

@@ -14,10 +14,11 @@ from panelkit.functions.draws import DEFAULT_SEED, derive_seed
 from panelkit.functions.months import in_months, month_range
 from panelkit.learning.learners import Learner, Tree
 from panelkit.learning.matrix import VECTOR, Matrix, cached_matrix
-from panelkit.learning.model_tables import importance_frame, nodes_frame
+from panelkit.learning.model_tables import importance_frame
 from panelkit.learning.scoring import mean_scores, with_scores
 from panelkit.learning.search import Budget
 from panelkit.learning.spaces import Integer, Real, Space
+from panelkit.learning.tree_table import TreeTable, nodes_frame
 from panelkit.learning.trees import TreeModel
 from panelkit.learning.validation import TEST_FOLD, TEST_SHARE, TRAIN_TEST_SHARES, Metric, held_out_scores, repeat_tests
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features, with_permuted_canaries, with_uniform_canaries
@@ -60,9 +61,12 @@ def _test_results(payoff: Payoff = PAYOFF) -> list[Column]:
     return [contacts.alias("envios"), hits.alias("aciertos"), (profit / TEST_SHARE).alias("ganancia_test")]
 
 
-def _trimmed_scores(matrix: Matrix, grown: TreeModel, settings: Sequence[Tree]) -> DataFrame:
+def _trimmed_scores(matrix: Matrix, grown: TreeModel | TreeTable, settings: Sequence[Tree]) -> DataFrame:
     """One ``prob`` per row and setting, with every setting's tree trimmed from the same grown one."""
-    scored = with_scores(matrix, [tree.trim(grown) for tree in settings]).drop(VECTOR)
+    if isinstance(grown, TreeTable):
+        scored = grown.with_variant_scores(matrix, [tree.trim for tree in settings]).drop(VECTOR)
+    else:
+        scored = with_scores(matrix, [tree.trim(grown) for tree in settings]).drop(VECTOR)
     limits = {"maxdepth": [tree.max_depth for tree in settings], "minsplit": [tree.min_split for tree in settings]}
     long = scored.select("*", F.posexplode("scores").alias("setting", "prob"))
     return long.withColumns({name: F.lit(values)[F.col("setting")] for name, values in limits.items()})
@@ -128,7 +132,7 @@ def tree_depth_curve(
         figures += [F.count_if(in_months(month)).alias(f"{side}_rows")]
         figures += [total.alias(f"{side}_{name}") for name, total in zip(("contacts", "hits", "profit"), totals)]
     with month_matrix(read_panel(spark, data_dir), training_month, test_month) as matrix:
-        grown = settings[-1].fit(matrix.where(in_months(training_month)), is_hit())
+        grown = settings[-1].fit_table(matrix.where(in_months(training_month)), is_hit())
         curve = materialize(_trimmed_scores(matrix, grown, settings).groupBy("maxdepth").agg(*figures))
     folder.export("curve.csv", curve.orderBy("maxdepth"))
     return curve
@@ -314,16 +318,17 @@ def canary_pruned_tree(
         "uniform": with_uniform_canaries(train, 10, seed),
         "permuted": with_permuted_canaries(train, panel, copied, seed),
     }
+    on_noise = F.col("feature").startswith(CANARY_PREFIX)
 
     def backtest(kind: str) -> DataFrame:
         with cached_matrix(noisy[kind], feature_columns(noisy[kind])) as matrix:
-            full = Tree().fit(matrix, is_hit())
-        pruned = full.cut_at(full.splits_on(CANARY_PREFIX))
-        folder.save(f"nodes_{kind}", nodes_frame(spark, pruned))
-        stages = {"before": full, "after": pruned}
-        sizes = {f"nodes_{stage}": len(tree.nodes) for stage, tree in stages.items()}
-        sizes |= {f"canary_splits_{stage}": int(tree.splits_on(CANARY_PREFIX).sum()) for stage, tree in stages.items()}
-        totals = mean_scores(test, pruned).agg(F.count("*").alias("test_rows"), *_above_break_even())
+            full = Tree().fit_table(matrix, is_hit())
+        pruned, sizes = full.cut_at(on_noise), {}
+        folder.save(f"nodes_{kind}", pruned.nodes.drop("categories"))
+        before, after = (tree.nodes.agg(F.count("*"), F.count_if(on_noise)).first() for tree in (full, pruned))
+        for name, *counted in zip(("nodes", "canary_splits"), before, after):
+            sizes |= zip((f"{name}_before", f"{name}_after"), counted)
+        totals = pruned.scores(test).agg(F.count("*").alias("test_rows"), *_above_break_even())
         counts = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
         return totals.select(F.lit(kind).alias("kind"), *counts, "*")
 

@@ -35,6 +35,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that everything has been written into the folder."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelkit.functions.columns import quoted, with_expressions
+from panelkit.functions.columns import finite_sql, with_expressions
 from panelkit.schema import TABLE_SCHEMAS
 from panelkit.sources import files
 
@@ -26,8 +26,7 @@ def read_delimited(
     """
     reader = spark.read.options(header=True, sep=_separator(path), nullValue=null_value)
     table = reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST")
-    doubles = {name: quoted(name) for name, kind in table.dtypes if kind == "double"}
-    return with_expressions(table, {name: f"if(abs({x}) < double('inf'), {x}, NULL)" for name, x in doubles.items()})
+    return with_expressions(table, {name: finite_sql(name) for name, kind in table.dtypes if kind == "double"})
 
 
 def write_delimited(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:

@@ -3,10 +3,17 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from panelkit.learning.matrix import cached_matrix
+from panelkit.operators.canaries import with_uniform_canaries
+from panelkit.operators.labels import labelled_months
 from panelkit.runtime import build_session
+from panelkit.schema import CUSTOMER
+from panelkit.sources.tables import read_panel
 from panelkit.sources.workspace import Workspace
-from tests.helpers import MANY_TASKS, planted_panel, settings
+from tests.helpers import MANY_TASKS, local, planted_panel, settings
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +56,19 @@ def planted(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def matrix(spark, planted):
+    """One labelled month of that panel, with three noise columns."""
+    with cached_matrix(with_uniform_canaries(labelled_months(read_panel(spark, planted), 202101), 3, seed=1)) as cached:
+        yield cached
+
+
+@pytest.fixture(scope="module")
+def table(matrix):
+    """The rows of ``matrix`` in pandas, by customer."""
+    return local(matrix.frame.withColumn("features", vector_to_array(F.col("features"))), CUSTOMER)
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keeps Spark from merging small partitions, so that a few rows take the paths that large data takes."""

@@ -57,6 +57,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     pd.testing.assert_frame_equal(actual, expected, check_dtype=False, check_exact=False, rtol=1e-9, atol=1e-7)
 
 
+def assert_same_model(actual, expected) -> None:
+    assert (actual.names, actual.combination) == (expected.names, expected.combination)
+    pd.testing.assert_frame_equal(pd.DataFrame(actual.nodes), pd.DataFrame(expected.nodes), check_exact=True)
+
+
 def pairwise_auc(scores, positive) -> float:
     scores, positive = np.asarray(scores), np.asarray(positive, bool)
     return float((np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2)

@@ -1,4 +1,4 @@
-"""Tree models: agreement with MLlib, pruning, saving, and the guarded learner."""
+"""Tree models: agreement with MLlib, pruning, scoring and saving."""
 
 from dataclasses import dataclass, field, replace
 
@@ -9,30 +9,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from panelkit.functions.campaign import is_hit, is_leaver
-from panelkit.learning import scoring
+from panelkit.functions.campaign import is_hit
+from panelkit.learning import mllib, scoring
 from panelkit.learning.binning import fit_on_shared_bins
-from panelkit.learning.boosting import Boosting, GuardedBoosting
 from panelkit.learning.learners import Forest, FromEstimator, TraceableForest, Tree
 from panelkit.learning.matrix import cached_matrix
-from panelkit.learning.model_tables import Saved, nodes_frame
-from panelkit.learning.validation import follow_rounds, held_out_scores, score_out_of_bag
-from panelkit.operators.canaries import with_uniform_canaries
+from panelkit.learning.model_tables import Saved
+from panelkit.learning.tree_table import nodes_frame
+from panelkit.learning.validation import held_out_scores, score_out_of_bag
 from panelkit.operators.labels import labelled_months
 from panelkit.schema import CLASS, CUSTOMER, KEYS, MONTH
 from panelkit.sources.tables import read_panel
-from tests.helpers import local, pairwise_auc
-
-
-@pytest.fixture(scope="module")
-def matrix(spark, planted):
-    with cached_matrix(with_uniform_canaries(labelled_months(read_panel(spark, planted), 202101), 3, seed=1)) as cached:
-        yield cached
-
-
-@pytest.fixture(scope="module")
-def table(matrix):
-    return local(matrix.frame.withColumn("features", vector_to_array(F.col("features"))), CUSTOMER)
+from tests.helpers import assert_same_model, local, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -148,53 +136,9 @@ def test_a_rows_own_class_never_affects_its_out_of_bag_score(matrix, table):
     assert scores[0]["oob_trees"].mean() == pytest.approx(8 * np.exp(-0.7), abs=0.2)
 
 
-def test_guarded_boosting_stops_by_itself_and_never_splits_on_noise(matrix, table):
-    model = GuardedBoosting(max_rounds=40, leaf_bound=0.8, feature_share=1.0).fit(matrix, is_leaver(), seed=1)
-    values, leaves = np.stack(table["features"]), (table[CLASS] != "CONTINUA").to_numpy()
-    assert 1 < len(model.roots) < 40 and not model.splits_on("canarito").any()
-    assert pairwise_auc(model.predict(values), leaves) > 0.9
-
-    reached = model.reach(values)
-    for nodes, chance in zip(reached.T, model.running_scores(reached).T):
-        steps = np.bincount(nodes, leaves - chance)[nodes] / np.bincount(nodes, chance * (1 - chance))[nodes]
-        np.testing.assert_allclose(model.nodes["value"][nodes], steps.clip(-0.8, 0.8), atol=1e-9)
-
-
-def test_early_stopping_ends_at_the_first_long_drought(matrix):
-    curve = F.lit([0, 1, 2, 1, 3, 2, 2, 9, 9])
-
-    def metric(scores):
-        return scores.select("trees", curve[F.col("trees")]).distinct()
-
-    learner, seen = Boosting(rounds=8, max_leaves=2, refresh_step=0), []
-    stages = (seen.append(len(model.roots)) or model for model in learner.stages(matrix, is_hit(), seed=1))
-    assert follow_rounds([(stages, matrix)], metric, learner.rounds, patience=2) == (4, [1, 2, 1, 3, 2, 2])
-    assert seen == list(range(7))
-
-
-def test_boosting_starts_from_the_base_rate_and_reaches_its_leaf_limit(matrix, table):
-    target, hits = is_hit() | (F.col(CUSTOMER) % 19 == 0), (table[CLASS] == "BAJA+2") | (table[CUSTOMER] % 19 == 0)
-    model = Boosting(rounds=5, learning_rate=0.027, max_leaves=31, min_leaf=2).fit(matrix, target)
-    assert model.predict(np.stack(table["features"])).mean() == pytest.approx(hits.mean(), rel=0.1)
-    assert list(model.leaves_per_tree()) == [31] * 5
-
-
-def test_trees_that_share_a_gradient_end_near_those_grown_one_by_one(matrix, table):
-    learner, values = Boosting(rounds=8, learning_rate=0.07, max_leaves=4), np.stack(table["features"])
-    shared, single = (replace(learner, refresh_step=step).fit(matrix, is_leaver()).predict(values) for step in (0.3, 0))
-    assert np.corrcoef(shared, single)[0, 1] > 0.98 and shared.std() == pytest.approx(single.std(), rel=0.15)
-
-
-def test_boosting_takes_a_share_of_the_rows_and_scales_its_leaves(matrix):
-    model = Boosting(rounds=2, row_share=0.5).fit(matrix, is_hit())
-    assert model.nodes["n_rows"][model.roots] == pytest.approx(matrix.rows / 2, rel=0.15)
-    assert [Boosting(min_leaf=3).for_more_rows(factor).min_leaf for factor in (0.1, 2, 2.6)] == [1, 6, 8]
-
-
-def test_every_guarded_tree_sees_canaries():
-    names = (*(f"real_{number}" for number in range(100)), "canarito_1", "canarito_2")
-    draws = [GuardedBoosting().features_for(names, seed) for seed in range(200)]
-    assert {(len(draw), sum(name.startswith("canarito") for name in draw)) for draw in draws} == {(51, 1)}
+def test_a_tree_handed_over_directly_equals_one_read_from_its_files(matrix, full_tree, monkeypatch):
+    monkeypatch.setattr(mllib, "_MOST_NODES_AS_TEXT", 0)
+    assert_same_model(Tree().fit(matrix, is_hit()), full_tree)
 
 
 def test_deep_trees_are_cut_to_the_split_size_before_they_are_fetched(matrix, full_tree):

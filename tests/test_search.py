@@ -1,6 +1,7 @@
 """Guided search and proposals, on objectives whose best settings are known."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,21 @@ def test_a_resumed_search_repeats_nothing_and_takes_the_same_course(folder):
         run_search(SPACE, _objective([], identity="other rows"), BUDGET, folder, seed=1)
 
 
+def test_weighing_cost_saves_time_and_still_reaches_a_dear_optimum(folder):
+    space = Space({"size": Integer(1, 1000, log=True), "other": Real(0, 1)})
+
+    def sizes(name: str, quality, weigh_cost: bool) -> pd.Series:
+        objective = Objective(lambda batch: [{"score": quality(**one)} for one in batch], "score double", "score")
+        objective, budget = replace(objective, cost=lambda table: table["size"] + 10), Budget(8, 16, 4, weigh_cost)
+        return pd.DataFrame(run_search(space, objective, budget, folder.child(name), seed=1))["size"]
+
+    def size_is_idle(size, other):
+        return -((other - 0.3) ** 2)
+
+    assert sizes("weighed", size_is_idle, True).sum() < sizes("blind", size_is_idle, False).sum() / 2
+    assert sizes("dear", lambda size, other: math.log(size), True).max() > 700
+
+
 def test_a_search_ends_when_its_space_is_used_up(folder):
     objective = Objective(lambda batch: [{"score": 1.0}] * len(batch), "score double", "score")
     assert len(run_search(Space({"size": Integer(1, 3)}), objective, Budget(2, 5), folder, seed=1)) == 3

@@ -13,6 +13,7 @@ from panelkit.learning.search import Budget
 from panelkit.learning.validation import Metric
 from panelkit.plans import backtests, boosting, decision_trees, forests, production
 from panelkit.schema import CLASS, CUSTOMER, KEYS
+from panelkit.workflow.stages import HistoryFeatures, LeafFlagsModel
 from tests.helpers import assert_same_rows, exported, leaves_in_two, local, pairwise_auc, planted_panel
 
 TINY_SEARCH = Budget(initial=2, guided=1)
@@ -35,7 +36,7 @@ def test_the_jobs_default_to_their_full_budgets():
     def defaults(job, *names):
         return [job.__kwdefaults__[name] for name in names]
 
-    assert defaults(boosting.baseline_contact_list, "budget", "max_rounds", "patience") == [Budget(8, 10), 2048, 200]
+    assert defaults(boosting.baseline_contact_list, "budget", "max_rounds", "patience") == [Budget(8, 10, 5), 2048, 200]
     assert defaults(boosting.tuned_boosting_cut_lists, "budget", "max_rounds") == [Budget(20, 30), 2048]
     assert defaults(boosting.boosting_profit_search, "budget", "rounds") == [Budget(20, 80), 100]
     assert defaults(boosting.boosting_backtest, "learner") == [Boosting(1000, 0.027, 8, 76, 0.8, bins=31)]
@@ -212,13 +213,14 @@ def test_guarded_backtest_also_reports_a_setting_that_cannot_split(spark, plante
     assert (result["profit"][:9] > 0).all() and result["hits"][:9].is_monotonic_increasing
 
 
-def test_the_main_job_resumes_without_fitting_anything(spark, planted, tmp_path, monkeypatch):
+def test_the_main_job_resumes_without_building_or_fitting_anything(spark, planted, tmp_path, monkeypatch):
     experiment = replace(production.PRODUCTION, budget=TINY_SEARCH, max_rounds=4, seeds=2, tuning_repeats=2)
     result = local(production.ensemble_contact_list(spark, planted, output_dir=tmp_path, experiment=experiment))
     assert_contacts_the_inactive(result, tmp_path / "ensemble" / "contact_list.csv")
     assert (tmp_path / "ensemble" / "search" / "importance_trial_1.tsv").exists()
-    for learner in (Boosting, Forest):
-        monkeypatch.delattr(learner, "fit")
+    steps = {Boosting: "next_tree", Forest: "fit", HistoryFeatures: "_transform", LeafFlagsModel: "_transform"}
+    for owner, step in steps.items():
+        monkeypatch.setattr(owner, step, None)
     resumed = production.ensemble_contact_list(spark, planted, output_dir=tmp_path, experiment=experiment)
     assert_same_rows(local(resumed), result)
 
