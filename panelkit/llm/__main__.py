@@ -15,6 +15,9 @@ JOBS = {
         queries.token_file_round_trip,
         queries.packed_sequences,
         queries.embedding_neighbours,
+        queries.url_verdicts,
+        queries.infilling_round_trip,
+        queries.spelling_variants,
     )
 }
 

@@ -1,4 +1,6 @@
-"""The corpus operators as jobs on the tables ``documents``, ``labels`` and ``embeddings`` of a data folder."""
+"""The corpus operators as jobs on the tables ``documents``, ``labels``, ``embeddings`` and ``pages`` of a folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +8,20 @@ from pyspark.sql import functions as F
 from panelkit.llm import jaccard, licenses, mixing, neighbours, packing, sharding, substrings, token_files, toxicity
 from panelkit.llm.batches import text_bytes
 from panelkit.llm.frames import text_digest
+from panelkit.llm.infilling import Infilling, fill_in_middle, original_text
 from panelkit.llm.shingles import Shingling
+from panelkit.llm.spelling import Grouping, group_spellings, letter_runs
 from panelkit.llm.tokens import Encoder, tokenizer_file
+from panelkit.llm.url_filters import judge_urls, parse_rules
 from panelkit.llm.words import SPACE_PATTERN
-from panelkit.runtime import spread
+from panelkit.runtime import small_frame, spread
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 
 TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
+URL_RULES = ("||net/", "@@||example.net/en/", "||example.com/de/", "@@||org/fr/")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +127,30 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack the tokenized corpus into training sequences, and give the place of every piece."""
     return packing_layout(read_documents(spark, data_dir), capacity, tokenizer_dir=tokenizer_dir)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: Sequence[str] | str = URL_RULES) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL. ``rules`` are lines, or the path of a list."""
+    if isinstance(rules, str):
+        lines = spark.read.text(rules)
+    else:
+        lines = small_frame(spark, ({"value": line} for line in rules), "value string")
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), parse_rules(lines)).drop("url")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str, *, infilling: Infilling = Infilling()) -> DataFrame:
+    """Give every document its fill-in-the-middle form, with digests of the output and of the text rebuilt from it."""
+    return fill_in_middle(read_documents(spark, data_dir).select("doc_id", "text"), infilling).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text("text", "form", infilling), 256).alias("restored_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, *, grouping: Grouping = Grouping()) -> DataFrame:
+    """List the corpus's longer words, each with the far more common spelling that is one edit away, if any is."""
+    return group_spellings(letter_runs(read_documents(spark, data_dir), grouping.min_length), grouping)

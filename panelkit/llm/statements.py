@@ -1,7 +1,7 @@
-"""What some corpus jobs return, in DuckDB's SQL over a view ``documents``. The tests compare the jobs with it."""
+"""What some corpus jobs return, in DuckDB's SQL over views of the tables. The tests compare the jobs with it."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
-_LOWER_ASCII = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_ASCII = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 REPEATED_PASSAGES = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
@@ -21,7 +21,7 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(_LOWER_ASCII)} AS words FROM documents),
+WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(_LOWER_ASCII.format("text"))} AS words FROM documents),
 sets AS (
     SELECT doc_id, list_distinct([
         array_to_string(words[place:place + 3], ' ')
@@ -39,3 +39,47 @@ reached(doc_id, one) AS (
 )
 SELECT doc_id, len(shingles) AS n_shingles, min(one) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+URL_VERDICTS = f"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages
+),
+urls AS (SELECT page_id, {_LOWER_ASCII.format("part.host")} AS host, part.path AS path FROM parts),
+rules(domain, folder, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+)
+SELECT page_id, host, path, domain || folder AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, folder)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || folder) DESC) = 1
+"""
+
+INFILLING_ROUND_TRIP = """
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens,
+        len(tokens) AS n, [('0x' || sha256('1:' || doc_id)[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS draws,
+        list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts
+    FROM documents
+),
+parts AS (
+    SELECT doc_id, whole, n,
+        coalesce(array_to_string(tokens[1:cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(tokens[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(tokens[cuts[2] + 1:n], ''), '') AS suffix,
+        CASE
+            WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM split
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""

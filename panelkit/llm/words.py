@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """The text with only A-Z in lower case. For ASCII text, ``lower`` does that several times faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 @dataclass(frozen=True, eq=False)
 class Words:
     """Texts laid end to end in ``data``, from their ``offsets``. Word ``i`` is ``data[starts[i]:stops[i]]``."""

@@ -16,12 +16,15 @@ from tests.helpers import assert_same_rows, local, pairwise_auc
     [
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
+        (queries.url_verdicts, statements.URL_VERDICTS),
+        (queries.infilling_round_trip, statements.INFILLING_ROUND_TRIP),
     ],
-    ids=["repeated_passages", "near_duplicate_groups"],
+    ids=["repeated_passages", "near_duplicate_groups", "url_verdicts", "infilling_round_trip"],
 )
 def test_job_matches_its_statement(spark, small_tables, job, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_tables}/documents.parquet").create_view("documents")
+        for name in ("documents", "pages"):
+            connection.read_parquet(f"{small_tables}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table().to_pandas()
     assert_same_rows(local(job(spark, small_tables)), expected)
 
