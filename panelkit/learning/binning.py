@@ -19,7 +19,7 @@ from panelkit.operators.quantiles import value_counts
 
 
 def _bin_ranges(matrix: Matrix, bins: int) -> DataFrame:
-    """The ``low`` and ``high`` value in every bin of every feature, from exact counts."""
+    """The ``low`` and ``high`` value and the ``n_rows`` in every bin of every feature, from exact counts."""
     cells = matrix.frame.select(F.posexplode(vector_to_array(F.col(VECTOR))).alias("column_no", "value"))
     is_known = (F.col("value") > MISSING).cast("long")
     # One value cannot use more than one bin, so it weighs no more than that and leaves the others to rarer values.
@@ -35,7 +35,7 @@ def _bin_ranges(matrix: Matrix, bins: int) -> DataFrame:
     by_weight = 1 + F.floor((F.col("reached") - weight / 2) * room / F.col("total"))
     bin_no = F.when((is_known == 0) | (F.col("n_distinct") <= room), F.col("rank")).otherwise(by_weight)
     return ranked.groupBy("column_no", bin_no.alias("bin_no")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("n_rows")
     )
 
 
@@ -44,17 +44,19 @@ class Bins:
     """A row of ascending ``edges`` per feature, ending in infinity. A value's bin is the number of edges below it."""
 
     edges: np.ndarray
+    fullest: np.ndarray
 
     @classmethod
     def of(cls, matrix: Matrix, bins: int) -> Bins:
         """About equally filled bins. Missing values have the first to themselves, and few values one bin each."""
         ranges = _bin_ranges(matrix, bins).toArrow().to_pandas().sort_values("bin_no")
-        edges = np.full((len(matrix.names), bins), np.inf)
+        edges, fullest = np.full((len(matrix.names), bins), np.inf), np.zeros(len(matrix.names), int)
         for column_no, own in ranges.groupby("column_no"):
             below, above = own["high"].to_numpy()[:-1], own["low"].to_numpy()[1:]
             middle = below / 2 + above / 2
             edges[column_no, : len(middle)] = np.where(middle < above, middle, below)
-        return cls(edges)
+            fullest[column_no] = own["n_rows"].argmax()
+        return cls(edges, fullest)
 
     @property
     def varies(self) -> np.ndarray:

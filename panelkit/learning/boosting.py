@@ -25,7 +25,7 @@ from panelkit.functions.draws import derive_seed, uniform_sql
 from panelkit.learning.binning import Bins
 from panelkit.learning.learners import Learner
 from panelkit.learning.matrix import VECTOR, Matrix
-from panelkit.learning.newton import MISSING_BIN, SMALLEST_CURVATURE, Round
+from panelkit.learning.newton import MISSING_BIN, SMALLEST_CURVATURE, Round, Slots
 from panelkit.learning.tree_sql import total_sql
 from panelkit.learning.trees import TreeModel
 from panelkit.operators.canaries import CANARY_PREFIX, choose_features
@@ -34,6 +34,8 @@ from panelkit.schema import KEYS
 
 # So many trees per model are applied as expressions before one pass adds them to the stored margins.
 ROUNDS_PER_STRETCH = 10
+# One tree has small histograms, so its rows are worth sharing out sooner than those of a forest.
+_ROWS_WORTH_A_TASK = 1_200
 _NO_GAIN = 1e-4
 
 
@@ -147,10 +149,10 @@ class _Lane:
         return 0 < self.rate < 1 and not self.has_stopped and len(self.trees) < min(rounds, self.fit.learner.rounds)
 
 
-def _binned(matrix: Matrix, bins: int) -> tuple[Bins, DataFrame]:
+def _binned(matrix: Matrix, bins: int) -> tuple[Slots, DataFrame]:
     cuts = Bins.of(matrix, bins)
     numbered = matrix.frame.withColumn("_bins", cuts.numbers()).drop(VECTOR)
-    return cuts, materialize(Matrix(numbered, matrix.names, matrix.rows).laid_out())
+    return Slots(cuts), materialize(Matrix(numbered, matrix.names, matrix.rows).laid_out(rows_worth_a_task=_ROWS_WORTH_A_TASK))
 
 
 class BoostingRun(AbstractContextManager):
@@ -164,7 +166,7 @@ class BoostingRun(AbstractContextManager):
         if len(bins := {fit.learner.bins for fit in fits}) != 1:
             raise ValueError("A run takes one or more fits with the same number of bins")
         self._matrix, self._state = matrix, None
-        self._cuts, binned = matrix.once(("binned", *bins), lambda: _binned(matrix, *bins))
+        self._slots, binned = matrix.once(("binned", *bins), lambda: _binned(matrix, *bins))
         targets = F.array(*(fit.target.cast("double") for fit in fits))
         weights = F.array(*(F.lit(1.0) if fit.weight is None else fit.weight.cast("double") for fit in fits))
         rows = binned.select(*KEYS, F.col("_bins").alias("bins"), targets.alias("ys"), weights.alias("ws"))
@@ -203,11 +205,11 @@ class BoostingRun(AbstractContextManager):
 
     def _advance(self, lane: _Lane, rounds: float) -> None:
         outcome = f"ys[{lane.number}] AS y", f"ws[{lane.number}] AS w"
-        own = self._state.selectExpr(*KEYS, "bins", "margins", *outcome).where("y IS NOT NULL AND w > 0")
+        own = self._state.selectExpr(*KEYS, "bins", "slots", "margins", *outcome).where("y IS NOT NULL AND w > 0")
         while lane.is_short_of(min(rounds, lane.stored + ROUNDS_PER_STRETCH)):
             rows = own.selectExpr("*", f"1 / (1 + exp(-{self._margin_sql(lane)})) AS chance")
             seed = derive_seed(lane.fit.seed, len(lane.trees))
-            turn = Round(rows, lane.n_rows, self._matrix.names, self._cuts, lane.trees, seed)
+            turn = Round(rows, lane.n_rows, self._matrix.names, self._slots, lane.trees, seed)
             if (tree := lane.fit.learner.next_tree(turn)) is None:
                 lane.has_stopped = True
             else:
@@ -216,16 +218,16 @@ class BoostingRun(AbstractContextManager):
     def _margin_sql(self, lane: _Lane) -> str:
         """The stored margin plus the next stretch of trees."""
         pending = TreeModel.from_trees(self._matrix.names, lane.trees[lane.stored : lane.stored + ROUNDS_PER_STRETCH])
-        return total_sql(self._cuts.on_numbers(pending), "bins", f"margins[{lane.number}]", MISSING_BIN)
+        return total_sql(self._slots.cuts.on_numbers(pending), "bins", f"margins[{lane.number}]", MISSING_BIN)
 
     def _store_margins(self) -> None:
         """Add the pending trees of all models, in one pass per stretch. A checkpoint backs the cached result."""
         while self._state is None or any(lane.stored < len(lane.trees) for lane in self._lanes):
             earlier = self._first_state if self._state is None else self._state
             margins = F.expr(f"array({', '.join(map(self._margin_sql, self._lanes))})")
-            self._state = materialize(earlier.withColumn("margins", margins)).persist()
+            self._state = self._slots.added_to(materialize(earlier.drop("slots").withColumn("margins", margins)))
             earlier.unpersist()
-            self._state.count()
+            self._state.persist().count()
             for lane in self._lanes:
                 lane.stored = min(len(lane.trees), lane.stored + ROUNDS_PER_STRETCH)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -27,6 +28,14 @@ _VALUES_PER_PARTITION = 16_000_000
 _ROWS_WORTH_A_TASK, _MOST_SMALL_PARTITIONS = 5_000, 8
 
 
+def with_entries(frame: DataFrame, indices: Sequence[int], column: str, source: str = VECTOR) -> DataFrame:
+    """Add a vector of some entries of the vector ``source``."""
+    slicer = VectorSlicer(inputCol=source, outputCol=column)
+    # As a list, the indices would reach the JVM in one call each.
+    slicer._java_obj.setIndices(slicer._java_obj.indices().jsonDecode(json.dumps(indices)))
+    return slicer.transform(frame)
+
+
 class Matrix:
     """A frame with the vector column ``features``, and the names of the vector's entries."""
 
@@ -90,17 +99,16 @@ class Matrix:
     def with_slice(self, names: Sequence[str], column: str) -> DataFrame:
         """The frame with a second vector that holds only the named features."""
         positions = {name: index for index, name in enumerate(self.names)}
-        indices = [positions[name] for name in names]
-        return VectorSlicer(inputCol=VECTOR, outputCol=column, indices=indices).transform(self.frame)
+        return with_entries(self.frame, [positions[name] for name in names], column)
 
     def select(self, names: Sequence[str]) -> Matrix:
         """The same rows with only the named features."""
         frame = self.with_slice(names, "_slice").drop(VECTOR).withColumnRenamed("_slice", VECTOR)
         return Matrix(frame, names, self.rows)
 
-    def laid_out(self, keys: Sequence[str] = KEYS) -> DataFrame:
+    def laid_out(self, keys: Sequence[str] = KEYS, rows_worth_a_task: int = _ROWS_WORTH_A_TASK) -> DataFrame:
         """The rows placed and sorted by key, so that MLlib meets them in the same order on any cluster."""
-        partitions = max(self.tasks, min(math.ceil(self.rows / _ROWS_WORTH_A_TASK), _MOST_SMALL_PARTITIONS))
+        partitions = max(self.tasks, min(math.ceil(self.rows / rows_worth_a_task), _MOST_SMALL_PARTITIONS))
         return self.frame.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
     @contextmanager

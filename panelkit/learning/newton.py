@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from math import isqrt
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import array_sql
 from panelkit.learning.binning import Bins
 from panelkit.learning.learners import MAX_DEPTH
-from panelkit.learning.matrix import VECTOR
+from panelkit.learning.matrix import VECTOR, with_entries
 from panelkit.learning.mllib import fit_rows
 from panelkit.learning.tree_sql import reached_sql
 from panelkit.learning.trees import TreeModel
@@ -46,18 +47,53 @@ def _grafted(tree: TreeModel, leaf: int, branch: TreeModel) -> TreeModel:
     return replace(tree, nodes=nodes)
 
 
+class Slots:
+    """The vector that MLlib reads: every feature's bin, and then again those with missing values, these now last.
+
+    Each slot is shifted so that its fullest bin is 0. MLlib passes over zeros in most of its work on a row.
+    """
+
+    def __init__(self, cuts: Bins):
+        self.cuts, self.bins = cuts, cuts.edges.shape[1]
+        self.feature = np.concatenate([np.arange(len(cuts.edges)), np.flatnonzero(cuts.has_missing)])
+        self.is_twin = np.arange(len(self.feature)) >= len(cuts.edges)
+        self.shift = (cuts.fullest[self.feature] - self.is_twin) % self.bins
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Rows with their ``bins``, and these as the vector ``slots``."""
+        feature, twin, shift = (array_sql(own, "int") for own in (self.feature, self.is_twin * 1, self.shift))
+        value = f"double(pmod(bins[place] - {twin}[slot], {self.bins}) - {shift}[slot])"
+        dense = array_to_vector(F.expr(f"transform({feature}, (place, slot) -> {value})"))
+        rows = rows.select("*", dense.alias("dense", metadata={"ml_attr": {"num_attrs": len(self.feature)}}))
+        sparse = VectorAssembler(inputCols=["dense"], outputCol="slots").transform(rows)
+        return sparse.drop("dense").withMetadata("slots", {})
+
+    def of(self, is_offered: Sequence[bool]) -> np.ndarray:
+        """The slots of some features, less those that are constant. MLlib needs at least one."""
+        slots = np.flatnonzero((is_offered & self.cuts.varies)[self.feature])
+        return slots if slots.size else np.array([0])
+
+    def on_numbers(self, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The nodes of a tree on the ``chosen`` slots, as nodes on the features' bin numbers."""
+        nodes, is_split = nodes.copy(), nodes["feature"] >= 0
+        slot = chosen[nodes["feature"][is_split]]
+        nodes["feature"][is_split], nodes["missing_left"][is_split] = self.feature[slot], ~self.is_twin[slot]
+        nodes["threshold"][is_split] += self.shift[slot] + self.is_twin[slot]
+        return nodes
+
+
 @dataclass(frozen=True, eq=False)
 class Round:
     """What a booster grows its next tree from, and the trees that it has ``grown`` so far.
 
-    The ``n_rows`` training ``rows`` have their ``bins``, the target ``y``, the weight ``w`` and the ``chance`` that
-    those trees give them. ``seed`` is this round's own.
+    The ``n_rows`` training ``rows`` have their ``bins`` and ``slots``, the target ``y``, the weight ``w`` and the
+    ``chance`` that those trees give them. ``seed`` is this round's own.
     """
 
     rows: DataFrame
     n_rows: int
     names: tuple[str, ...]
-    cuts: Bins
+    slots: Slots
     grown: Sequence[TreeModel]
     seed: int
 
@@ -74,19 +110,18 @@ class Round:
         and then goes on below each surviving leaf that only the limit of levels has stopped.
         """
         offered = set(features)
-        columns = np.flatnonzero([name in offered for name in self.names] & self.cuts.varies)
-        columns = columns if columns.size else np.array([0])
+        chosen = self.slots.of([name in offered for name in self.names])
         levels = int(min(self._first_levels(min_leaf), max_depth, MAX_DEPTH))
-        tree = self._fit(self.rows, columns, levels, min_leaf)
+        tree = self._fit(self.rows, chosen, levels, min_leaf)
         is_open = tree.nodes["depth"] == levels
         while True:
             cut = stops(tree)
             is_open &= (tree.nodes["n_rows"] >= 2 * min_leaf) & (tree.nodes["depth"] < max_depth)
             if not (wanted := np.flatnonzero(is_open & tree.surviving(cut))).size:
-                return self.cuts.on_values(tree.cut_at(cut))
+                return self.slots.cuts.on_values(tree.cut_at(cut))
             leaf = wanted[tree.nodes["n_rows"][wanted].argmax()]
             inside = self.rows.where(f"{reached_sql(tree, 'bins', MISSING_BIN)}[0] = {leaf}")
-            branch = self._fit(inside, columns, levels, min_leaf)
+            branch = self._fit(inside, chosen, levels, min_leaf)
             tree, is_open[leaf] = _grafted(tree, leaf, branch), False
             is_open = np.append(is_open, branch.nodes["depth"][1:] == levels)
 
@@ -97,23 +132,12 @@ class Round:
         affordable = _SPARE_NODES * max(len(tree.nodes) for tree in recent)
         return levels if self.n_rows / min_leaf <= affordable else min(levels, affordable.bit_length() - 1)
 
-    def _fit(self, rows: DataFrame, columns: np.ndarray, levels: int, min_leaf: int) -> TreeModel:
+    def _fit(self, rows: DataFrame, chosen: np.ndarray, levels: int, min_leaf: int) -> TreeModel:
         """One MLlib tree, with thresholds in bin numbers."""
-        twins, bins = columns[self.cuts.has_missing[columns]], self.cuts.edges.shape[1]
-        low = f"transform({array_sql(columns, 'int')}, place -> double(bins[place]))"
-        high = f"transform({array_sql(twins, 'int')}, place -> double(pmod(bins[place] - 1, {bins})))"
         curvature = f"greatest(chance * (1 - chance), {SMALLEST_CURVATURE}D)"
-        problem = rows.select(
-            array_to_vector(F.expr(f"concat({low}, {high})")).alias(VECTOR),
-            F.expr(f"(y - chance) / {curvature} AS label"),
-            F.expr(f"w * {curvature} AS weight"),
-        )
+        problem = rows.selectExpr("slots", f"(y - chance) / {curvature} AS label", f"w * {curvature} AS weight")
         # The features have few values whatever is allowed here. Allowing many makes MLlib look for them in all rows.
-        max_bins = min(max(bins, isqrt(self.n_rows)) + 1, _MOST_MLLIB_BINS)
+        max_bins = min(max(self.slots.bins, isqrt(self.n_rows)) + 1, _MOST_MLLIB_BINS)
         estimator = DecisionTreeRegressor(maxDepth=levels, minInstancesPerNode=min_leaf, maxBins=max_bins, seed=0)
-        slots = np.concatenate([columns, twins, [-1]])
-        nodes = fit_rows(estimator, problem, [str(slot) for slot in range(len(slots) - 1)]).nodes
-        is_twin = nodes["feature"] >= len(columns)
-        nodes["threshold"] += is_twin
-        nodes["missing_left"], nodes["feature"] = ~is_twin, slots[nodes["feature"]]
-        return TreeModel(self.names, nodes)
+        tree = fit_rows(estimator, with_entries(problem, chosen.tolist(), VECTOR, "slots"), chosen.astype(str).tolist())
+        return TreeModel(self.names, self.slots.on_numbers(tree.nodes, chosen))
