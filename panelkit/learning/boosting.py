@@ -65,8 +65,8 @@ class Booster(ABC):
 class Boosting(Booster):
     """Gradient-boosted trees, each grown to ``max_leaves`` best split first.
 
-    ``feature_share`` and ``row_share`` are drawn per tree. Boosting ends early at a tree that finds no split, unless
-    ``keep_stumps`` has it add that single leaf and go on.
+    ``feature_share`` and ``row_share`` are drawn per tree. A tree that finds no split is a single leaf. Unless
+    ``keep_stumps`` is set, boosting ends at the third such tree in a row, or at once if the rows allow no split.
     """
 
     rounds: int = 100
@@ -88,7 +88,8 @@ class Boosting(Booster):
         tree = turn.grow(features, self.min_leaf, lambda full: full.beyond_leaves(self.max_leaves), self.max_leaves - 1)
         tree = tree.cut_unprofitable(_NO_GAIN)
         tree.nodes["value"] *= self.learning_rate
-        return tree if self.keep_stumps or tree.is_split.any() else None
+        is_stuck = [len(one.nodes) for one in (*turn.grown[-2:], tree)] == [1, 1, 1]
+        return None if is_stuck and not self.keep_stumps else tree
 
     def for_more_rows(self, factor: float) -> Boosting:
         """Settings tuned on a sample, carried over to ``factor`` times as many rows."""
@@ -151,8 +152,8 @@ class _Lane:
 
 def _binned(matrix: Matrix, bins: int) -> tuple[Slots, DataFrame]:
     cuts = Bins.of(matrix, bins)
-    numbered = matrix.frame.withColumn("_bins", cuts.numbers()).drop(VECTOR)
-    return Slots(cuts), materialize(Matrix(numbered, matrix.names, matrix.rows).laid_out(rows_worth_a_task=_ROWS_WORTH_A_TASK))
+    numbered = Matrix(matrix.frame.withColumn("_bins", cuts.numbers()).drop(VECTOR), matrix.names, matrix.rows)
+    return Slots(cuts), materialize(numbered.laid_out(rows_worth_a_task=_ROWS_WORTH_A_TASK))
 
 
 class BoostingRun(AbstractContextManager):
