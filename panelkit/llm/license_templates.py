@@ -3,13 +3,19 @@
 from importlib.resources import files
 from typing import NamedTuple
 
+NO_GRANT = "All-Rights-Reserved"
+
 
 class Template(NamedTuple):
-    """A text that stands for a licence."""
+    """A text that stands for a licence. A notice has its ``name``: two or more words that must all be there."""
 
     license: str
     text: str
+    name: str = ""
+
 
+# Where the terms of a licence end. What follows says how to apply it, and many copies leave that out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # The usual sentences by which a work states its licence.
 _NOTICES = (
@@ -56,9 +62,15 @@ def standard_templates() -> list[Template]:
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     }
     texts = sorted((files(__package__) / "license_texts").iterdir(), key=lambda path: path.name)
+    terms = {path.name.removesuffix(".txt"): path.read_text("utf-8").partition(_END_OF_TERMS)[0] for path in texts}
+    tags = {
+        f"SPDX-License-Identifier: {key}{scope}": key
+        for key in names
+        for scope in (("", "-only", "-or-later") if "GPL" in key else ("",))
+    }
     return [
-        *(Template(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in texts),
-        *(Template(key, notice.format(name)) for key in names for name in names[key] for notice in _NOTICES),
-        *(Template(key, f"SPDX-License-Identifier: {key}") for key in names),
-        Template("All-Rights-Reserved", "All rights reserved"),
+        *(Template(key.removesuffix(".header"), text) for key, text in terms.items()),
+        *(Template(key, notice.format(name), name) for key in names for name in names[key] for notice in _NOTICES),
+        *(Template(key, tag, tag) for tag, key in tags.items()),
+        Template(NO_GRANT, "All rights reserved"),
     ]

@@ -1,13 +1,13 @@
 """Finding licence texts and notices anywhere in a document, by the Dice coefficient of word bigrams.
 
-Text is reduced to lower-case words, and every run of consecutive sentences is a passage that may match a template.
-A coefficient of ``t`` needs a passage of between ``t / (2 - t)`` and ``(2 - t) / t`` times the template's bigrams. That
-leaves few templates per passage, and rules out at once any document that shares fewer bigrams than the lower bound.
+Text is reduced to lower-case words, and every run of consecutive sentences is a passage that may match a template;
+for a notice, so is every run of words. A coefficient of ``t`` needs a passage of between ``t / (2 - t)`` and
+``(2 - t) / t`` times the template's bigrams. The lower bound rules out at once the templates with which a document
+shares too few. The upper one limits how far a passage can reach, so that time grows linearly with the text.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,20 +18,27 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import find, map_texts, runs
 from panelkit.llm.frames import carried, restored
-from panelkit.llm.license_templates import Template, standard_templates
+from panelkit.llm.license_templates import NO_GRANT, Template, standard_templates
 from panelkit.llm.words import Words, valid_text
 
 _SENTENCE_END = re.compile(rb"[\n\r]|[.!?;:|]\s")
+# A template of this many bigrams is a licence's own text, and no longer a reference to it.
+_WHOLE_TEXT = 90
+# A passage has at most this many times the words that the upper bound allows; beyond that it only repeats itself.
+_MOST_REPETITION = 2
 _MATCH = pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "stop": pa.int64()})
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
     """Add ``matches``, best first, and the best one's ``license`` and ``dice``, replacing such columns.
 
-    A match has a ``license``, a ``dice`` of at least ``threshold``, and ``start`` and ``stop`` in code points. Of
-    overlapping matches the best stays; ties go to the longer passage, the earlier one, then the first name. A text
-    without a match, be it null or empty, has no ``license`` and no ``dice``. Rows are judged on their own, whole, and
-    without a shuffle.
+    A match has a ``license``, a ``dice`` of at least ``threshold``, and ``start`` and ``stop`` in code points. A whole
+    licence outranks a header or notice, and any of them "all rights reserved". Then the higher coefficient is better,
+    the longer passage, the earlier one, and the first name. Of overlapping matches the best stays.
+
+    A text without a match, be it null or empty, has no ``license`` and no ``dice``. Rows are judged on their own and
+    without a shuffle, so repeated rows agree and no rows give no rows. A text of any length is held whole, in arrays of
+    several times its size.
     """
     matcher = _Matcher(standard_templates() if templates is None else templates, threshold)
     match = "struct<license: string, dice: double, start: long, stop: long>"
@@ -48,76 +55,113 @@ def _bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 class _Match(NamedTuple):
-    license: str
+    standing: int
     dice: float
     first: int
     stop: int
+    license: str
+
+
+class _Batch(NamedTuple):
+    """For each of the ``words``, the bigram that it begins, and that bigram's number among the templates' or -1."""
+
+    words: Words
+    bigrams: np.ndarray
+    numbered: np.ndarray
 
 
 class _Matcher:
-    """Templates in ascending size, as a table of which of them holds which bigram."""
+    """Templates as a table of which of them holds which bigram. Its last row, for unknown bigrams, is empty."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         words, starts, hashes = _bigrams(pa.array([template.text for template in templates], pa.string()))
         if not 0 < threshold <= 1 or not templates or words.counts.min() < 2:
             raise ValueError("The threshold must be above 0 and at most 1, and templates need two words or more")
         self._vocabulary, numbers = np.unique_inverse(hashes)
-        holds = np.zeros((len(self._vocabulary), len(templates)), bool)
-        holds[numbers, words.owners[starts]] = True
-        order = np.argsort(holds.sum(axis=0), kind="stable")
-        self._holds, self._licenses = holds[:, order].copy(), [templates[number].license for number in order]
-        self._sizes, self._threshold = self._holds.sum(axis=0), threshold - 1e-12
+        self._holds, self._needs = np.zeros((2, len(self._vocabulary) + 1, len(templates)), bool)
+        self._holds[numbers, words.owners[starts]] = True
+        names, starts, hashes = _bigrams(pa.array([template.name for template in templates], pa.string()))
+        known, numbers = find(self._vocabulary, hashes)
+        self._needs[numbers, names.owners[starts[known]]] = True
+        self._sizes, self._name_sizes = self._holds.sum(axis=0), self._needs.sum(axis=0)
+        self._licenses, self._threshold = [template.license for template in templates], threshold - 1e-12
+        self._standing = (np.array(self._licenses) != NO_GRANT) * (1 + (self._sizes >= _WHOLE_TEXT))
         self._least_share = self._threshold / (2 - self._threshold)
+        self._reach = np.ceil(_MOST_REPETITION * words.counts / self._least_share).astype(int)
+        # Templates of one kind and of about one reach are tried together.
+        self._group = 2 * (np.log2(self._reach) // 2) + (self._name_sizes > 0)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
         words, starts, hashes = _bigrams(texts)
         known, numbers = find(self._vocabulary, hashes)
-        # For each word, the bigram that it begins, and that bigram's number among the templates' or -1.
-        bigrams, numbered = np.zeros(len(words.starts), np.uint64), np.full(len(words.starts), -1)
-        bigrams[starts], numbered[starts[known]] = hashes, numbers
+        batch = _Batch(words, np.zeros(len(words.starts), np.uint64), np.full(len(words.starts), -1))
+        batch.bigrams[starts], batch.numbered[starts[known]] = hashes, numbers
         owners, found = words.owners[starts[known]], [[] for _ in range(len(texts))]
         for run in runs(owners):
-            shared = self._holds[list(set(numbers[run].tolist()))].sum(axis=0)
-            if len(candidates := np.flatnonzero(shared >= self._least_share * self._sizes)):
-                sentences = [span for span in _sentences(words, owners[run.start]) if _touches(numbered, *span)]
-                best = _without_overlaps(list(self._passage_matches(sentences, bigrams, numbered, candidates)))
-                found[owners[run.start]] = [(name, dice, *words.characters(a, b - 1)) for name, dice, a, b in best]
+            text, present = owners[run.start], list(set(numbers[run].tolist()))
+            candidates = np.flatnonzero(self._holds[present].sum(axis=0) >= self._least_share * self._sizes)
+            if len(candidates):
+                named = candidates[self._needs[present].sum(axis=0)[candidates] == self._name_sizes[candidates]]
+                groups = (named[self._group[named] == group] for group in set(self._group[named]))
+                best = _without_overlaps([match for own in groups for match in self._best_passages(batch, text, own)])
+                found[text] = [(one.license, one.dice, *words.characters(one.first, one.stop - 1)) for one in best]
         return pa.array(found, pa.list_(_MATCH))
 
-    def _passage_matches(
-        self, sentences: list[tuple[int, int]], bigrams: np.ndarray, numbered: np.ndarray, candidates: np.ndarray
-    ) -> Iterator[_Match]:
-        """Every match of a passage that begins and ends with one of the ``sentences``."""
-        sizes = self._sizes[candidates]
-        for number, (first, _) in enumerate(sentences):
-            size = 0
-            for stop in (sentences[last][1] for last in range(number, len(sentences))):
-                before, size = size, len(set(bigrams[first : stop - 1].tolist()))
-                fitting = slice(*np.searchsorted(sizes, [size * self._least_share, size / self._least_share]))
-                # Too large for every template, or going round in circles.
-                if fitting.start == len(sizes) or (size == before and stop - first > sizes[-1] / self._least_share):
-                    break
-                held = list(set(numbered[first : stop - 1].tolist()) - {-1})
-                dice = 2 * self._holds[held][:, candidates[fitting]].sum(axis=0) / (size + sizes[fitting])
-                for place in np.flatnonzero(dice >= self._threshold):
-                    yield _Match(self._licenses[candidates[fitting][place]], float(dice[place]), first, stop)
-
-
-def _sentences(words: Words, text: int) -> Iterator[tuple[int, int]]:
+    def _best_passages(self, batch: _Batch, text: int, candidates: np.ndarray) -> Iterator[_Match]:
+        """From each possible start, each template's best passage. Its distinct bigrams are counted as it grows.
+
+        The passage of a notice must hold the whole name, and end in one of the template's bigrams.
+        """
+        origin, end = batch.words.first[text : text + 2]
+        numbered, last_seen = batch.numbered[origin : end - 1], _previous_uses(batch.bigrams[origin : end - 1])
+        holds, needs, sizes = self._holds[:, candidates], self._needs[:, candidates], self._sizes[candidates]
+        edges = (_word_edges if needs.any() else _sentence_edges)(batch.words, text) - origin
+        # A passage gains nothing by a first or last part in which no word belongs to a template's bigram.
+        used = np.concatenate([[0, 0], holds.any(axis=1)[numbered], [0]]).cumsum()
+        touches, reach = used[edges[1:] + 1] > used[edges[:-1]], self._reach[candidates].max()
+        firsts, stops = edges[:-1][touches], edges[1:][touches]
+        has_enough = used.take(firsts + reach, mode="clip") - used[firsts + 1] >= self._least_share * sizes.min()
+        for first in firsts[has_enough].tolist():
+            own, span = stops[slice(*stops.searchsorted([first + 2, first + reach + 1]))], slice(first, first + reach)
+            new = np.flatnonzero(last_seen[span] < first)
+            size = new.searchsorted(own - 1 - first)
+            shared, named = (table[numbered[span][new]].cumsum(axis=0)[size - 1] for table in (holds, needs))
+            is_named = (named == self._name_sizes[candidates]) & ((named == 0) | holds[numbered[own - 2]])
+            dice = 2 * shared / (size[:, None] + sizes) * is_named
+            for place in np.flatnonzero(dice.max(axis=0, initial=0) >= self._threshold):
+                last, template = -1 - dice[::-1, place].argmax(), candidates[place]
+                passage = origin + first, origin + own[last]
+                yield _Match(self._standing[template], dice[last, place], *passage, self._licenses[template])
+
+
+def _previous_uses(bigrams: np.ndarray) -> np.ndarray:
+    """For each bigram, where the same one stood last before it, or -1."""
+    order, previous = np.argsort(bigrams, kind="stable"), np.full(len(bigrams), -1)
+    previous[order[1:]] = np.where(np.diff(bigrams[order]) == 0, order[:-1], -1)
+    return previous
+
+
+def _sentence_edges(words: Words, text: int) -> np.ndarray:
     """The first word of each sentence or line of a text, and the word after its last."""
     ends = [end.end() for end in _SENTENCE_END.finditer(words.data, words.offsets[text], words.offsets[text + 1])]
-    return pairwise(sorted({*words.first[text : text + 2].tolist(), *np.searchsorted(words.starts, ends).tolist()}))
+    return np.union1d(words.first[text : text + 2], np.searchsorted(words.starts, np.array(ends, np.int64)))
 
 
-def _touches(numbered: np.ndarray, first: int, stop: int) -> bool:
-    """Whether any of these words is part of a template's bigram. A passage gains nothing by other words at its ends."""
-    return numbered[max(first - 1, 0) : stop].max() >= 0
+def _word_edges(words: Words, text: int) -> np.ndarray:
+    """The same for single words. Those that a hyphen joins stay together, so that "MIT-0" is not taken for "MIT"."""
+    inner = np.arange(words.first[text] + 1, words.first[text + 1])
+    gaps = words.stops[inner - 1]
+    is_joined = (words.starts[inner] == gaps + 1) & (np.frombuffer(words.data, np.uint8)[gaps] == ord("-"))
+    return np.union1d(words.first[text : text + 2], inner[~is_joined])
 
 
 def _without_overlaps(matches: list[_Match]) -> Iterator[_Match]:
+    def order(match: _Match) -> tuple:
+        return -match.standing, -match.dice, match.first - match.stop, match.first, match.license
+
     taken: set[int] = set()
-    for match in sorted(matches, key=lambda match: (-match.dice, match.first - match.stop, match.first, match.license)):
+    for match in sorted(matches, key=order):
         if taken.isdisjoint(span := range(match.first, match.stop)):
             taken.update(span)
             yield match

@@ -1,5 +1,6 @@
 """Licences are found wherever they stand, with the coefficient that comparing every passage gives."""
 
+from importlib.resources import files
 from itertools import combinations, pairwise
 
 from panelkit.llm.license_templates import Template, standard_templates
@@ -20,11 +21,11 @@ def _best_dice(sentences, templates):
 
 def test_every_template_is_told_from_all_others_inside_a_text(spark):
     templates = standard_templates()
-    texts = [f"Été {prose(text, 30)}.\n{text.strip().upper()}\n{prose(name, 30)}" for name, text in templates]
+    texts = [f"Été {prose(text, 30)}.\n{text.strip().upper()}\n{prose(name, 30)}" for name, text, _ in templates]
     for row, template in zip(_scan(spark, texts), templates, strict=True):
         [match] = row.matches
         assert (row.license, row.dice) == (template.license, 1.0)
-        assert row.text[match.start : match.stop] == template.text.upper().strip("./\n")
+        assert row.text[match.start : match.stop] == template.text.upper().strip("./\n ")
 
 
 def test_pruning_loses_no_match(spark):
@@ -40,8 +41,35 @@ def test_reworded_commented_and_several_licences_are_found_in_a_long_text(spark)
     mit = next(template.text for template in standard_templates() if template.license == "MIT")
     commented = edited(mit, 0, 6).replace(", ", ",\n# ")
     [row] = _scan(spark, [f"{prose(1, 50_000)}\n{commented}\n{prose(2, 99)}. Licenced under CC BY-SA 4.0"])
-    assert [match.license for match in row.matches] == ["CC-BY-SA-4.0", "MIT"]
-    assert 0.9 < row.matches[1].dice < 1
+    assert [match.license for match in row.matches] == ["MIT", "CC-BY-SA-4.0"]
+    assert 0.9 < row.matches[0].dice < 1
+
+
+def test_licence_files_get_their_own_names_whole_shortened_or_reworded(spark):
+    names = "Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 CC0-1.0 BSD-2-Clause BSD-3-Clause".split()
+    texts = []
+    for name in names:
+        whole = (files("panelkit.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        terms = "Copyright (c) 2020 A Made-Up Holder.\nAll rights reserved.\n" + whole.partition("END OF TERMS")[0]
+        texts += [whole, terms, edited(terms, name, len(terms) // 300)]
+    assert [row.license for row in _scan(spark, texts)] == [name for name in names for _ in range(3)]
+
+
+def test_a_notice_counts_inside_a_sentence_but_only_with_the_whole_name(spark):
+    expected = {
+        "This code is licensed under the MIT License and comes with no warranty.": "MIT",
+        "All rights reserved. Released under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-4-Clause": None,
+        "SPDX-License-Identifier: MIT-0": None,
+        "This work is licensed under the GNU General Public License, version 1": None,
+    }
+    assert [row.license for row in _scan(spark, expected)] == list(expected.values())
+
+
+def test_many_short_lines_of_a_licences_words_take_linear_time(spark):
+    mit = next(template.text for template in standard_templates() if template.license == "MIT")
+    assert _scan(spark, [mit + "of the\n" * 30_000])[0].license == "MIT"
 
 
 def test_other_texts_have_no_licence(spark):
