@@ -21,9 +21,10 @@ from panelkit.learning.arrays import to_matrix
 from panelkit.llm.batches import offsets_of, probe_groups, ranges
 from panelkit.llm.frames import sample_by_id
 from panelkit.llm.kmeans_tree import KMeansTree
-from panelkit.runtime import materialize, small_frame
+from panelkit.runtime import materialize, small_frame, stack
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
+_NEAREST = "query_id long, rank int, vec_id long, score double, leaf_visits int, calibrated_recall double"
 _WIDENING = 1.1
 
 
@@ -45,14 +46,12 @@ class IndexSettings:
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that can take part in a search.
 
-    Left out are null ids, and vectors that are null, empty or zero, hold a null or non-finite component, or differ
-    from the most common length. A repeated id counts once, with the least of its vectors.
+    Left out are null ids, and vectors that are null, empty or zero, or hold a null or non-finite component. A repeated
+    id counts once, with the least of its vectors. Other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(
         "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    rows = rows.where(F.size("embedding") == (lengths["length"] if lengths else 0))
     return materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
@@ -64,22 +63,29 @@ def nearest_neighbours(
     Both tables come from ``usable_vectors``. A query never finds its own id, ties go to the smaller id, and with fewer
     than ``k`` candidates it gets them all; with none, no rows. Each query visits ``leaf_visits`` leaves, more if they
     hold too few rows. That number is widened until ``calibrated_recall``, measured against brute force over all rows,
-    reaches ``recall``.
+    reaches ``recall``. Vectors of different lengths have no distance, so each length has an index of its own.
     """
-    first = vectors.first()
-    if first is None:
-        found, visits, reached = small_frame(vectors.sparkSession, [], _FOUND), 0, 1.0
-    else:
-        sample = _sample(vectors, max(1, settings.sample_values // len(first["embedding"])), settings.seed)
-        tree = KMeansTree.fit(_matrix(sample), settings.branching, settings.leaf_rows, settings.seed)
-        leaf_of = F.arrow_udf(lambda column: pa.array(tree.leaf_of(to_matrix(column).astype(float))), "int")
-        filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")))
-        trial_queries = _sample(queries, settings.calibration_queries, settings.seed + 1)
-        visits, reached = _calibrate(tree, filed, trial_queries, k, recall)
-        logging.getLogger(__name__).info("Visiting %d of %d leaves gives recall %.3f", visits, tree.leaves, reached)
-        found = _search(tree, filed, queries, k, visits, settings.cell_rows)
+    length = F.size("embedding").alias("length")
+    results = [small_frame(vectors.sparkSession, [], _NEAREST)]
+    for [size] in sorted(queries.select(length).distinct().intersect(vectors.select(length).distinct()).collect()):
+        own, asking = vectors.where(length == size), queries.where(length == size)
+        results.append(_of_one_length(own, asking, size, k, recall, settings))
+    return stack(results)
+
+
+def _of_one_length(
+    vectors: DataFrame, queries: DataFrame, length: int, k: int, recall: float, settings: IndexSettings
+) -> DataFrame:
+    sample = _sample(vectors, max(1, settings.sample_values // length), settings.seed)
+    tree = KMeansTree.fit(_matrix(sample), settings.branching, settings.leaf_rows, settings.seed)
+    leaf_of = F.arrow_udf(lambda column: pa.array(tree.leaf_of(to_matrix(column).astype(float))), "int")
+    filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")))
+    trial_queries = _sample(queries, settings.calibration_queries, settings.seed + 1)
+    visits, reached = _calibrate(tree, filed, trial_queries, k, recall)
+    logging.getLogger(__name__).info("Visiting %d of %d leaves gives recall %.3f", visits, tree.leaves, reached)
+    found = _top(_search(tree, filed, queries, k, visits, settings.cell_rows), k)
     figures = {"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)}
-    return _top(found, k).select("query_id", "rank", "vec_id", "score").withColumns(figures)
+    return found.select("query_id", "rank", "vec_id", "score").withColumns(figures)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

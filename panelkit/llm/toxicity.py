@@ -42,13 +42,12 @@ class Training:
     """A model learns from at most ``max_examples`` labelled documents, chosen by a hash of ``seed`` and their id.
 
     ``prior`` is the Dirichlet pseudo-count per token. A token needs a likelihood-ratio statistic of ``significance``
-    to get a score of its own, and the ``max_tokens`` most significant ones are kept.
+    to get a score of its own, and every such token is kept.
     """
 
     max_examples: int = 200_000
     prior: float = 1.0
     significance: float = 12.0
-    max_tokens: int = 100_000
     seed: int = DEFAULT_SEED
 
 
@@ -119,7 +118,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``passages``, replacing such columns. Only ``text`` is read, whole.
 
     A passage has ``start`` and ``stop`` in code points, its ``log_odds`` and its ``p_value``, which is at most 0.05.
-    A null or empty text has no evidence, so a low score and no passages. Every row is scored on its own.
+    A null or empty text has no evidence, so a low score and no passages. Every row is scored on its own, so
+    repeated rows agree and no rows give no rows. A text is held whole, in arrays of several times its size.
     """
     passage = "struct<start: long, stop: long, log_odds: double, p_value: double>"
     verdict = map_texts(model.assess, f"struct<score: double, passages: array<{passage}>>", valid_text())
@@ -210,7 +210,7 @@ def _lexicon(counts: DataFrame, all_clean: int | None, all_toxic: int | None, tr
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     kept = counts.withColumn("log_odds", log_odds).where((log_odds > 1) & (surprise >= training.significance))
-    kept = kept.orderBy(surprise.desc(), "token").limit(training.max_tokens).toArrow().sort_by("token")
+    kept = kept.toArrow().sort_by("token")
     marked = {label: kept.filter(kept["is_word"])[label].to_numpy().sum() for label in ("clean", "toxic")}
     drift = math.log1p(-marked["clean"] / (all_clean + 1)) - math.log1p(-marked["toxic"] / (all_toxic + 1))
     return Lexicon(kept["token"].to_numpy(), kept["log_odds"].to_numpy(), max(drift, _LEAST_DRIFT))

@@ -43,6 +43,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(row[:4] for row in found) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 5.0)]
 
 
+def test_vectors_of_every_length_are_searched_among_their_like(spark):
+    vectors = _vectors(spark, [(0, [1, 1]), (1, [1, 2]), (2, [1, 4]), (3, [1, 1, 1]), (4, [1, 1, 6]), (5, [9])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 3, 5)")).collect()
+    assert sorted(row[:4] for row in found) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (3, 1, 4, 5.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_rows_without_candidates_or_queries(spark, rows):
     vectors = _vectors(spark, rows)

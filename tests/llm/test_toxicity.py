@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelkit.llm.segments import maximal_segments
-from panelkit.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from panelkit.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from panelkit.runtime import small_frame
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes
 
@@ -59,6 +59,18 @@ def test_unseen_toxic_documents_go_and_all_others_stay(spark, model):
     assert keeps_clashes(kept) and {row.score for row in kept} == {"score"}
 
 
+def test_clean_texts_seldom_have_a_significant_passage(spark, model):
+    scored = score_toxicity(documents(spark, [(number, _text(number, False)) for number in range(2000, 3000)]), model)
+    assert scored.where("size(passages) > 0").count() <= 50
+
+
+def test_every_significant_token_is_kept(spark):
+    many = " ".join(f"madeupword{number}" for number in range(101_000))
+    rows = [(number, f"{many if number % 2 else prose(number, 101_000)} own{number}") for number in range(6)]
+    labels = _labels(spark, [(number, number % 2) for number, _ in rows])
+    assert len(fit_toxicity(documents(spark, rows), labels, Training(significance=2.5)).lexicon.tokens) >= 101_000
+
+
 def test_each_passage_of_a_very_long_text_is_located(spark, model):
     passages = ["Grumbuck, w1 SNARFLE wazzle", "blorgiferous w2 wazzle w3 grumbuck"]
     text = f"Été {prose(1, 40_000, 300)} {passages[0]} {prose(2, 40_000, 300)} {passages[1]}!"
