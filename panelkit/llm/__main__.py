@@ -7,6 +7,7 @@ JOBS = {
     job.__name__: job
     for job in (
         queries.license_report,
+        queries.document_fingerprints,
         queries.toxicity_scores,
         queries.near_duplicate_groups,
         queries.repeated_passages,

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from panelkit.llm.batches import in_steps, offsets_of, pack, ranges, text_bytes
 from panelkit.llm.cutting_stock import cutting_plan
@@ -48,8 +49,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, length_classes: int =
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``start`` and ``length``.
 
     For planning, lengths are rounded up into at most ``length_classes`` classes, which by default pads 1.5 ids per
-    piece. Equal pieces, as of a repeated document, each get a place. Columns of the two names are replaced, and no
-    pieces give no sequences. A length that is null or outside 1 to ``capacity`` is an error.
+    piece. Equal pieces, as of a repeated document, each get a place; those that tie in these three columns are ordered
+    by a hash of their other plain ones. Columns of the two names are replaced, and no pieces give no sequences. A
+    length that is null or outside 1 to ``capacity`` is an error.
     """
     unit = math.ceil(capacity / length_classes)
     room = capacity // unit
@@ -62,7 +64,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, length_classes: int =
     # There are at most a few patterns per length class, however many pieces there are.
     places = small_frame(pieces.sparkSession, places, "kind long, after long, through long, first long, each long")
 
-    order = ["row.doc_id", "row.start", "row.length"]
+    content = F.xxhash64(*(F.col("row")[one.name] for one in pieces.schema if isinstance(one.dataType, AtomicType)))
+    order = ["row.doc_id", "row.start", "row.length", content]
     ranked, rank = accumulate(sized, order, ["size"], sums={"rank": F.lit(1)}), F.col("rank")
     is_its_place = (F.col("size") == F.col("kind")) & (rank > F.col("after")) & (rank <= F.col("through"))
     placed = ranked.join(F.broadcast(places), is_its_place)
@@ -99,3 +102,15 @@ def assemble_sequences(placed: DataFrame, capacity: int = 2048, pad_id: int = 0)
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )
+
+
+def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """All three steps, from documents to padded sequences.
+
+    The places are planned on a hash of each piece's ids, and the texts are then tokenized a second time. That is
+    cheaper than taking the ids through the plan's checkpoints and sorts.
+    """
+    name = F.struct("doc_id", "start", F.xxhash64("ids")).alias("piece")
+    placed = place_pieces(cut_pieces(docs, encoder, capacity).select("doc_id", "start", "length", name), capacity)
+    contents = cut_pieces(docs, encoder, capacity).select(name, "ids").repartition("piece").dropDuplicates(["piece"])
+    return assemble_sequences(contents.join(placed, "piece"), capacity, pad_id)

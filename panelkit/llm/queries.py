@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import jaccard, licenses, mixing, neighbours, packing, sharding, substrings, token_files, toxicity
 from panelkit.llm.batches import text_bytes
+from panelkit.llm.fingerprints import Chunker, fingerprint
 from panelkit.llm.frames import text_digest
 from panelkit.llm.infilling import Infilling, fill_in_middle, original_text
 from panelkit.llm.shingles import Shingling
@@ -46,6 +47,11 @@ def license_report(spark: SparkSession, data_dir: str, *, threshold: float = 0.8
     return licenses.scan_licenses(docs, threshold=threshold).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, *, chunker: Chunker = Chunker()) -> DataFrame:
+    """Fingerprint every document, so that ``containment`` can later tell how much of it another text has."""
+    return read_documents(spark, data_dir).select("doc_id", fingerprint("text", chunker).alias("fingerprint"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = TOXIC_FROM) -> DataFrame:
     """Learn toxicity from two thirds of the labels, and give every document's score and toxic passages."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -112,21 +118,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, *, width: int = 4,
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def packing_layout(
-    docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """Where each piece of each document lies among the sequences, with a checksum in place of its ids."""
-    encoder = Encoder.load(docs.sparkSession, tokenizer_file(TOKENIZER, tokenizer_dir), end_id)
-    pieces = packing.cut_pieces(docs, encoder, capacity)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(summed, capacity)
+def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Encoder:
+    """The tokenizer, with the id that ends a document inside a sequence."""
+    return Encoder.load(spark, tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1)
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, capacity: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack the tokenized corpus into training sequences, and give the place of every piece."""
-    return packing_layout(read_documents(spark, data_dir), capacity, tokenizer_dir=tokenizer_dir)
+    """Pack the tokenized corpus into training sequences, and give the place and checksum of every piece."""
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), packing_encoder(spark, tokenizer_dir), capacity)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(summed, capacity)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules: Sequence[str] | str = URL_RULES) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import zlib
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -46,3 +47,59 @@ def test_the_source_mix_runs_no_python(spark, small_tables, capsys):
     sources = local(mix).groupby("source").agg({"size": "sum", "target": "first"})
     assert sources["target"].sum() == pytest.approx(sources["size"].sum())
     assert (sources["target"] / sources["size"]).max() <= 3
+
+
+@pytest.fixture(scope="module")
+def docs(small_tables) -> pd.DataFrame:
+    return pd.read_parquet(f"{small_tables}/documents.parquet").sort_values("doc_id", ignore_index=True)
+
+
+def _checksum(ids) -> int:
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_licences_and_fingerprints_follow_the_texts(spark, small_tables, docs):
+    names = local(queries.license_report(spark, small_tables), "doc_id")["license"]
+    assert list(names == "MIT") == list(docs["text"].str.contains("MIT License|Identifier: MIT")) and names.count()
+    marks = local(queries.document_fingerprints(spark, small_tables), "doc_id")["fingerprint"]
+    assert list(pd.factorize(marks)[0]) == list(pd.factorize(docs["text"])[0])
+
+
+def test_token_files_hold_the_tokenizers_ids_in_id_order(spark, small_tables, docs, plain_ids):
+    found, ids = local(queries.token_file_round_trip(spark, small_tables), "doc_id"), docs["text"].map(plain_ids)
+    assert list(found["n_tokens"]) == list(ids.map(len)) and list(found["ids_crc32"]) == list(ids.map(_checksum))
+    assert list(found["start"]) == list(ids.map(len).cumsum().shift(fill_value=0))
+
+
+def test_packed_pieces_cover_each_document_and_fill_each_sequence_without_gaps(spark, small_tables, docs, plain_ids):
+    pieces = local(queries.packed_sequences(spark, small_tables))
+    ids = {doc_id: [*plain_ids(text)[:-1], 1] for doc_id, text in zip(docs["doc_id"], docs["text"])}
+    for piece in pieces.itertuples():
+        own = ids[piece.doc_id]
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), _checksum(own[piece.start :][: piece.length]))
+    for whole, place in {"doc_id": "start", "sequence_id": "offset"}.items():
+        in_order = pieces.sort_values([whole, place])
+        assert list(in_order.groupby(whole)["length"].cumsum()) == list(in_order[place] + in_order["length"])
+    assert pieces["length"].sum() == sum(map(len, ids.values())) and (pieces["offset"] + pieces["length"]).max() <= 2048
+
+
+def test_shards_hold_equal_bytes_and_keep_equal_texts_together(spark, small_tables, docs):
+    found, stored = local(queries.balanced_shards(spark, small_tables), "doc_id"), docs["text"].map(str.encode)
+    assert list(found["size"]) == list(stored.map(len) + 1) and set(found["law"]) == {"bytes"}
+    assert list(found["text_crc32"]) == list(stored.map(zlib.crc32))
+    assert set(found.groupby(docs["text"])["shard"].nunique()) == {1} and set(found["shard"]) == set(range(8))
+    assert list(found["slot"]) == list(found.groupby("shard").cumcount())
+    heaviest_group = found.groupby(docs["text"])["size"].sum().max()
+    assert found.groupby("shard")["size"].sum().max() <= max(heaviest_group, 1.001 * found["size"].sum() / 8)
+
+
+def test_every_hundredth_vector_finds_most_of_its_true_neighbours(spark, small_tables):
+    vectors = pd.read_parquet(f"{small_tables}/embeddings.parquet").set_index("vec_id")["embedding"]
+    found, hits = local(queries.embedding_neighbours(spark, small_tables), "query_id", "rank"), 0
+    assert set(found["query_id"]) == {vec_id for vec_id in vectors.index if vec_id % 100 == 0}
+    for query_id, own in found.groupby("query_id"):
+        gaps = np.stack(list(vectors)).astype(float) - vectors[query_id]
+        distances = pd.Series(np.linalg.norm(gaps, axis=1), vectors.index).drop(query_id)
+        np.testing.assert_allclose(own["score"], distances[own["vec_id"]])
+        hits += own["vec_id"].isin(distances.nsmallest(10).index).sum()
+    assert hits >= 0.9 * 10 * found["query_id"].nunique()
