@@ -11,6 +11,7 @@ from panelkit.llm import queries
 from panelkit.llm.frames import carried
 from panelkit.llm.jaccard import drop_near_duplicates
 from panelkit.llm.mixing import Mixture, cyclic_weights, mix_sources
+from panelkit.llm.packing import pack_documents
 from panelkit.llm.substrings import remove_repeats
 from panelkit.llm.toxicity import drop_toxic
 from panelkit.runtime import spread
@@ -19,7 +20,10 @@ from panelkit.sources.workspace import Workspace
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop what a model learnt from the folder's labels finds toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
@@ -48,14 +52,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn, within three epochs each.
 
-    Copies keep their ``doc_id``. The null source comes last in the turn.
+    Copies keep their ``doc_id``. The null source comes last in the turn, and repeated rows each count.
     """
     return mix_sources(spread(docs), Mixture(cyclic_weights(docs, queries.SOURCE_WEIGHTS)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, copies and null texts too, in sequences of 2,048 ids: one row per piece."""
-    return queries.packing_layout(spread(docs))
+    """Pack every row, copies and null texts too, into padded sequences of 2,048 ids: one row per sequence.
+
+    ``ids`` holds them as little-endian 32-bit integers; ``doc_ids`` and ``lengths`` list the pieces in order.
+    """
+    return pack_documents(spread(docs), queries.packing_encoder(spark))
 
 
 STAGES = [
