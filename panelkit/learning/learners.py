@@ -7,9 +7,10 @@ one node when leavers are rare. Limits that MLlib lacks are applied by pruning,
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from operator import methodcaller
 from typing import Protocol
 
 from pyspark.ml import Estimator
@@ -72,13 +73,10 @@ class Tree:
             maxDepth=_possible_depth(self.max_depth), minInstancesPerNode=self.min_leaf, maxBins=self.bins, seed=seed
         )
 
-    def trim(self, grown: TreeModel) -> TreeModel:
-        """This tree, taken from a larger one with the same rows and leaf size without fitting again."""
-        tree = grown.cut_at((grown.nodes["depth"] >= self.max_depth) | (grown.nodes["n_rows"] < self.min_split))
-        if self.complexity > 0:
-            root = tree.nodes[0]
-            tree = tree.cut_unprofitable(self.complexity * root["n_rows"] * root["value"] * (1 - root["value"]))
-        return tree.cut_to_leaves(self.max_leaves) if self.max_leaves else tree
+    @property
+    def trim(self) -> Callable[[TreeModel], TreeModel]:
+        """Takes this tree from a larger one with the same rows and leaf size, without a fit. It can run in tasks."""
+        return methodcaller("trimmed", self.max_depth, self.min_split, self.complexity, self.max_leaves)
 
 
 @dataclass(frozen=True)

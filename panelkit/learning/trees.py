@@ -190,6 +190,14 @@ class TreeModel:
             nodes[side] = renumbered[nodes[side]]
         return replace(self, nodes=nodes[kept])
 
+    def trimmed(self, max_depth: int, min_split: int, complexity: float, max_leaves: int | None) -> TreeModel:
+        """A single tree on a 0/1 target, cut to the limits of a ``Tree``."""
+        tree = self.cut_at((self.nodes["depth"] >= max_depth) | (self.nodes["n_rows"] < min_split))
+        if complexity > 0:
+            root = tree.nodes[0]
+            tree = tree.cut_unprofitable(complexity * root["n_rows"] * root["value"] * (1 - root["value"]))
+        return tree.cut_to_leaves(max_leaves) if max_leaves else tree
+
     def cut_unprofitable(self, cost_per_split: float) -> TreeModel:
         """Cost-complexity pruning: drop each subtree whose splits gain no more than they cost."""
         nodes, surplus = self.nodes, np.zeros(len(self.nodes))
