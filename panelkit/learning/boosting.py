@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +86,14 @@ class Boosting(Booster):
         if self.row_share < 1:
             turn = replace(turn, rows=turn.rows.where(f"{uniform_sql(turn.seed)} < {self.row_share}"))
         features = choose_features(turn.names, self.feature_share, turn.seed)
-        tree = turn.grow(features, self.min_leaf, lambda full: full.beyond_leaves(self.max_leaves), self.max_leaves - 1)
-        tree = tree.cut_unprofitable(_NO_GAIN)
+        tree = turn.grow(features, self.min_leaf, self._stops, max_depth=self.max_leaves - 1)
         tree.nodes["value"] *= self.learning_rate
         is_stuck = [len(one.nodes) for one in (*turn.grown[-2:], tree)] == [1, 1, 1]
         return None if is_stuck and not self.keep_stumps else tree
 
+    def _stops(self, tree: TreeModel) -> np.ndarray:
+        return tree.beyond_leaves(self.max_leaves) | (tree.is_split & (tree.nodes["gain"] <= _NO_GAIN))
+
     def for_more_rows(self, factor: float) -> Boosting:
         """Settings tuned on a sample, carried over to ``factor`` times as many rows."""
         return replace(self, min_leaf=max(1, round(self.min_leaf * factor)))
