@@ -88,6 +88,11 @@ def test_bins_are_equally_filled_beside_missing_and_common_values(spark):
     assert list(cuts.varies) == [True, True, True, False] and list(cuts.has_missing) == [False, True, False, False]
 
 
+def test_no_rows_give_no_trees(spark):
+    with _numbered(spark, 0, "id AS a") as matrix:
+        assert len(Boosting().fit(matrix, F.col(CUSTOMER) > 0).nodes) == 0
+
+
 def test_models_that_grow_in_step_equal_those_fitted_alone(matrix, monkeypatch):
     learner, outside_fold = Boosting(3, max_leaves=4, feature_share=0.6, row_share=0.8), F.col(CUSTOMER) % 3 > 0
     fits = [
