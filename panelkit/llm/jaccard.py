@@ -5,7 +5,8 @@ linked sets share a block. A block's count vectors are indexed in R-trees of bou
 and the pairs whose overlap bound survives are verified on their whole sets.
 
 A crowded block, such as that of thousands of near copies, need not yield all its pairs to be connected. It is first
-probed by one central member alone, and then only by the members that are still outside that one's component.
+probed by one central member alone, and then only by the members that are still outside that one's component. These
+travel in boxes; see ``box_routing``.
 """
 
 import math
@@ -13,20 +14,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import find, probe_groups, steps, text_bytes, unpack
+from panelkit.llm.batches import find, probe_groups, steps, text_bytes
+from panelkit.llm.box_routing import box_meetings, unsettled_entries
 from panelkit.llm.components import component_roots
 from panelkit.llm.count_tree import CountTree
 from panelkit.llm.frames import carried, restored, staging, text_digest
 from panelkit.llm.shingles import Shingling, sketch_sets
 from panelkit.operators.joins import look_up
-from panelkit.runtime import materialize
+from panelkit.runtime import materialize, small_frame
 
 _CROWDED = 16
-_SETS_PER_TREE = 512
+# So many members of a crowded block meet one copy of its pivot.
+_SETS_PER_PIVOT = 64
 _SHINGLES_PER_LOT = 1_000_000
+_LINK = "node long, other long, jaccard double"
 
 
 def jaccard_groups(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
@@ -34,7 +38,8 @@ def jaccard_groups(docs: DataFrame, shingling: Shingling = Shingling()) -> DataF
 
     ``digest`` stands for its text, and ``is_first`` marks the one id and text that represent each component.
     A null or blank text links with nothing. Each row is judged by its own text, whether its id is repeated or null;
-    a component without any id has a null ``component_id``. Other columns are ignored, and no rows give no rows.
+    a component without any id has a null ``component_id``. Other columns are ignored, and no rows give no rows. A text
+    of any length is taken whole, in arrays of several times its size.
     """
     with staging(docs.sparkSession) as stage:
         join = _Join(docs, shingling, stage)
@@ -59,7 +64,7 @@ def jaccard_links(docs: DataFrame, shingling: Shingling = Shingling()) -> tuple[
     """
     with staging(docs.sparkSession) as stage:
         join = _Join(docs, shingling, stage)
-        links = join.links(join.entries.selectExpr("*", "node AS root", "trees AS lanes"), F.lit(True))
+        links = join.links_across_roots(join.entries.withColumn("root", F.col("node")))
         digests = join.sets.select("node", "digest")
         named = links.join(digests, "node").join(digests.toDF("other", "other_digest"), "other")
         return materialize(named.select("digest", "other_digest", "jaccard")), materialize(join.members)
@@ -86,7 +91,7 @@ class _Join:
     def __init__(self, docs: DataFrame, shingling: Shingling, stage: Callable[[DataFrame], DataFrame]):
         self._shingling, self._stage = shingling, stage
         texts = docs.select(text_digest().alias("digest"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        sketch = [F.first(name).alias(name) for name in ("size", "point", "prefix", "rare")]
+        sketch = [F.first(name).alias(name) for name in ("size", "point", "prefix", "rare", "family")]
         distinct = sketch_sets(texts, shingling).groupBy("digest").agg(F.min("doc_id").alias("first_id"), *sketch)
         self.members = stage(texts.select("doc_id", "digest"))
         self.sets = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -98,16 +103,16 @@ class _Join:
         """Each ``node`` of each ``block``, with the ``position`` of the block's token in its prefix.
 
         A pair need only be found at its first common token, and can share no more than what follows that one. A
-        crowded block has a ``pivot``, and is split over several ``trees`` if need be.
+        crowded block has a ``pivot``, which gives it its ``family`` and probes it in several ``trees`` if need be.
         """
-        share = self._shingling.least_share
-        postings = self.sets.select("node", "size", "rare", F.posexplode("prefix").alias("position", "block"))
+        suffices = self._shingling.suffices_sql
+        postings = self.sets.select("node", "size", "rare", "family", F.posexplode("prefix").alias("position", "block"))
         # Only frequent tokens can be hot keys, and they are not sent through the window.
         rare = postings.where("position < rare").drop("rare")
         rare = self._stage(rare.withColumn("n", F.count("*").over(Window.partitionBy("block"))).where("n > 1"))
 
         reach = "least(a.size - a.position, b.size - b.position)"
-        may_link = f"a.node != b.node AND {reach} * {share.denominator} >= (a.size + b.size) * {share.numerator}"
+        may_link = f"a.node != b.node AND {suffices(reach, 'a.size + b.size')}"
         small = rare.where(F.col("n") <= _CROWDED).groupBy("block")
         small = small.agg(F.collect_list(F.struct("node", "size", "position")).alias("all"))
         # Near copies share most of their prefixes, which gives the same small block many times.
@@ -119,43 +124,47 @@ class _Join:
         blocks = crowded.groupBy("block").agg(
             # The member with the fewest rarer tokens ahead of the shared one is the likeliest to link with the others.
             F.min(F.struct("position", "node"))["node"].alias("pivot"),
-            F.ceil(F.count("*") / _SETS_PER_TREE).alias("trees"),
+            F.min(F.struct("position", "node", "family"))["family"].alias("family"),
+            F.ceil(F.count("*") / _SETS_PER_PIVOT).alias("trees"),
             # The smaller set of a linked pair could also link with one of its own size.
-            F.expr(f"any((size - position) * {share.denominator} >= 2 * size * {share.numerator}) AS has_smaller"),
+            F.expr(f"any({suffices('size - position', '2 * size')}) AS has_smaller"),
         )
-        crowded = look_up(crowded, blocks, "block", spread_by="node").where("has_smaller").drop("has_smaller", "size")
-        return small.unionByName(crowded, allowMissingColumns=True)
+        crowded = look_up(crowded.drop("size", "family"), blocks, "block", spread_by="node").where("has_smaller")
+        small = small.withColumn("family", F.col("block"))
+        return small.unionByName(crowded.drop("has_smaller"), allowMissingColumns=True)
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that is not the root of its component."""
-        alone = self.entries.selectExpr("*", "node AS root", "1L AS lanes")
-        roots = component_roots(self.links(alone, F.expr("pivot IS NULL OR pivot = node")).select("node", "other"))
-        crowded = self._stage(_with_roots(self.entries.where("pivot IS NOT NULL").drop("digest"), roots))
-        parts = crowded.groupBy("block", "root").agg(F.count("*").alias("n"), F.expr("any(pivot = node) AS has_pivot"))
-        blocks = parts.groupBy("block").agg(
-            F.max_by("root", "has_pivot").alias("pivot_root"),
-            F.expr(f"ceil(sum(if(has_pivot, 0, n)) / {_SETS_PER_TREE}) AS lanes"),
-        )
-        crowded = look_up(crowded, blocks, "block", spread_by="node").where("lanes > 0")
-        further = self.links(crowded, F.col("root") != F.col("pivot_root")).select("node", "other")
+        roots = component_roots(self._first_links().select("node", "other"))
+        crowded = self.entries.where("pivot IS NOT NULL").select("block", "family", "node", "size", "position")
+        further = self.links_across_roots(self._stage(_with_roots(crowded, roots))).select("node", "other")
         return component_roots(roots.union(further)) if further.count() else roots
 
-    def links(self, entries: DataFrame, is_probe: Column) -> DataFrame:
-        """The links from each probe to the members of its block that have another ``root``."""
-        pairs = self._stage(_surviving_pairs(entries, is_probe, self._shingling).distinct())
+    def _first_links(self) -> DataFrame:
+        """All links within the small blocks, and those of each crowded block's pivot."""
+        entries = self.entries.selectExpr("*", "node AS root", "size - position AS reach")
+        members = entries.withColumn("tree", F.pmod(F.xxhash64("node"), "trees"))
+        probes = entries.where("pivot IS NULL OR pivot = node").selectExpr("*", "explode(sequence(0L, trees - 1)) tree")
+        return self._links(*(side.withColumn("key", F.xxhash64("block", "tree")) for side in (members, probes)))
+
+    def links_across_roots(self, entries: DataFrame) -> DataFrame:
+        """The links between all members of a block that differ in their ``root``."""
+        if (unsettled := unsettled_entries(entries.drop("digest", "point"), self._stage)) is None:
+            return small_frame(entries.sparkSession, [], _LINK)
+        return self._links(*box_meetings(unsettled, self.sets.select("node", "point"), self._shingling, self._stage))
+
+    def _links(self, members: DataFrame, probes: DataFrame) -> DataFrame:
+        pairs = self._stage(_surviving_pairs(members, probes, self._shingling).distinct())
         # Stored, so that a task that goes on with the links in Python does not need a second worker beside the first.
         return self._stage(_verified(pairs, self._texts, self._shingling))
 
 
-def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling) -> DataFrame:
-    """``node`` and ``other``, with their summed ``size``, wherever an R-tree cannot rule out a link.
-
-    A block's members are split over its ``trees`` and its probes over its ``lanes``, so every key has few of both.
-    """
+def _surviving_pairs(members: DataFrame, probes: DataFrame, shingling: Shingling) -> DataFrame:
+    """``node`` and ``other``, with their summed ``size``, where the R-tree of a ``key`` cannot rule out a link."""
     ratio = shingling.ratio
 
     def arrays(rows: pa.RecordBatch) -> list[np.ndarray]:
-        points = unpack(rows["point"], np.uint32)[0].reshape(len(rows), -1)
+        points = shingling.unpack_points(rows["point"])
         return [points, *(rows[name].to_numpy() for name in ("reach", "node", "root", "size"))]
 
     def index(members: pa.RecordBatch) -> tuple:
@@ -170,12 +179,8 @@ def _surviving_pairs(entries: DataFrame, is_probe: Column, shingling: Shingling)
                 low, high = np.sort([probe_nodes[probe], nodes[member]], axis=0)
                 yield pa.record_batch({"node": high, "other": low, "size": probe_sizes[probe] + sizes[member]})
 
-    columns = ["xxhash64(block, tree, lane) AS key", "node", "root", "size", "size - position AS reach", "point"]
-    own, every = "pmod(xxhash64(node), {0}s) AS {0}".format, "explode(sequence(0L, {0}s - 1)) AS {0}".format
-    members = entries.selectExpr("*", own("tree"), every("lane"))
-    probes = entries.where(is_probe).selectExpr("*", every("tree"), own("lane"))
-    schema = "node long, other long, size long"
-    return probe_groups(members.selectExpr(*columns), probes.selectExpr(*columns), index, search, schema)
+    columns, schema = ["key", "node", "root", "size", "reach", "point"], "node long, other long, size long"
+    return probe_groups(members.select(columns), probes.select(columns), index, search, schema)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
@@ -199,5 +204,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataF
     return (
         pairs.groupBy("lot")
         .cogroup(wanted.join(texts, "node").groupBy("wanted_in"))
-        .applyInArrow(verify, "node long, other long, jaccard double")
+        .applyInArrow(verify, _LINK)
     )

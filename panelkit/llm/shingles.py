@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.batches import find, in_steps, offsets_of, pack, ranges
+from panelkit.llm.batches import find, in_steps, offsets_of, pack, ranges, unpack
 from panelkit.llm.words import Words, mix
 from panelkit.runtime import materialize
 
@@ -45,6 +45,25 @@ class Shingling:
         """The share of two sets' summed sizes that their overlap must reach."""
         return self.ratio / (1 + self.ratio)
 
+    def suffices_sql(self, overlap: str, both_sizes: str) -> str:
+        """SQL for whether two sets of that summed size link if they have that overlap."""
+        return f"({overlap}) * {self.least_share.denominator} >= ({both_sizes}) * {self.least_share.numerator}"
+
+    def pack_points(self, points: np.ndarray) -> pa.Array:
+        """Count vectors as the low bytes of their counts, followed by only as many higher bytes as each needs."""
+        planes = points.astype("<u4").view(np.uint8).reshape(len(points), self.groups, 4).transpose(0, 2, 1)
+        is_needed = (points.max(axis=1, keepdims=True) | 1) >> np.arange(0, 32, 8) > 0
+        return pack(planes[is_needed].ravel(), offsets_of(is_needed.sum(axis=1) * self.groups))
+
+    def unpack_points(self, packed: pa.Array) -> np.ndarray:
+        """The reverse of ``pack_points``, in single bytes if all counts fit them."""
+        data, offsets = unpack(packed)
+        planes, firsts = data.reshape(-1, self.groups), offsets // self.groups
+        if len(planes) == len(packed):
+            return planes
+        shifts = 8 * ranges(np.zeros(len(packed), np.int64), np.diff(firsts))
+        return np.add.reduceat(planes << shifts[:, None], firsts[:-1]).astype(np.uint32)
+
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit tokens, and the text of each.
 
@@ -68,7 +87,8 @@ def sketch_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """Replace the binary ``text`` beside ``digest`` and ``doc_id`` by a sketch of its set.
 
     That is its ``size``, its count vector ``point``, and its ``prefix``: as many of its rarest tokens as guarantee that
-    a linked set has one of them in its own prefix. The first ``rare`` of these are not among the frequent ones.
+    a linked set has one of them in its own prefix. The first ``rare`` of these are not among the frequent ones. Its
+    ``family`` is its most frequent token, which the pages of one template have in common.
     """
     frequent, ratio = texts.sparkSession.sparkContext.broadcast(_frequent_tokens(texts, shingling)), shingling.ratio
 
@@ -77,24 +97,25 @@ def sketch_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
         for batch in in_steps(batches, "text"):
             tokens, owners = shingling.hashed_sets(batch["text"])
             cells = owners * shingling.groups + (tokens % np.uint64(shingling.groups)).astype(np.int64)
-            points = np.bincount(cells, minlength=len(batch) * shingling.groups).astype(np.uint32)
+            points = np.bincount(cells, minlength=len(batch) * shingling.groups).reshape(len(batch), -1)
             sizes, (known, places) = np.bincount(owners, minlength=len(batch)), find(common, tokens)
             rank = owners << 40
             rank[known] += tallies[places]
             lengths = (sizes * (ratio.denominator - ratio.numerator) // ratio.denominator + 1).clip(max=sizes)
-            prefixes = tokens[np.argsort(rank, kind="stable")[ranges(offsets_of(sizes)[:-1], lengths)]]
+            ordered, offsets = tokens[np.argsort(rank, kind="stable")].view(np.int64), offsets_of(sizes)
             yield pa.record_batch(
                 {
                     "digest": batch["digest"],
                     "doc_id": batch["doc_id"],
                     "size": sizes,
-                    "point": pack(points, np.arange(len(batch) + 1) * shingling.groups),
-                    "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes.view(np.int64)),
+                    "point": shingling.pack_points(points),
+                    "prefix": pa.ListArray.from_arrays(offsets_of(lengths), ordered[ranges(offsets[:-1], lengths)]),
                     "rare": sizes - np.bincount(owners[known], minlength=len(batch)),
+                    "family": np.append(0, ordered)[offsets[1:] * (sizes > 0)],
                 }
             )
 
-    schema = "digest binary, doc_id long, size long, point binary, prefix array<long>, rare long"
+    schema = "digest binary, doc_id long, size long, point binary, prefix array<long>, rare long, family long"
     return texts.mapInArrow(sketch, schema)
 
 
