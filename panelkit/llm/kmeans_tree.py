@@ -23,27 +23,34 @@ def _kmeans(vectors: np.ndarray, count: int, random: np.random.Generator) -> tup
         used, nearest = np.unique_inverse(_squared_distances(vectors, centres).argmin(axis=1))
         membership = nearest == np.arange(len(used))[:, None]
         centres = membership @ vectors / membership.sum(axis=1, keepdims=True)
-    return centres, nearest
+    used, nearest = np.unique_inverse(_squared_distances(vectors, centres).argmin(axis=1))
+    return centres[used], nearest
 
 
 @dataclass(frozen=True, eq=False)
 class KMeansTree:
     """Node 0 is the root. Node ``i`` has ``children[i]`` at ``centres[i]``; a negative child ``c`` is leaf ``~c``.
 
-    Leaves are numbered depth first, so near numbers mean near leaves.
+    Leaves are numbered depth first, so near numbers mean near leaves. Centres are measured from ``origin``, the mean of
+    the sample, so that rounding does not blur a tight group that lies far from zero.
     """
 
+    origin: np.ndarray
     centres: list[np.ndarray]
     children: list[list[int]]
-    leaves: int
+    leaf_centres: np.ndarray
+
+    @property
+    def leaves(self) -> int:
+        """The number of leaves. Each is reached by a vector of the sample."""
+        return len(self.leaf_centres)
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int) -> KMeansTree:
         """Split the sample ``branching`` ways again and again, down to ``leaf_rows`` rows or equal vectors."""
-        random, centres, children, leaves = np.random.default_rng(seed), [], [], 0
+        random, centres, children, leaf_centres = np.random.default_rng(seed), [], [], []
 
         def grow(vectors: np.ndarray) -> int:
-            nonlocal leaves
             own_centres, nearest = _kmeans(vectors, min(branching, -(-len(vectors) // leaf_rows)), random)
             node = len(centres)
             centres.append(own_centres)
@@ -52,19 +59,21 @@ class KMeansTree:
                 if leaf_rows < len(part) < len(vectors):
                     children[node].append(grow(part))
                 else:
-                    children[node].append(~leaves)
-                    leaves += 1
+                    children[node].append(~len(leaf_centres))
+                    leaf_centres.append(part.mean(axis=0))
             return node
 
-        grow(np.unique(sample, axis=0))
-        return cls(centres, children, leaves)
+        distinct = np.unique(sample, axis=0)
+        origin = distinct.mean(axis=0)
+        grow(distinct - origin)
+        return cls(origin, centres, children, np.array(leaf_centres))
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest centre."""
         leaves, stack = np.empty(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
         while stack:
             node, rows = stack.pop()
-            nearest = _squared_distances(vectors[rows], self.centres[node]).argmin(axis=1)
+            nearest = _squared_distances(vectors[rows] - self.origin, self.centres[node]).argmin(axis=1)
             reached = np.array(self.children[node])[nearest]
             leaves[rows] = ~reached
             stack += [(child, rows[reached == child]) for child in np.unique(reached[reached >= 0])]
@@ -72,7 +81,7 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, lazily: descend to the nearest one, queue the branches passed, and resume at the nearest."""
-        queue = [(0.0, 0)]
+        query, queue = query - self.origin, [(0.0, 0)]
         while queue:
             node = heapq.heappop(queue)[1]
             while node >= 0:
@@ -81,3 +90,7 @@ class KMeansTree:
                 for branch in passed:
                     heapq.heappush(queue, branch)
             yield ~node
+
+    def leaf_distances(self, query: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The distances to the centres of some leaves, by which the leaves of different trees can be compared."""
+        return np.linalg.norm(self.leaf_centres[leaves] - (query - self.origin), axis=1)

@@ -1,46 +1,30 @@
 """Approximate nearest neighbours by Euclidean distance, through a k-means tree and a calibrated search width.
 
-The tree is fitted on a bounded sample, and every row is filed under one of its leaves. Neighbouring leaves are
-gathered into cells of bounded size, and a crowded leaf is spread over several. A query travels only to the cells that
-hold the leaves it visits, and is compared only with the rows of those leaves.
+A query travels only to the cells that hold the leaves it visits; see ``vector_index``. There a matrix product screens
+the rows of those leaves for many queries at once, and the few that may be nearest are measured exactly.
+
+Equal queries are searched once. Equal vectors tie for every query and ties go to the smaller id, so the first k + 1
+of them stand for all. No group of copies thus makes a hot key, and no result changes by it.
 """
 
 import logging
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.draws import DEFAULT_SEED
-from panelkit.learning.arrays import to_matrix
-from panelkit.llm.batches import offsets_of, probe_groups, ranges
+from panelkit.llm.batches import find, probe_groups
 from panelkit.llm.frames import sample_by_id
-from panelkit.llm.kmeans_tree import KMeansTree
+from panelkit.llm.vector_index import IndexSettings, VectorIndex, embeddings_of
+from panelkit.operators.joins import look_up
 from panelkit.runtime import materialize, small_frame, stack
 
-_FOUND = "query_id long, vec_id long, score double, leaf int"
+_FOUND = "query_id long, vec_id long, score double, leaf long"
 _NEAREST = "query_id long, rank int, vec_id long, score double, leaf_visits int, calibrated_recall double"
-_WIDENING = 1.1
-
-
-@dataclass(frozen=True)
-class IndexSettings:
-    """The tree is fitted on at most ``sample_values`` numbers and has leaves of up to ``leaf_rows`` sampled rows.
-
-    A task holds about ``cell_rows`` vectors. Recall is measured on at most ``calibration_queries`` of the queries.
-    """
-
-    branching: int = 32
-    leaf_rows: int = 32
-    sample_values: int = 2_000_000
-    cell_rows: int = 2_048
-    calibration_queries: int = 200
-    seed: int = DEFAULT_SEED
+_WIDENING = 8
+_QUERIES_PER_PRODUCT = 64
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -61,14 +45,17 @@ def nearest_neighbours(
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
 
     Both tables come from ``usable_vectors``. A query never finds its own id, ties go to the smaller id, and with fewer
-    than ``k`` candidates it gets them all; with none, no rows. Each query visits ``leaf_visits`` leaves, more if they
-    hold too few rows. That number is widened until ``calibrated_recall``, measured against brute force over all rows,
-    reaches ``recall``. Vectors of different lengths have no distance, so each length has an index of its own.
+    than ``k`` candidates it gets them all; with none, no rows. Each query visits ``leaf_visits`` leaves, or all if they
+    are fewer. That number is widened until ``calibrated_recall``, measured against brute force over all rows, reaches
+    ``recall``. Vectors of different lengths have no distance, so each length has an index of its own. Other columns
+    are ignored.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     length = F.size("embedding").alias("length")
     results = [small_frame(vectors.sparkSession, [], _NEAREST)]
     for [size] in sorted(queries.select(length).distinct().intersect(vectors.select(length).distinct()).collect()):
-        own, asking = vectors.where(length == size), queries.where(length == size)
+        own, asking = (rows.where(length == size).select("vec_id", "embedding") for rows in (vectors, queries))
         results.append(_of_one_length(own, asking, size, k, recall, settings))
     return stack(results)
 
@@ -76,24 +63,21 @@ def nearest_neighbours(
 def _of_one_length(
     vectors: DataFrame, queries: DataFrame, length: int, k: int, recall: float, settings: IndexSettings
 ) -> DataFrame:
-    sample = _sample(vectors, max(1, settings.sample_values // length), settings.seed)
-    tree = KMeansTree.fit(_matrix(sample), settings.branching, settings.leaf_rows, settings.seed)
-    leaf_of = F.arrow_udf(lambda column: pa.array(tree.leaf_of(to_matrix(column).astype(float))), "int")
-    filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")))
-    trial_queries = _sample(queries, settings.calibration_queries, settings.seed + 1)
-    visits, reached = _calibrate(tree, filed, trial_queries, k, recall)
-    logging.getLogger(__name__).info("Visiting %d of %d leaves gives recall %.3f", visits, tree.leaves, reached)
-    found = _top(_search(tree, filed, queries, k, visits, settings.cell_rows), k)
-    figures = {"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)}
-    return found.select("query_id", "rank", "vec_id", "score").withColumns(figures)
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return to_matrix(rows["embedding"]).astype(float)
-
-
-def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    return sample_by_id(vectors, "vec_id", rows, seed).toArrow()
+    # Spark applies the limit on a row number before the shuffle too, so a task sends at most k + 1 copies of a vector.
+    numbered = vectors.withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id")))
+    index = VectorIndex.build(materialize(numbered.where(F.col("copy") <= k + 1)), length, settings)
+    distinct = materialize(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
+    trials = materialize(sample_by_id(distinct, "vec_id", settings.calibration_queries, settings.seed + 1))
+    visits, reached = _calibrate(index, trials, k, recall)
+    logging.getLogger(__name__).info("%d visits in %d tiers give recall %.3f", visits, len(index.tiers), reached)
+
+    found = _top(_search(index, distinct, k + 1, visits), k + 1).groupBy(F.col("query_id").alias("asked"))
+    found = found.agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("nearest"))
+    answers = distinct.withColumnRenamed("vec_id", "asked").join(found, "asked")
+    answered = look_up(queries.withColumnRenamed("vec_id", "query_id"), answers, "embedding", spread_by="query_id")
+    others = f"posexplode(slice(filter(nearest, one -> one.vec_id != query_id), 1, {k}))"
+    ranked = answered.selectExpr("query_id", others).selectExpr("query_id", "pos + 1 rank", "col.vec_id", "col.score")
+    return ranked.withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)})
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -102,78 +86,75 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 
 
 class _Block:
-    """Some filed rows in memory, ordered by leaf."""
+    """Some filed rows in memory."""
 
     def __init__(self, rows: pa.RecordBatch):
-        rows = rows.sort_by("leaf")
-        self._ids, self._leaves, self._vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows)
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int, leaves: np.ndarray | None = None) -> pa.RecordBatch:
-        """The query's ``k`` nearest among the rows of some leaves, or of all."""
-        rows = np.arange(len(self._ids))
-        if leaves is not None:
-            firsts = np.searchsorted(self._leaves, leaves)
-            rows = ranges(firsts, np.searchsorted(self._leaves, leaves, "right") - firsts)
-        rows = rows[self._ids[rows] != query_id]
-        differences = self._vectors[rows]
-        differences -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        near = np.flatnonzero(distances <= (np.partition(distances, k)[k] if len(rows) > k else np.inf))
-        near = near[np.lexsort([self._ids[rows[near]], distances[near]])[:k]]
-        columns = [np.full(len(near), query_id), self._ids[rows[near]], distances[near], self._leaves[rows[near]]]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score", "leaf"])
-
-
-def _calibrate(tree: KMeansTree, filed: DataFrame, queries: pa.Table, k: int, recall: float) -> tuple[int, float]:
-    """How many leaves these queries must visit to find the share ``recall`` of their true neighbours, and the share."""
-    vectors = dict(zip(queries["vec_id"].to_pylist(), _matrix(queries))) if len(queries) else {}
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), embeddings_of(rows)
+        self._leaves, self._leaf_numbers = np.unique_inverse(rows["leaf"].to_numpy())
+
+    def nearest(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """Each query's ``k`` nearest among the rows of its ``leaves``, or among all if it has no such column."""
+        for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            some = queries[first : first + _QUERIES_PER_PRODUCT]
+            points = embeddings_of(some)
+            query, row = self._screened(points, self._is_visited(some), k)
+            differences = self._vectors[row] - points[query]
+            distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+            best = np.lexsort([self._ids[row], distances, query])[np.arange(len(query)) - query.searchsorted(query) < k]
+            leaves = self._leaves[self._leaf_numbers[row[best]]]
+            columns = [some["vec_id"].take(query[best]), self._ids[row[best]], distances[best], leaves]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score", "leaf"])
+
+    def _is_visited(self, queries: pa.RecordBatch) -> np.ndarray:
+        if "leaves" not in queries.schema.names:
+            return np.ones((len(queries), len(self._ids)), bool)
+        visits = np.zeros((len(queries), len(self._leaves)), bool)
+        asked, leaf = find(self._leaves, queries["leaves"].flatten().to_numpy())
+        visits[np.arange(len(queries)).repeat(queries["leaves"].value_lengths().to_numpy())[asked], leaf] = True
+        return visits[:, self._leaf_numbers]
+
+    def _screened(self, points: np.ndarray, is_visited: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a visited row that is among its ``k`` nearest, or within rounding of them."""
+        rows = np.flatnonzero(is_visited.any(axis=0))
+        is_near = is_visited[:, rows]
+        if len(rows) > k:
+            points, vectors = points - self._vectors[0], self._vectors[rows] - self._vectors[0]
+            norms = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", vectors, vectors)
+            squares = np.where(is_near, norms - 2 * points @ vectors.T, np.inf)
+            rounding = 4 * (points.shape[1] + 4) * np.finfo(float).eps * norms
+            is_near &= ~(squares - rounding > np.partition(squares + rounding, k - 1)[:, k - 1, None])
+        query, row = np.nonzero(is_near)
+        return query, rows[row]
+
+
+def _calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> tuple[int, float]:
+    """How many leaves these queries must visit to find the share ``recall`` of their true neighbours, and the share.
+
+    No leaf is empty, so with more than ``k`` visits no query is short of candidates.
+    """
+    asked = queries.toArrow().combine_chunks().to_batches()
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(_Block, batches):
-            yield from (block.nearest(query_id, query, k) for query_id, query in vectors.items())
+        return (found for block in map(_Block, batches) for some in asked for found in block.nearest(some, k + 1))
 
-    needed = []
-    truth = _top(filed.mapInArrow(brute_force, _FOUND), k).groupBy("query_id").agg(F.collect_list("leaf"))
-    for query_id, leaves in truth.collect():
-        needed.extend(np.argsort(list(tree.best_bins(vectors[query_id])))[leaves] + 1)
-    needed, visits = np.array(needed or [1]), 1
-    while visits < tree.leaves and (needed <= visits).mean() < recall:
-        visits = min(math.ceil(visits * _WIDENING), tree.leaves)
-    return visits, float((needed <= visits).mean())
+    truth = materialize(_top(index.filed.mapInArrow(brute_force, _FOUND).where("vec_id != query_id"), k))
 
+    def trial(visits: int) -> tuple[float, np.ndarray]:
+        visited = index.best_leaves(queries, visits).selectExpr("vec_id AS query_id", "leaf", "double(needed) needed")
+        needed = truth.join(visited, ["query_id", "leaf"], "left").toArrow()["needed"].fill_null(np.inf).to_numpy()
+        return (float(np.isfinite(needed).mean()), needed) if len(needed) else (1.0, np.ones(1))
 
-def _cells(leaf_sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first cell and its number of cells, which is 1 unless it is empty or larger than a cell."""
-    return offsets_of(leaf_sizes)[:-1] // cell_rows, -(-leaf_sizes // cell_rows)
+    wide, reached = k + 1, 0.0
+    while reached < recall:
+        reached, needed = trial(wide := wide * _WIDENING)
+    narrow = int(np.quantile(needed.clip(k + 1, wide), recall, method="inverted_cdf"))
+    narrowly_reached, _ = trial(narrow)
+    return (narrow, narrowly_reached) if narrowly_reached >= recall else (wide, reached)
 
 
-def _search(tree: KMeansTree, filed: DataFrame, queries: DataFrame, k: int, visits: int, cell_rows: int) -> DataFrame:
+def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """Each query's ``k`` nearest in every cell that it visits."""
-    counts, leaf_sizes = filed.groupBy("leaf").count().toArrow(), np.zeros(tree.leaves, np.int64)
-    leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-    first_cells, cell_counts = _cells(leaf_sizes, cell_rows)
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, query in enumerate(_matrix(batch)):
-                bins = tree.best_bins(query)
-                leaves = list(islice(bins, visits))
-                while leaf_sizes[leaves].sum() <= k and len(leaves) < tree.leaves:
-                    leaves.append(next(bins))
-                cells = ranges(first_cells[leaves], cell_counts[leaves])
-                leaves = np.repeat(np.array(leaves, np.int32), cell_counts[leaves])[np.argsort(cells)]
-                cells, lengths = np.unique_counts(cells)
-                copies = batch.take(np.full(len(cells), row)).append_column("key", pa.array(cells))
-                yield copies.append_column("leaves", pa.ListArray.from_arrays(offsets_of(lengths), leaves))
-
-    def search(block: _Block, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        asked = zip(probes["vec_id"].to_pylist(), _matrix(probes), probes["leaves"])
-        yield pa.concat_batches([block.nearest(*query, k, leaves.values.to_numpy()) for *query, leaves in asked])
-
-    # One row per leaf, and the sample bounds the leaves.
-    layout = pa.table({"leaf": np.arange(tree.leaves), "first_cell": first_cells, "cells": cell_counts})
-    held = filed.join(F.broadcast(filed.sparkSession.createDataFrame(layout)), "leaf")
-    held = held.selectExpr("vec_id", "embedding", "leaf", "first_cell + pmod(xxhash64(vec_id), cells) AS key")
-    queries = queries.select("vec_id", "embedding")
-    probes = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, key long, leaves array<int>")
-    return probe_groups(held, probes, _Block, search, _FOUND)
+    visited = index.best_leaves(queries, visits).groupBy("vec_id", F.col("cell").alias("key"))
+    probes = visited.agg(F.collect_list("leaf").alias("leaves")).join(queries, "vec_id")
+    held = index.filed.selectExpr("vec_id", "embedding", "leaf", "cell AS key")
+    return probe_groups(held, probes, _Block, lambda block, asking: block.nearest(asking, k), _FOUND)

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from panelkit.llm.kmeans_tree import KMeansTree
-from panelkit.llm.neighbours import IndexSettings, nearest_neighbours, usable_vectors
+from panelkit.llm.neighbours import nearest_neighbours, usable_vectors
+from panelkit.llm.vector_index import IndexSettings, VectorIndex
 from tests.llm.corpora import with_clashes
 
 _SMALL = IndexSettings(branching=6, leaf_rows=8, sample_values=8_000, cell_rows=100, calibration_queries=60)
@@ -35,6 +36,42 @@ def test_recall_holds_beyond_the_calibration_queries(spark, many_tasks):
     assert found[0].calibrated_recall >= 0.95 and found[0].leaf_visits < 40
 
 
+def _true_neighbours(points, query):
+    distances = np.linalg.norm(points.astype(float) - points[query], axis=1)
+    distances[query] = np.inf
+    return np.argsort(distances, kind="stable")[:10].tolist()
+
+
+def test_a_far_larger_table_deepens_the_tree_and_hardly_adds_to_a_querys_work(spark):
+    random, compared, tiers = np.random.default_rng(2), [], []
+    centres = random.normal(0, 5, (20, 4))
+    settings = IndexSettings(branching=6, leaf_rows=16, sample_values=2_000, calibration_queries=60)
+    for rows in (1_000, 32_000):
+        points = (centres[random.integers(0, 20, rows)] + random.normal(size=(rows, 4))).astype("f4")
+        vectors = _vectors(spark, enumerate(points.tolist()))
+        queries = vectors.where("vec_id < 300")
+        found = nearest_neighbours(vectors, queries, settings=settings).collect()
+        truth = {(query, vec_id) for query in range(300) for vec_id in _true_neighbours(points, query)}
+        assert len(found) == 3000 and len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * 3000
+
+        index = VectorIndex.build(vectors.selectExpr("*", "1 AS copy"), 4, settings)
+        sizes = [row["count"] for row in index.filed.groupBy("leaf").count().collect()]
+        assert sum(sizes) == rows and max(sizes) <= 64
+        compared.append(index.best_leaves(queries, found[0].leaf_visits).join(index.filed, "leaf").count())
+        tiers.append(len(index.tiers))
+    assert tiers[0] < tiers[1] and compared[1] < 2 * compared[0]
+
+
+def test_full_recall_is_exact_in_a_tight_group_far_from_zero(spark):
+    # The group's members lie on a grid as fine as single precision allows, so many of their distances tie.
+    steps = np.random.default_rng(3).integers(0, 4, (600, 6))
+    points = np.vstack([2.0**23 + steps, -steps[:40] - 1]).astype("f4")
+    vectors = _vectors(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 16 = 0"), recall=1.0, settings=_SMALL).collect()
+    expected = [vec_id for query in range(0, 640, 16) for vec_id in _true_neighbours(points, query)]
+    assert [row.vec_id for row in sorted(found)] == expected
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     bad = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 2, 3]]
     rows = [(0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [2, 1]), (1, [4, 5]), (None, [1, 1]), *enumerate(bad, 10)]
