@@ -7,9 +7,9 @@ A hit is then extended to the left and right, over each full window that contain
 not pair by pair, so a passage in a million documents costs a million look-ups. Windows that have an earlier owner
 merge into maximal repeats.
 
-The texts are shuffled once, into chunks that stay put. A chunk sends each index bucket one packed row, with each
-hash at most twice, so no passage makes a hot key. Extensions are compared by a 64-bit hash within a bucket that a
-second hash chooses, so the comparison gains bits as the corpus grows.
+The texts are shuffled once, into chunks that stay put and exchange only packed hashes with the index; see
+``anchor_index``. Extensions are compared by a 64-bit hash within a bucket that a second hash chooses, so the comparison
+gains bits as the corpus grows.
 """
 
 import math
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import quoted
-from panelkit.llm.batches import find, offsets_of, pack, runs, unpack
+from panelkit.llm.anchor_index import BlockHits, FirstOwners
+from panelkit.llm.batches import find, offsets_of, runs
 from panelkit.llm.frames import carried, restored
 from panelkit.llm.words import Words
 from panelkit.runtime import materialize, shuffle_partitions
@@ -42,7 +43,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Null texts stay null and have no words. A repeat inside one text, or between rows of the same id, is left alone.
     A row without an id is neither earlier nor later than any other, so it loses nothing and causes no loss. Repeated
-    rows are all cut alike, in many tasks if there are many of them.
+    rows are all cut alike, in many tasks if there are many of them, and no rows give no rows. A text of any length is
+    taken whole, in arrays of several times its size.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -53,12 +55,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     chunk = F.pmod("draw", F.lit(max(fewest, math.ceil(size / _TEXT_BYTES_PER_CHUNK))))
     chunks = rows.select(chunk.alias("chunk"), "doc_id", "text", "row").groupBy("chunk")
 
-    blocks = chunks.applyInArrow(lambda texts: search.blocks(texts), _packed("bucket", "chunk", "anchors", "probes"))
-    hits = blocks.groupBy("bucket").applyInArrow(_probe_index, _packed("chunk", "bucket", "hits"))
+    hits = search.block_hits.replies(chunks.applyInArrow(lambda texts: search.blocks(texts), BlockHits.MESSAGE))
     extensions = chunks.cogroup(hits.groupBy("chunk")).applyInArrow(
-        lambda texts, found: search.extend(texts, found), _packed("bucket", "chunk", "hashes", "owners")
+        lambda texts, found: search.extend(texts, found), FirstOwners.MESSAGE
     )
-    earlier = extensions.groupBy("bucket").applyInArrow(_first_owners, _packed("chunk", "bucket", "hashes", "owners"))
+    earlier = search.first_owners.replies(extensions)
     cut = chunks.cogroup(earlier.groupBy("chunk")).applyInArrow(
         lambda texts, found: search.cut(texts, found),
         docs.select(
@@ -83,10 +84,6 @@ def _with_draws(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, size
 
 
-def _packed(to: str, sender: str, *arrays: str) -> str:
-    return ", ".join([f"{to} long", f"{sender} long", *(f"{name} binary" for name in arrays)])
-
-
 @dataclass(frozen=True)
 class _AnchorSearch:
     """What a chunk of texts does in each of its three turns."""
@@ -99,6 +96,16 @@ class _AnchorSearch:
         """The longest block of which every window contains a whole one."""
         return (self.window + 1) // 2
 
+    @property
+    def block_hits(self) -> BlockHits:
+        """Where a chunk asks about its blocks."""
+        return BlockHits.over(self.buckets)
+
+    @property
+    def first_owners(self) -> FirstOwners:
+        """Where a chunk asks about its full windows."""
+        return FirstOwners.over(self.buckets)
+
     def _starts(self, texts: pa.Table, words: Words, width: int) -> np.ndarray:
         return words.window_starts(width, texts["doc_id"].is_valid().to_numpy() & (words.counts >= self.window))
 
@@ -111,49 +118,32 @@ class _AnchorSearch:
         return self._bucket_of(hashes) << 32 | hashes.astype(np.uint32)
 
     def blocks(self, texts: pa.Table) -> pa.Table:
-        """Per bucket, the chunk's fixed blocks and all its other rolling windows, each once."""
+        """The messages with the chunk's fixed blocks and all its other rolling windows."""
         words = Words.split(texts["text"])
         starts = self._starts(texts, words, self.block)
         codes = self._block_codes(words, starts)
-        anchors = np.unique_counts(codes[(starts - words.first[words.owners[starts]]) % self.block == 0]).values
-        probes, counts = np.unique_counts(codes)
-        counts[np.searchsorted(probes, anchors)] -= 1
-        buckets = np.flatnonzero(np.bincount(probes >> 32))
-        edges = np.append(buckets, self.buckets) << 32
-        arrays = {"anchors": anchors, "probes": probes[counts > 0]}
-        packed = {name: pack(part.astype(np.uint32), np.searchsorted(part, edges)) for name, part in arrays.items()}
-        return pa.table({"bucket": buckets, "chunk": pa.repeat(texts["chunk"][0], len(buckets)), **packed})
+        is_fixed = (starts - words.first[words.owners[starts]]) % self.block == 0
+        return self.block_hits.messages(texts["chunk"][0], codes[is_fixed], codes)
 
     def extend(self, texts: pa.Table, found: pa.Table) -> pa.Table:
-        """Per bucket, the full windows around the chunk's hits, each with its first and last document here."""
+        """The messages with the full windows around the chunk's hits, and their documents."""
         texts = texts.select(["chunk", "doc_id", "text"]).sort_by("doc_id")
-        words = Words.split(texts["text"])
-        hits, offsets = unpack(found["hits"], np.uint32)
-        hits = np.sort(np.repeat(found["bucket"].to_numpy(), np.diff(offsets)) << 32 | hits)
+        words, hits = Words.split(texts["text"]), self.block_hits.hits(found)
         starts, is_hit = self._starts(texts, words, self.block), np.zeros(len(words.starts), bool)
         is_hit[starts[find(hits, self._block_codes(words, starts))[0]]] = True
 
         hits_before, starts = offsets_of(is_hit), self._starts(texts, words, self.window)
         starts = starts[hits_before[starts + self.block] > hits_before[starts]]
-        hashes, is_outermost = words.window_hashes(starts, self.window), np.zeros(len(starts), bool)
-        is_outermost[np.unique(hashes, return_index=True)[1]] = True
-        is_outermost[::-1][np.unique(hashes[::-1], return_index=True)[1]] = True
-        starts, hashes = starts[is_outermost], hashes[is_outermost]
-
-        bucket = self._bucket_of(words.window_hashes(starts, self.window, family=1))
-        order, (buckets, counts) = np.argsort(bucket, kind="stable"), np.unique_counts(bucket)
-        arrays = {"hashes": hashes, "owners": texts["doc_id"].fill_null(0).to_numpy()[words.owners[starts]]}
-        packed = {name: pack(part[order], offsets_of(counts)) for name, part in arrays.items()}
-        return pa.table({"bucket": buckets, "chunk": pa.repeat(texts["chunk"][0], len(buckets)), **packed})
+        hashes, second_hashes = (words.window_hashes(starts, self.window, family=family) for family in (0, 1))
+        owners = texts["doc_id"].fill_null(0).to_numpy()[words.owners[starts]]
+        return self.first_owners.messages(texts["chunk"][0], self._bucket_of(second_hashes), hashes, owners)
 
     def cut(self, texts: pa.Table, found: pa.Table) -> pa.Table:
         """The chunk's texts without the windows that have an earlier owner."""
         words = Words.split(texts["text"])
-        hashes, first_owners = unpack(found["hashes"], np.uint64)[0], unpack(found["owners"], np.int64)[0]
-        order, starts = np.argsort(hashes), self._starts(texts, words, self.window)
-        known, places = find(hashes[order], words.window_hashes(starts, self.window))
-        ids = texts["doc_id"].fill_null(0).to_numpy()
-        starts = starts[known][ids[words.owners[starts[known]]] > first_owners[order[places]]]
+        starts, ids = self._starts(texts, words, self.window), texts["doc_id"].fill_null(0).to_numpy()
+        known, first_owners = self.first_owners.look_up(found, words.window_hashes(starts, self.window))
+        starts = starts[known][ids[words.owners[starts[known]]] > first_owners]
 
         opens = np.ones(len(starts), bool)
         opens[1:] = (np.diff(starts) > self.window) | (np.diff(words.owners[starts]) > 0)
@@ -178,33 +168,3 @@ def _without(words: Words, text: int, begins: np.ndarray, ends: np.ndarray) -> b
     resumes = [words.offsets[text], *words.starts[ends[ends < words.first[text + 1]]]]
     pauses = [*words.starts[begins], words.offsets[text + 1]]
     return b"".join(words.data[start:stop] for start, stop in zip(resumes, pauses))
-
-
-def _replies(asked: pa.Table, counts: np.ndarray, **arrays: np.ndarray) -> pa.Table:
-    packed = {name: pack(values, offsets_of(counts)) for name, values in arrays.items()}
-    return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], **packed}).filter(counts > 0)
-
-
-def _probe_index(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk which of its blocks and windows equal a fixed block that occurs more than once."""
-    (anchors, anchor_offsets), (probes, probe_offsets) = (unpack(bucket[x], np.uint32) for x in ("anchors", "probes"))
-    index = np.unique_all(anchors)
-    probe_hits, places = find(index.values, probes)
-    is_repeated = index.counts > 1
-    is_repeated[places] = True
-    anchor_hits = np.flatnonzero(is_repeated[index.inverse_indices])
-    senders = np.concatenate(
-        [np.searchsorted(anchor_offsets, anchor_hits, "right"), np.searchsorted(probe_offsets, probe_hits, "right")]
-    )
-    hits = np.concatenate([anchors[anchor_hits], probes[probe_hits]])[np.argsort(senders, kind="stable")]
-    return _replies(bucket, np.bincount(senders - 1, minlength=len(bucket)), hits=hits)
-
-
-def _first_owners(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk which of its windows start in an earlier document, and in which."""
-    (hashes, offsets), owners = unpack(bucket["hashes"], np.uint64), unpack(bucket["owners"], np.int64)[0]
-    distinct, window = np.unique_inverse(hashes)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, window, owners)
-    later = np.flatnonzero(owners > first[window])
-    return _replies(bucket, np.diff(np.searchsorted(later, offsets)), hashes=hashes[later], owners=first[window[later]])

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.llm.anchor_index import BlockHits
 from panelkit.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, keeps_clashes, prose, with_clashes
 
@@ -65,5 +68,23 @@ def test_a_row_that_fills_the_table_is_cut_in_many_tasks(spark, many_tasks, monk
     assert max(Counter(row.task for row in found).values()) < len(rows) / 2
 
 
+def test_two_levels_of_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr("panelkit.llm.anchor_index._MOST_ADDRESSEES", 3)
+    monkeypatch.setattr("panelkit.llm.substrings._TEXT_BYTES_PER_CHUNK", 2_000)
+    monkeypatch.setattr("panelkit.llm.substrings._TEXT_BYTES_PER_BUCKET", 4_000)
+    common, rare = prose("common", 12), [prose(("rare", number), 8 + number % 6) for number in range(150)]
+    rows = [(number, f"{prose(number, number % 7)} {rare[number % 150]} own{number} {common}") for number in range(300)]
+    rows += [(None, common), (400, None), (401, prose("alone", 30))]
+    found = remove_repeats(documents(spark, rows), 10)
+    _assert_exact(found.collect(), rows, 10)
+    assert BlockHits.over(sum(len(text or "") for _, text in rows) // 4_000) == BlockHits(span=9, fanout=3)
+
+
+@pytest.mark.parametrize("buckets", [1, 1024, 1025, 6_000_000])
+def test_a_chunk_sends_few_rows_however_large_the_index(buckets):
+    codes = np.random.default_rng(0).integers(0, buckets << 32, 50_000)
+    assert len(BlockHits.over(buckets).messages(pa.scalar(0), codes[::25], codes)) <= 1024
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
