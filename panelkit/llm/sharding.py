@@ -62,8 +62,8 @@ def assign_shards(
 
     Rows of one ``group`` share a shard, and shards get sums of ``size`` as equal as that allows. The defaults are
     equal texts, with null as empty, and ``stored_size``. A null size counts 0, null is a group like any other, and
-    rows with a null or repeated id each get a slot. With fewer groups than shards, some shards stay empty. No task
-    holds much more than ``lot_size`` groups.
+    rows with a null or repeated id each get a slot, in an order that a hash of their contents fixes. With fewer groups
+    than shards, some shards stay empty, and no rows give no rows. No task holds much more than ``lot_size`` groups.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -79,7 +79,7 @@ def assign_shards(
     light = _partition_lots(others, lots, [loads.get(shard, 0) / lots for shard in range(shards)])
 
     placed = look_up(rows, heavy.unionByName(light).drop("weight"), "group", spread_by="row.doc_id")
-    order = [F.col("row.doc_id").asc_nulls_last(), "group"]
+    order = [F.col("row.doc_id").asc_nulls_last(), "group", F.xxhash64(F.col("row").cast("string"))]
     numbered = accumulate(placed, order, ["shard"], sums={"rank": F.lit(1)})
     return restored(numbered.withColumn("slot", F.col("rank") - 1), "shard", "slot")
 

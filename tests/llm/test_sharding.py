@@ -1,5 +1,7 @@
 """Shards are balanced in bytes, keep groups whole and number their rows without gaps."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,29 @@ def test_differencing_is_tighter_than_largest_first():
     assert sorted(np.bincount(differencing(weights, [0, 0]), weights)) == [14, 16]
 
 
+@pytest.mark.parametrize("shards", [2, 3])
+def test_differencing_keeps_its_guarantee_against_every_partition(shards):
+    # The fullest shard is within 4/3 - 1/(3 shards) of the best possible (Michiels et al., 2007).
+    is_in_shard = np.array(list(product(range(shards), repeat=8)))[:, None] == np.arange(shards)[:, None]
+    for weights in np.random.default_rng(shards).integers(1, 100, (60, 8)):
+        fullest = np.bincount(differencing(weights.tolist(), [0] * shards), weights).max()
+        assert 3 * shards * fullest <= (4 * shards - 1) * (is_in_shard @ weights).max(axis=1).min()
+
+
+def test_two_shards_differ_by_the_last_difference_of_the_two_largest():
+    for weights in np.random.default_rng(0).integers(1, 10**6, (40, 15)).tolist():
+        left = sorted(weights)
+        while len(left) > 1:
+            left = sorted([*left[:-2], left[-1] - left[-2]])
+        assert np.ptp(np.bincount(differencing(weights, [0, 0]), weights)) == left[0]
+
+
+def test_rows_equal_in_id_and_text_get_the_same_slots_in_any_order(spark):
+    rows = [(1, "same", f"source {number}") for number in range(30)]
+    one, other = (assign_shards(documents(spark, *layout), 2).collect() for layout in ((rows, 1), (rows[::-1], 4)))
+    assert sorted(one) == sorted(other)
+
+
 def test_differencing_levels_earlier_loads():
     assert np.bincount(differencing([1] * 12, [9, 0, 3]), minlength=3).tolist() in ([0, 8, 4], [0, 7, 5])
 
