@@ -70,7 +70,11 @@ class Chunker:
 
 
 def fingerprint(text: Column | str, chunker: Chunker = Chunker()) -> Column:
-    """The fingerprint of a whole text of any length, as a string. That of a null or empty text is empty."""
+    """The fingerprint of a whole text of any length, as a string. That of a null or empty text is empty.
+
+    It depends on the text alone, so repeated rows get equal ones, other columns play no part, and no rows give no rows.
+    A task holds the text in arrays of several times its size.
+    """
     return map_texts(chunker.fingerprints, "string", text_bytes(text))
 
 

@@ -44,7 +44,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Every document is taken once per whole epoch of its source. The rest of the target goes to its documents in a
     seeded random order, so the source misses its target by at most half a document. Rows equal in id and text draw
     alike and count as one document of their summed size there. A null text has size 0, and a null id is no obstacle.
-    If the caps cannot hold the budget, every weighted source gets its cap. Other columns are ignored.
+    If the caps cannot hold the budget, every weighted source gets its cap. Texts of any length are counted whole,
+    other columns are ignored, and no rows give no rows.
     """
     sizes = _sizes(docs, mixture)
     planned = _with_copies(sizes, _quotas(sizes, mixture))

@@ -33,7 +33,8 @@ def write_token_files(docs: DataFrame, path: str, encoder: Encoder, max_bits: in
 
     The code is built from the counts of the whole corpus, with at most ``max_bits`` bits per id. Every row is
     written, repeated or not. A null or empty text is just the end id; null ids come last, and rows of one id are
-    ordered by content. Other columns are ignored. An empty table gives an empty corpus.
+    ordered by content. Other columns are ignored. An empty table gives an empty corpus. A text of any length is
+    tokenized whole, in arrays of several times its size.
     """
     spark = docs.sparkSession
 

@@ -1,6 +1,6 @@
 """Chunks follow the content, so fingerprints measure overlap wherever it lies."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ import pytest
 
 from panelkit.llm.batches import unpack
 from panelkit.llm.fingerprints import GEAR, Chunker, containment, fingerprint
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 
 
 def _byte_by_byte(text: bytes):
@@ -45,6 +45,17 @@ def test_containment_is_weighted_by_length_and_survives_shifts(spark):
     assert _compare(spark, pairs) == pytest.approx([1, 1, 0.75, 0, 1], abs=0.03)
 
 
+def test_containment_is_exactly_the_share_of_bytes_in_common_chunks(spark):
+    def chunks(text):
+        content = text.encode()
+        return {content[start:stop] for start, stop in pairwise([0, *accumulate(_byte_by_byte(content))])}
+
+    texts = [prose(number, 20 + 40 * number) for number in range(12)]
+    pairs = [(f"é {text} {text}", edited(text, 0, number)) for number, text in enumerate(texts)]
+    shares = [sum(map(len, chunks(part) & chunks(whole))) / sum(map(len, chunks(part))) for part, whole in pairs]
+    assert _compare(spark, pairs) == shares
+
+
 def test_every_text_contains_itself_and_nothing_is_in_the_empty_one(spark):
     pairs = [(text, text) for text in ODD_TEXTS * 2] + [(None, ""), ("", "some"), ("some", None)]
     assert _compare(spark, pairs) == [1] * (2 * len(ODD_TEXTS) + 1) + [0, 0]

@@ -1,6 +1,7 @@
 """Every id is packed exactly once, in nearly as few sequences as possible."""
 
 from collections import Counter
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -26,6 +27,21 @@ def test_plans_meet_the_demand_with_little_waste(scale):
     assert uses.sum() <= 1.001 * sizes @ demand / 256 + 2
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_plans_are_within_one_bin_of_an_exhaustive_search(seed):
+    random = np.random.default_rng(seed)
+    sizes, demand = np.sort(random.choice(np.arange(5, 22), 4, replace=False)), random.integers(1, 7, 4)
+    fitting = [pattern for pattern in product(range(7), repeat=4) if 0 < sizes @ pattern <= 30]
+
+    @cache
+    def fewest(*left):
+        rests = [rest for rest in np.subtract(left, fitting).tolist() if min(rest) >= 0]
+        return min((1 + fewest(*rest) for rest in rests), default=0)
+
+    patterns, uses = cutting_plan(sizes, demand, 30)
+    assert (uses @ patterns == demand).all() and 0 <= uses.sum() - fewest(*demand) <= 1
+
+
 def test_pricing_finds_the_best_pattern_for_each_size():
     sizes, prices = np.array([2, 3, 5, 7]), np.array([0.1, -0.2, 0.45, 0.5])
     fitting = np.array([pattern for pattern in product(range(9), repeat=4) if sizes @ pattern <= 16])
