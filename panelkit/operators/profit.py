@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from panelkit.functions.campaign import PAYOFF, Payoff, contact_budget, is_hit
 from panelkit.operators.contacts import above_threshold, contact_order
 from panelkit.operators.ordering import accumulate, with_position
+from panelkit.runtime import broadcast_if_small, materialize
+from panelkit.schema import CUSTOMER
 
 # The plateau reaches this far to each side, as a cut.
 PLATEAU_REACH = 1000
+# Bands of scores about 1.6% wide, in the order of the scores. There are fewer than 9,000; null is in the lowest.
+_SCORE_BAND = "floor(64 * ln(least(greatest(prob, 1e-30), 1e30)))"
 
 
 def campaign_totals(contacted: Column, payoff: Payoff = PAYOFF) -> list[Column]:
@@ -85,6 +89,26 @@ def best_cut(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def peak_profit(judged: DataFrame, by: Sequence[str], payoff: Payoff = PAYOFF) -> DataFrame:
+    """The ``best_profit`` of ``best_cut``, without ranking most rows. ``judged`` is read twice.
+
+    The curve is first known at the ends of narrow bands of scores, from sums that each task adds up itself. Rows are
+    then ranked only in those bands whose gains, if they all came first, could lift the curve above every such end.
+    """
+    gain, band = row_profit(F.lit(True), payoff), F.struct(*by, F.expr(_SCORE_BAND).alias("_band")).alias("band")
+    rows = judged.select(band, CUSTOMER, "prob", gain.alias("gain"))
+    bands = rows.groupBy("band").agg(F.sum("gain").alias("gain"), F.sum(F.greatest("gain", F.lit(0))).alias("rise"))
+    curve = Window.partitionBy(*(F.col("band")[name] for name in by))
+    ends = bands.withColumn("reached", F.sum("gain").over(curve.orderBy(F.desc("band._band"))))
+    ends = materialize(ends.withColumn("highest", F.max("reached").over(curve)))
+
+    promising = ends.where("reached - gain + rise > highest").selectExpr("band", "reached - gain AS before")
+    inside = rows.join(broadcast_if_small(promising), "band")
+    inside = accumulate(materialize(inside), contact_order(), ["band"], sums={"gained": F.col("gain")})
+    points = ends.select("band.*", "reached").union(inside.selectExpr("band.*", "before + gained"))
+    return points.groupBy(*by).agg(F.max("reached").alias("best_profit"))
+
+
 def best_plateau(
     curve: DataFrame, by: Sequence[str], reach: int = PLATEAU_REACH, payoff: Payoff = PAYOFF
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Profit of scores and of contact lists."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,23 @@ def test_peaks_match_a_sliding_mean_even_on_flat_curves(spark, many_tasks):
     assert rows(profit.best_plateau(points, ["curve"], reach=16_200, payoff=payoff)) == plateaus
 
 
+@pytest.mark.parametrize("payoff", [Payoff(hit=2, miss=-1), Payoff(hit=-3, miss=1)])
+def test_banded_peaks_equal_those_of_a_full_sort(spark, many_tasks, payoff):
+    random, values, peaks = np.random.default_rng(5), [], []
+    pools = [random.random(400).tolist(), [0.5, 0.5001, 0.025], [None, 0.0, -2.0, 1.0, 7.5], [None]]
+    for number, (pool, size, rate) in enumerate(product(pools, (1, 9, 400), (0, 0.25, 1 / 3, 1))):
+        own = [(customer, pool[random.integers(len(pool))], random.random() < rate) for customer in range(size)]
+        own.sort(key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
+        values += [(number or None, customer, prob, "BAJA+2" if hit else "BAJA+1") for customer, prob, hit in own]
+        peaks.append((number or None, np.cumsum([payoff.hit if hit else payoff.miss for *_, hit in own]).max()))
+    scores = spark.createDataFrame(values, f"curve int, {CUSTOMER} bigint, prob double, {CLASS} string")
+    assert dict(profit.peak_profit(scores, ["curve"], payoff).collect()) == dict(peaks)
+
+
+def test_no_scores_have_no_peak(judged):
+    assert profit.peak_profit(judged.where("prob > 1"), [MONTH]).isEmpty()
+
+
 def test_the_threshold_follows_the_payoff(judged):
     assert rows(profit.profit_at_threshold(judged, []), "profit", "profit_inclusive") == [(1_540_000, 1_520_000)]
     assert rows(profit.profit_at_threshold(judged, [], payoff=Payoff(hit=3, miss=-7)), "contacts", "profit") == [(1, 3)]
