@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import double_array, quoted
 from panelkit.learning.arrays import to_lists, to_matrix
 from panelkit.learning.matrix import MISSING, VECTOR, Matrix
-from panelkit.learning.scoring import can_broadcast, passes
+from panelkit.learning.scoring import can_broadcast, passes, suits_sql
+from panelkit.learning.tree_sql import leaves_sql, score_sql
 from panelkit.learning.tree_table import TreeTable
 from panelkit.learning.trees import NODE, TreeModel
 from panelkit.operators.history import delta_sql, lag_sql, rows_behind
@@ -75,7 +76,22 @@ def _model_inputs(panel: DataFrame, names: Sequence[str], month: int | None) ->
 def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None, with_leaves: bool) -> DataFrame:
     names = sorted(set().union(*(model.used_names for model in models.values())))
     readers = {file_name: model.reading(names) for file_name, model in models.items()}
+    apply = _score_in_sql if suits_sql(list(readers.values())) else _score_in_arrow
+    scores = apply(_model_inputs(panel, names, month), readers, with_leaves)
+    return scores if with_leaves else scores.drop("leaves")
+
+
+def _score_in_sql(inputs: DataFrame, readers: Mapping[str, TreeModel], with_leaves: bool) -> DataFrame:
+    outputs = {"prob": score_sql, "leaves": leaves_sql} if with_leaves else {"prob": score_sql}
+
+    def of_file(file_name: str) -> Column:
+        results = (F.expr(sql(readers[file_name], "`values`")).alias(name) for name, sql in outputs.items())
+        return F.struct(F.lit(file_name).alias("file_name"), *results)
 
+    return inputs.select(*KEYS, F.inline(F.array(*map(of_file, readers)))).select("file_name", *KEYS, *outputs)
+
+
+def _score_in_arrow(inputs: DataFrame, readers: Mapping[str, TreeModel], with_leaves: bool) -> DataFrame:
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_STEP):
@@ -93,8 +109,7 @@ def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None,
                         }
                     )
 
-    scores = _model_inputs(panel, names, month).mapInArrow(score_batches, _SCORE_SCHEMA)
-    return scores if with_leaves else scores.drop("leaves")
+    return inputs.mapInArrow(score_batches, _SCORE_SCHEMA)
 
 
 def _to_table(nodes: DataFrame) -> TreeTable:
@@ -125,7 +140,8 @@ def score_panel(panel: DataFrame, nodes: DataFrame, month: int | None = None, wi
     """One ``prob`` per model file and panel row, or per row of one month, and on request the ``leaves`` reached.
 
     Lags and deltas are built only for the features that some split uses. The files are counted first and scored
-    in as few passes as the broadcast limit allows; a file beyond that limit is scored by joins.
+    in as few passes as the broadcast limit allows; a file beyond that limit is scored by joins. A pass of small
+    models runs as SQL expressions, without a Python worker.
     """
     sizes = dict(sorted(nodes.groupBy("file_name").count().collect()))
     groups = [list(sizes)[run.start : run.stop] for run in passes(list(sizes.values()))]

@@ -41,7 +41,8 @@ def passes(sizes: Sequence[int]) -> Iterator[range]:
     yield range(first, len(sizes))
 
 
-def _suits_sql(models: Sequence[TreeModel]) -> bool:
+def suits_sql(models: Sequence[TreeModel]) -> bool:
+    """Whether the models together are small enough to be applied as SQL expressions."""
     nodes = sum(len(model.nodes) for model in models)
     return nodes <= _MAX_NODES_IN_SQL and can_broadcast(nodes) and sum(map(steps_per_row, models)) <= MAX_STEPS_IN_SQL
 
@@ -93,7 +94,7 @@ def with_model_outputs(
 
 def with_scores(matrix: Matrix, models: Sequence[TreeModel]) -> DataFrame:
     """Add ``scores``, with one entry per model."""
-    if _suits_sql(models):
+    if suits_sql(models):
         scores = (score_sql(model.reading(matrix.names), "_values") for model in models)
         return _with_sql(matrix, "scores", f"array({', '.join(scores)})")
     return with_model_outputs(matrix, models, "scores", lambda _, model, values: model.predict(values))
@@ -124,7 +125,7 @@ def with_running_scores(matrix: Matrix, model: TreeModel, sizes: Sequence[int])
 
 def with_leaves(matrix: Matrix, model: TreeModel) -> DataFrame:
     """Add ``leaves``, the number of the leaf that the row reaches in each tree."""
-    if _suits_sql([model]):
+    if suits_sql([model]):
         return _with_sql(matrix, "leaves", leaves_sql(model.reading(matrix.names), "_values"))
     if not can_broadcast(len(model.nodes)):
         return TreeTable.of(matrix.spark, model).with_leaves(matrix)

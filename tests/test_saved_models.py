@@ -146,6 +146,15 @@ def test_scores_and_leaves_over_several_passes(spark, small_tables, models, walk
     assert exported(tmp_path / "unknown_features.tsv", "\t")["feature"].str.startswith("canarito").all()
 
 
+def test_small_models_are_scored_alike_without_python(spark, small_tables, walked, tmp_path, monkeypatch):
+    monkeypatch.delattr("panelkit.learning.imported._score_in_arrow")
+    (tmp_path / "made up").mkdir()
+    (tmp_path / "made up/small one.txt").write_text(_MODEL)
+    result = local(saved_models.score_saved_models(spark, small_tables, model_dir=str(tmp_path)))
+    expected = walked[walked["file_name"] == "made up/small one.txt"]
+    assert_same_rows(result.assign(leaves=result["leaves"].map(tuple)), expected)
+
+
 def test_the_contact_list_of_the_boosted_models(spark, small_tables, walked):
     result = local(saved_models.saved_ensemble_contact_list(spark, small_tables))
     latest = walked[walked["file_name"].str.startswith("boost") & (walked[MONTH] == walked[MONTH].max())]
