@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -18,10 +19,29 @@ from panelkit.llm.batches import offsets_of
 
 # A remembered word costs its bytes, its ids and about 120 bytes more.
 _CACHE_BYTES, _BYTES_PER_ENTRY = 200 << 20, 120
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 4\r\n(five)\x0bsix\x0c é "
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _CLOSING_MARKS = ".,;:!?"
 
+# Steps as a tokenizer file declares them. These normalisers never look across white space, or beyond a Latin letter.
+_LOCAL_NORMALISERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+# These pre-tokenizers drop white space, keep a run of letters whole and part it from the punctuation after it.
+_WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+# This one only spells each piece byte by byte.
+_RESPELLERS = ({"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
@@ -31,40 +51,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words, one after another."""
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
+def _steps(declared: dict | None) -> list[dict]:
+    """The single steps of a normaliser or a pre-tokenizer, in order."""
+    if declared and declared["type"] == "Sequence":
+        parts = declared.get("normalizers", []) + declared.get("pretokenizers", [])
+        return [step for part in parts for step in _steps(part)]
+    return [declared] if declared else []
+
+
+def _are_among(steps: list[dict], known: tuple[dict, ...]) -> bool:
+    return all(any(step | one == step for one in known) for step in steps)
+
+
+def _works_by_word(definition: dict) -> bool:
+    """Whether the declared steps guarantee that the ids of a text are those of its words, one after another."""
+    splitters = _steps(definition["pre_tokenizer"])
+    return (
+        bool(splitters)
+        and _are_among(_steps(definition["normalizer"]), _LOCAL_NORMALISERS)
+        and _are_among(splitters[:1], _WORD_SPLITTERS)
+        and _are_among(splitters[1:], _RESPELLERS)
+        and not definition["model"].get("dropout")
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
-    has_spaced_tokens = any(len(token.encode().split()) != 1 for token in tokenizer.get_vocab())
-    return not has_spaced_tokens and whole == [number for word in words for number in word]
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
-    """How each Latin letter reaches the tokenizer's model.
+    """How each Latin letter reaches the model of a tokenizer that works by word.
 
-    It is empty unless a word of such letters arrives there as one piece, apart from the punctuation that closes it.
+    It is empty if an added token could stand inside a run of letters.
     """
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(token[0].isalpha() for token in added):
+    if any(token[0].isalpha() for token in added):
         return {}
 
     def pieces(text: str) -> list[str]:
-        normalised = tokenizer.normalizer.normalize_str(text)
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
-    spellings = {ord(letter): own[0] for letter in _LATIN_LETTERS if len(own := pieces(letter)) == 1}
-    word = "".join(f"{letter}{letter}aB" for letter in map(chr, spellings))
-    holds = all(pieces(word + mark) == [word.translate(spellings), *pieces(mark)] for mark in _CLOSING_MARKS)
-    return spellings if holds else {}
+    return {ord(letter): own[0] for letter in _LATIN_LETTERS if len(own := pieces(letter)) == 1}
 
 
 class _WordCache(dict):
     """The packed ids of each word met so far. It starts afresh when full."""
 
-    def __init__(self, tokenizer: Tokenizer, type_code: str):
+    def __init__(self, tokenizer: Tokenizer, type_code: str, by_word: bool):
         self._tokenizer, self._model, self._type_code, self._size = tokenizer, tokenizer.model, type_code, 0
-        self._spellings = _letter_spellings(tokenizer)
+        self._spellings = _letter_spellings(tokenizer) if by_word else {}
         letters = "".join(map(chr, self._spellings))
         self._plain_word = re.compile(f"([{letters}]+)([{_CLOSING_MARKS}]*)" if letters else "(?!)")
 
@@ -99,8 +132,9 @@ class _WordCache(dict):
 class Encoder:
     """A tokenizer for use inside tasks, which closes every text with ``end_id``.
 
-    The vocabulary is broadcast, so executors need no copy of the file. If the tokenizer ignores white space, a worker
-    asks it about each distinct word only once, which gives the same ids several times faster.
+    The vocabulary is broadcast, so executors need no copy of the file. If all steps that the file declares are known to
+    work word by word, a worker asks about each distinct word only once, which gives the same ids several times faster.
+    Any other tokenizer sees whole texts.
     """
 
     shared: Broadcast
@@ -115,8 +149,9 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         id_limit = max(end_id, *tokenizer.get_vocab().values()) + 1
-        shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
-        return cls(shared, end_id, id_limit, _ignores_spacing(tokenizer))
+        definition = tokenizer.to_str()
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        return cls(shared, end_id, id_limit, _works_by_word(json.loads(definition)))
 
     @property
     def id_type(self) -> np.dtype:
@@ -133,5 +168,5 @@ class Encoder:
         # A worker keeps a broadcast value from task to task, and with it the parsed tokenizer and its cache.
         kept = self.shared.value
         if "cache" not in kept:
-            kept["cache"] = _WordCache(Tokenizer.from_str(kept["definition"]), self.id_type.char)
+            kept["cache"] = _WordCache(Tokenizer.from_str(kept["definition"]), self.id_type.char, self.by_word)
         return kept["cache"].encode_by_word if self.by_word else kept["cache"].encode_whole
