@@ -63,10 +63,9 @@ class Tree:
         return self.trim(fit_estimator(self._estimator(seed), matrix, target, weight, self.min_split))
 
     def fit_table(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeTable:
-        """The same tree as a table. It passes through memory only if a leaf limit or ``complexity`` keeps it small."""
-        if self.max_leaves or self.complexity > 0:
-            return TreeTable.of(matrix.spark, self.fit(matrix, target, weight, seed))
-        return fit_estimator_to_table(self._estimator(seed), matrix, target, weight, self.min_split)
+        """The same tree as a table, pruned on an executor."""
+        grown = fit_estimator_to_table(self._estimator(seed), matrix, target, weight, self.min_split)
+        return grown.pruned(self.trim) if self.max_leaves or self.complexity > 0 else grown
 
     def _estimator(self, seed: int) -> DecisionTreeRegressor:
         return DecisionTreeRegressor(
@@ -103,12 +102,11 @@ class Forest:
         return TreeModel.from_trees(matrix.names, matrix.fit_each(grow, self._groups(matrix, seed)))
 
     def fit_table(self, matrix: Matrix, target: Column, weight: Column | None = None, seed: int = 0) -> TreeTable:
-        """The same forest as a table. It passes through memory only if a leaf limit keeps it small."""
-        if self.max_leaves:
-            return TreeTable.of(matrix.spark, self.fit(matrix, target, weight, seed))
+        """The same forest as a table, pruned on the executors."""
         groups = self._groups(matrix, seed)
         parts = matrix.fit_each(lambda one: fit_estimator_to_table(one, matrix, target, weight, self.min_split), groups)
-        return TreeTable.averaging(parts, [group.getNumTrees() for group in groups])
+        grown = TreeTable.averaging(parts, [group.getNumTrees() for group in groups])
+        return grown.pruned(methodcaller("cut_to_leaves", self.max_leaves)) if self.max_leaves else grown
 
     def fit_on_draws(self, matrix: Matrix, target: Column, copies: Column, seed: int = 0) -> TreeTable:
         """A forest with draws that the caller knows: the array ``copies`` gives the row's weight in each tree.
@@ -150,6 +148,13 @@ class Forest:
         return min(self.features_per_split, available)
 
 
+def most_nodes(learner: Tree | Forest, rows: int) -> int:
+    """A bound on the nodes that the learner grows on so many rows, before it prunes them to a leaf limit or cost."""
+    per_level = (min(2**depth, rows // max(learner.min_split, 1)) for depth in range(min(learner.max_depth, MAX_DEPTH)))
+    splits = min(sum(per_level), rows // learner.min_leaf)
+    return (2 * splits + 1) * (learner.trees if isinstance(learner, Forest) else 1)
+
+
 @dataclass(frozen=True)
 class TraceableForest:
     """A forest whose bootstrap is a function of the row keys, so that it is known which trees never saw a row."""

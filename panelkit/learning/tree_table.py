@@ -81,6 +81,16 @@ def _trees_in(nodes: pa.Table, names: Sequence[str]) -> TreeModel:
     return _TreesWithCategories.from_nodes(names, nodes, left_codes=np.sort(codes))
 
 
+def _places_in(full: TreeModel, pruned: TreeModel) -> np.ndarray:
+    """For each node of a pruning of a single tree, its place in the full tree."""
+    places, level = np.zeros(len(pruned.nodes), np.int64), pruned.roots
+    while (level := level[pruned.is_split[level]]).size:
+        for side in ("left", "right"):
+            places[pruned.nodes[side][level]] = full.nodes[side][places[level]]
+        level = np.concatenate([pruned.nodes["left"][level], pruned.nodes["right"][level]])
+    return places
+
+
 @dataclass(frozen=True, eq=False)
 class TreeTable:
     """Trees as one row per ``tree_no`` and ``node``; a tree's lowest node is its root.
@@ -133,6 +143,18 @@ class TreeTable:
         kept = rooted.unionByName(roots.selectExpr("tree_no", "top AS node", "0 AS depth"))
         return replace(self, nodes=materialize(nodes.join(kept, place)))
 
+    def pruned(self, prune: Callable[[TreeModel], TreeModel]) -> TreeTable:
+        """Cut the trees by a rule that must see a whole tree, such as a leaf limit. A task holds one tree at a time."""
+        names = self.names
+
+        def apply(nodes: pa.Table) -> pa.Table:
+            full = TreeModel.from_nodes(names, nodes)
+            kept = prune(full)
+            return nodes.sort_by("node").take(_places_in(full, kept)).append_column("_stops", pa.array(~kept.is_split))
+
+        marked = self.nodes.groupBy("tree_no").applyInArrow(apply, f"{self.nodes.schema.toDDL()}, _stops boolean")
+        return replace(self, nodes=materialize(as_leaves(marked, F.col("_stops")).drop("_stops")))
+
     def importance(self) -> DataFrame:
         """One row per input ``feature``: its ``splits``, and its share of the model's gain as ``importance``."""
         unused = column_numbers(self.nodes.sparkSession, self.names).select(column_name(self.names).alias("feature"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from panelkit.functions.campaign import is_hit
 from panelkit.learning import scoring, tree_table
 from panelkit.learning.boosting import Boosting
-from panelkit.learning.learners import Forest, Tree
+from panelkit.learning.learners import Forest, Tree, most_nodes
 from panelkit.learning.model_tables import importance_frame, load_table, save_model
 from panelkit.learning.trees import TreeModel
+from panelkit.learning.validation import fit_and_score, held_out_scores, kept_as_tables
 from panelkit.schema import CUSTOMER
 from tests.helpers import assert_same_model, assert_same_rows, local
 
@@ -62,3 +63,37 @@ def test_a_model_beyond_the_broadcast_limit_is_joined(matrix, table, monkeypatch
     np.testing.assert_array_equal(np.stack(scores).T, [model.predict(values) for model in models])
     after_two = local(scoring.with_running_scores(matrix, large, [2]), CUSTOMER)["prob"]
     np.testing.assert_array_equal(after_two, large.running_scores(large.leaf_values(values))[:, 2])
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [Tree(max_leaves=7), Tree(min_split=30, complexity=0.01), Tree(complexity=1.0), Forest(6, max_leaves=5)],
+    ids=["leaf_limit", "complexity", "only_the_root", "forest"],
+)
+def test_pruning_in_tasks_equals_pruning_in_memory(matrix, learner):
+    assert_same_model(_fetched(learner.fit_table(matrix, is_hit(), seed=2)), learner.fit(matrix, is_hit(), seed=2))
+
+
+@pytest.mark.parametrize("learner", [Tree(), Tree(max_depth=3), Tree(min_split=200), Forest(4, min_leaf=40)])
+def test_no_model_of_noise_outgrows_its_bound(matrix, learner):
+    nodes = len(learner.fit(matrix, F.hash(CUSTOMER) % 2 == 0).nodes)
+    assert 1 < nodes <= most_nodes(learner, matrix.rows)
+
+
+def test_the_largest_models_stay_tables_as_the_rows_grow():
+    learners = [Forest(500), Tree(max_depth=7), Boosting(), Tree()]
+    assert [kept_as_tables(learners, rows, 5) for rows in (100, 100_000, 10**9)] == [[], [0], [0, 3]]
+
+
+def test_validation_scores_large_forests_without_fetching_them(matrix, monkeypatch):
+    forest, tests = Forest(8, min_split=8), [F.pmod(F.hash(CUSTOMER), F.lit(3)) == fold for fold in range(2)]
+
+    def both() -> list:
+        held_out = held_out_scores(matrix, [forest, Tree(max_depth=2)], is_hit(), tests, seed=4)
+        return [local(held_out), local(fit_and_score(forest, matrix, is_hit(), matrix.where(tests[0]), seed=4))]
+
+    expected = both()
+    monkeypatch.setattr(scoring, "MAX_NODES_PER_PASS", 100)
+    monkeypatch.delattr(Forest, "fit")
+    for found, wanted in zip(both(), expected):
+        assert_same_rows(found, wanted)
