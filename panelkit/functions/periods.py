@@ -1,6 +1,8 @@
 """What a panel's rows stand for: which column names the entity, which the period, and how long a period is."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from panelkit.schema import CUSTOMER, MONTH
 
 GRAINS = ("month", "week", "day")
 
+Period = int | date
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -38,6 +42,11 @@ class PanelSpec:
         """``history`` as SQL."""
         return "PARTITION BY {} ORDER BY {}".format(*self.keys)
 
+    def among_sql(self, periods: Iterable[Period]) -> str:
+        """SQL for whether the row lies in one of the periods."""
+        listed = ", ".join(f"{period:d}" if self.grain == "month" else f"DATE '{period}'" for period in periods)
+        return f"({self.keys[1]} IN ({listed}))" if listed else "false"
+
     def period_of(self, day: Column) -> Column:
         """The period in which a date lies."""
         if self.grain == "month":

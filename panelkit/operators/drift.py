@@ -1,4 +1,7 @@
-"""How the distribution of each feature moves from a base month to other months."""
+"""How the distribution of each feature moves from a base month to other months.
+
+Where a function takes a ``spec``, its periods stand in for months.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.campaign import is_hit
-from panelkit.functions.months import in_months
+from panelkit.functions.periods import MONTHLY, PanelSpec, Period
 from panelkit.operators.cells import column_name, column_numbers, to_cells, with_bin
 from panelkit.operators.profit import auc_of_counts
 from panelkit.operators.quantiles import cut_points, value_counts
@@ -21,15 +24,15 @@ def _quantile_edges(base: DataFrame, features: Sequence[str], bins: int) -> Data
     return F.broadcast(materialize(edges).where(F.size("edges") > 1))
 
 
-def _histograms(panel: DataFrame, features: Sequence[str], edges: DataFrame, bins: int) -> DataFrame:
+def _histograms(panel: DataFrame, features: Sequence[str], edges: DataFrame, bins: int, spec: PanelSpec) -> DataFrame:
     """Per feature and month: rows, non-null values, zeros, and a map from bin to its number of values."""
     value, top = F.col("value"), F.try_element_at("edges", F.lit(-1))
-    cells = to_cells(panel, features, [MONTH]).join(edges, "column_no", "left")
+    cells = to_cells(panel, features, [spec.period]).join(edges, "column_no", "left")
     closed_bin = F.col("bin_no") - value.eqNullSafe(top).cast("int")
-    per_bin = with_bin(cells, bins + 1, ties_go_up=True).groupBy("column_no", MONTH, closed_bin.alias("bin_no")).agg(
+    per_bin = with_bin(cells, bins + 1, ties_go_up=True).groupBy("column_no", spec.period, closed_bin.alias("bin_no")).agg(
         F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.count_if(value == 0).alias("n_zero")
     )
-    return per_bin.groupBy("column_no", MONTH).agg(
+    return per_bin.groupBy("column_no", spec.period).agg(
         *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "n_zero")),
         F.map_from_entries(F.collect_list(F.struct("bin_no", "n_values"))).alias("in_bin"),
     )
@@ -39,23 +42,25 @@ def _in_bin(histogram: Column, bin_no: Column) -> Column:
     return F.coalesce(histogram[bin_no], F.lit(0))
 
 
-def _of_month(value: Column | str, month: int) -> Column:
+def _of_month(value: Column | str, month: Period, spec: PanelSpec = MONTHLY) -> Column:
     """An aggregate that picks the value of one month's row."""
-    return F.first(F.when(F.col(MONTH) == month, F.col(value) if isinstance(value, str) else value), True)
+    return F.first(F.when(F.col(spec.period) == month, F.col(value) if isinstance(value, str) else value), True)
 
 
-def bin_counts(panel: DataFrame, features: Sequence[str], base_month: int, bins: int = 10) -> DataFrame:
+def bin_counts(
+    panel: DataFrame, features: Sequence[str], base_month: Period, bins: int = 10, spec: PanelSpec = MONTHLY
+) -> DataFrame:
     """Every month's counts in the base month's quantile bins, which are [low, high) with the last one closed."""
-    edges = _quantile_edges(panel.where(in_months(base_month)), features, bins)
+    edges = _quantile_edges(panel.where(spec.among_sql([base_month])), features, bins)
     bin_no = F.col("bin_no")
     return (
-        _histograms(panel, features, edges, bins)
+        _histograms(panel, features, edges, bins, spec)
         .join(edges, "column_no")
-        .withColumn("base", _of_month("in_bin", base_month).over(Window.partitionBy("column_no")))
+        .withColumn("base", _of_month("in_bin", base_month, spec).over(Window.partitionBy("column_no")))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.size("edges") - 1)))
         .select(
             column_name(features).alias("feature"),
-            MONTH,
+            spec.period,
             bin_no,
             F.col("edges")[bin_no - 1].alias("low"),
             F.col("edges")[bin_no].alias("high"),
@@ -77,12 +82,13 @@ def _psi_term(expected: Column, actual: Column) -> Column:
 def compare_months(
     panel: DataFrame,
     features: Sequence[str],
-    base_month: int,
-    current_month: int,
+    base_month: Period,
+    current_month: Period,
     bins: int = 10,
     *,
     open_ends: bool = False,
     epsilon: float = 0.0,
+    spec: PanelSpec = MONTHLY,
 ) -> DataFrame:
     """Per feature: percent null and percent zero in both months, and the population stability index.
 
@@ -90,14 +96,14 @@ def compare_months(
     beyond the base month's range fall in no bin, unless ``open_ends``. The index gains a term for the null rates
     when both months have nulls, and is null for a feature that is constant in the base month.
     """
-    edges = _quantile_edges(panel.where(in_months(base_month)), features, bins)
+    edges = _quantile_edges(panel.where(spec.among_sql([base_month])), features, bins)
     if open_ends:
         inner = F.slice("edges", 2, F.size("edges") - 2)
         edges = edges.withColumn("edges", F.concat(F.lit([float("-inf")]), inner, F.lit([float("inf")])))
     figures = F.struct("n_rows", "n_values", "n_zero", "in_bin")
-    histograms = _histograms(panel.where(in_months(base_month, current_month)), features, edges, bins)
+    histograms = _histograms(panel.where(spec.among_sql([base_month, current_month])), features, edges, bins, spec)
     paired = histograms.groupBy("column_no").agg(
-        _of_month(figures, base_month).alias("base"), _of_month(figures, current_month).alias("current")
+        _of_month(figures, base_month, spec).alias("base"), _of_month(figures, current_month, spec).alias("current")
     )
     sides = F.col("base"), F.col("current")
     nulls = [(side["n_rows"] - side["n_values"]) / side["n_rows"] for side in sides]
@@ -155,18 +161,20 @@ def shares_below(panel: DataFrame, thresholds: DataFrame, base_month: int) -> Da
     )
 
 
-def separation_by_month(labelled: DataFrame, features: Sequence[str], base_month: int) -> DataFrame:
+def separation_by_month(
+    labelled: DataFrame, features: Sequence[str], base_month: Period | None, spec: PanelSpec = MONTHLY
+) -> DataFrame:
     """Each feature's AUC for hits in each month, its shift from the base month, and the hit rate where it is null."""
-    group = ["column_no", MONTH]
-    cells = to_cells(labelled.withColumn("_hit", is_hit()), features, [MONTH, "_hit"])
+    group = ["column_no", spec.period]
+    cells = to_cells(labelled.withColumn("_hit", is_hit()), features, [spec.period, "_hit"])
     tallies = [F.count("*").alias("n_rows"), F.count_if("_hit").alias("n_hit")]
     counts = materialize(cells.groupBy(*group, F.col("value").alias("prob")).agg(*tallies))
-    of_nulls = counts.where("prob IS NULL").selectExpr(*group, "n_hit / n_rows AS null_hit_rate")
+    of_nulls = counts.where("prob IS NULL").select(*group, F.expr("n_hit / n_rows AS null_hit_rate"))
     areas = auc_of_counts(counts.where("prob IS NOT NULL"), group, ["hit"]).join(of_nulls, group, "full")
-    base = F.max(F.when(F.col(MONTH) == base_month, F.col("auc_hit"))).over(Window.partitionBy("column_no"))
+    base = F.max(F.when(F.col(spec.period) == base_month, F.col("auc_hit"))).over(Window.partitionBy("column_no"))
     return areas.fillna(0, ["n_rows", "n_hit"]).select(
         column_name(features).alias("feature"),
-        MONTH,
+        spec.period,
         F.col("n_hit").alias("positives"),
         (F.col("n_rows") - F.col("n_hit")).alias("negatives"),
         F.col("auc_hit").alias("auc"),

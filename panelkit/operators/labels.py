@@ -1,13 +1,12 @@
 """The churn class, which follows from whether a customer is still there in the next two months."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.months import in_months, shift_month
-from panelkit.functions.periods import MONTHLY, PanelSpec
+from panelkit.functions.periods import MONTHLY, PanelSpec, Period
 from panelkit.schema import CLASS, CUSTOMER, KEYS, LEAVES_IN_ONE, LEAVES_IN_TWO, MONTH, STAYS
 
 HORIZON = 2
@@ -37,7 +36,7 @@ def _class_from_presence(next_month: Column, month_after: Column) -> Column:
     return F.when(~next_month, LEAVES_IN_ONE).when(~month_after, LEAVES_IN_TWO).when(month_after, STAYS)
 
 
-def with_class(panel: DataFrame, latest: int | date | None = None, spec: PanelSpec = MONTHLY) -> DataFrame:
+def with_class(panel: DataFrame, latest: Period | None = None, spec: PanelSpec = MONTHLY) -> DataFrame:
     """Add the class. A gap counts as leaving even if the customer returns; null means too recent to tell.
 
     Pass ``latest``, the last period of the whole panel, when ``panel`` is only a part of it.
@@ -72,10 +71,10 @@ def is_settled(latest: int) -> Column:
     return F.col(MONTH) <= shift_month(latest, -HORIZON)
 
 
-def settled_rows(panel: DataFrame) -> DataFrame:
-    """The rows of the months whose outcome is fully known, with their class."""
-    latest = latest_month(panel)
-    return with_class(panel, latest).where(is_settled(latest))
+def settled_rows(panel: DataFrame, spec: PanelSpec = MONTHLY) -> DataFrame:
+    """The rows of the periods whose outcome is fully known, with their class."""
+    latest = panel.agg(F.max(spec.keys[1])).first()[0]
+    return with_class(panel, latest, spec).where(spec.index() + HORIZON <= spec.index(F.lit(latest)))
 
 
 def class_counts(labelled: DataFrame, spec: PanelSpec = MONTHLY) -> DataFrame:

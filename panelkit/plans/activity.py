@@ -11,11 +11,13 @@ from panelkit.functions.draws import DEFAULT_SEED
 from panelkit.functions.periods import PanelSpec
 from panelkit.learning.categories import MixedModel
 from panelkit.learning.learners import Forest
+from panelkit.operators.drift import separation_by_month
 from panelkit.operators.events import day_as_stored, event_panel
 from panelkit.operators.history import LAG_ORDERS, TREND_ROWS, with_history
 from panelkit.operators.joins import look_up
-from panelkit.operators.labels import class_counts, with_class
-from panelkit.operators.quality import fill_typical
+from panelkit.operators.labels import class_counts, settled_rows, with_class
+from panelkit.operators.quality import fill_typical, null_and_zero_counts
+from panelkit.runtime import materialize
 from panelkit.schema import CLASS
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
@@ -51,6 +53,25 @@ def daily_churn_panel(
     return panel
 
 
+def daily_activity_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: PanelSpec = USER_DAYS,
+    time: str = "ts",
+    measures: Mapping[str, str] = _EVENT_MEASURES,
+) -> DataFrame:
+    """Watch each measure of the event log day by day: its nulls and zeros, and how well it alone tells who leaves.
+
+    ``auc`` is that for the hits among the day's users who have a value, and ``auc_shift`` its change since the first
+    day. Both are null where only one kind of user has values, and on the last two days, whose outcome is not known.
+    """
+    active = materialize(event_panel(read_table(spark, data_dir, "events"), spec, time, measures))
+    names, first = list(measures), active.agg(F.min(spec.keys[1])).first()[0]
+    separation = separation_by_month(settled_rows(active, spec), names, first, spec).drop("positives", "negatives")
+    return null_and_zero_counts(active, names, spec).join(separation, [spec.period, "feature"], "left")
+
+
 def _with_lapse(orders: DataFrame, days: int) -> DataFrame:
     """Add ``lapsed``: whether the buyer's next order day is more than ``days`` away; null if it is too soon to tell.
 

@@ -60,6 +60,20 @@ def test_any_entity_and_grain_get_the_same_classes(spark, grain, step, first):
     assert found[0][0] == first and [label for _, label in found] == ["CONTINUA", "BAJA+2", "BAJA+1"]
 
 
+def test_the_monitor_sees_a_measure_turn_round_and_a_day_of_zeros(spark, tmp_path):
+    paid = {1: [1.0, 9.0], 2: [2.0, 8.0, 0.0], 3: [3.0, 8.0, 0.0, 4.0], 4: [None, None, None]}
+    start = datetime(2024, 1, 1)
+    events = [(0, user, start + timedelta(day), "purchase", own) for user in paid for day, own in enumerate(paid[user])]
+    found = activity.daily_activity_monitor(spark, _write(tmp_path, "events", EVENT_COLUMNS, events))
+    shown = F.day("day"), "n_rows", "n_null", "broken", "auc", "null_hit_rate", "auc_shift"
+    assert rows(found.where("feature = 'purchase_value'"), *shown) == [
+        (1, 4, 1, False, 0.0, 0.0, 0.0),
+        (2, 4, 1, False, 0.25, 1.0, 0.25),
+        (3, 3, 1, True, None, None, None),
+        (4, 1, 0, False, None, None, None),
+    ]
+
+
 def test_gaps_take_the_median_or_the_first_of_the_commonest_texts_of_their_group(spark):
     known = [(1, "b", 1), (1, "b", 2), (1, "B", 10), (1, "B", 20), (1, "A", None), (None, "z", 5)]
     frame = spark.createDataFrame([*known, *((group, None, None) for group in (1, None, 2))], "g int, t string, x int")
