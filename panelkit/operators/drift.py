@@ -29,7 +29,8 @@ def _histograms(panel: DataFrame, features: Sequence[str], edges: DataFrame, bin
     value, top = F.col("value"), F.try_element_at("edges", F.lit(-1))
     cells = to_cells(panel, features, [spec.period]).join(edges, "column_no", "left")
     closed_bin = F.col("bin_no") - value.eqNullSafe(top).cast("int")
-    per_bin = with_bin(cells, bins + 1, ties_go_up=True).groupBy("column_no", spec.period, closed_bin.alias("bin_no")).agg(
+    binned = with_bin(cells, bins + 1, ties_go_up=True)
+    per_bin = binned.groupBy("column_no", spec.period, closed_bin.alias("bin_no")).agg(
         F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.count_if(value == 0).alias("n_zero")
     )
     return per_bin.groupBy("column_no", spec.period).agg(

@@ -254,3 +254,85 @@ def test_neighbours_are_ordered_by_shared_leaves_then_by_id(spark, tables):
     data = tables("forest_leaves", f"{CUSTOMER} leaves", [(1, [0, 0, 0, 0]), (2, [0, 1, 1, 1]), (3, [0, 0, 0, 2])])
     found = rows(segments.forest_neighbours(spark, data), CUSTOMER, "position", "neighbour", "proximity")
     assert found[:4] == [(1, 1, 3, 0.75), (1, 2, 2, 0.25), (2, 1, 1, 0.25), (2, 2, 3, 0.25)]
+
+
+def test_history_reaches_across_a_gap_and_a_null_keeps_its_place(spark, panel):
+    balances = {JAN: 1.0, FEB: None, APR: 5.0, MAY: 7.0}
+    records = [(1, month, 40, 50, 3, 8.0, balance) for month, balance in balances.items()]
+    data = panel("cliente_edad cliente_antiguedad ctrx_quarter mpayroll mcuentas_saldo", records)
+    shown = (f"mcuentas_saldo_{suffix}" for suffix in ("lag1", "lag2", "delta1", "delta2", "tend6"))
+    assert rows(features.history_feature_table(spark, data), "kmes", "clase_ternaria", *shown) == near(
+        (1, "BAJA+2", None, None, None, None, None),
+        (2, "BAJA+1", 1, None, None, None, None),
+        (4, None, None, 1, None, 4, 2),
+        (5, None, 5, None, 2, None, 2),
+    )
+
+
+def test_a_trend_needs_two_values_in_its_frame_and_a_ratio_a_divisor(spark, panel):
+    data = panel("ctrx_quarter", [(1, JAN, -2), (1, FEB, 2), (1, MAR, 6), (1, APR, None), (1, MAY, None)])
+    assert rows(features.trend_features(spark, data, length=3)) == near(
+        (1, JAN, *[None] * 6),
+        (1, FEB, 4, -2, 2, 0, None, 1),
+        (1, MAR, 4, -2, 6, 2, 3, 1),
+        (1, APR, 4, 2, 6, 4, None, None),
+        (1, MAY, *[None] * 6),
+    )
+
+
+def test_quartiles_interpolate_and_a_spread_needs_two_values(spark, panel):
+    january = [(key, JAN, value) for key, value in enumerate([1, 1, 3, 11, None])]
+    assert rows(data_quality.column_profile(spark, panel("x", [*january, (1, FEB, 7), (1, MAR, None)]))) == near(
+        (JAN, "x", 4, 1, 3, 4, math.sqrt(68 / 3), 1, 1, 2, 5, 11),
+        (FEB, "x", 1, 0, 1, 7, None, 7, 7, 7, 7, 7),
+        (MAR, "x", 0, 1, 0, *[None] * 7),
+    )
+
+
+def test_a_broken_month_is_interpolated_only_between_its_calendar_neighbours(spark, panel):
+    whole, gapped = [(1, JAN, 0), (1, FEB, 0), (1, MAR, 5)], [(2, JAN, 4), (2, FEB, None), (2, APR, 6)]
+    data = panel("x", whole + gapped)
+    assert rows(data_quality.broken_cells(spark, data)) == [("x", FEB, 2, 1, 3)]
+    repaired = rows(data_quality.repair_broken_cells(spark, data, shown=["x"]))
+    assert [record[2:] for record in repaired] == [(0, 0), (None, 2.5), (5, 5), (4, 4), (None, None), (6, 6)]
+
+
+def test_an_absent_or_unusable_price_index_gives_null(spark, panel, tables):
+    amounts = [(1, month, 8.0, None, -4.0, 0.0) for month in (JAN, FEB)]
+    panel("mcuentas_saldo mpayroll mrentabilidad visa_msaldototal", amounts)
+    indices = [(JAN, 2.0, 0.0, None, 0.5), (MAR, 1.0, 1.0, 1.0, 1.0)]
+    data = tables("price_index", f"{MONTH} ipc dolar_oficial dolar_blue uva", indices)
+    expected = [(1, JAN, 4, None, None, 16, None, -2, 0), (1, FEB, *[None] * 7)]
+    assert rows(data_quality.deflate_money(spark, data)) == expected
+
+
+def test_fillings_come_from_the_training_month_or_from_the_rows_own(spark, panel):
+    data = panel("x", [(1, FEB, 1), (2, FEB, 2), (3, FEB, 9), (1, MAR, 50), (4, MAR, None), (4, APR, None)])
+    assert rows(data_quality.impute_missing(spark, data, shown=["x"]).where(f"{MONTH} > {FEB}")) == [
+        (1, MAR, 50, 50, 50, 50),
+        (4, MAR, 4, 2, 50, -999),
+        (4, APR, 4, 2, None, -999),
+    ]
+
+
+def test_peak_plateau_and_area_of_a_curve_with_a_tie(spark, january, tables):
+    january("x", [(0,)] * 5, hits={3})
+    scores = [(1, key, JAN, prob) for key, prob in enumerate([0.9, 0.5, 0.5, 0.1, None], 1)]
+    data = tables("model_scores", f"model_id {CUSTOMER} {MONTH} prob", [*scores, scores[2], (2, 1, JAN, 0.3)])
+    assert rows(evaluation.best_cut_and_plateau(spark, data)) == [
+        (1, JAN, 5, HIT + 2 * MISS, 3, 0.5, HIT + 3 * MISS, 4),
+        (2, JAN, 1, MISS, 1, 0.3, None, None),
+    ]
+    assert rows(evaluation.model_auc(spark, data)) == [(1, JAN, 4, 0, 1, 0.5, 0.5), (2, JAN, 1, 0, 0, None, None)]
+
+
+def test_the_rest_is_all_other_segments_and_may_be_empty(spark, january, tables):
+    january("x", [(1.0,), (3.0,), (3.0,), (None,), (99.0,)], hits=set())
+    members = [(1, JAN, 0), (2, JAN, 0), (2, JAN, 0), (3, JAN, 1), (4, JAN, 2), (5, JAN, None), (1, FEB, 0)]
+    data = tables("segment_members", f"{CUSTOMER} {MONTH} segment_no", members)
+    assert rows(segments.segment_vs_rest(spark, data, features=["x"]).where("segment_no = 0")) == near(
+        (JAN, 0, "x", "rest", 1, 1, 1, 3, None, 3, 3, 3, 3, 3),
+        (JAN, 0, "x", "segment", 2, 0, 2, 2, math.sqrt(2), 1, 1.5, 2, 2.5, 3),
+        (FEB, 0, "x", "rest", 0, 0, 0, *[None] * 7),
+        (FEB, 0, "x", "segment", 1, 0, 1, 1, None, 1, 1, 1, 1, 1),
+    )
