@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from panelkit.learning import proximity
 from panelkit.learning.learners import Forest
 from panelkit.operators.sampling import with_bootstrap_copies
 from panelkit.plans import segments
+from panelkit.runtime import materialize
 from panelkit.schema import CUSTOMER, KEYS, MONTH
 from tests.helpers import leaves_in_two, local, rows
 
@@ -83,3 +85,20 @@ def test_the_nearest_leaver_is_judged_by_the_trees_that_saw_neither(spark, plant
     assert leaves_in_two(found).all() and 0.6 < (leaves < 0).mean() < 0.66
     np.testing.assert_array_equal(found[["nearest_customer", "nearest_month"]], found[list(KEYS)].to_numpy()[pairs[1]])
     assert list(found["shared_trees"]) == list(shared[pairs]) and list(found["proximity"]) == list(shares[pairs])
+
+
+def test_rows_without_close_peers_ask_few_cells_and_nothing_is_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(proximity, "materialize", lambda frame: frame.explain() or materialize(frame))
+    loners = _frame(spark, np.random.default_rng(0).integers(0, 3, (400, 24)))
+    askers, held = proximity.plan_cells(loners.selectExpr(f"struct({CUSTOMER}) key", "leaves", "true asks"), 3, 16)
+    held.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out and askers.count() == 400
+
+
+@pytest.mark.parametrize("choices", [(0, 1, 2), (proximity.ABSENT, 0, 256), (0, 65_536)])
+def test_a_cell_compared_in_pieces_breaks_ties_by_key(monkeypatch, choices):
+    monkeypatch.setattr(proximity, "_HELD_PER_STEP", 16)
+    leaves = np.random.default_rng(0).choice(choices, (150, 6))
+    batch = pa.record_batch({"key": np.arange(150), "leaves": leaves.tolist(), "floor": np.zeros(150)})
+    found = proximity._Cell([batch[:70], batch[70:]]).answers(batch, 5)["peer"].to_numpy().reshape(150, 5)
+    np.testing.assert_array_equal(found, np.argsort(-_all_pairs(leaves)[1], kind="stable")[:, :5])
