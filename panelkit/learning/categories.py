@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import double_array, quoted
+from panelkit.learning.alike_rows import fit_counting_alike, score_alike_once
 from panelkit.learning.learners import Forest, Tree
 from panelkit.learning.matrix import MISSING, VECTOR, Matrix
 from panelkit.learning.model_tables import load_table, save_model
@@ -98,11 +99,11 @@ class MixedModel:
         dictionary = Dictionary.of(rows, text_columns(rows, features), target)
         learner = replace(learner, bins=max([learner.bins, *dictionary.unordered.values()]))
         with dictionary.encode(rows, features).cached(keys) as matrix:
-            return cls(dictionary, learner.fit_table(matrix, target, seed=seed))
+            return cls(dictionary, fit_counting_alike(learner, matrix, target, seed))
 
     def scores(self, rows: DataFrame) -> DataFrame:
         """Add ``unseen`` and ``prob``. Where a tree splits by subsets, an unseen category follows the larger child."""
-        return self.trees.scores(self.dictionary.encode(rows, self.trees.names))
+        return score_alike_once(self.trees, self.dictionary.encode(rows, self.trees.names))
 
     def save(self, folder: Workspace) -> None:
         """Write the dictionary and the trees."""

@@ -24,6 +24,7 @@ from panelkit.learning.matrix import Matrix
 from panelkit.learning.mllib import ForestRegressor, fit_estimator, fit_estimator_to_table
 from panelkit.learning.tree_table import TreeTable
 from panelkit.learning.trees import TreeModel
+from panelkit.runtime import materialize
 
 MAX_DEPTH = 30
 _TREES_PER_FIT = 100
@@ -124,6 +125,23 @@ class Forest:
 
         return TreeTable.averaging(list(map(group, firsts, sizes)), sizes)
 
+    def fit_on_counts(self, matrix: Matrix, target: Column, copies: Column, seed: int = 0) -> TreeTable:
+        """``fit_on_draws`` for binned rows, which may hold categories. Every copy counts as a row in all limits."""
+        single = replace(self, trees=1, min_leaf=1, bootstrap=False, row_share=1.0)
+        drawn = dict(matrix.frame.select(F.posexplode(copies)).groupBy("pos").sum("col").collect())
+
+        def fit_tree(tree_no: int) -> TreeTable:
+            [estimator] = single._groups(matrix, derive_seed(seed, tree_no))
+            if drawn[tree_no] < 2 * self.min_leaf:
+                estimator.setMaxDepth(0)
+            else:
+                estimator.setMinWeightFractionPerNode((self.min_leaf - 0.5) / drawn[tree_no])
+            return fit_estimator_to_table(estimator, matrix, target, copies[tree_no], self.min_split, as_copies=True)
+
+        grown = TreeTable.averaging(matrix.fit_each(fit_tree, range(self.trees)), [1] * self.trees)
+        grown = replace(grown, nodes=materialize(grown.nodes.repartition("tree_no")))
+        return grown.pruned(methodcaller("cut_to_leaves", self.max_leaves)) if self.max_leaves else grown
+
     def _groups(self, matrix: Matrix, seed: int) -> list[ForestRegressor]:
         groups = math.ceil(self.trees / _TREES_PER_FIT)
         return [

@@ -47,7 +47,9 @@ class ForestRegressor(RandomForestRegressor):
 
 
 @contextmanager
-def _saved_nodes(spark: SparkSession, fitted: Model, names: Sequence[str]) -> Iterator[DataFrame]:
+def _saved_nodes(
+    spark: SparkSession, fitted: Model, names: Sequence[str], as_copies: bool = False
+) -> Iterator[DataFrame]:
     """The nodes of a fitted model, in the columns of a ``TreeTable``, for the length of a ``with`` block."""
     with files.own_folder(spark, f"{shared_folder(spark)}/panelkit/fitted") as folder:
         fitted.save(f"{folder}/model")
@@ -67,7 +69,7 @@ def _saved_nodes(spark: SparkSession, fitted: Model, names: Sequence[str]) -> It
             "leftChild AS `left`",
             "rightChild AS `right`",
             "gain * impurityStats[0] AS gain",
-            "rawCount AS n_rows",
+            "bigint(impurityStats[0]) AS n_rows" if as_copies else "rawCount AS n_rows",
             "prediction AS value",
         )
         yield as_leaves(nodes, F.isnull("feature"))
@@ -165,10 +167,14 @@ def fit_estimator_to_table(
     target: Column,
     weight: Column | None = None,
     min_split: int = 2,
+    as_copies: bool = False,
 ) -> TreeTable:
-    """``fit_estimator`` for trees of any size, whose nodes go from MLlib to the shared folder and not to Python."""
+    """``fit_estimator`` for trees of any size, whose nodes go from MLlib to the shared folder and not to Python.
+
+    With ``as_copies``, a row counts as often as its weight says in ``n_rows`` and ``min_split``.
+    """
     if (fitted := _fit(estimator, _labelled(matrix, target, weight))) is None:
         return TreeTable.of(matrix.spark, _single_leaf(matrix.names))
-    with _saved_nodes(matrix.spark, fitted, matrix.names) as nodes:
+    with _saved_nodes(matrix.spark, fitted, matrix.names, as_copies) as nodes:
         needs_cutting = min_split > 2 * estimator.getMinInstancesPerNode()
         return TreeTable(matrix.names, materialize(_above_small_splits(nodes, min_split) if needs_cutting else nodes))
