@@ -19,9 +19,14 @@ _WIDE_TABLE_COLUMNS = 100
 ENTRIES_PER_GENERATION = 32
 
 
-def parquet_writer(frame: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that always leaves the marker by which a complete folder is known."""
+def parquet_writer(frame: DataFrame, compact: bool = False) -> DataFrameWriter:
+    """A Parquet writer that always leaves the marker by which a complete folder is known.
+
+    A ``compact`` one spends time to save space, as suits a table that is kept.
+    """
     writer = frame.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if compact:
+        return writer.option("compression", "zstd")
     # Hundreds of dictionaries more than double the time to write a table and save only a sixth of its size.
     return writer.option("parquet.enable.dictionary", len(frame.columns) <= _WIDE_TABLE_COLUMNS)
 
@@ -121,9 +126,9 @@ class Workspace:
         """The append-only table ``name``."""
         return Log(self.spark, self.path(name))
 
-    def save(self, name: str, frame: DataFrame) -> DataFrame:
+    def save(self, name: str, frame: DataFrame, compact: bool = False) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        parquet_writer(frame).mode(self._claim(name)).save(self.path(name))
+        parquet_writer(frame, compact).mode(self._claim(name)).save(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def save_as_table(self, name: str, frame: DataFrame) -> DataFrame:
@@ -135,7 +140,7 @@ class Workspace:
         catalog = self.spark.catalog
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise FileExistsError(f"The table {name} was not written by a job, so it is not replaced")
-        stored = self.save(name, frame)
+        stored = self.save(name, frame, compact=True)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         catalog.createTable(name, files.qualified(self.spark, self.path(name)), "parquet", stored.schema)
         return stored

@@ -1,5 +1,8 @@
 """Logs stay whole and cheap to read as they grow, and named tables are replaced safely."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -39,3 +42,9 @@ def test_a_managed_table_is_not_replaced(spark, folder):
     with pytest.raises(FileExistsError):
         folder.save_as_table("someone_elses", _one(spark, 2))
     assert rows(spark.table("someone_elses")) == [(1,)]
+
+
+def test_a_wide_catalog_table_is_stored_compactly(spark, folder):
+    folder.save_as_table("wide", spark.range(100).coalesce(1).selectExpr(*(f"id % 3 AS c{no}" for no in range(101))))
+    column = pq.read_metadata(next(Path(folder.path("wide")).glob("part-*"))).row_group(0).column(0)
+    assert column.has_dictionary_page and column.compression == "ZSTD"
