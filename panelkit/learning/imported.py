@@ -76,7 +76,7 @@ def _model_inputs(panel: DataFrame, names: Sequence[str], month: int | None) ->
 def _score(panel: DataFrame, models: Mapping[str, TreeModel], month: int | None, with_leaves: bool) -> DataFrame:
     names = sorted(set().union(*(model.used_names for model in models.values())))
     readers = {file_name: model.reading(names) for file_name, model in models.items()}
-    apply = _score_in_sql if suits_sql(list(readers.values())) else _score_in_arrow
+    apply = _score_in_sql if readers and suits_sql(list(readers.values())) else _score_in_arrow
     scores = apply(_model_inputs(panel, names, month), readers, with_leaves)
     return scores if with_leaves else scores.drop("leaves")
 
