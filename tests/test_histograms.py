@@ -53,3 +53,18 @@ def test_resumed_and_lone_fits_equal_an_unbroken_run_in_step(matrix):
         with BoostingRun(matrix, [fit], [expected.each_tree()[:3]]) as run:
             assert_same_model(run.grow()[0], expected)
     assert len(expected.roots) == 5 and not expected.splits_on("canarito").any()
+
+
+@pytest.mark.parametrize("learner", [Boosting(2, max_leaves=40, min_leaf=10), GuardedBoosting(2, 1.0, 0.1, 10, 1.0)])
+def test_branches_finished_in_tasks_give_the_same_tree_in_fewer_passes(spark, monkeypatch, learner):
+    total, passes = histograms._total, []
+    monkeypatch.setattr(histograms, "_total", lambda *given: passes.append(1) or total(*given))
+    target, weight = F.hash(CUSTOMER) % 3 == 0, 1 + F.sqrt(CUSTOMER) % 1
+    features = [f"nullif(pmod(hash(id, '{name}'), 20), 0) AS {name}" for name in (*"abcdefghijk", "canarito_1")]
+    with _numbered(spark, 1200, *features) as matrix:
+        with_branches, fewer = learner.fit(matrix, target, weight), len(passes)
+        monkeypatch.setattr(histograms, "_BRANCH_SHARE", 0, raising=False)
+        by_sums = learner.fit(matrix, target, weight)
+    assert fewer < len(passes) - fewer and list(with_branches.leaves_per_tree()) == list(by_sums.leaves_per_tree())
+    for field in ("n_rows", "gain", "value"):
+        np.testing.assert_allclose(np.sort(with_branches.nodes[field]), np.sort(by_sums.nodes[field]), atol=1e-9)
