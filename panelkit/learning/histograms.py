@@ -123,17 +123,34 @@ def as_blocks(rows: DataFrame, bins: int) -> RDD[Packed]:
     return packed.rdd.map(lambda row: pickle.loads(row[0]))
 
 
+def _compact(sums: np.ndarray | int) -> tuple:
+    """The sums for sending, without loss. An empty bin takes a bit, and a count of rows mostly two bytes."""
+    flat = np.ravel(sums)
+    values = flat[is_filled := flat != 0]
+    is_count = (values > 0) & (values < 2**16) & (values == np.floor(values))
+    return np.shape(sums), np.packbits(is_filled), np.packbits(is_count), np.uint16(values[is_count]), values[~is_count]
+
+
+def _expanded(compact: tuple) -> np.ndarray:
+    shape, filled, counted, counts, rest = compact
+    values, sums = np.empty(len(counts) + len(rest)), np.zeros(math.prod(shape))
+    is_count = np.unpackbits(counted, count=len(values)).view(bool)
+    values[is_count], values[~is_count] = counts, rest
+    sums[np.unpackbits(filled, count=len(sums)).view(bool)] = values
+    return sums.reshape(shape)
+
+
 def _total(blocks: RDD[Packed], measure: Callable[[Packed], np.ndarray]) -> np.ndarray:
     """The sum over all blocks. It is taken in a fixed order, so that every run rounds alike."""
 
-    def in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-        return sum(part for _, part in sorted(parts, key=itemgetter(0)))
+    def in_order(parts: Iterable[tuple[int, tuple]]) -> np.ndarray:
+        return sum(_expanded(part) for _, part in sorted(parts, key=itemgetter(0)))
 
-    parts = blocks.mapPartitionsWithIndex(lambda number, own: [(number, sum(map(measure, own)))])
+    parts = blocks.mapPartitionsWithIndex(lambda number, own: [(number, _compact(sum(map(measure, own))))])
     count, most = blocks.getNumPartitions(), _MOST_SUMMANDS
     while count > most:
         count = math.ceil(count / most)
-        parts = parts.keyBy(lambda part: part[0] // most).groupByKey(count, int).mapValues(in_order)
+        parts = parts.keyBy(lambda part: part[0] // most).groupByKey(count, int).mapValues(in_order).mapValues(_compact)
     return in_order(parts.collect())
 
 
@@ -207,6 +224,8 @@ class _Rules:
             cut, rows = self.stops(tree), tree.nodes["n_rows"]
             stays = tree.surviving(cut) & ~cut
             parents = sorted((node for node in unexplored if stays[node]), key=lambda node: -tree.nodes["gain"][node])
+            if len(parents) == 1 and not self._has_room_below(tree, *parents):
+                parents = []
             large = [node for node in parents if rows[node] > branch_rows]
             if not parents or (not large and rows[parents].sum() >= _LEAVES_WORTH_A_SHUFFLE * self.min_leaf):
                 cut[parents] = True
@@ -216,6 +235,12 @@ class _Rules:
             for child, sums in _children(tree.nodes, batch, sums_of).items():
                 try_split(child, sums)
 
+    def _has_room_below(self, tree: TreeModel, parent: int) -> bool:
+        """Whether ``stops`` would spare the best conceivable split of a child. If not, its sums are of no use."""
+        child, stump = tree.nodes["left"][parent], np.array([_leaf(depth, np.ones(3)) for depth in (0, 1, 1)], NODE)
+        stump[["feature", "left", "right", "gain"]][0] = tree.nodes["feature"][parent], 1, 2, np.inf
+        return not self.stops(grafted(tree, child, TreeModel(self.names, stump)))[child]
+
     def branch(self, depth: int, pieces: Iterable[Packed]) -> np.ndarray:
         """The nodes that grow from a leaf at that depth, given its rows."""
         block, features = Block(*map(np.hstack, zip(*pieces))), np.arange(len(self.names))
